@@ -1,0 +1,70 @@
+"""What a line's status and return reason mean. All tests are on exact text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The statuses as the source system spells them.
+RAISED = "Request Raised"
+PENDING = "Action pending / In Process"
+ON_HOLD = "On hold"
+OUT_OF_STOCK = "Out of stock"
+IN_TRANSIT = "Dispatched & In Transit"
+DELIVERED = "Delivered"
+RETURNED = "Return"
+CANCELLED = "Cancelled"
+
+WAITING = (RAISED, PENDING, ON_HOLD)
+UNDISPATCHED = (*WAITING, OUT_OF_STOCK)
+OPEN = (*UNDISPATCHED, IN_TRANSIT)
+KNOWN = (*OPEN, DELIVERED, RETURNED, CANCELLED)
+
+# The return reasons as the source system spells them, leading space included.
+BAD_ADDRESS = " - Incomplete Address"
+UNREACHABLE = " - Dr. Non contactable"
+REFUSED = " - Doctor refused to accept"
+
+COUNTED_REASONS = (BAD_ADDRESS, UNREACHABLE, REFUSED)
+
+
+def has_status(*statuses: str) -> Column:
+    """True if the line has one of these statuses. Never null."""
+    return F.coalesce(F.col("status").isin(*statuses), F.lit(False))
+
+
+def has_reason(*reasons: str) -> Column:
+    """True if the line has one of these return reasons, whatever its status. Never null."""
+    return F.coalesce(F.col("rto_reason").isin(*reasons), F.lit(False))
+
+
+def is_dispatched() -> Column:
+    """Dispatched is defined by exclusion, so cancelled, out-of-stock and misspelt lines count too."""
+    return F.col("status").isNotNull() & ~has_status(*WAITING)
+
+
+def reason_classes() -> dict[str, Column]:
+    """The conditions of the three return-reason measures, by measure."""
+    return {
+        "n_bad_address": has_reason(BAD_ADDRESS),
+        "n_unreachable": has_reason(UNREACHABLE),
+        "n_refused": has_reason(REFUSED),
+    }
+
+
+def request_classes() -> dict[str, Column]:
+    """The conditions of the nine status and return-reason measures, in report order."""
+    return {
+        "n_dispatched": is_dispatched(),
+        "n_pending": has_status(PENDING),
+        "n_in_transit": has_status(IN_TRANSIT),
+        "n_out_of_stock": has_status(OUT_OF_STOCK),
+        "n_delivered": has_status(DELIVERED),
+        "n_returned": has_status(RETURNED),
+        **reason_classes(),
+    }
+
+
+def positive_units() -> Column:
+    """The line's quantity, with 0 for a missing or negative one."""
+    return F.greatest(F.col("quantity"), F.lit(0))
