@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +58,12 @@ def month_of(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_start(day: date, months_later: int = 0) -> date:
+    """The first day of the month that lies some months after, or before, the month of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
 def week_of(day: ColumnOrName) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -1,4 +1,4 @@
-"""What a line's status and return reason mean. All tests are on exact text."""
+"""What the values on a request line mean. Statuses and return reasons are matched on exact text."""
 
 from __future__ import annotations
 
@@ -68,3 +68,8 @@ def request_classes() -> dict[str, Column]:
 def positive_units() -> Column:
     """The line's quantity, with 0 for a missing or negative one."""
     return F.greatest(F.col("quantity"), F.lit(0))
+
+
+def carrier_name() -> Column:
+    """The line's carrier in one spelling: upper case, without outer spaces."""
+    return F.upper(F.trim("transporter"))

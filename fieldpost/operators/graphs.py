@@ -1,0 +1,74 @@
+"""Following links of any length, in a number of passes that grows only with the logarithm of that length.
+
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.storage import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From undirected links ``(node, other)`` to ``(node, root)``, the root being a component's smallest node.
+
+    Roots themselves and unlinked nodes get no row. This alternates the large-star and small-star steps
+    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    """
+    node, other = F.col("node"), F.col("other")
+    downward = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    edges = materialize(downward.distinct())
+    while not _is_star_forest(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges.withColumnRenamed("other", "root")
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node that has a smaller neighbour has no other neighbour."""
+    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("is_down").alias("is_leaf"))
+    return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node of its neighbourhood."""
+    smallest = edges.groupBy(F.col("node").alias("hub")).agg(F.min("other").alias("smallest"))
+    spokes = edges.withColumnRenamed("other", "hub")
+    moved = salted_join(spokes, smallest, HotGroups(spokes, ["hub"]), ["node"])
+    return moved.select("node", F.coalesce("smallest", "hub").alias("other"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
+    moved = salted_join(edges, smallest, HotGroups(edges, ["node"]), ["other"], "inner")
+    source = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
+    return moved.select(source.alias("node"), F.col("smallest").alias("other")).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "node", F.lit(True), "other", F.lit(False)).alias("node", "is_down"))
+
+
+def ancestors(parents: DataFrame) -> DataFrame:
+    """From one ``(node, parent)`` row per node to ``(node, ancestor, hops)``, each node itself included at 0.
+
+    A chain ends before a parent that is null, has no row or is already in the chain. Each pass doubles
+    the length of the known chains, and only chains that are still growing take part in it.
+    """
+    themselves = parents.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("hops"))
+    links = parents.where(F.col("node") != F.col("parent")).select("node", F.col("parent").alias("ancestor"))
+    valid = salted_join(links, themselves.select("ancestor"), HotGroups(links, ["ancestor"]), ["node"], "left_semi")
+    found = known = materialize(valid.select("node", "ancestor", F.lit(1).alias("hops")))
+    reach = 1
+    while True:
+        ends = found.where(F.col("hops") == reach).select("node", F.col("ancestor").alias("via"))
+        if ends.isEmpty():
+            return themselves.unionByName(known)
+        onward = known.select(F.col("node").alias("via"), "ancestor", (F.col("hops") + reach).alias("hops"))
+        further = salted_join(ends, onward, HotGroups(ends, ["via"]), ["node"], "inner").drop("via")
+        unseen = further.where(F.col("node") != F.col("ancestor")).join(known, ["node", "ancestor"], "left_anti")
+        found = materialize(unseen)
+        known, reach = known.unionByName(found), reach * 2

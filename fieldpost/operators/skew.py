@@ -50,18 +50,24 @@ class HotGroups:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, hot: HotGroups, spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    hot: HotGroups,
+    spread_by: Sequence[str],
+    how: str = "left",
+    on: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join on ``hot.keys`` without sending all the facts of a hot key to one task.
+    """Join on ``hot.keys``, or on more columns than those, without sending all facts of a hot key to one task.
 
     Facts of hot keys are dealt out by a hash of ``spread_by``, and only those keys' lookup rows are
     copied. The hash is deterministic, so a retried task sends every row to the same place again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join keeps or drops facts; it cannot be {how!r}")
+    on = list(on or hot.keys)
     if not hot:
-        return facts.join(lookup, hot.keys, how)
+        return facts.join(lookup, on, how)
     ways = hot.ways()
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from fieldpost.functions.statuses import request_classes
+from fieldpost.functions.lines import request_classes
 from fieldpost.operators.counts import Measure
 
 PARTICIPATION = {"n_reps": "rep_code", "n_doctors": "doctor_code", "n_raised": "request_id"}
 
+# Each measure's heading in a report, in report order.
+MEASURE_HEADINGS = {
+    "n_reps": "Reps",
+    "n_doctors": "Doctors",
+    "n_raised": "Raised",
+    "n_dispatched": "Dispatched",
+    "n_pending": "Pending",
+    "n_in_transit": "In transit",
+    "n_out_of_stock": "Out of stock",
+    "n_delivered": "Delivered",
+    "n_returned": "Returned",
+    "n_bad_address": "Bad address",
+    "n_unreachable": "Unreachable",
+    "n_refused": "Refused",
+}
+MEASURE_NAMES = list(MEASURE_HEADINGS)
+
 
 def status_measures() -> list[Measure]:
     """Distinct reps, doctors and requests, then the requests with a line in each of nine classes."""
@@ -14,7 +31,3 @@ def status_measures() -> list[Measure]:
         *(Measure(name, column) for name, column in PARTICIPATION.items()),
         *(Measure(name, "request_id", where) for name, where in request_classes().items()),
     ]
-
-
-def measure_names() -> list[str]:
-    return [measure.name for measure in status_measures()]

@@ -15,17 +15,10 @@ from fieldpost.plans.reports.details import project_rep_detail
 from fieldpost.plans.reports.messages import Template, compose, publish_messages
 from fieldpost.plans.reports.recipients import send_or_hold
 from fieldpost.plans.reports.rep import RESULT_COLUMNS
-from fieldpost.schema import REP
+from fieldpost.schema import FIELD_STAFF, REP
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines, read_table
 
-# Whom a custom report can go to: the columns with their code and their address.
-AUDIENCES = {
-    "rep": ("rep_code", "rep_email"),
-    "area": ("area_mgr_code", "area_mgr_email"),
-    "zone": ("zone_mgr_code", "zone_mgr_email"),
-}
-
 
 def custom_template_reports(
     spark: SparkSession, tables: str, run: Run = Run(), page: str | None = None, audience: str = REP
@@ -49,7 +42,7 @@ def custom_messages(lines: DataFrame, page: str, audience: str, template: Templa
 
     The page sees every column of ``lines``, and can include ``html_head``, ``html_tail``, ``title`` and ``as_of``.
     """
-    key, address = AUDIENCES[audience]
+    key, address = FIELD_STAFF[audience]
     snippets = {
         "html_head": template.html_head,
         "html_tail": template.html_tail,

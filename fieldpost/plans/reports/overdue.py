@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpost.functions.statuses import OPEN
+from fieldpost.functions.lines import OPEN
 from fieldpost.functions.text import html_row
 from fieldpost.operators.filters import filter_in, filter_present
 from fieldpost.operators.groups import joined_in_order, top_rows_per_group

@@ -12,8 +12,7 @@ from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.routing import route_by_directory
 from fieldpost.operators.skew import HotGroups, salted_join
 from fieldpost.plans.reports.recipients import is_summarised
-from fieldpost.plans.reports.zone import ZONE
-from fieldpost.schema import AREA, DIVISION, REP
+from fieldpost.schema import AREA, DIVISION, REP, ZONE
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines, read_table
 from fieldpost.storage import publish_table

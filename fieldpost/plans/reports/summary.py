@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpost.functions.statuses import request_classes
+from fieldpost.functions.lines import request_classes
 from fieldpost.operators.counts import conditional_distinct_counts, distinct_counts
 from fieldpost.operators.routing import attach_measures
 from fieldpost.operators.subtotals import append_subtotals, order_with_subtotals, subtotals
-from fieldpost.plans.measures import PARTICIPATION, measure_names
+from fieldpost.plans.measures import MEASURE_HEADINGS, MEASURE_NAMES, PARTICIPATION
 from fieldpost.sources.tables import read_lines
 
-SUMMARY_KEYS = ["affiliate", "division_code", "division_name"]
+_KEY_HEADINGS = {"affiliate": "Affiliate", "division_code": "Division", "division_name": "Name"}
+SUMMARY_KEYS = list(_KEY_HEADINGS)
 
 
 def division_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,7 +38,8 @@ def with_ordered_subtotals(summary: DataFrame) -> DataFrame:
     return order_with_subtotals(rows, "affiliate", ["division_code", "division_name"])
 
 
-def project_summary(summary: DataFrame) -> DataFrame:
-    """The summary's columns in report order, with ``position`` and ``is_total`` if it has subtotals."""
-    order = ["position", *SUMMARY_KEYS, "is_total", *measure_names()]
-    return summary.select(*(name for name in order if name in summary.columns))
+def project_summary(summary: DataFrame, labelled: bool = False) -> DataFrame:
+    """The summary's columns in report order; if ``labelled``, under the headings that readers see."""
+    order = ["position", *SUMMARY_KEYS, "is_total", *MEASURE_NAMES]
+    ordered = summary.select(*(name for name in order if name in summary.columns))
+    return ordered.withColumnsRenamed({**_KEY_HEADINGS, **MEASURE_HEADINGS}) if labelled else ordered

@@ -9,16 +9,15 @@ from fieldpost.functions.text import key_or_none
 from fieldpost.operators.counts import count_measures
 from fieldpost.operators.filters import filter_present, filter_valid_recipient
 from fieldpost.operators.groups import first_row_per_group, join_parts, render_html_rows
-from fieldpost.plans.measures import measure_names, status_measures
+from fieldpost.plans.measures import MEASURE_HEADINGS, MEASURE_NAMES, status_measures
 from fieldpost.plans.reports.details import AREA_SHEET, project_area_detail
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets
-from fieldpost.schema import AREA, require_report_columns
+from fieldpost.schema import AREA, ZONE, require_report_columns
 from fieldpost.settings import Run
 from fieldpost.sinks.outbox import SEND
 from fieldpost.sources.tables import read_lines, read_table
 from fieldpost.storage import materialize
 
-ZONE = "zone"
 _KEY = "zone_mgr_code"
 
 
@@ -36,8 +35,8 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     areas = materialize(counts.withColumn("area_key", key_or_none("area_mgr_code")))
     zones = materialize(_zone_recipients(kept, areas))
 
-    shown = ["area_key", "n_rows", *measure_names()]
-    headings = ["Area manager", "Lines", *(name[2:].replace("_", " ").capitalize() for name in measure_names())]
+    shown = ["area_key", "n_rows", *MEASURE_NAMES]
+    headings = ["Area manager", "Lines", *MEASURE_HEADINGS.values()]
     template = Template.plain(area_template.title, "These are the counts for your zone.", headings, area_template.sender)
     rendered = render_html_rows(areas, [_KEY], shown, ["area_mgr_code"], run.message_rows).drop("n_rows")
     messages = compose(join_parts(zones, rendered, _KEY, "n_areas", run.message_rows), _KEY, template, run)

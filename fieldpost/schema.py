@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-REP, AREA, DIVISION = REPORTS = ("rep", "area", "division")
-TEXT, INTEGER, DATE = "text", "integer", "date"
+REP, AREA, ZONE, DIVISION = "rep", "area", "zone", "division"
+REPORTS = (REP, AREA, DIVISION)
+TEXT, INTEGER, DATE = "string", "bigint", "date"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,14 @@ DIRECTORY_FIELDS = (
 REQUEST_COLUMNS = tuple(field.name for field in REQUEST_FIELDS)
 DATE_COLUMNS = tuple(field.name for field in REQUEST_FIELDS if field.kind == DATE)
 
+# The people on a request line: the columns with their code and their address.
+FIELD_STAFF = {
+    REP: ("rep_code", "rep_email"),
+    AREA: ("area_mgr_code", "area_mgr_email"),
+    ZONE: ("zone_mgr_code", "zone_mgr_email"),
+}
+ADDRESS_COLUMNS = tuple(address for _, address in FIELD_STAFF.values())
+
 # A request and an item together name a line in the change feed and across extracts.
 LINE_KEY = ["request_id", "item_code"]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fieldpost.operators.groups import last_row_per_group
-from fieldpost.storage import Folder, publish_table
+from fieldpost.storage import Folder, publishing, read_published
 
 
 class BatchTable:
@@ -24,22 +24,39 @@ class BatchTable:
         self._spark, self._path, self._partition_by = spark, path, partition_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the published batches, in order."""
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the published batches, or of those before a number, in order."""
         names = Folder(self._spark, self._path).child_names()
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        numbers = (int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Publish a batch and return its rows read back."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        return publish_table(typed, f"{self._path}/batch={batch}", self._partition_by)
+        with publishing(self._spark, f"{self._path}/batch={batch}") as staged:
+            typed.write.mode("append").partitionBy(*self._partition_by).parquet(staged)
+        return self.read_batch(batch)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one published batch."""
+        return read_published(self._spark, f"{self._path}/batch={batch}", self._schema)
+
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the last batch, for tables in which each batch restates the whole."""
+        batches = self.batches(before)
+        return self.read_batch(batches[-1]) if batches else self._no_rows(self._schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a number, with the column ``batch``."""
-        Folder(self._spark, self._path).create()
-        schema = StructType([*self._schema, StructField("batch", LongType())])
-        rows = self._spark.read.schema(schema).parquet(self._path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        batches, schema = self.batches(before), StructType([*self._schema, StructField("batch", LongType())])
+        if not batches:
+            return self._no_rows(schema)
+        return self._spark.read.schema(schema).parquet(self._path).where(F.col("batch") <= batches[-1])
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        """A table that Spark knows to be empty, so that joins against it vanish from the plan."""
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self._spark.range(1).select(*nulls).limit(0)
 
 
 class KeyedTable:
@@ -55,9 +72,14 @@ class KeyedTable:
         self._changes = BatchTable(spark, f"{path}/changes", StructType([*columns, StructField("removed", BooleanType())]))
         self._snapshots = BatchTable(spark, f"{path}/snapshots", columns)
 
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the new row of each changed key; a true ``removed`` withdraws the key. Returns them read back."""
+    def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Store the new row of each changed key, and return the changes read back.
+
+        A key is withdrawn if its row has a true ``removed``, or if it is in ``replacing`` but not in ``rows``.
+        """
         changes = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
+        if replacing is not None:
+            changes = changes.join(replacing.select(*self._keys), self._keys, "full").fillna(True, ["removed"])
         written = self._changes.write(batch, changes)
         if (batch + 1) % self._snapshot_every == 0:
             self._snapshots.write(batch, self._merge(batch + 1, self._last_snapshot(batch), None))
@@ -68,13 +90,13 @@ class KeyedTable:
         return self._merge(before, self._last_snapshot(before), only)
 
     def _last_snapshot(self, before: int | None) -> int:
-        return max((batch for batch in self._snapshots.batches() if before is None or batch < before), default=-1)
+        return max(self._snapshots.batches(before), default=-1)
 
     def _merge(self, before: int | None, snapshot: int, only: DataFrame | None) -> DataFrame:
         versions = self._changes.read(before).where(F.col("batch") > snapshot)
         if snapshot >= 0:
-            folded = self._snapshots.read().where(F.col("batch") == snapshot)
-            versions = versions.unionByName(folded.withColumn("removed", F.lit(False)))
+            folded = self._snapshots.read_batch(snapshot)
+            versions = versions.unionByName(folded.withColumns({"removed": F.lit(False), "batch": F.lit(snapshot)}))
         if only is not None:
             versions = versions.join(only, only.columns, "left_semi")
         values = [name for name in versions.columns if name not in self._keys]

@@ -56,6 +56,12 @@ class Extracts:
         return self.records.where(F.col("kind") == NOTE).select(*QUARANTINE_COLUMNS)
 
 
+def dated_record_schema(fields: Sequence[Field]) -> str:
+    """The columns of a record table whose dates have been parsed."""
+    values = ", ".join(f"{field.name} {field.kind}" for field in fields)
+    return f"file_id bigint, file_name string, record_no bigint, reason string, detail string, {values}, kind string"
+
+
 def build_records(
     parsed: DataFrame, fields: Sequence[Field], required: Sequence[Field], texts: Sequence[Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ files of zero bytes, so these count as not yet delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUMBER_SEPARATOR = "__"
@@ -27,6 +27,11 @@ def stream_files(spark: SparkSession, folder: str, extension: str, files_per_bat
     return _deliveries(reader.load(folder, pathGlobFilter=_any_case(extension), maxFilesPerTrigger=files_per_batch))
 
 
+def content_digest() -> Column:
+    """The column ``digest``, which two files share only if their content is identical."""
+    return F.sha2("content", 256).alias("digest")
+
+
 def _any_case(extension: str) -> str:
     return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpost.functions.dates import DATE_FORMATS, parse_date
+from fieldpost.operators.versions import Versions
 from fieldpost.schema import DATE_COLUMNS
 from fieldpost.settings import Run
 
@@ -19,6 +20,15 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def read_file_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A table of whole files (``file_id``, ``file_name``, ``content``), spread over at least all cores.
+
+    Few stored bytes mean much parsing here, so a table with fewer splits than cores is dealt out again.
+    """
+    files, cores = read_table(spark, tables, name), spark.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+
+
 def read_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The master table of request lines, with its dates as the source wrote them."""
     return read_table(spark, tables, "request_lines")
@@ -29,6 +39,11 @@ def read_dated_lines(spark: SparkSession, tables: str, run: Run) -> DataFrame:
     return with_dates(read_lines(spark, tables), run.date_formats)
 
 
+def read_roster(spark: SparkSession, tables: str) -> Versions:
+    """The staff roster, which keeps every version of each employee."""
+    return Versions(read_table(spark, tables, "staff_roster"), "emp_code", "valid_from", "roster_id")
+
+
 def with_dates(lines: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Turn the date columns that are still text into dates, with null for what cannot be read."""
     types = dict(lines.dtypes)
