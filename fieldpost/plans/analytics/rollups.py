@@ -30,7 +30,10 @@ def summarise_hierarchy(lines: DataFrame) -> DataFrame:
     at_every_depth = find_members(lines, codes, measures).withColumn("depth", F.explode(F.lit([0, 1, 2, 3])))
     depth = F.col("depth")
     path = [F.when(depth >= level, F.col(code)).alias(code) for level, code in enumerate(codes, 1)]
+    # The company has its row even without lines.
+    company = lines.sparkSession.sql("SELECT 0 AS depth, 0 AS member_kind, 0 AS member_rows")
     members = merge_members(at_every_depth.groupBy("depth", *path, *MEMBER_KEY))
+    members = members.unionByName(company, allowMissingColumns=True)
     keys = [
         F.when(depth >= level, key_or_none(code)).otherwise(ALL_KEYS).alias(f"{tier}_key")
         for level, (tier, code) in enumerate(_TIERS.items(), 1)
