@@ -27,10 +27,10 @@ _FIELD_SHAPES = {
     "yy": r"\d\d",
     "MMMM": "[A-Za-z]{3,9}",
     "MMM": "[A-Za-z]{3}",
-    "MM": r"\d\d",
-    "M": r"\d\d?",
-    "dd": r"\d\d",
-    "d": r"\d\d?",
+    "MM": "(?:0[1-9]|1[0-2])",
+    "M": "(?:0?[1-9]|1[0-2])",
+    "dd": r"(?:0[1-9]|[12]\d|3[01])",
+    "d": r"(?:0?[1-9]|[12]\d|3[01])",
     "HH": r"(?:[01]\d|2[0-3])",
     "H": r"(?:[01]?\d|2[0-3])",
     "mm": r"[0-5]\d",

@@ -14,8 +14,7 @@ NO_KEY = "none"
 ALL_KEYS = "all"
 
 # The ampersand comes first, so that the other entities are not escaped twice.
-_XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-_HTML_ENTITIES = {**_XML_ENTITIES, '"': "&quot;", "'": "&#39;"}
+_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -42,23 +41,21 @@ def key_or_none(code: ColumnOrName) -> Column:
     return fill_placeholder(code, NO_KEY)
 
 
-def escape_xml(text: ColumnOrName) -> Column:
-    """Text made safe between XML tags."""
-    return _replace_all(as_column(text), _XML_ENTITIES)
-
-
 def escape_html(value: ColumnOrName) -> Column:
     """A value as text that is safe in an HTML element or a quoted attribute. Null shows nothing."""
-    return _replace_all(fill_placeholder(value, ""), _HTML_ENTITIES)
+    return _escaped([fill_placeholder(value, "")])[0]
 
 
 def html_row(cells: Iterable[ColumnOrName], tag: str = "td") -> Column:
-    """One ``<tr>`` element with an escaped cell for each value."""
-    inner = F.concat_ws(f"</{tag}><{tag}>", *(escape_html(cell) for cell in cells))
+    """One ``<tr>`` element with an escaped cell for each value. Most rows need no escaping, and skip it."""
+    texts, between = [fill_placeholder(cell, "") for cell in cells], f"</{tag}><{tag}>"
+    has_markup = F.concat(*texts).rlike(f"[{''.join(_HTML_ENTITIES)}]")
+    inner = F.when(has_markup, F.concat_ws(between, *_escaped(texts))).otherwise(F.concat_ws(between, *texts))
     return F.concat(F.lit(f"<tr><{tag}>"), inner, F.lit(f"</{tag}></tr>"))
 
 
-def _replace_all(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _escaped(texts: list[Column]) -> list[Column]:
+    for character, entity in _HTML_ENTITIES.items():
+        old, new = F.lit(character), F.lit(entity)
+        texts = [F.replace(text, old, new) for text in texts]
+    return texts

@@ -82,12 +82,12 @@ def count_members(
     members: DataFrame, keys: Sequence[str], measures: Sequence[Measure], row_count: str | None = None
 ) -> DataFrame:
     """Reduce a member table to one row per group. Null members keep their group but count nothing."""
-    counts = [F.count_if(counts_towards(index)).alias(measure.name) for index, measure in enumerate(measures)]
+    counts = [F.sum(contribution(index)).alias(measure.name) for index, measure in enumerate(measures)]
     if row_count:
         counts.insert(0, F.sum(F.when(F.col("member_kind") == 0, F.col("member_rows"))).alias(row_count))
     return members.groupBy(*keys).agg(*counts)
 
 
-def counts_towards(index: int) -> Column:
-    """Whether a member row counts towards the measure at ``index``."""
-    return F.col("member").isNotNull() & (F.getbit("flags", F.lit(index)) == 1)
+def contribution(index: int) -> Column:
+    """What a member row adds to the measure at ``index``: 1 or 0."""
+    return F.expr(f"if(member IS NULL, 0, getbit(flags, {index}))")

@@ -5,9 +5,13 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
+from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.skew import HotGroups, salted_join
 from fieldpost.storage import materialize
 
@@ -21,35 +25,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     downward = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
     edges = materialize(downward.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("other", "root")
+    while True:
+        degrees = _degrees(edges)
+        unsettled = degrees.where(F.col("has_smaller") & (F.col("degree") > 1))
+        settled, hot = side_by_side(edges.sparkSession, unsettled.isEmpty, partial(HotGroups, degrees, ["node"], size="degree"))
+        if settled:
+            return edges.withColumnRenamed("other", "root")
+        edges = materialize(_small_star(_large_star(edges, hot), hot))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("is_down").alias("is_leaf"))
-    return degrees.where(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Edges run from the larger node. They form stars once no node with a smaller neighbour has a second one."""
+    ends = fan_out(edges, "has_smaller", ["node"], {True: ["node"], False: ["other"]})
+    return ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("has_smaller").alias("has_smaller"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotGroups) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = edges.groupBy(F.col("node").alias("hub")).agg(F.min("other").alias("smallest"))
-    spokes = edges.withColumnRenamed("other", "hub")
-    moved = salted_join(spokes, smallest, HotGroups(spokes, ["hub"]), ["node"])
-    return moved.select("node", F.coalesce("smallest", "hub").alias("other"))
+    upward = edges.select(F.col("other").alias("node"), F.col("node").alias("larger"))
+    moved = salted_join(upward, _smallest_neighbours(edges), hot, ["larger"])
+    return moved.select(F.col("larger"), F.coalesce("smallest", "node")).toDF("node", "other")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotGroups) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("other").alias("smallest"))
-    moved = salted_join(edges, smallest, HotGroups(edges, ["node"]), ["other"], "inner")
+    moved = salted_join(edges, _smallest_neighbours(edges), hot, ["other"], "inner")
     source = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return moved.select(source.alias("node"), F.col("smallest").alias("other")).distinct()
+    return moved.select(source, "smallest").toDF("node", "other").distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "node", F.lit(True), "other", F.lit(False)).alias("node", "is_down"))
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("other").alias("smallest"))
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -65,10 +71,11 @@ def ancestors(parents: DataFrame) -> DataFrame:
     reach = 1
     while True:
         ends = found.where(F.col("hops") == reach).select("node", F.col("ancestor").alias("via"))
-        if ends.isEmpty():
+        complete, hot = side_by_side(ends.sparkSession, ends.isEmpty, partial(HotGroups, ends, ["via"]))
+        if complete:
             return themselves.unionByName(known)
         onward = known.select(F.col("node").alias("via"), "ancestor", (F.col("hops") + reach).alias("hops"))
-        further = salted_join(ends, onward, HotGroups(ends, ["via"]), ["node"], "inner").drop("via")
+        further = salted_join(ends, onward, hot, ["node"], "inner").drop("via")
         unseen = further.where(F.col("node") != F.col("ancestor")).join(known, ["node", "ancestor"], "left_anti")
         found = materialize(unseen)
         known, reach = known.unionByName(found), reach * 2

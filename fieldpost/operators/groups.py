@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldpost.functions.text import ColumnOrName, as_column, html_row
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.ordering import page_count, page_numbers, page_rows
+from fieldpost.operators.skew import HotGroups, max_group_rows
 
 ADDRESS_SEPARATOR = "; "
 
@@ -63,16 +64,18 @@ def collect_group_rows(
     No array is longer than ``max_rows``. A larger group continues in further result rows, numbered
     by ``part_no`` and built by separate tasks.
     """
-    order = F.struct(*order_by).alias("_order")
-    narrow = filter_present(df, *keys).select(*keys, order, as_column(row).alias("_row"))
+    keyed = filter_present(df, *keys)
+    hot = HotGroups(keyed, keys, min(max_rows, max_group_rows(df.sparkSession)))
+    part = [*keys, "part_no"] if hot.largest > max_rows else keys
+    entry = [F.struct(*order_by).alias("_order"), as_column(row).alias("_row")]
+    # A list does not shrink when it is built in pieces, so single rows are shuffled. Their values are
+    # computed where the tasks are more even: before the shuffle if a group is hot, and otherwise after.
+    if hot:
+        entries = page_rows(keyed.select(*keys, *entry), hot, ["_order"], max_rows, "part_no").repartition(*part)
+    else:
+        entries = keyed.repartition(*part).select(*keys, *entry, F.lit(1).alias("part_no"))
     ordered = F.sort_array(F.collect_list(F.struct("_order", "_row")))
-    # A list does not shrink when it is built in pieces, so the rows are shuffled as they are.
-    return (
-        page_rows(narrow, keys, ["_order"], max_rows, "part_no")
-        .repartition(*keys, "part_no")
-        .groupBy(*keys, "part_no")
-        .agg(F.count("*").alias("n_rows"), ordered["_row"].alias("rows"))
-    )
+    return entries.groupBy(*keys, "part_no").agg(F.count("*").alias("n_rows"), ordered["_row"].alias("rows"))
 
 
 def join_parts(groups: DataFrame, parts: DataFrame, key: str, size: str, max_rows: int) -> DataFrame:
@@ -95,9 +98,9 @@ def render_html_rows(
 
 
 def render_html_table(
-    df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], order_by: Sequence[str], max_rows: int
+    df: DataFrame, keys: Sequence[str], columns: Mapping[str, ColumnOrName], order_by: Sequence[str], max_rows: int
 ) -> DataFrame:
-    """Per key and part, a whole ``<table>`` in ``html``. ``columns`` maps each column to its heading."""
-    headings = html_row([F.lit(heading) for heading in columns.values()], tag="th")
+    """Per key and part, a whole ``<table>`` in ``html``. ``columns`` maps headings to values."""
+    headings = html_row([F.lit(heading) for heading in columns], tag="th")
     table = F.concat(F.lit('<table border="1">'), headings, F.col("html"), F.lit("</table>"))
-    return render_html_rows(df, keys, list(columns), order_by, max_rows).withColumn("html", table)
+    return render_html_rows(df, keys, list(columns.values()), order_by, max_rows).withColumn("html", table)

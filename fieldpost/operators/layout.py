@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from itertools import chain, islice, product
 from string import ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -15,28 +15,21 @@ from fieldpost.functions.text import ColumnOrName, as_column
 COLUMN_PADDING = 2
 
 
-def sheet_layout(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """Per group: ``n_rows``, ``table_range`` and the array ``widths``. ``columns`` maps columns to headers."""
+def sheet_layout(df: DataFrame, keys: Sequence[str], columns: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Per group: ``n_rows``, ``table_range`` and the array ``widths``. ``columns`` maps headers to values.
+
+    A column is as wide as its longest text, header included, plus padding. Numbers widen nothing.
+    """
+    widths = []
+    for (header, value), is_number in zip(columns.items(), numeric_columns(df, columns)):
+        longest_cell = F.lit(0) if is_number else F.max(F.length(as_column(value).cast("string")))
+        widths.append(F.greatest(F.lit(len(header)), longest_cell) + COLUMN_PADDING)
     n_rows = F.count("*")
     return df.groupBy(*keys).agg(
-        n_rows.alias("n_rows"),
-        table_range(len(columns), n_rows).alias("table_range"),
-        F.array(*column_widths(df, columns)).alias("widths"),
+        n_rows.alias("n_rows"), table_range(len(columns), n_rows).alias("table_range"), F.array(*widths).alias("widths")
     )
 
 
-def column_widths(df: DataFrame, columns: Mapping[str, str], over: WindowSpec | None = None) -> list[Column]:
-    """Aggregates for each column's longest text, header included, plus padding. Numbers widen nothing."""
-    widths = []
-    for name, header in columns.items():
-        longest = F.lit(len(header))
-        if not is_number(df, name):
-            longest_cell = F.max(F.length(F.col(name).cast("string")))
-            longest = F.greatest(longest, longest_cell if over is None else longest_cell.over(over))
-        widths.append(longest + COLUMN_PADDING)
-    return widths
-
-
 def table_range(n_columns: int, n_rows: ColumnOrName) -> Column:
     """The cells that the header and ``n_rows`` rows cover, such as ``A1:S13``."""
     return F.concat(F.lit(f"A1:{column_letters(n_columns)[-1]}"), (as_column(n_rows) + 1).cast("string"))
@@ -48,5 +41,6 @@ def column_letters(n_columns: int) -> list[str]:
     return ["".join(letters) for letters in islice(spellings, n_columns)]
 
 
-def is_number(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NumericType)
+def numeric_columns(df: DataFrame, columns: Mapping[str, ColumnOrName]) -> list[bool]:
+    """Which of a sheet's columns hold numbers."""
+    return [isinstance(field.dataType, NumericType) for field in df.select(*columns.values()).schema]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.text import ColumnOrName, as_column
 from fieldpost.operators.skew import HotGroups
-from fieldpost.storage import materialize
+from fieldpost.storage import checkpoint, materialize
 
 
 def sequence_rows(
@@ -43,16 +43,15 @@ def order_groups(groups: DataFrame, within: Sequence[str], order_by: Sequence[st
     return sequence_rows(groups, HotGroups(groups, within), order_by)
 
 
-def page_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], size: int, name: str) -> DataFrame:
+def page_rows(df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int, name: str) -> DataFrame:
     """Add the column ``name``: the row's page, from 1, when its group is cut after every ``size`` rows.
 
-    Only groups that overflow a page are sorted; the rest pass through without a shuffle.
+    ``hot`` must hold all groups that overflow a page. Only those are sorted; the rest pass through.
     """
-    overflowing = HotGroups(df, keys, size)
-    if not overflowing:
+    if hot.largest <= size:
         return df.withColumn(name, F.lit(1))
-    short, long = overflowing.split(df)
-    paged = _number_across_tasks(long, keys, order_by).withColumn(name, page_count("position", size))
+    short, long = hot.split(df)
+    paged = _number_across_tasks(long, hot.keys, order_by).withColumn(name, page_count("position", size))
     return short.withColumn(name, F.lit(1)).unionByName(paged.drop("position"))
 
 
@@ -72,7 +71,7 @@ def number_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, serial:
     Each group is stored as slices that sort by ``slice_id``. Within one group's part of a slice,
     ``serial`` rises in steps of 1. Both are written down first, so a retried task cannot change them.
     """
-    rows = materialize(df.withColumns({"_group": F.struct(*keys), "_slice": slice_id, "_serial": serial}))
+    rows = checkpoint(df.withColumns({"_group": F.struct(*keys), "_slice": slice_id, "_serial": serial}))
     slices = rows.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = materialize(slices.select("_group", "_slice", (rows_so_far - F.col("last")).alias("_shift")))

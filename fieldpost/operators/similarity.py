@@ -1,9 +1,10 @@
-"""All pairs of texts in a group that are at most two edits apart, without comparing all pairs.
+"""The pairs of texts in a group that are at most two edits apart, without comparing all pairs.
 
-Cut a text into four segments. Two edits leave at least two of them intact, and these reappear in
-the other text, shifted by at most two places (the pigeonhole filter of Li et al., "Pass-Join", 2011).
-So texts meet only in buckets keyed by two intact segments. A bucket that is still crowded, because
-its texts have much in common, is cut again on the parts that did not match. No pair is lost.
+Texts meet only in small buckets, which start out keyed by group and length. A crowded bucket is cut:
+split a text into four segments, and two edits leave at least two of them intact, to reappear in the
+other text shifted by at most two places (the pigeonhole filter of Li et al., "Pass-Join", 2011). So
+the new buckets are keyed by two intact segments. One that is still crowded, because its texts have
+much in common, is cut again on the parts that did not match. No pair is lost.
 """
 
 from __future__ import annotations
@@ -14,38 +15,36 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.storage import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 4
 
 
-def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_above: int = 200) -> DataFrame:
+def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_above: int = 40) -> DataFrame:
     """From one row per ``group`` and ``item`` to ``(group, a, b, distance)``, with the lesser item in ``a``.
 
-    A bucket is cut again when it would compare each of its texts with over ``crowded_above`` others.
+    A bucket is cut when it would compare each of its texts with over ``crowded_above`` others.
     """
     # A pair is found once: its shorter text is the indexed side, and the other probes with its extra length.
     roles = [(True, 0), *((False, extra) for extra in range(MAX_EDITS + 1))]
-    entries = texts.select(
-        group,
-        F.col(item).alias("item"),
-        F.col(text).alias("text"),
-        F.xxhash64(group).alias("bucket"),
-        F.col(text).alias("rest"),
-        F.inline(_table(roles, "indexed boolean, extra int")),
-    ).where(F.length("rest") >= F.col("extra"))
-
+    entries = (
+        texts.select(group, F.col(item).alias("item"), F.col(text).alias("text"), F.col(text).alias("rest"))
+        .select("*", F.inline(_table(roles, "indexed boolean, extra int")))
+        .where(F.length("rest") >= F.col("extra"))
+        .withColumn("bucket", F.xxhash64(group, F.length("rest") - F.col("extra")))
+    )
     found = []
     while True:
-        entries = materialize(_cut(entries, group))
+        entries = materialize(entries)
         crowded = materialize(_crowded_buckets(entries, crowded_above))
         if crowded.isEmpty():
-            found.append(_meet(entries, group))
-            break
+            return reduce(DataFrame.unionByName, found, _meet(entries, group)).distinct()
         found.append(_meet(entries.join(crowded, "bucket", "left_anti"), group))
-        entries = entries.join(crowded, "bucket", "left_semi").distinct()
-    return reduce(DataFrame.unionByName, found).distinct()
+        # A cut multiplies its rows, so they are dealt out to all tasks first, however few they are.
+        dealt = entries.join(crowded, "bucket", "left_semi").repartition(shuffle_tasks(texts.sparkSession), "item", "bucket")
+        entries = _cut(dealt.distinct(), group)
 
 
 def _cuts() -> list[tuple[int, int, int]]:

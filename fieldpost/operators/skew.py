@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.fieldpost.maxGroupRows"
@@ -15,25 +15,40 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 MAX_LISTED_GROUPS = 10_000
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The size above which a group counts as hot."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotGroups:
     """The groups of ``df`` with more than ``max_rows`` rows, found by one count over the key columns.
 
     Operators use it only to choose between two exact ways of computing the same result. It can be
-    measured on a cheap scan and then applied to any table derived from that scan.
+    measured on a cheap scan and then applied to any table derived from that scan. Where the groups
+    have been counted already, ``df`` has one row for each and ``size`` names the count.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: int | None = None):
-        conf = df.sparkSession.conf
+    def __init__(self, df: DataFrame, keys: Sequence[str], max_rows: int | None = None, size: str | None = None):
         self.keys = list(keys)
-        self.max_rows = max_rows or int(conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        self._tasks = int(conf.get("spark.sql.shuffle.partitions"))
+        self._max_rows = max_rows or max_group_rows(df.sparkSession)
+        self._tasks = shuffle_tasks(df.sparkSession)
         self._hash = F.xxhash64(*(F.col(key).cast(df.schema[key].dataType) for key in keys))
-        sizes = df.groupBy(self._hash).count().where(F.col("count") > self.max_rows)
-        self._sizes = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS))
+        sizes = df.select(self._hash, F.col(size).alias("count")) if size else df.groupBy(self._hash).count()
+        largest = sizes.where(F.col("count") > self._max_rows).orderBy(F.desc("count"))
+        self._sizes = dict(largest.take(MAX_LISTED_GROUPS))
 
     def __bool__(self) -> bool:
         return bool(self._sizes)
 
+    @property
+    def largest(self) -> int:
+        """The number of rows in the largest hot group, or 0."""
+        return max(self._sizes.values(), default=0)
+
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and those of hot ones. If the list is full, all count as hot."""
         is_hot = self._is_listed() if len(self._sizes) < MAX_LISTED_GROUPS else F.lit(True)
@@ -41,7 +56,7 @@ class HotGroups:
 
     def ways(self) -> Column:
         """Into how many pieces a join cuts a row's group: 1 for an ordinary one, more the hotter it is."""
-        ways = [4 * min(math.ceil(size / self.max_rows), self._tasks) for size in self._sizes.values()]
+        ways = [4 * min(math.ceil(size / self._max_rows), self._tasks) for size in self._sizes.values()]
         by_hash = F.map_from_arrays(F.lit(list(self._sizes)).cast("array<bigint>"), F.lit(ways))
         return F.when(self._is_listed(), by_hash[self._hash]).otherwise(1)
 

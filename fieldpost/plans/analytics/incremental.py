@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.functions.dates import month_of
-from fieldpost.operators.counts import MEMBER_KEY, count_members, find_members
+from fieldpost.operators.counts import MEMBER_KEY, contribution, find_members
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.subtotals import subtotals
-from fieldpost.plans.measures import MEASURE_NAMES, PARTICIPATION, status_measures
+from fieldpost.plans.measures import MEASURE_NAMES, status_measures
 from fieldpost.settings import Run
 from fieldpost.sinks.batches import BatchTable
 from fieldpost.sources.tables import read_dated_lines
 from fieldpost.storage import materialize
 
 MONTHS = 12
+_MEMBERS, _SUMMARY = "members", "summary"
 _MEMBER = ["division_code", *MEMBER_KEY]
 
 
@@ -27,50 +28,64 @@ def incremental_division_summary(spark: SparkSession, tables: str, run: Run = Ru
     The twelve months up to the run date are loads 1 to 12; all other lines form load 13.
     """
     summary = RunningSummary(spark, f"{run.placed(spark).out}/running_summary")
-    lines = filter_present(read_dated_lines(spark, tables, run), "division_code")
-    counted = lines.select("division_code", *PARTICIPATION.values(), "status", "rto_reason", _load_no(run.as_of))
-    loads = materialize(counted, partition_by=["load_no"])
+    numbered = read_dated_lines(spark, tables, run).withColumn("load_no", _load_no(run.as_of))
+    loads = materialize(summary.members_of(numbered, "load_no").hint("rebalance", "load_no"), partition_by=["load_no"])
     for load_no in range(1, MONTHS + 2):
-        summary.apply(load_no, loads.where(F.col("load_no") == load_no))
+        summary.apply_members(load_no, loads.where(F.col("load_no") == load_no))
     return summary.history()
 
 
 class RunningSummary:
-    """A stored summary, and the members (reps, doctors and requests) that each of its measures has counted."""
+    """A stored summary, and the members (reps, doctors and requests) that each of its measures has counted.
+
+    A load publishes its newly counted members and the summary after it in one step. So it is either
+    finished or has left no trace, and a restart goes on with the next.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._measures = status_measures()
         counts = ", ".join(f"{name} bigint" for name in MEASURE_NAMES)
-        self._summaries = BatchTable(spark, f"{path}/summaries", f"division_code bigint, {counts}")
-        self._counted = BatchTable(
-            spark, f"{path}/members", "division_code bigint, member_kind int, member string, flags bigint"
-        )
+        schema = f"division_code bigint, member_kind int, member string, flags bigint, {counts}, part string"
+        self._loads = BatchTable(spark, path, schema, partition_by=["part"])
+        self._additions = [contribution(index).alias(name) for index, name in enumerate(MEASURE_NAMES)]
 
     def apply(self, load_no: int, lines: DataFrame) -> None:
-        """Add one load. It is finished once its summary is published, and a finished load is skipped."""
-        finished = self._summaries.batches()
+        """Add one load of request lines. A load that is finished already is skipped."""
+        self.apply_members(load_no, self.members_of(lines))
+
+    @staticmethod
+    def members_of(lines: DataFrame, *also_by: str) -> DataFrame:
+        """All that the summary needs to know of some lines."""
+        return find_members(filter_present(lines, "division_code"), [*also_by, "division_code"], status_measures())
+
+    def apply_members(self, load_no: int, members: DataFrame) -> None:
+        finished = self._loads.batches()
         if load_no in finished:
             return
-        unfinished = set(self._counted.batches()) - {*finished, load_no}
-        if unfinished or load_no < max(finished, default=load_no):
-            raise ValueError(f"load {load_no} is out of turn: finished {finished}, unfinished {sorted(unfinished)}")
-        newly_counted = self._counted.write(load_no, self._uncounted(lines, load_no))
-        added = count_members(newly_counted, ["division_code"], self._measures)
-        totals = subtotals(added.unionByName(self._summaries.read_last()), "division_code", MEASURE_NAMES)
-        self._summaries.write(load_no, totals)
+        if finished and load_no < finished[-1]:
+            raise ValueError(f"load {load_no} is out of turn: load {finished[-1]} is finished already")
+        fresh = self._uncounted(members)
+        before = self._loads.read_last().where(F.col("part") == _SUMMARY).select("division_code", *MEASURE_NAMES)
+        after = subtotals(fresh.select("division_code", *self._additions).union(before), "division_code", MEASURE_NAMES)
+        parts = fresh.withColumn("part", F.lit(_MEMBERS)), after.withColumn("part", F.lit(_SUMMARY))
+        self._loads.write(load_no, DataFrame.unionByName(*parts, allowMissingColumns=True))
 
     def history(self) -> DataFrame:
         """The summary after each finished load."""
-        return self._summaries.read().select(F.col("batch").cast("int").alias("load_no"), "division_code", *MEASURE_NAMES)
-
-    def _uncounted(self, lines: DataFrame, load_no: int) -> DataFrame:
-        """The load's members, with the bits of only those measures that have not counted them yet."""
-        arrived = find_members(lines, ["division_code"], self._measures)
-        earlier = self._counted.read(before=load_no).select(*_MEMBER, F.col("flags").alias("counted"))
-        fresh = F.max("flags").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("counted"), F.lit(0))))
-        return arrived.join(earlier, _MEMBER, "left").groupBy(*_MEMBER).agg(fresh.alias("flags")).where("flags != 0")
+        summaries = self._loads.read().where(F.col("part") == _SUMMARY)
+        return summaries.select(F.col("batch").cast("int").alias("load_no"), "division_code", *MEASURE_NAMES)
+
+    def _uncounted(self, members: DataFrame) -> DataFrame:
+        """A load's members, with the bits of only those measures that have not counted them yet."""
+        stored = self._loads.read().where(F.col("part") == _MEMBERS)
+        return (
+            members.selectExpr(*_MEMBER, "flags AS offered", "0 AS counted")
+            .union(stored.selectExpr(*_MEMBER, "0", "flags"))
+            .groupBy(*_MEMBER)
+            .agg(F.expr("bit_or(offered) & ~bit_or(counted) AS flags"))
+            .where("flags != 0")
+        )
 
 
 def _load_no(as_of: date) -> Column:
     month_no = MONTHS - F.months_between(month_of(F.lit(as_of)), month_of("request_date")).cast("int")
-    return F.when(month_no.between(1, MONTHS), month_no).otherwise(MONTHS + 1).alias("load_no")
+    return F.when(month_no.between(1, MONTHS), month_no).otherwise(MONTHS + 1)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fieldpost.functions.mail import attachment_folder, book_in_name, key_in_name
 from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import page_rows
+from fieldpost.operators.skew import HotGroups
 from fieldpost.plans.reports.area import area_workbooks
-from fieldpost.plans.reports.details import AREA_SHEET, DIVISION_SHEET, project_area_detail, project_division_detail
+from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET, DIVISION_DETAIL, Detail
 from fieldpost.plans.reports.messages import Attachments
 from fieldpost.plans.reports.recipients import area_lines, reported_divisions
 from fieldpost.schema import AREA, DIVISION, require_report_columns
@@ -34,7 +35,7 @@ def division_workbooks(lines: DataFrame, run: Run) -> Attachments:
     """The reported divisions, named by their codes alone, and the lines that their workbooks show."""
     require_report_columns(lines, DIVISION)
     divisions = materialize(reported_divisions(lines)).withColumn("label", F.lit("Division"))
-    return Attachments(divisions, "division_code", project_division_detail(lines, run.date_formats), DIVISION_SHEET)
+    return Attachments(divisions, "division_code", lines, DIVISION_DETAIL.cells(lines, run.date_formats))
 
 
 def publish_workbooks(workbooks: Attachments, report: str, run: Run) -> DataFrame:
@@ -52,16 +53,15 @@ def _export_and_read_back(workbooks: Attachments, report: str, run: Run) -> Data
     spark = workbooks.rows.sparkSession
     run = run.placed(spark)
     publish_workbooks(workbooks, report, run)
-    cells = [F.col(name).cast(workbooks.rows.schema[name].dataType) for name in workbooks.columns]
-    rows = read_exported_workbooks(spark, _folder(report, run), workbooks.columns)
+    shown = workbooks.rows.select(*workbooks.columns.values()).schema
+    rows = read_exported_workbooks(spark, _folder(report, run), dict(zip(workbooks.columns, shown.names)))
+    cells = [F.col(field.name).cast(field.dataType) for field in shown]
     return rows.select("file_name", book_in_name("file_name").alias("book_no"), "sheet_row", *cells)
 
 
 def workbook_sheet_layout(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Work out the table range and column widths of every area workbook without writing it."""
-    detail = project_area_detail(area_lines(read_lines(spark, tables)), run.date_formats)
-    paged = page_rows(detail, ["area_mgr_code"], ["row_id"], run.sheet_rows, "book_no")
-    books = sheet_layout(paged, ["area_mgr_code", "book_no"], AREA_SHEET)
+    books = workbook_layouts(area_lines(read_lines(spark, tables)), "area_mgr_code", AREA_DETAIL, run)
     return books.select("*", F.posexplode("widths").alias("index", "width")).select(
         "area_mgr_code",
         "book_no",
@@ -71,3 +71,9 @@ def workbook_sheet_layout(spark: SparkSession, tables: str, run: Run = Run()) ->
         "n_rows",
         "table_range",
     )
+
+
+def workbook_layouts(lines: DataFrame, key: str, detail: Detail, run: Run) -> DataFrame:
+    """The ``n_rows``, ``table_range`` and ``widths`` of each ``key``'s workbooks, by ``book_no``."""
+    paged = page_rows(lines, HotGroups(lines, [key], run.sheet_rows), ["row_id"], run.sheet_rows, "book_no")
+    return sheet_layout(paged, [key, "book_no"], detail.cells(lines, run.date_formats))

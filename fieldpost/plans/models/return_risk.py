@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.functions.dates import month_start
 from fieldpost.functions.lines import DELIVERED, RETURNED, carrier_name, has_status
 from fieldpost.operators.filters import filter_present
@@ -26,6 +27,7 @@ FEATURES = {"carrier": 20, "rep_hq": 60, "division_code": 200, "rep_code": 60, "
 
 _FOLDS = 5
 _DECIMALS = 5
+_HISTORY_SCHEMA = "value string, requests array<bigint>, returns array<bigint>, feature string"
 
 
 def return_risk_model(spark: SparkSession, tables: str, run: Run = Run(), scored_months: int = 3) -> DataFrame:
@@ -68,8 +70,8 @@ class ReturnRiskModel:
         n, n_returned = ended.agg(F.count("*"), F.count_if("returned")).first()
         base_rate = (n_returned + 0.5) / (n + 1)
         with publishing(spark, path) as staged:
-            _history(ended).write.parquet(f"{staged}/history")
-            history = spark.read.parquet(f"{staged}/history")
+            _history(ended).write.parquet(f"{staged}/history", partitionBy="feature")
+            history = spark.read.schema(_HISTORY_SCHEMA).parquet(f"{staged}/history")
             weights = {"intercept": _log_odds(base_rate), **dict.fromkeys(FEATURES, 0.0)}
             if 0 < n_returned < n:
                 weights = _fit(_with_evidence(ended, history, base_rate, F.col("fold")))
@@ -81,7 +83,7 @@ class ReturnRiskModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReturnRiskModel:
         weights = spark.read.parquet(f"{path}/weights").first().asDict()
-        return cls(spark.read.parquet(f"{path}/history"), weights.pop("base_rate"), weights)
+        return cls(spark.read.schema(_HISTORY_SCHEMA).parquet(f"{path}/history"), weights.pop("base_rate"), weights)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """The described requests with their ``risk``. An unseen or missing value counts as average."""
@@ -107,22 +109,28 @@ def _history(ended: DataFrame) -> DataFrame:
 
 def _with_evidence(requests: DataFrame, history: DataFrame, base_rate: float, without_fold: Column) -> DataFrame:
     """Add each feature's smoothed log odds ratio. A training row never sees its own fold, and so not its own outcome."""
+    hot_values = side_by_side(requests.sparkSession, *(partial(HotGroups, requests, [name]) for name in FEATURES))
     result = requests
-    for name, prior in FEATURES.items():
+    for (name, prior), hot in zip(FEATURES.items(), hot_values):
         value = F.col("value").try_cast(requests.schema[name].dataType).alias(name)
         counts = history.where(F.col("feature") == name).select(value, "requests", "returns")
         rate = (F.get("returns", without_fold) + prior * base_rate) / (F.get("requests", without_fold) + prior)
         evidence = F.coalesce(F.log(rate / (1 - rate)) - _log_odds(base_rate), F.lit(0.0))
-        joined = salted_join(result, counts, HotGroups(requests, [name]), ["request_id"])
+        joined = salted_join(result, counts, hot, ["request_id"])
         result = joined.withColumn(f"{name}_evidence", evidence).drop("requests", "returns")
     return result
 
 
 def _fit(examples: DataFrame) -> dict[str, float]:
-    """The regression weights, cut to a few decimals so that the order in which tasks finish cannot show in them."""
-    vectors = VectorAssembler(inputCols=[f"{name}_evidence" for name in FEATURES], outputCol="features")
-    labelled = vectors.transform(examples).select("features", F.col("returned").cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=0.001, maxIter=30).fit(labelled)
+    """The regression weights, cut to a few decimals so that the order in which tasks finish cannot show in them.
+
+    Examples whose evidence agrees to a tenth are fitted as one weighted row, so the solver's many
+    passes read a small grid and not the requests.
+    """
+    cell = [F.round(f"{name}_evidence", 1).alias(name) for name in FEATURES]
+    grid = materialize(examples.groupBy(*cell, F.col("returned").cast("double").alias("label")).count())
+    labelled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(grid)
+    fitted = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(labelled)
     weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients))}
     return {name: round(float(weight), _DECIMALS) for name, weight in weights.items()}
 

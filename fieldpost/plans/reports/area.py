@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpost.plans.reports.details import AREA_SHEET, project_area_detail
+from fieldpost.plans.reports.details import AREA_DETAIL
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets, publish_quarantine
 from fieldpost.plans.reports.recipients import area_lines, area_recipients
 from fieldpost.schema import AREA, REQUEST_FIELDS, fields_needed_by, require_report_columns
@@ -42,5 +42,5 @@ def publish_area_packet(lines: DataFrame, template: Template, run: Run) -> DataF
 def area_workbooks(lines: DataFrame, run: Run) -> Attachments:
     """The area managers and the lines that their workbooks show."""
     require_report_columns(lines, AREA)
-    detail = project_area_detail(area_lines(lines), run.date_formats)
-    return Attachments(materialize(area_recipients(lines)), "area_mgr_code", detail, AREA_SHEET)
+    cells = AREA_DETAIL.cells(lines, run.date_formats)
+    return Attachments(materialize(area_recipients(lines)), "area_mgr_code", area_lines(lines), cells)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.mail import optional_address
 from fieldpost.operators.templates import render_template
-from fieldpost.plans.reports.details import project_rep_detail
+from fieldpost.plans.reports.details import REP_DETAIL
 from fieldpost.plans.reports.messages import Template, compose, publish_messages
 from fieldpost.plans.reports.recipients import send_or_hold
 from fieldpost.plans.reports.rep import RESULT_COLUMNS
@@ -49,7 +49,7 @@ def custom_messages(lines: DataFrame, page: str, audience: str, template: Templa
         "title": html.escape(template.title),
         "as_of": run.as_of.isoformat(),
     }
-    shown = project_rep_detail(lines, run.date_formats, keep=lines.columns)
+    shown = lines.select(*REP_DETAIL.shown(lines, lines.columns, run.date_formats))
     to_addr = optional_address(F.min_by(address, "row_id")).alias("to_addr")
     pages = render_template(shown, key, "row_id", page, run.message_rows, snippets, also=[to_addr])
     return compose(send_or_hold(pages), key, replace(template, html_head="", html_tail=""), run)

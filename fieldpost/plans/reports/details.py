@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpost.functions.dates import DATE_FORMATS, format_date
+from fieldpost.functions.dates import DATE_FORMATS, format_date, parse_date
 from fieldpost.functions.text import fill_placeholder
 from fieldpost.schema import DATE_COLUMNS
-from fieldpost.sources.tables import with_dates
 
 # The columns and headings that recipients know, in the order in which they are shown.
 REP_TABLE = {
@@ -57,28 +57,43 @@ AREA_DASHED = (*DIVISION_DASHED, "rto_reason", "docket_no", "transporter")
 REP_DASHED = (*AREA_DASHED, "invoice_no")
 
 
-def project_rep_detail(
-    lines: DataFrame, formats: Sequence[str] = DATE_FORMATS, keep: Iterable[str] = ("rep_code",)
-) -> DataFrame:
+@dataclass(frozen=True)
+class Detail:
+    """How a report shows request lines: its columns with their headings, and those that show a dash."""
+
+    headings: Mapping[str, str]
+    dashed: Sequence[str]
+
+    def cells(self, lines: DataFrame, formats: Sequence[str]) -> dict[str, Column]:
+        """Each heading with the value to show under it."""
+        return dict(zip(self.headings.values(), self.shown(lines, self.headings, formats)))
+
+    def shown(self, lines: DataFrame, names: Iterable[str], formats: Sequence[str]) -> list[Column]:
+        """Columns of ``lines`` in their shown form. Dates may be source text or real dates."""
+        types, values = dict(lines.dtypes), []
+        for name in dict.fromkeys(names):
+            value = F.col(name)
+            if name in DATE_COLUMNS:
+                value = format_date(parse_date(value, formats) if types[name] == "string" else value).alias(name)
+            values.append(fill_placeholder(value).alias(name) if name in self.dashed else value)
+        return values
+
+
+REP_DETAIL = Detail(REP_TABLE, REP_DASHED)
+AREA_DETAIL = Detail(AREA_SHEET, AREA_DASHED)
+DIVISION_DETAIL = Detail(DIVISION_SHEET, DIVISION_DASHED)
+
+
+def project_rep_detail(lines: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Lines as a rep sees them. The invoice number is there for templates that want it."""
-    return _displayed(lines, [*keep, *REP_TABLE, "invoice_no"], REP_DASHED, formats)
+    return lines.select("row_id", "rep_code", *REP_DETAIL.shown(lines, [*REP_TABLE, "invoice_no"], formats))
 
 
-def project_area_detail(
-    lines: DataFrame, formats: Sequence[str] = DATE_FORMATS, keep: Iterable[str] = ("area_mgr_code",)
-) -> DataFrame:
-    """Lines as a field manager's workbook shows them."""
-    return _displayed(lines, [*keep, *AREA_SHEET], AREA_DASHED, formats)
+def project_area_detail(lines: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Lines as an area manager's workbook shows them."""
+    return lines.select("row_id", "area_mgr_code", *AREA_DETAIL.shown(lines, AREA_SHEET, formats))
 
 
 def project_division_detail(lines: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Lines as a division's workbook shows them."""
-    return _displayed(lines, list(DIVISION_SHEET), DIVISION_DASHED, formats)
-
-
-def _displayed(lines: DataFrame, names: Sequence[str], dashed: Sequence[str], formats: Sequence[str]) -> DataFrame:
-    shown = []
-    for name in dict.fromkeys(["row_id", *names]):
-        value = format_date(name) if name in DATE_COLUMNS else F.col(name)
-        shown.append((fill_placeholder(value) if name in dashed else value).alias(name))
-    return with_dates(lines, formats).select(*shown)
+    return lines.select("row_id", *DIVISION_DETAIL.shown(lines, DIVISION_SHEET, formats))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.text import html_row
 from fieldpost.operators.groups import joined_in_order
-from fieldpost.plans.reports.details import DIVISION_SHEET, project_division_detail
+from fieldpost.plans.reports.details import DIVISION_DETAIL
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets, publish_quarantine
 from fieldpost.plans.reports.recipients import division_recipients
 from fieldpost.plans.reports.summary import project_summary, summarise_divisions
@@ -77,8 +77,8 @@ def publish_division_packet(
     divisions = materialize(division_recipients(lines, directory, cc_rules))
     with_summary = divisions.join(_summary_html(lines), "division_code")
     messages = compose(with_summary, "division_code", template, run, subject_prefix="label")
-    detail = project_division_detail(lines, run.date_formats)
-    return publish_packets(messages, Attachments(divisions, "division_code", detail, DIVISION_SHEET), DIVISION, run)
+    workbooks = Attachments(divisions, "division_code", lines, DIVISION_DETAIL.cells(lines, run.date_formats))
+    return publish_packets(messages, workbooks, DIVISION, run)
 
 
 def _summary_html(lines: DataFrame) -> DataFrame:

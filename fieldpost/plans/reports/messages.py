@@ -6,9 +6,10 @@ import html
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.functions.mail import (
     attachment_folder,
     attachment_name,
@@ -53,12 +54,12 @@ class Template:
 
 @dataclass(frozen=True)
 class Attachments:
-    """The workbooks of a report: who owns them (``key``, ``label``, ``n_rows``) and the rows they show."""
+    """The workbooks of a report: who owns them (``key``, ``label``, ``n_rows``) and what they show."""
 
     owners: DataFrame
     key: str
     rows: DataFrame
-    columns: Mapping[str, str]
+    columns: Mapping[str, Column]
 
     def write(self, folder: str, run: Run) -> DataFrame:
         named = self.owners.withColumn("file_name", attachment_name("label", self.key))
@@ -101,12 +102,12 @@ def publish_packets(messages: DataFrame, attachments: Attachments, report: str,
     run = run.placed(spark)
     first = attachment_path(report, run.as_of, "label", attachments.key)
     books = F.transform(page_numbers("n_rows", run.sheet_rows), lambda book_no: continued_name(first, book_no))
+    with_paths = messages.withColumns({"attachment_path": first, "attachments": books})
     with (
         staged_run(spark, outbox_path(run.out), report, run.as_of) as stage_messages,
         publishing(spark, f"{run.out}/{attachment_folder(report, run.as_of)}") as folder,
     ):
-        attachments.write(folder, run)
-        stage_messages(messages.withColumns({"attachment_path": first, "attachments": books}))
+        side_by_side(spark, lambda: attachments.write(folder, run), lambda: stage_messages(with_paths))
     return read_run(spark, outbox_path(run.out), report, run.as_of)
 
 

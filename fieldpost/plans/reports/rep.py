@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpost.operators.groups import join_parts, render_html_rows
-from fieldpost.plans.reports.details import REP_TABLE, project_rep_detail
+from fieldpost.plans.reports.details import REP_DETAIL, REP_TABLE
 from fieldpost.plans.reports.messages import Template, compose, publish_messages, publish_quarantine
 from fieldpost.plans.reports.recipients import rep_recipients
 from fieldpost.schema import REP, REQUEST_FIELDS, fields_needed_by, require_report_columns
@@ -39,7 +39,7 @@ def publish_rep_digest(lines: DataFrame, template: Template, run: Run) -> DataFr
 def rep_messages(lines: DataFrame, template: Template, run: Run) -> DataFrame:
     """The rep messages. A rep with more than ``run.message_rows`` lines gets them in several parts."""
     require_report_columns(lines, REP)
-    detail = project_rep_detail(lines, run.date_formats)
-    rendered = render_html_rows(detail, ["rep_code"], list(REP_TABLE), ["row_id"], run.message_rows)
+    cells = REP_DETAIL.shown(lines, REP_TABLE, run.date_formats)
+    rendered = render_html_rows(lines, ["rep_code"], cells, ["row_id"], run.message_rows)
     parts = join_parts(rep_recipients(lines), rendered, "rep_code", "n_rows", run.message_rows)
     return compose(parts, "rep_code", template, run)

@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.plans.reports.area import publish_area_packet
 from fieldpost.plans.reports.division import publish_division_packet, require_routing_columns
 from fieldpost.plans.reports.messages import Template
@@ -38,8 +39,8 @@ def run_all_reports(spark: SparkSession, tables: str, run: Run = Run(), reports:
     run = run.placed(spark)
     snapshots = {report: _snapshot(spark, tables, report, run) for report in reports}
     publishers = _checked_publishers(spark, tables, reports)
-    totals = [_run_once(spark, report, publishers[report], snapshots[report], run) for report in reports]
-    return reduce(DataFrame.unionByName, totals)
+    steps = [partial(_run_once, spark, report, publishers[report], snapshots[report], run) for report in reports]
+    return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
 
 
 def control_totals(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fieldpost.operators.counts import count_measures
 from fieldpost.operators.filters import filter_present, filter_valid_recipient
 from fieldpost.operators.groups import first_row_per_group, join_parts, render_html_rows
 from fieldpost.plans.measures import MEASURE_HEADINGS, MEASURE_NAMES, status_measures
-from fieldpost.plans.reports.details import AREA_SHEET, project_area_detail
+from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets
 from fieldpost.schema import AREA, ZONE, require_report_columns
 from fieldpost.settings import Run
@@ -40,8 +40,7 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     template = Template.plain(area_template.title, "These are the counts for your zone.", headings, area_template.sender)
     rendered = render_html_rows(areas, [_KEY], shown, ["area_mgr_code"], run.message_rows).drop("n_rows")
     messages = compose(join_parts(zones, rendered, _KEY, "n_areas", run.message_rows), _KEY, template, run)
-    detail = project_area_detail(kept, run.date_formats, keep=[_KEY])
-    publish_packets(messages, Attachments(zones, _KEY, detail, AREA_SHEET), ZONE, run)
+    publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL.cells(kept, run.date_formats)), ZONE, run)
     return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", *shown[1:])
 
 

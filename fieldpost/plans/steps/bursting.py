@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from fieldpost.functions.text import key_to_text
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.groups import collect_group_rows, first_row_per_group, render_html_table
-from fieldpost.operators.layout import sheet_layout
-from fieldpost.operators.ordering import order_groups, page_rows
-from fieldpost.plans.exports.workbooks import division_workbooks, publish_workbooks
-from fieldpost.plans.reports.details import DIVISION_SHEET, REP_TABLE, project_division_detail, project_rep_detail
+from fieldpost.operators.ordering import order_groups
+from fieldpost.plans.exports.workbooks import division_workbooks, publish_workbooks, workbook_layouts
+from fieldpost.plans.reports.details import DIVISION_DETAIL, REP_DETAIL
 from fieldpost.plans.reports.recipients import area_lines
 from fieldpost.schema import AREA, DIVISION, LINE_KEY
 from fieldpost.settings import Run
@@ -32,8 +31,9 @@ def rep_item_lists(spark: SparkSession, tables: str, run: Run = Run()) -> DataFr
 
 def rep_tables(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Each rep's lines as a whole HTML table with its header row."""
-    detail = project_rep_detail(read_lines(spark, tables), run.date_formats)
-    return render_html_table(detail, ["rep_code"], REP_TABLE, ["row_id"], run.message_rows)
+    lines = read_lines(spark, tables)
+    columns = REP_DETAIL.cells(lines, run.date_formats)
+    return render_html_table(lines, ["rep_code"], columns, ["row_id"], run.message_rows)
 
 
 def ordered_area_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,9 +45,8 @@ def ordered_area_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def division_sheet_layouts(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """The table range and the comma-separated column widths of each sheet that a division's lines would fill."""
-    detail = project_division_detail(filter_present(read_lines(spark, tables), "division_code"), run.date_formats)
-    paged = page_rows(detail, ["division_code"], ["row_id"], run.sheet_rows, "book_no")
-    layouts = sheet_layout(paged, ["division_code", "book_no"], DIVISION_SHEET)
+    lines = filter_present(read_lines(spark, tables), "division_code")
+    layouts = workbook_layouts(lines, "division_code", DIVISION_DETAIL, run)
     return layouts.withColumn("widths", F.array_join(F.col("widths").cast("array<string>"), ","))
 
 

@@ -32,7 +32,7 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Publish a batch and return its rows read back."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        typed = rows.to(self._schema)
         with publishing(self._spark, f"{self._path}/batch={batch}") as staged:
             typed.write.mode("append").partitionBy(*self._partition_by).parquet(staged)
         return self.read_batch(batch)
@@ -55,8 +55,7 @@ class BatchTable:
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         """A table that Spark knows to be empty, so that joins against it vanish from the plan."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self._spark.range(1).select(*nulls).limit(0)
+        return self._spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class KeyedTable:

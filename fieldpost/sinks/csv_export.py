@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.operators.ordering import number_slices
+from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.schema import Field
 from fieldpost.sources.conform import conform_columns
 from fieldpost.sources.csv_files import scan_csv
@@ -24,7 +25,7 @@ def export_csv(df: DataFrame, key: str, fields: Sequence[Field], order_by: str,
     Rows are partitioned by range, so a large group is written by many tasks as many files.
     """
     spark = df.sparkSession
-    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES
+    too_many = shuffle_tasks(spark) > _MAX_ORDERED_FILES
     ranged = df.repartitionByRange(*([_MAX_ORDERED_FILES] if too_many else []), key, order_by)
     labelled = ranged.sortWithinPartitions(key, order_by).select(
         key, *(F.col(field.name).alias(field.header) for field in fields)

@@ -18,9 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldpost.sinks.outbox import DRAFT, HOLD
 from fieldpost.sinks.task_files import TaskFolder, readable_by_tasks, writable_by_tasks
-from fieldpost.sinks.xlsx import WORKBOOK_MEDIA_TYPE
+from fieldpost.sinks.xlsx import WORKBOOK_MEDIA_TYPE, count_data_rows
 from fieldpost.sources.files import scan_files
-from fieldpost.sources.xlsx import FirstSheet
 from fieldpost.storage import publishing
 
 _ADDRESS_HEADERS = {"sender": "From", "to_addr": "To", "cc_addr": "Cc", "bcc_addr": "Bcc"}
@@ -130,5 +129,5 @@ def _decode(message: Message) -> dict:
         "subject": str(make_header(decode_header(message["Subject"]))),
         "html_body": body.decode(),
         "n_attachments": len(workbooks),
-        "n_rows": sum(1 for workbook in workbooks for _ in FirstSheet(workbook).data_rows()),
+        "n_rows": sum(map(count_data_rows, workbooks)),
     }

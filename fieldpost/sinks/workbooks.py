@@ -1,25 +1,26 @@
-"""One styled workbook per group. Spark orders the rows and renders the sheet; tasks only zip it."""
+"""One styled workbook per group. Spark routes, orders and formats the rows; each task zips its own books."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.functions.mail import continued_name
-from fieldpost.functions.text import escape_xml
-from fieldpost.operators.layout import column_letters, column_widths, is_number, table_range
+from fieldpost.functions.text import ColumnOrName, as_column
+from fieldpost.operators.filters import filter_present
+from fieldpost.operators.layout import numeric_columns
 from fieldpost.operators.ordering import page_numbers, page_rows
+from fieldpost.operators.skew import HotGroups
 from fieldpost.schema import Field
 from fieldpost.sinks.task_files import TaskFolder, writable_by_tasks
-from fieldpost.sinks.xlsx import CELL_STYLE, SHEET_START, write_workbook
+from fieldpost.sinks.xlsx import SheetWriter
 from fieldpost.sources.extracts import FILE_RECORD_NO
 from fieldpost.sources.files import scan_files
 from fieldpost.sources.workbooks import sheet_cells
@@ -27,97 +28,66 @@ from fieldpost.storage import materialize
 
 
 def export_workbooks(
-    rows: DataFrame, groups: DataFrame, key: str, columns: Mapping[str, str], order_by: str, folder: str, max_rows: int
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    columns: Mapping[str, ColumnOrName],
+    order_by: str,
+    folder: str,
+    max_rows: int,
 ) -> DataFrame:
     """Write each group's rows to workbooks in ``folder``, and return the ``file_name`` and ``n_rows`` of each.
 
     ``groups`` has one row per workbook owner: ``key``, ``file_name`` and ``n_rows``. Rows of other keys
     are not exported. A group of more than ``max_rows`` rows continues in further workbooks, which
-    separate tasks write. ``columns`` maps the columns to show to their headers.
+    separate tasks write. ``columns`` maps each header to the value to show under it.
     """
-    books = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
-    books = books.withColumn("file_name", continued_name("file_name", "book_no"))
-    shown = rows.where(F.col(key).isNotNull()).select(*dict.fromkeys([key, order_by, *columns]))
-    filed = page_rows(shown, [key], [order_by], max_rows, "book_no").join(books, [key, "book_no"])
-    sheets = _render_sheets(filed, [key, "book_no"], columns, order_by)
+    book = [key, "book_no"]
+    covers = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
+    covers = covers.withColumn("file_name", continued_name("file_name", "book_no"))
+    overflowing = HotGroups(groups, [key], max_rows, size="n_rows")
+    paged = page_rows(filter_present(rows, key), overflowing, [order_by], max_rows, "book_no")
+    # Each book's name travels as one extra row that sorts first, so the rows need no join.
+    books = (
+        paged.unionByName(covers, allowMissingColumns=True)
+        .repartition(*book)
+        .sortWithinPartitions(*book, F.col("file_name").isNull(), order_by)
+        .select(*book, "file_name", F.array(*(as_column(value).cast("string") for value in columns.values())).alias("cells"))
+    )
+    writer = SheetWriter(list(columns), numeric_columns(rows, columns))
     with writable_by_tasks(rows.sparkSession, folder) as target:
-        write = partial(_zip_sheets, folder=target, headers=list(columns.values()))
-        return materialize(sheets.mapInArrow(write, "file_name string, n_rows bigint"))
+        write = partial(_write_books, folder=target, writer=writer)
+        return materialize(books.mapInArrow(write, "file_name string, n_rows bigint"))
 
 
 def read_exported_workbooks(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read an export back as ``file_name``, ``sheet_row`` and ``columns`` as text. A damaged file is an error."""
-    cells = sheet_cells(scan_files(spark, folder, "xlsx"), [Field(name, header) for name, header in columns.items()])
+    """Read an export back as ``file_name``, ``sheet_row`` and text columns, which ``columns`` names by header.
+
+    A damaged file is an error.
+    """
+    cells = sheet_cells(scan_files(spark, folder, "xlsx"), [Field(name, header) for header, name in columns.items()])
     damaged = F.raise_error(F.concat_ws(": ", "file_name", "fault"))
     is_data = F.when(F.col("fault").isNull(), F.col("record_no") != FILE_RECORD_NO).otherwise(damaged)
-    values = [F.get("cells", index).alias(name) for index, name in enumerate(columns)]
+    values = [F.get("cells", index).alias(name) for index, name in enumerate(columns.values())]
     return cells.where(is_data).select("file_name", F.col("record_no").cast("int").alias("sheet_row"), *values)
 
 
-def _render_sheets(rows: DataFrame, book: list[str], columns: Mapping[str, str], order_by: str) -> DataFrame:
-    """Each row as ``xml``, in sheet order. A book's first row also opens the sheet and describes the ``book``."""
-    in_order = Window.partitionBy(*book).orderBy(order_by)
-    whole_book = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    measured = rows.withColumns(
-        {
-            "_sheet_row": (F.row_number().over(in_order) + 1).cast("string"),
-            "_n_rows": F.count("*").over(whole_book),
-            "_widths": F.array(*column_widths(rows, columns, whole_book)),
-        }
-    ).sortWithinPartitions(*book, order_by)
-
-    cell_range = table_range(len(columns), "_n_rows")
-    data_row = _row_xml(F.col("_sheet_row"), [_cell_content(rows, name) for name in columns])
-    is_first = F.col("_sheet_row") == "2"
-    return measured.select(
-        F.when(is_first, F.struct("file_name", F.col("_n_rows").alias("n_rows"), cell_range.alias("range"))).alias("book"),
-        F.concat_ws("", F.when(is_first, _sheet_opening(columns, cell_range, F.col("_widths"))), data_row).alias("xml"),
-    )
-
-
-def _sheet_opening(columns: Mapping[str, str], cell_range: Column, widths: Column) -> Column:
-    sizes = "".join(f'<col min="{n}" max="{n}" width="%d" customWidth="1"/>' for n in range(1, len(columns) + 1))
-    frame = f'{SHEET_START}<dimension ref="%s"/><cols>{sizes}</cols><sheetData>'
-    return F.concat(
-        F.format_string(frame, cell_range, *(widths[index] for index in range(len(columns)))),
-        _row_xml(F.lit("1"), [_text_content(F.lit(header)) for header in columns.values()]),
-    )
-
-
-def _row_xml(number: Column, contents: list[Column]) -> Column:
-    """A ``<row>`` element. Null content makes its whole cell null, which ``concat_ws`` leaves out."""
-    cells = [
-        F.concat(F.lit(f'<c r="{letter}'), number, F.lit(f'" s="{CELL_STYLE}"'), content)
-        for letter, content in zip(column_letters(len(contents)), contents)
-    ]
-    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))
-
-
-def _cell_content(rows: DataFrame, name: str) -> Column:
-    text = F.col(name).cast("string")
-    return F.concat(F.lit("><v>"), text, F.lit("</v></c>")) if is_number(rows, name) else _text_content(text)
-
-
-def _text_content(text: Column) -> Column:
-    """An inline string, which is never taken for a formula. Text that looks like an escape is escaped itself."""
-    literal = F.when(text.contains("_x"), F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")).otherwise(text)
-    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escape_xml(literal), F.lit("</t></is></c>"))
-
-
-def _zip_sheets(batches: Iterator[pa.RecordBatch], folder: TaskFolder, headers: list[str]) -> Iterator[pa.RecordBatch]:
-    for book, pieces in groupby(_sheet_pieces(batches), key=itemgetter(0)):
-        with folder.create(book["file_name"]) as stream:
-            write_workbook(stream, headers, book["range"], map(itemgetter(1), pieces))
-        yield pa.record_batch({"file_name": [book["file_name"]], "n_rows": [book["n_rows"]]})
+def _write_books(batches: Iterator[pa.RecordBatch], folder: TaskFolder, writer: SheetWriter) -> Iterator[pa.RecordBatch]:
+    written = []
+    for _, pieces in groupby(_cut_at_books(batches), key=itemgetter(0)):
+        first, *rest = map(itemgetter(1), pieces)
+        if file_name := first["file_name"][0].as_py():
+            chunks = [first["cells"][1:], *(piece["cells"] for piece in rest)]
+            with folder.create(file_name) as stream:
+                stream.write(writer.workbook([chunk.flatten() for chunk in chunks if len(chunk)]))
+            written.append({"file_name": file_name, "n_rows": sum(map(len, chunks))})
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
 
 
-def _sheet_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-    """Cut the batches where a book starts, and yield each piece's book and XML."""
-    book = None
+def _cut_at_books(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
-        books, xml = batch.columns
-        cuts = np.union1d(pc.indices_nonzero(books.is_valid()), [0, len(batch)]).astype("int32")
-        pieces = pc.binary_join(pa.ListArray.from_arrays(cuts, xml), pa.scalar("", xml.type))
-        for start, piece in zip(cuts, pieces):
-            book = books[start].as_py() or book
-            yield book, piece.as_buffer().to_pybytes()
+        key, book_no = batch.columns[:2]
+        changes = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(book_no[1:], book_no[:-1]))
+        for start, end in pairwise([0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]):
+            yield (key[start], book_no[start]), batch[start:end]

@@ -1,20 +1,26 @@
-"""The fixed parts of a one-sheet workbook, and zipping them around a sheet that Spark has rendered."""
+"""A workbook with one styled table. This runs inside tasks, since Spark cannot write the format."""
 
 from __future__ import annotations
 
+import io
 import re
 import zipfile
-from collections.abc import Iterable
-from typing import BinaryIO
+from collections.abc import Sequence
 from xml.sax.saxutils import quoteattr
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fieldpost.operators.layout import COLUMN_PADDING, column_letters
+
 # The sheet name, table name and table style that recipients are used to.
 SHEET_NAME = "Data"
 TABLE_NAME = "Table1"
 TABLE_STYLE = "TableStyleLight13"
 
 # The index, in the style sheet below, of the cell style "left-aligned and vertically centred".
-CELL_STYLE = 1
+_CELL_STYLE = 1
 
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -23,12 +29,20 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 WORKBOOK_MEDIA_TYPE = f"{_MEDIA_TYPE}.sheet"
-SHEET_START = f'{_PROLOG}<worksheet xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+_SHEET_PART = "xl/worksheets/sheet1.xml"
 _SHEET_END = b'</sheetData><tableParts count="1"><tablePart r:id="rId1"/></tableParts></worksheet>'
 
-# XML cannot hold these characters, and turns a bare carriage return into a line feed.
-_UNSAFE = re.compile(rb"[\x00-\x08\x0b-\x1f]|\xef\xbf[\xbe\xbf]")
-_SAFE_BYTES = bytes(byte for byte in range(256) if byte in b"\t\n" or (byte >= 0x20 and byte != 0xEF))
+# What follows a cell's reference, before and after its value.
+_NUMBER_CELL = (f'" s="{_CELL_STYLE}"><v>', "</v></c>")
+_TEXT_CELL = (f'" s="{_CELL_STYLE}" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+_MOST_BYTES_PER_CELL, _MOST_BYTES_PER_BYTE = 90, len("_x0000_")
+
+# Markup and the carriage return become entities. Characters that XML cannot hold become ``_xHHHH_``,
+# and so does the underscore of text that already looks like that.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_UNSAFE_CHARACTER = "[&<>\\x00-\\x08\\x0b-\\x1f\ufffe\uffff]"
+_MAY_NEED_ESCAPING = f"{_UNSAFE_CHARACTER}|_x"
+_NEEDS_ESCAPING = re.compile(f"{_UNSAFE_CHARACTER}|_(?=x[0-9A-Fa-f]{{4}})")
 
 
 def _links(**targets: str) -> str:
@@ -69,20 +83,96 @@ _FIXED_PARTS = {
 }
 
 
-def write_workbook(stream: BinaryIO, headers: list[str], table_range: str, sheet: Iterable[bytes]) -> None:
-    """Zip a workbook. ``sheet`` is the sheet's XML up to its last row, in pieces that end between rows."""
-    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, xml in {**_FIXED_PARTS, "xl/tables/table1.xml": _table(headers, table_range)}.items():
-            # Entries opened by name carry a fixed date, so the same rows always give the same bytes.
-            with archive.open(name, "w") as part:
-                part.write((_PROLOG + xml).encode())
-        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as part:
-            for piece in sheet:
-                part.write(_UNSAFE.sub(_escape, piece) if piece.translate(None, _SAFE_BYTES) else piece)
-            part.write(_SHEET_END)
+class SheetWriter:
+    """Makes workbooks that all have the same columns. Cells are rendered a whole Arrow array at a time."""
+
+    def __init__(self, headers: Sequence[str], numeric: Sequence[bool]):
+        self._headers, self._numeric, self._width = headers, np.array(numeric), len(headers)
+        self._data_markup = _cell_markup(numeric)
+        self._header_row = _render_rows(pa.array(headers), 1, _cell_markup([False] * len(headers))).to_pybytes()
+        self._last_column = column_letters(len(headers))[-1]
+        blank = io.BytesIO()
+        with _open_archive(blank) as archive:
+            for name, xml in _FIXED_PARTS.items():
+                _add_part(archive, name, xml)
+        self._blank = blank.getvalue()
+
+    def workbook(self, chunks: Sequence[pa.Array]) -> memoryview:
+        """The bytes of one workbook. Each chunk holds the texts of some rows, cell after cell; null is an empty cell."""
+        cell_range = f"A1:{self._last_column}{sum(map(len, chunks)) // self._width + 1}"
+        # Some spreadsheet programs refuse the 64-bit zip format, so it is used only if the sheet may need it.
+        largest = sum(_MOST_BYTES_PER_CELL * len(chunk) + _MOST_BYTES_PER_BYTE * chunk.nbytes for chunk in chunks)
+        content = io.BytesIO(self._blank)
+        with _open_archive(content) as archive:
+            _add_part(archive, "xl/tables/table1.xml", _table(self._headers, cell_range))
+            with archive.open(_SHEET_PART, "w", force_zip64=largest > zipfile.ZIP64_LIMIT) as sheet:
+                sheet.write(_sheet_start(cell_range, self._column_widths(chunks)) + self._header_row)
+                first_row = 2
+                for chunk in chunks:
+                    sheet.write(_render_rows(chunk, first_row, self._data_markup))
+                    first_row += len(chunk) // self._width
+                sheet.write(_SHEET_END)
+        return content.getbuffer()
+
+    def _column_widths(self, chunks: Sequence[pa.Array]) -> list[int]:
+        longest = np.array([len(header) for header in self._headers])
+        for chunk in chunks:
+            lengths = pc.utf8_length(chunk).fill_null(0).to_numpy().reshape(-1, self._width)
+            longest = np.maximum(longest, lengths.max(axis=0) * ~self._numeric)
+        return (longest + COLUMN_PADDING).tolist()
+
+
+def count_data_rows(content: bytes) -> int:
+    """The rows below the header in a workbook made here, where the closing tag of a row cannot occur in text."""
+    tag, n_rows, overlap = b"</row>", 0, b""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(_SHEET_PART) as sheet:
+        while chunk := sheet.read(1 << 20):
+            n_rows += (overlap + chunk).count(tag)
+            overlap = chunk[1 - len(tag) :]
+    return n_rows - 1
+
+
+def _open_archive(content: io.BytesIO) -> zipfile.ZipFile:
+    return zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1)
+
+
+def _add_part(archive: zipfile.ZipFile, name: str, xml: str) -> None:
+    # An entry opened by name carries a fixed date, so the same rows always give the same bytes.
+    with archive.open(name, "w") as part:
+        part.write((_PROLOG + xml).encode())
+
+
+def _cell_markup(numeric: Sequence[bool]) -> list[pa.Array]:
+    """Per column, the markup before a cell's row number, between that and its value, and after its value."""
+    kinds = [_NUMBER_CELL if is_number else _TEXT_CELL for is_number in numeric]
+    starts = [f'<c r="{letter}' for letter in column_letters(len(numeric))]
+    return [pa.array(pieces) for pieces in (starts, *zip(*kinds))]
+
+
+def _render_rows(texts: pa.Array, first_row: int, markup: Sequence[pa.Array]) -> pa.Buffer:
+    """The ``<row>`` elements of ``texts``. Text goes into inline strings, which are never taken for formulas."""
+    width = len(markup[0])
+    row, column = map(pa.array, np.divmod(np.arange(len(texts), dtype="int32"), width))
+    numbers = pa.array(np.arange(first_row, first_row + len(texts) // width)).cast(pa.string())
+    start, middle, end = (pieces.take(column) for pieces in markup)
+    cells = pc.binary_join_element_wise(start, numbers.take(row), middle, _escape_markup(texts.cast(pa.string())), end, "")
+    rows = pc.binary_join_element_wise('<row r="', numbers, '">', _join_every(width, cells.fill_null("")), "</row>", "")
+    return _join_every(len(rows), rows)[0].as_buffer()
+
+
+def _join_every(n: int, texts: pa.Array) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(np.arange(0, len(texts) + 1, n, dtype="int32"), texts), "")
+
+
+def _sheet_start(cell_range: str, widths: Sequence[int]) -> bytes:
+    columns = "".join(f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1))
+    return (
+        f'{_PROLOG}<worksheet xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f'<dimension ref="{cell_range}"/><cols>{columns}</cols><sheetData>'
+    ).encode()
 
 
-def _table(headers: list[str], table_range: str) -> str:
+def _table(headers: Sequence[str], table_range: str) -> str:
     columns = "".join(f'<tableColumn id="{number}" name={quoteattr(name)}/>' for number, name in enumerate(headers, 1))
     return (
         f'<table xmlns="{_MAIN}" id="1" name="{TABLE_NAME}" displayName="{TABLE_NAME}" ref="{table_range}">'
@@ -91,5 +181,15 @@ def _table(headers: list[str], table_range: str) -> str:
     )
 
 
-def _escape(match: re.Match[bytes]) -> bytes:
-    return b"&#13;" if match.group() == b"\r" else b"_x%04X_" % ord(match.group().decode())
+def _escape_markup(texts: pa.Array) -> pa.Array:
+    """Few texts need escaping, and those few repeat; so each distinct one is escaped once."""
+    affected = pc.match_substring_regex(texts, _MAY_NEED_ESCAPING).fill_null(False)
+    if not affected.true_count:
+        return texts
+    distinct = texts.filter(affected).dictionary_encode()
+    escaped = pa.array([_NEEDS_ESCAPING.sub(_escape, text) for text in distinct.dictionary.to_pylist()])
+    return pc.replace_with_mask(texts, affected, escaped.take(distinct.indices))
+
+
+def _escape(match: re.Match[str]) -> str:
+    return _ENTITIES.get(match.group()) or f"_x{ord(match.group()):04X}_"

@@ -28,17 +28,21 @@ def conform_columns(
     """
     require_columns(df, [field.header for field in required], "the extract")
     texts = [quoted(field.header) if field.header in df.columns else F.lit(None) for field in fields]
-    values = [conform_value(text.cast("string"), field, null_tokens) for text, field in zip(texts, fields)]
-    return df.select(*keep, *values)
-
-
-def conform_value(text: Column, field: Field, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """A field's value. Text is never trimmed; a whole number may end in ``.0``, and junk is null."""
-    if field.kind == INTEGER:
-        value = F.when(text.rlike(r"\A-?\d+(?:\.0)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
-    else:
-        value = F.when(~text.isin(*null_tokens), text)
-    return value.alias(field.name)
+    return df.select(*keep, *conform_values([text.cast("string") for text in texts], fields, null_tokens))
+
+
+def conform_values(
+    texts: Sequence[Column], fields: Sequence[Field], null_tokens: Sequence[str] = NULL_TOKENS
+) -> list[Column]:
+    """Each field's value. Text is never trimmed; a whole number may end in ``.0``, and junk is null."""
+    tokens, values = [F.lit(token) for token in null_tokens], []
+    for text, field in zip(texts, fields):
+        if field.kind == INTEGER:
+            value = F.when(text.rlike(r"\A-?\d+(?:\.0)?\z"), F.substring_index(text, ".", 1).try_cast("bigint"))
+        else:
+            value = F.when(~text.isin(tokens), text)
+        values.append(value.alias(field.name))
+    return values
 
 
 def headers_of(fields: Sequence[Field]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpost.schema import Field
-from fieldpost.sources.conform import conform_value, missing_headers
+from fieldpost.sources.conform import conform_values, missing_headers
 from fieldpost.storage import materialize
 
 LINE, NOTE = "line", "note"
@@ -70,7 +70,7 @@ def build_records(
     ``parsed`` has ``file_id``, ``file_name``, ``record_no``, ``cells`` (the header, on record 0) and
     ``fault``, which describes a file or record that could not be read. ``texts`` picks each field.
     """
-    values = [conform_value(text, field) for text, field in zip(texts, fields)]
+    values = conform_values(texts, fields)
     is_file = F.col("record_no") == FILE_RECORD_NO
     missing = F.when(is_file, F.array_join(missing_headers(F.col("cells"), required), HEADER_SEPARATOR))
     typed = parsed.select("file_id", "file_name", "record_no", "fault", missing.alias("missing"), *values)

@@ -19,7 +19,7 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, Val
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 34, 35, 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
-_CHUNK_BYTES = 1 << 15
+_CHUNK_BYTES = 1 << 13
 
 
 class FirstSheet:

@@ -96,6 +96,14 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Fix the rows of ``df`` in the shared folder. For wide rows that are read whole, it beats ``materialize``."""
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an empty staging folder that takes the place of ``path`` if the block succeeds.

@@ -1,7 +1,6 @@
 """The models' accuracy on held-out data, and that nothing held out leaks into them."""
 
 import random
-import statistics
 from datetime import date, timedelta
 
 import numpy as np
