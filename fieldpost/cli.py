@@ -20,7 +20,8 @@ _OPTIONS = {
     "tables": {"help": "folder of input tables, each named <table>.parquet"},
     "extracts": {"help": "folder of delivered extracts"},
     "directories": {"help": "folder of directory workbooks"},
-    "reports": {"help": "which reports to run", "nargs": "+", "choices": REPORTS},
+    "multi_line": {"help": "values may hold line breaks, so files cannot be split", "action": "store_true"},
+    "reports": {"help": "the reports concerned", "nargs": "+", "choices": REPORTS},
     "page": {"help": "path of the HTML template"},
     "audience": {"help": "who gets the report", "choices": FIELD_STAFF},
     "per_division": {"help": "requests to draw from each division", "type": int},

@@ -51,7 +51,7 @@ def page_rows(df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int,
     if hot.largest <= size:
         return df.withColumn(name, F.lit(1))
     short, long = hot.split(df)
-    paged = _number_across_tasks(long, hot.keys, order_by).withColumn(name, page_count("position", size))
+    paged = number_across_tasks(long, hot.keys, order_by).withColumn(name, page_count("position", size))
     return short.withColumn(name, F.lit(1)).unionByName(paged.drop("position"))
 
 
@@ -79,7 +79,8 @@ def number_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, serial:
     return rows.join(shifts, ["_group", "_slice"]).select(*df.columns, position.alias("position"))
 
 
-def _number_across_tasks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def number_across_tasks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``position`` within groups of any size, by a range sort over all tasks."""
     ranged = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
     return number_slices(ranged, keys, F.spark_partition_id(), F.monotonically_increasing_id())
 
@@ -97,7 +98,7 @@ def _sequence_by_window(
 def _sequence_across_tasks(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], neighbours: Mapping[int, Mapping[str, str]]
 ) -> DataFrame:
-    result = numbered = _number_across_tasks(df, keys, order_by).withColumn("_group", F.struct(*keys))
+    result = numbered = number_across_tasks(df, keys, order_by).withColumn("_group", F.struct(*keys))
     for step, columns in neighbours.items():
         if columns:
             fetched = [F.col(column).alias(name) for name, column in columns.items()]

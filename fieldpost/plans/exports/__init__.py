@@ -1,13 +1,15 @@
 """Jobs that hand request lines or messages to other tools as files."""
 
 from fieldpost.plans.exports.division_csv import division_csv_export
-from fieldpost.plans.exports.mail import area_mail_files
+from fieldpost.plans.exports.mail import area_mail_files, division_mail_files, rep_mail_files
 from fieldpost.plans.exports.workbooks import area_workbook_export, division_workbook_export, workbook_sheet_layout
 
 __all__ = [
     "area_mail_files",
     "area_workbook_export",
     "division_csv_export",
+    "division_mail_files",
     "division_workbook_export",
+    "rep_mail_files",
     "workbook_sheet_layout",
 ]

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.plans.reports.area import area_packet
-from fieldpost.schema import AREA
+from fieldpost.plans.reports.division import division_packet
+from fieldpost.plans.reports.rep import rep_digest
+from fieldpost.schema import AREA, DIVISION, REP
 from fieldpost.settings import Run
 from fieldpost.sinks.mail_files import read_mail_files, write_mail_files
 from fieldpost.sinks.outbox import outbox_path, read_run
@@ -16,10 +18,21 @@ def area_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataF
     """Write each area message as a mail file with its workbook attached, and return what the files hold."""
     run = run.placed(spark)
     area_packet(spark, tables, run)
-    return read_mail_files(spark, export_run_as_mail(spark, AREA, run)).select(
-        F.col("group_key").cast("bigint").alias("area_mgr_code"),
-        *"file_name sender to_addr cc_addr subject html_body n_attachments n_rows".split(),
-    )
+    return _export_and_read_back(spark, AREA, "area_mgr_code", run).drop("bcc_addr")
+
+
+def rep_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
+    """Write each rep digest that is not held as a mail file, and return what the files hold."""
+    run = run.placed(spark)
+    rep_digest(spark, tables, run)
+    return _export_and_read_back(spark, REP, "rep_code", run).drop("cc_addr", "bcc_addr", "n_attachments", "n_rows")
+
+
+def division_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
+    """Write each division draft as a mail file that opens for editing, and return what the files hold."""
+    run = run.placed(spark)
+    division_packet(spark, tables, run)
+    return _export_and_read_back(spark, DIVISION, "division_code", run)
 
 
 def export_run_as_mail(spark: SparkSession, report: str, run: Run) -> str:
@@ -27,3 +40,8 @@ def export_run_as_mail(spark: SparkSession, report: str, run: Run) -> str:
     folder = f"{run.out}/mail/{report}_{run.as_of.isoformat()}"
     write_mail_files(read_run(spark, outbox_path(run.out), report, run.as_of), run.out, folder)
     return folder
+
+
+def _export_and_read_back(spark: SparkSession, report: str, key: str, run: Run) -> DataFrame:
+    mails = read_mail_files(spark, export_run_as_mail(spark, report, run))
+    return mails.select(F.col("group_key").cast("bigint").alias(key), "*").drop("group_key")

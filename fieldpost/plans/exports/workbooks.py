@@ -13,7 +13,7 @@ from fieldpost.plans.reports.area import area_workbooks
 from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET, DIVISION_DETAIL, Detail
 from fieldpost.plans.reports.messages import Attachments
 from fieldpost.plans.reports.recipients import area_lines, reported_divisions
-from fieldpost.schema import AREA, DIVISION, require_report_columns
+from fieldpost.schema import AREA, DIVISION, INTEGER_COLUMNS, require_report_columns
 from fieldpost.settings import Run
 from fieldpost.sinks.workbooks import read_exported_workbooks
 from fieldpost.sources.tables import read_lines
@@ -35,12 +35,12 @@ def division_workbooks(lines: DataFrame, run: Run) -> Attachments:
     """The reported divisions, named by their codes alone, and the lines that their workbooks show."""
     require_report_columns(lines, DIVISION)
     divisions = materialize(reported_divisions(lines)).withColumn("label", F.lit("Division"))
-    return Attachments(divisions, "division_code", lines, DIVISION_DETAIL.cells(lines, run.date_formats))
+    return Attachments(divisions, "division_code", lines, DIVISION_DETAIL)
 
 
 def publish_workbooks(workbooks: Attachments, report: str, run: Run) -> DataFrame:
     """Replace a dated folder of workbooks, and return the ``file_name`` and ``n_rows`` of each."""
-    with publishing(workbooks.rows.sparkSession, _folder(report, run)) as staged:
+    with publishing(workbooks.lines.sparkSession, _folder(report, run)) as staged:
         return workbooks.write(staged, run)
 
 
@@ -50,12 +50,12 @@ def _folder(report: str, run: Run) -> str:
 
 
 def _export_and_read_back(workbooks: Attachments, report: str, run: Run) -> DataFrame:
-    spark = workbooks.rows.sparkSession
+    spark = workbooks.lines.sparkSession
     run = run.placed(spark)
     publish_workbooks(workbooks, report, run)
-    shown = workbooks.rows.select(*workbooks.columns.values()).schema
-    rows = read_exported_workbooks(spark, _folder(report, run), dict(zip(workbooks.columns, shown.names)))
-    cells = [F.col(field.name).cast(field.dataType) for field in shown]
+    headings = workbooks.detail.headings
+    rows = read_exported_workbooks(spark, _folder(report, run), headings)
+    cells = [F.col(name).cast("bigint") if name in INTEGER_COLUMNS else name for name in headings]
     return rows.select("file_name", book_in_name("file_name").alias("book_no"), "sheet_row", *cells)
 
 

@@ -42,5 +42,4 @@ def publish_area_packet(lines: DataFrame, template: Template, run: Run) -> DataF
 def area_workbooks(lines: DataFrame, run: Run) -> Attachments:
     """The area managers and the lines that their workbooks show."""
     require_report_columns(lines, AREA)
-    cells = AREA_DETAIL.cells(lines, run.date_formats)
-    return Attachments(materialize(area_recipients(lines)), "area_mgr_code", area_lines(lines), cells)
+    return Attachments(materialize(area_recipients(lines)), "area_mgr_code", area_lines(lines), AREA_DETAIL)

@@ -77,8 +77,7 @@ def publish_division_packet(
     divisions = materialize(division_recipients(lines, directory, cc_rules))
     with_summary = divisions.join(_summary_html(lines), "division_code")
     messages = compose(with_summary, "division_code", template, run, subject_prefix="label")
-    workbooks = Attachments(divisions, "division_code", lines, DIVISION_DETAIL.cells(lines, run.date_formats))
-    return publish_packets(messages, workbooks, DIVISION, run)
+    return publish_packets(messages, Attachments(divisions, "division_code", lines, DIVISION_DETAIL), DIVISION, run)
 
 
 def _summary_html(lines: DataFrame) -> DataFrame:

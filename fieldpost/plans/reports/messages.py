@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import html
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpost.concurrency import side_by_side
@@ -20,6 +20,7 @@ from fieldpost.functions.mail import (
 )
 from fieldpost.functions.text import key_to_text
 from fieldpost.operators.ordering import page_numbers
+from fieldpost.plans.reports.details import Detail
 from fieldpost.settings import Run
 from fieldpost.sinks.outbox import outbox_path, read_run, run_path, staged_run, write_outbox
 from fieldpost.sinks.workbooks import export_workbooks
@@ -54,16 +55,18 @@ class Template:
 
 @dataclass(frozen=True)
 class Attachments:
-    """The workbooks of a report: who owns them (``key``, ``label``, ``n_rows``) and what they show."""
+    """The workbooks of a report: their ``owners`` (with ``key``, ``label`` and ``n_rows``) and the lines they show."""
 
     owners: DataFrame
     key: str
-    rows: DataFrame
-    columns: Mapping[str, Column]
+    lines: DataFrame
+    detail: Detail
 
     def write(self, folder: str, run: Run) -> DataFrame:
         named = self.owners.withColumn("file_name", attachment_name("label", self.key))
-        return export_workbooks(self.rows, named, self.key, self.columns, "row_id", folder, run.sheet_rows)
+        shown = self.lines.select(*dict.fromkeys(["row_id", self.key, *self.detail.headings]))
+        cells = self.detail.cells(shown, run.date_formats)
+        return export_workbooks(shown, named, self.key, cells, "row_id", folder, run.sheet_rows)
 
 
 def compose(groups: DataFrame, key: str, template: Template, run: Run, subject_prefix: str | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     template = Template.plain(area_template.title, "These are the counts for your zone.", headings, area_template.sender)
     rendered = render_html_rows(areas, [_KEY], shown, ["area_mgr_code"], run.message_rows).drop("n_rows")
     messages = compose(join_parts(zones, rendered, _KEY, "n_areas", run.message_rows), _KEY, template, run)
-    publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL.cells(kept, run.date_formats)), ZONE, run)
+    publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL), ZONE, run)
     return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", *shown[1:])
 
 

@@ -62,6 +62,7 @@ DIRECTORY_FIELDS = (
 )
 
 REQUEST_COLUMNS = tuple(field.name for field in REQUEST_FIELDS)
+INTEGER_COLUMNS = tuple(field.name for field in REQUEST_FIELDS if field.kind == INTEGER)
 DATE_COLUMNS = tuple(field.name for field in REQUEST_FIELDS if field.kind == DATE)
 
 # The people on a request line: the columns with their code and their address.

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import base64
-import email
 import posixpath
-from collections.abc import Iterator
 from email.header import Header, decode_header, make_header
-from email.message import Message
+from email.parser import HeaderParser
 from functools import partial
 from typing import BinaryIO
 
@@ -16,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.sinks.outbox import DRAFT, HOLD
 from fieldpost.sinks.task_files import TaskFolder, readable_by_tasks, writable_by_tasks
 from fieldpost.sinks.xlsx import WORKBOOK_MEDIA_TYPE, count_data_rows
-from fieldpost.sources.files import scan_files
+from fieldpost.sources.files import Batches, scan_files
 from fieldpost.storage import publishing
 
 _ADDRESS_HEADERS = {"sender": "From", "to_addr": "To", "cc_addr": "Cc", "bcc_addr": "Bcc"}
@@ -59,12 +58,12 @@ def write_mail_files(messages: DataFrame, out: str, folder: str) -> int:
     )
     with publishing(spark, folder) as staged, writable_by_tasks(spark, staged) as target:
         write = partial(_write_files, source=readable_by_tasks(spark, out), target=target)
-        return ready.repartition(spark.sparkContext.defaultParallelism).mapInArrow(write, "file_name string").count()
+        return ready.repartition(shuffle_tasks(spark), "file_name").mapInArrow(write, "file_name string").count()
 
 
 def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the mail files of a folder, counting the attached workbooks and the data rows in them."""
-    files = scan_files(spark, folder, "eml").select("file_name", "content")
+    """Decode the mail files written to a folder, counting the attached workbooks and the data rows in them."""
+    files = scan_files(spark, folder, "eml").select("file_name", "content").coalesce(shuffle_tasks(spark))
     return files.mapInArrow(_decode_files, from_arrow_schema(_DECODED_MAIL))
 
 
@@ -73,7 +72,7 @@ def _one_line(column: str) -> Column:
     return F.trim(F.translate(column, "\r\n", ""))
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], source: TaskFolder, target: TaskFolder) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Batches, source: TaskFolder, target: TaskFolder) -> Batches:
     for batch in batches:
         for message in batch.to_pylist():
             with target.create(message["file_name"]) as stream:
@@ -113,17 +112,16 @@ def _base64(data: bytes) -> bytes:
     return base64.encodebytes(data).replace(b"\n", b"\r\n")
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_files(batches: Batches) -> Batches:
     for batch in batches:
-        decoded = [
-            {"file_name": name.as_py(), **_decode(email.message_from_string(content.as_py().decode()))}
-            for name, content in zip(*batch.columns)
-        ]
+        decoded = [{"file_name": name.as_py(), **_decode(content.as_py())} for name, content in zip(*batch.columns)]
         yield pa.RecordBatch.from_pylist(decoded, _DECODED_MAIL)
 
 
-def _decode(message: Message) -> dict:
-    body, *workbooks = (part.get_payload(decode=True) for part in message.get_payload())
+def _decode(content: bytes) -> dict:
+    head, *parts, _ = content.split(f"\r\n--{_BOUNDARY}".encode())
+    message = HeaderParser().parsestr(head.decode())
+    body, *workbooks = (base64.b64decode(part.partition(b"\r\n\r\n")[2]) for part in parts)
     return {
         **{column: message[header] for column, header in _PLAIN_HEADERS.items()},
         "subject": str(make_header(decode_header(message["Subject"]))),

@@ -1,31 +1,39 @@
-"""One styled workbook per group. Spark routes, orders and formats the rows; each task zips its own books."""
+"""One styled workbook per group.
+
+One stage orders and formats the rows and compresses them into blocks, with the rows of a hot group
+spread over many tasks. A second stage only strings each book's blocks together into its file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fieldpost.functions.mail import continued_name
 from fieldpost.functions.text import ColumnOrName, as_column
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.layout import numeric_columns
-from fieldpost.operators.ordering import page_numbers, page_rows
-from fieldpost.operators.skew import HotGroups
+from fieldpost.operators.ordering import number_across_tasks, page_count, page_numbers
+from fieldpost.operators.skew import HotGroups, max_group_rows
 from fieldpost.schema import Field
 from fieldpost.sinks.task_files import TaskFolder, writable_by_tasks
-from fieldpost.sinks.xlsx import SheetWriter
+from fieldpost.sinks.xlsx import Block, SheetWriter
 from fieldpost.sources.extracts import FILE_RECORD_NO
-from fieldpost.sources.files import scan_files
+from fieldpost.sources.files import Batches, scan_files
 from fieldpost.sources.workbooks import sheet_cells
 from fieldpost.storage import materialize
 
+_FIRST_DATA_ROW = 2
+_BLOCK_SCHEMA = "first_row bigint, n_rows bigint, longest array<int>, size bigint, checksum bigint, data binary"
+
 
 def export_workbooks(
     rows: DataFrame,
@@ -39,55 +47,81 @@ def export_workbooks(
     """Write each group's rows to workbooks in ``folder``, and return the ``file_name`` and ``n_rows`` of each.
 
     ``groups`` has one row per workbook owner: ``key``, ``file_name`` and ``n_rows``. Rows of other keys
-    are not exported. A group of more than ``max_rows`` rows continues in further workbooks, which
-    separate tasks write. ``columns`` maps each header to the value to show under it.
+    are not exported. A group of more than ``max_rows`` rows continues in further workbooks.
+    ``columns`` maps each header to the value to show under it.
     """
-    book = [key, "book_no"]
-    covers = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
-    covers = covers.withColumn("file_name", continued_name("file_name", "book_no"))
-    overflowing = HotGroups(groups, [key], max_rows, size="n_rows")
-    paged = page_rows(filter_present(rows, key), overflowing, [order_by], max_rows, "book_no")
-    # Each book's name travels as one extra row that sorts first, so the rows need no join.
+    book, writer = [key, "book_no"], SheetWriter(list(columns), numeric_columns(rows, columns))
+    hot = HotGroups(groups, [key], min(max_rows, max_group_rows(rows.sparkSession)), size="n_rows")
+    cells = F.array(*(as_column(value).cast("string") for value in columns.values())).alias("cells")
+    placed = _place_rows(filter_present(rows, key), hot, order_by, max_rows).select(*book, "sheet_row", cells)
+
+    schema = StructType([*placed.select(*book).schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+    blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
+    names = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
     books = (
-        paged.unionByName(covers, allowMissingColumns=True)
-        .repartition(*book)
-        .sortWithinPartitions(*book, F.col("file_name").isNull(), order_by)
-        .select(*book, "file_name", F.array(*(as_column(value).cast("string") for value in columns.values())).alias("cells"))
+        blocks.repartition(*book)
+        .join(names, book)
+        .groupBy(*book, "file_name")
+        .agg(F.collect_list(F.struct(*Block._fields)).alias("blocks"))
+        .select(continued_name("file_name", "book_no").alias("file_name"), "blocks")
     )
-    writer = SheetWriter(list(columns), numeric_columns(rows, columns))
     with writable_by_tasks(rows.sparkSession, folder) as target:
         write = partial(_write_books, folder=target, writer=writer)
         return materialize(books.mapInArrow(write, "file_name string, n_rows bigint"))
 
 
 def read_exported_workbooks(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read an export back as ``file_name``, ``sheet_row`` and text columns, which ``columns`` names by header.
+    """Read an export back as ``file_name``, ``sheet_row`` and text columns. A damaged file is an error.
 
-    A damaged file is an error.
+    ``columns`` maps the name of each result column to its header in the sheets.
     """
-    cells = sheet_cells(scan_files(spark, folder, "xlsx"), [Field(name, header) for header, name in columns.items()])
+    cells = sheet_cells(scan_files(spark, folder, "xlsx"), [Field(name, header) for name, header in columns.items()])
     damaged = F.raise_error(F.concat_ws(": ", "file_name", "fault"))
     is_data = F.when(F.col("fault").isNull(), F.col("record_no") != FILE_RECORD_NO).otherwise(damaged)
-    values = [F.get("cells", index).alias(name) for index, name in enumerate(columns.values())]
+    values = [F.get("cells", index).alias(name) for index, name in enumerate(columns)]
     return cells.where(is_data).select("file_name", F.col("record_no").cast("int").alias("sheet_row"), *values)
 
 
-def _write_books(batches: Iterator[pa.RecordBatch], folder: TaskFolder, writer: SheetWriter) -> Iterator[pa.RecordBatch]:
-    written = []
-    for _, pieces in groupby(_cut_at_books(batches), key=itemgetter(0)):
-        first, *rest = map(itemgetter(1), pieces)
-        if file_name := first["file_name"][0].as_py():
-            chunks = [first["cells"][1:], *(piece["cells"] for piece in rest)]
-            with folder.create(file_name) as stream:
-                stream.write(writer.workbook([chunk.flatten() for chunk in chunks if len(chunk)]))
-            written.append({"file_name": file_name, "n_rows": sum(map(len, chunks))})
-    if written:
-        yield pa.RecordBatch.from_pylist(written)
+def _place_rows(rows: DataFrame, hot: HotGroups, order_by: str, max_rows: int) -> DataFrame:
+    """Order the rows and add ``book_no``. A group that one task holds whole needs no ``sheet_row``; a hot one does."""
+    ordinary, oversized = hot.split(rows)
+    placed = ordinary.repartition(*hot.keys).sortWithinPartitions(*hot.keys, order_by)
+    placed = placed.withColumns({"book_no": F.lit(1), "sheet_row": F.lit(None).cast("bigint")})
+    if not hot:
+        return placed
+    places = {
+        "book_no": page_count("position", max_rows),
+        "sheet_row": (F.col("position") - 1) % max_rows + _FIRST_DATA_ROW,
+    }
+    return placed.unionByName(number_across_tasks(oversized, hot.keys, [order_by]).withColumns(places).drop("position"))
+
+
+def _make_blocks(batches: Batches, writer: SheetWriter, schema: pa.Schema) -> Batches:
+    last_book, next_row = None, _FIRST_DATA_ROW
+    for batch in batches:
+        blocks = []
+        for book, sheet_row, cells in _consecutive_rows(batch):
+            block = writer.block(cells, sheet_row or (next_row if book == last_book else _FIRST_DATA_ROW))
+            last_book, next_row = book, block.first_row + block.n_rows
+            blocks.append((*book, *block))
+        yield pa.record_batch(list(zip(*blocks)), schema=schema)
+
+
+def _consecutive_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int | None, pa.Array]]:
+    """Cut a batch where the book changes or the row numbers jump; yield each run's book, first number and cells."""
+    key, book_no, sheet_row, cells = batch.columns
+    other_book = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(book_no[1:], book_no[:-1]))
+    cuts = pc.or_kleene(other_book, pc.not_equal(pc.subtract(sheet_row[1:], sheet_row[:-1]), 1))
+    for start, end in pairwise([0, *(pc.indices_nonzero(cuts).to_numpy() + 1).tolist(), len(batch)]):
+        yield (key[start].as_py(), book_no[start].as_py()), sheet_row[start].as_py(), cells[start:end].flatten()
 
 
-def _cut_at_books(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _write_books(batches: Batches, folder: TaskFolder, writer: SheetWriter) -> Batches:
     for batch in batches:
-        key, book_no = batch.columns[:2]
-        changes = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(book_no[1:], book_no[:-1]))
-        for start, end in pairwise([0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]):
-            yield (key[start], book_no[start]), batch[start:end]
+        sizes = []
+        for book in batch.to_pylist():
+            blocks = [Block(**block) for block in book["blocks"]]
+            with folder.create(book["file_name"]) as stream:
+                stream.write(writer.workbook(blocks))
+            sizes.append(sum(block.n_rows for block in blocks))
+        yield pa.record_batch({"file_name": batch["file_name"], "n_rows": sizes})

@@ -1,11 +1,17 @@
-"""A workbook with one styled table. This runs inside tasks, since Spark cannot write the format."""
+"""A workbook with one styled table. This runs inside tasks, since Spark cannot write the format.
+
+Rows are rendered and compressed in blocks. Compressed blocks that end on a byte boundary can simply
+be strung together, so the blocks of one large sheet may come from many tasks.
+"""
 
 from __future__ import annotations
 
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Sequence
+from typing import NamedTuple
 from xml.sax.saxutils import quoteattr
 
 import numpy as np
@@ -35,7 +41,6 @@ _SHEET_END = b'</sheetData><tableParts count="1"><tablePart r:id="rId1"/></table
 # What follows a cell's reference, before and after its value.
 _NUMBER_CELL = (f'" s="{_CELL_STYLE}"><v>', "</v></c>")
 _TEXT_CELL = (f'" s="{_CELL_STYLE}" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
-_MOST_BYTES_PER_CELL, _MOST_BYTES_PER_BYTE = 90, len("_x0000_")
 
 # Markup and the carriage return become entities. Characters that XML cannot hold become ``_xHHHH_``,
 # and so does the underscore of text that already looks like that.
@@ -83,11 +88,22 @@ _FIXED_PARTS = {
 }
 
 
+class Block(NamedTuple):
+    """Consecutive rows of a sheet: where they stand, the longest text per column, and their compressed XML."""
+
+    first_row: int
+    n_rows: int
+    longest: list[int]
+    size: int
+    checksum: int
+    data: bytes
+
+
 class SheetWriter:
     """Makes workbooks that all have the same columns. Cells are rendered a whole Arrow array at a time."""
 
     def __init__(self, headers: Sequence[str], numeric: Sequence[bool]):
-        self._headers, self._numeric, self._width = headers, np.array(numeric), len(headers)
+        self._headers, self._numeric = headers, np.array(numeric)
         self._data_markup = _cell_markup(numeric)
         self._header_row = _render_rows(pa.array(headers), 1, _cell_markup([False] * len(headers))).to_pybytes()
         self._last_column = column_letters(len(headers))[-1]
@@ -97,30 +113,28 @@ class SheetWriter:
                 _add_part(archive, name, xml)
         self._blank = blank.getvalue()
 
-    def workbook(self, chunks: Sequence[pa.Array]) -> memoryview:
-        """The bytes of one workbook. Each chunk holds the texts of some rows, cell after cell; null is an empty cell."""
-        cell_range = f"A1:{self._last_column}{sum(map(len, chunks)) // self._width + 1}"
-        # Some spreadsheet programs refuse the 64-bit zip format, so it is used only if the sheet may need it.
-        largest = sum(_MOST_BYTES_PER_CELL * len(chunk) + _MOST_BYTES_PER_BYTE * chunk.nbytes for chunk in chunks)
+    def block(self, texts: pa.Array, first_row: int) -> Block:
+        """The rows from ``first_row`` on. ``texts`` holds whole rows, cell after cell; null is an empty cell."""
+        lengths = pc.utf8_length(texts).fill_null(0).to_numpy().reshape(-1, len(self._headers))
+        longest = lengths.max(axis=0) * ~self._numeric
+        xml = _render_rows(texts, first_row, self._data_markup)
+        return Block(first_row, len(lengths), longest.tolist(), *_compress(xml))
+
+    def workbook(self, blocks: Sequence[Block]) -> memoryview:
+        """The bytes of the workbook that has these blocks below its header."""
+        cell_range = f"A1:{self._last_column}{sum(block.n_rows for block in blocks) + 1}"
+        longest = np.max([list(map(len, self._headers)), *(block.longest for block in blocks)], axis=0)
+        pieces = [
+            _compress(_sheet_start(cell_range, (longest + COLUMN_PADDING).tolist()) + self._header_row),
+            *((block.size, block.checksum, block.data) for block in sorted(blocks)),
+            _compress(_SHEET_END, zlib.Z_FINISH),
+        ]
         content = io.BytesIO(self._blank)
         with _open_archive(content) as archive:
             _add_part(archive, "xl/tables/table1.xml", _table(self._headers, cell_range))
-            with archive.open(_SHEET_PART, "w", force_zip64=largest > zipfile.ZIP64_LIMIT) as sheet:
-                sheet.write(_sheet_start(cell_range, self._column_widths(chunks)) + self._header_row)
-                first_row = 2
-                for chunk in chunks:
-                    sheet.write(_render_rows(chunk, first_row, self._data_markup))
-                    first_row += len(chunk) // self._width
-                sheet.write(_SHEET_END)
+            _add_compressed_part(archive, content, _SHEET_PART, pieces)
         return content.getbuffer()
 
-    def _column_widths(self, chunks: Sequence[pa.Array]) -> list[int]:
-        longest = np.array([len(header) for header in self._headers])
-        for chunk in chunks:
-            lengths = pc.utf8_length(chunk).fill_null(0).to_numpy().reshape(-1, self._width)
-            longest = np.maximum(longest, lengths.max(axis=0) * ~self._numeric)
-        return (longest + COLUMN_PADDING).tolist()
-
 
 def count_data_rows(content: bytes) -> int:
     """The rows below the header in a workbook made here, where the closing tag of a row cannot occur in text."""
@@ -142,6 +156,30 @@ def _add_part(archive: zipfile.ZipFile, name: str, xml: str) -> None:
         part.write((_PROLOG + xml).encode())
 
 
+def _compress(xml: bytes, ending: int = zlib.Z_SYNC_FLUSH) -> tuple[int, int, bytes]:
+    """The size, checksum and compressed form of some XML."""
+    compressor = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
+    return len(xml), zlib.crc32(xml), compressor.compress(xml) + compressor.flush(ending)
+
+
+def _add_compressed_part(
+    archive: zipfile.ZipFile, content: io.BytesIO, name: str, pieces: Sequence[tuple[int, int, bytes]]
+) -> None:
+    """Store compressed pieces as they are, then correct the entry's header to describe what they unpack to."""
+    size, checksum = sum(piece_size for piece_size, _, _ in pieces), 0
+    # Some spreadsheet programs refuse the 64-bit zip format, so it is used only where it is needed.
+    entry, is_large = zipfile.ZipInfo(name), size > zipfile.ZIP64_LIMIT
+    with archive.open(entry, "w", force_zip64=is_large) as part:
+        for piece_size, piece_checksum, data in pieces:
+            part.write(data)
+            # CRC-32 is linear, so a checksum is carried over a piece by running it over as many zeros.
+            zeros = bytes(piece_size)
+            checksum = zlib.crc32(zeros, checksum) ^ zlib.crc32(zeros) ^ piece_checksum
+    entry.compress_type, entry.file_size, entry.CRC = zipfile.ZIP_DEFLATED, size, checksum
+    content.seek(entry.header_offset)
+    content.write(entry.FileHeader(is_large))
+
+
 def _cell_markup(numeric: Sequence[bool]) -> list[pa.Array]:
     """Per column, the markup before a cell's row number, between that and its value, and after its value."""
     kinds = [_NUMBER_CELL if is_number else _TEXT_CELL for is_number in numeric]

@@ -71,7 +71,7 @@ def build_records(
     ``fault``, which describes a file or record that could not be read. ``texts`` picks each field.
     """
     values = conform_values(texts, fields)
-    is_file = F.col("record_no") == FILE_RECORD_NO
+    is_file = F.col("record_no").eqNullSafe(FILE_RECORD_NO)
     missing = F.when(is_file, F.array_join(missing_headers(F.col("cells"), required), HEADER_SEPARATOR))
     typed = parsed.select("file_id", "file_name", "record_no", "fault", missing.alias("missing"), *values)
 

@@ -1,4 +1,4 @@
-"""A folder of delivered files as a table of ``file_id``, ``file_name`` and ``content``.
+"""A folder of delivered files as a table of ``file_id``, ``file_name``, ``length`` and ``content``.
 
 ``file_id`` gives the order of delivery. A file named ``<number>__<anything>`` has that number. Any
 other file is numbered by the second it was written and a checksum of its name. Spark does not list
@@ -7,10 +7,18 @@ files of zero bytes, so these count as not yet delivered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What the functions that open or write files inside tasks take and yield.
+Batches = Iterator[pa.RecordBatch]
+
 NUMBER_SEPARATOR = "__"
+LARGE_FILE_SETTING = "spark.fieldpost.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 2 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,6 +35,18 @@ def stream_files(spark: SparkSession, folder: str, extension: str, files_per_bat
     return _deliveries(reader.load(folder, pathGlobFilter=_any_case(extension), maxFilesPerTrigger=files_per_batch))
 
 
+def large_file_bytes(spark: SparkSession) -> int:
+    """The size above which a file's records are spread over tasks before they are parsed."""
+    return int(spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+
+
+def split_by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary files, and the large ones if there are any. For a folder, only its listing is consulted."""
+    is_large = F.col("length") > large_file_bytes(files.sparkSession)
+    large = files.where(is_large)
+    return (files.where(~is_large), large) if large.count() else (files, None)
+
+
 def content_digest() -> Column:
     """The column ``digest``, which two files share only if their content is identical."""
     return F.sha2("content", 256).alias("digest")
@@ -40,4 +60,4 @@ def _deliveries(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     given = F.regexp_extract(name, rf"\A(-?\d+){NUMBER_SEPARATOR}", 1).try_cast("bigint")
     by_arrival = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftright(F.crc32(name), 1)
-    return files.select(F.coalesce(given, by_arrival).alias("file_id"), name.alias("file_name"), "content")
+    return files.select(F.coalesce(given, by_arrival).alias("file_id"), name.alias("file_name"), "length", "content")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldpost.functions.dates import DATE_FORMATS, parse_date
 from fieldpost.operators.versions import Versions
@@ -21,12 +22,8 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def read_file_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """A table of whole files (``file_id``, ``file_name``, ``content``), spread over at least all cores.
-
-    Few stored bytes mean much parsing here, so a table with fewer splits than cores is dealt out again.
-    """
-    files, cores = read_table(spark, tables, name), spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+    """A table of whole delivered files, in the form in which ``scan_files`` gives a folder of them."""
+    return read_table(spark, tables, name).withColumn("length", F.octet_length("content"))
 
 
 def read_lines(spark: SparkSession, tables: str) -> DataFrame:

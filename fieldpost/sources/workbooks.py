@@ -1,22 +1,25 @@
-"""Workbook input. A workbook cannot be split, so files are the unit of parallelism."""
+"""Workbook input. Files are spread over tasks, and a large one is first cut into pieces for many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.schema import DATE, Field
 from fieldpost.sources.extracts import FILE_RECORD_NO, Extracts, build_records
-from fieldpost.sources.files import scan_files
-from fieldpost.sources.xlsx import DAMAGE, FirstSheet
+from fieldpost.sources.files import Batches, large_file_bytes, scan_files, split_by_size
+from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook
 
 _BATCH_ROWS = 5_000
+_TYPICAL_COMPRESSION = 4
+_PIECE = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), ("piece", pa.int32()), ("content", pa.binary())])
 _SHEET_ROW = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -44,21 +47,36 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
 
     Every file also gives one row with ``record_no`` 0: its whole header, or the ``fault`` that made it
     unreadable. That is all for a file that lacks a required header, or when no fields are asked for.
+    Faulty XML deep inside an intact large file costs one piece, which gives a ``fault`` without a number.
     """
     unpack = partial(_unpack, fields=tuple(fields), required={field.header for field in required})
-    return files.select("file_id", "file_name", "content").mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
+    small, large = split_by_size(files) if fields else (files, None)
+    pieces = small.select("file_id", "file_name", F.lit(0).alias("piece"), "content")
+    if large is not None:
+        cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
+        pieces = pieces.union(large.select("file_id", "file_name", "content").mapInArrow(cut, from_arrow_schema(_PIECE)))
+    # Parsing a workbook takes far longer than moving it, so an even load is worth this shuffle.
+    dealt = pieces.repartition(shuffle_tasks(files.sparkSession), "file_id", "piece")
+    return dealt.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], fields: Sequence[Field], required: set[str]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Batches, piece_bytes: int) -> Batches:
     for batch in batches:
-        for file_id, file_name, content in zip(*batch.columns):
-            file = (file_id.as_py(), file_name.as_py())
-            # A file's rows are held back until all are read, so that a damaged file gives no lines.
+        for file in batch.to_pylist():
+            for piece, content in enumerate(cut_workbook(file["content"], piece_bytes)):
+                yield pa.RecordBatch.from_pylist([{**file, "piece": piece, "content": content}], _PIECE)
+
+
+def _unpack(batches: Batches, fields: Sequence[Field], required: set[str]) -> Batches:
+    for batch in batches:
+        for *file, piece, content in map(dict.values, batch.to_pylist()):
+            # Rows are held back until all are read, so that a damaged file gives no lines.
             try:
-                rows = _sheet_rows(content.as_py(), fields, required)
+                rows = islice(_sheet_rows(content, fields, required), 1 if piece else 0, None)
                 unpacked = [_as_batch(file, chunk) for chunk in batched(rows, _BATCH_ROWS)]
             except DAMAGE as error:
-                unpacked = [_as_batch(file, [(FILE_RECORD_NO, None)], f"{type(error).__name__}: {error}")]
+                record_no = None if piece else FILE_RECORD_NO
+                unpacked = [_as_batch(file, [(record_no, None)], f"{type(error).__name__}: {error}")]
             yield from unpacked
 
 
@@ -74,7 +92,7 @@ def _sheet_rows(content: bytes, fields: Sequence[Field], required: set[str]) ->
             yield number, list(map(cells.get, columns))
 
 
-def _as_batch(file: tuple[int, str], rows: Sequence[tuple], fault: str | None = None) -> pa.RecordBatch:
+def _as_batch(file: Sequence, rows: Sequence[tuple], fault: str | None = None) -> pa.RecordBatch:
     file_ids, file_names, faults = ([value] * len(rows) for value in (*file, fault))
     numbers, cells = zip(*rows)
     return pa.record_batch([file_ids, file_names, numbers, cells, faults], schema=_SHEET_ROW)

@@ -10,6 +10,7 @@ import zlib
 from collections.abc import Container, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 # What reading a damaged, encrypted or foreign file can raise.
@@ -19,6 +20,8 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, Val
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 34, 35, 36, *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+_NUMBERED_ROW = re.compile(rb'<(?P<prefix>(?:\w+:)?)row r="')
+_BOOK_PART, _LINKS_PART = "xl/workbook.xml", "xl/_rels/workbook.xml.rels"
 _CHUNK_BYTES = 1 << 13
 
 
@@ -27,18 +30,13 @@ class FirstSheet:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        book = fromstring(self._archive.read("xl/workbook.xml"))
-        links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
-        by_id = {link.attrib["Id"]: _part_name(link) for link in links}
-        by_type = {link.attrib["Type"].rpartition("/")[2]: _part_name(link) for link in links}
-        first_tab = {name.rpartition("}")[2]: value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
-
+        book, parts = fromstring(self._archive.read(_BOOK_PART)), _locate_parts(self._archive)
         namespace = book.tag[: book.tag.find("}") + 1]
         self._value_tag, self._text_tag, self._run_tag = (namespace + tag for tag in ("v", "t", "r"))
-        self._part = by_id[first_tab["id"]]
+        self._part = parts["worksheet"]
         self._from_1904 = any(found.get("date1904") in ("1", "true") for found in book.findall("{*}workbookPr"))
-        self._date_styles = _date_styles(self._archive.read(by_type["styles"])) if "styles" in by_type else set()
-        shared = self._children(by_type["sharedStrings"], "*") if "sharedStrings" in by_type else ()
+        self._date_styles = _date_styles(self._archive.read(parts["styles"])) if "styles" in parts else set()
+        shared = self._children(parts["sharedStrings"], "*") if "sharedStrings" in parts else ()
         self._strings = [self._text(item) for item in shared]
         self._rows = self._numbered_rows()
         self._first_row = next(self._rows, None)
@@ -107,6 +105,52 @@ class FirstSheet:
         return _unescape(text) if "_x" in text else text
 
 
+def cut_workbook(content: bytes, piece_bytes: int) -> Iterator[bytes]:
+    """Cut a workbook, without parsing its rows, into small ones that each have the first row and a run of the others.
+
+    One that is damaged, or whose rows do not state their numbers, is passed on whole.
+    """
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        parts = _locate_parts(archive)
+        sheet = archive.open(parts.pop("worksheet"))
+        common = {name: archive.read(name) for name in (_BOOK_PART, _LINKS_PART, *parts.values())}
+        # Every piece repeats the shared strings, so it gets at least as many bytes of rows.
+        piece_bytes = max(piece_bytes, *map(len, common.values()))
+        xml = sheet.read(piece_bytes)
+        starts = [] if archive.testzip() else list(islice(_NUMBERED_ROW.finditer(xml), 2))
+    except DAMAGE:
+        starts = []
+    if len(starts) < 2:
+        yield content
+        return
+    row_start, prefix = starts[1].group(0, "prefix")
+    opening, xml = xml[: starts[1].start()], xml[starts[1].start() :]
+    while more := sheet.read(piece_bytes):
+        cut = xml.rfind(row_start)
+        yield _stored({**common, sheet.name: opening + xml[:cut] + b"</%bsheetData></%bworksheet>" % (prefix, prefix)})
+        xml = xml[cut:] + more
+    yield _stored({**common, sheet.name: opening + xml})
+
+
+def _stored(parts: dict[str, bytes]) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, data in parts.items():
+            archive.writestr(zipfile.ZipInfo(name), data)
+    return content.getvalue()
+
+
+def _locate_parts(archive: zipfile.ZipFile) -> dict[str, str]:
+    """Where the first ``worksheet`` lies, and the ``styles`` and ``sharedStrings`` if there are any."""
+    tab = fromstring(archive.read(_BOOK_PART)).findall("{*}sheets/{*}sheet")[0]
+    tab_id = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
+    links = fromstring(archive.read(_LINKS_PART))
+    by_kind = {link.attrib["Type"].rpartition("/")[2]: link for link in links}
+    by_kind["worksheet"] = {link.attrib["Id"]: link for link in links}[tab_id]
+    return {kind: _part_name(by_kind[kind]) for kind in ("worksheet", "styles", "sharedStrings") if kind in by_kind}
+
+
 def _part_name(link: Element) -> str:
     return posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldpost.functions.lines import RETURNED
 from fieldpost.functions.mail import optional_address
 from fieldpost.operators.filters import filter_in
-from fieldpost.operators.skew import HotGroups
+from fieldpost.operators.skew import HotGroups, salted_join
 from fieldpost.operators.versions import Versions
 from fieldpost.plans.reports.recipients import send_or_hold
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
@@ -44,8 +44,9 @@ class ReturnAlertStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = self._returns.write(batch, rows)
-        earlier = self._returns.read(before=batch).join(arrived.select("request_id").distinct(), "request_id", "left_semi")
-        self._alerts.write(batch, return_alerts(arrived.unionByName(earlier.drop("batch")), self._roster))
+        stored, touched = self._returns.read(before=batch).drop("batch"), arrived.select("request_id").distinct()
+        earlier = salted_join(stored, touched, HotGroups(stored, ["request_id"]), ["update_id"], "left_semi")
+        self._alerts.write(batch, return_alerts(arrived.unionByName(earlier), self._roster))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

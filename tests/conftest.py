@@ -4,6 +4,7 @@ import pytest
 
 from fieldpost import Run, build_session
 from fieldpost.operators.skew import MAX_GROUP_ROWS_SETTING
+from fieldpost.sources.files import LARGE_FILE_SETTING
 from tests.awkward import write_awkward_tables
 
 
@@ -66,6 +67,7 @@ def set_conf(spark):
 def as_on_a_cluster(set_conf):
     """Make small tables take the ways of large ones: hot groups, shuffled joins and several tasks per stage."""
     set_conf(MAX_GROUP_ROWS_SETTING, 8)
+    set_conf(LARGE_FILE_SETTING, 5000)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -8,7 +8,8 @@ from fieldpost.definitions import sql_definition
 from fieldpost.plans import ingest, reports
 from fieldpost.plans.ingest.merging import RESULT_COLUMNS
 from fieldpost.schema import DIRECTORY_FIELDS, REPORTS, REQUEST_COLUMNS, fields_needed_by
-from tests.delivered_files import HEADERS, delivered_lines, grid_of, land, read_date, with_read_dates
+from fieldpost.sources.tables import read_lines
+from tests.delivered_files import HEADERS, csv_text, delivered_lines, grid_of, land, read_date, with_read_dates
 from tests.support import assert_matches_sql, in_order, numbered, rows_of, table_rows, write_tables
 
 
@@ -112,3 +113,12 @@ def test_merge(spark, any_tables, run):
     assert set(REQUEST_COLUMNS) < set(spark.read.parquet(f"{run.out}/merged_lines").columns)
     reasons = {reason for (reason,) in rows_of(spark.read.parquet(f"{run.out}/merge_quarantine"), "reason")}
     assert reasons == {"malformed", "missing_headers", "missing_key"}
+
+
+def test_a_large_export_becomes_a_master_table_in_source_order(spark, tmp_path, run, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
+    (tmp_path / "export.csv").write_text("\ufeff" + csv_text([HEADERS, *([number] * 29 for number in range(1, 1001))]))
+    ingest.import_master_csv(spark, str(tmp_path / "export.csv"), run)
+    master = read_lines(spark, f"{run.out}/tables")
+    assert len(master.inputFiles()) > 4
+    assert rows_of(master, "row_id", "quantity", "affiliate") == [(n, n, str(n)) for n in range(1, 1001)]

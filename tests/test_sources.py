@@ -3,13 +3,15 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldpost.schema import DATE, INTEGER, Field, MissingColumnsError
 from fieldpost.sources.conform import conform_columns
 from fieldpost.sources.csv_files import csv_records, scan_csv, scan_csv_extracts
 from fieldpost.sources.extracts import Extracts
+from fieldpost.sources.files import LARGE_FILE_SETTING
 from fieldpost.sources.workbooks import scan_workbooks
-from tests.delivered_files import delivered_lines, land, sheet_xml, workbook
+from tests.delivered_files import csv_text, delivered_lines, land, sheet_xml, workbook
 from tests.support import SCHEMAS, frame, rows_of
 
 FIELDS = [Field("name", "Dr. `Name`"), Field("units", "Units", INTEGER), Field("day", "Day", DATE)]
@@ -78,7 +80,8 @@ def test_unnumbered_files_are_taken_in_order_of_arrival(spark, tmp_path):
 def test_arbitrary_text_is_cut_as_pythons_csv_module_cuts_it(spark, draw):
     bodies = ["".join(draw.choices('ab1 ,,,""\n\r\\é', k=draw.randrange(40))) for _ in range(400)]
     files = [{"file_id": n, "file_name": "", "content": f"{HEADER}\n{body}"} for n, body in enumerate(bodies)]
-    records = csv_records(frame(spark, SCHEMAS["request_csv_files"], files), FIELDS, FIELDS)
+    stored = frame(spark, SCHEMAS["request_csv_files"], files)
+    records = csv_records(stored.withColumn("length", F.length("content")), FIELDS, FIELDS)
     expected = [tuple(line.values()) for line in delivered_lines(files, FIELDS, FIELDS)]
     assert rows_of(Extracts.store(records, FIELDS).lines()) == expected
 
@@ -113,3 +116,22 @@ def test_a_bad_workbook_gives_no_lines_and_stops_no_other(spark, tmp_path):
     found = scan(scan_workbooks, spark, tmp_path, *files)
     assert rows_of(found.lines().groupBy("file_id").count()) == [(4, 6000)]
     assert rows_of(found.quarantine(), "file_id", "reason") == [(1, "unreadable"), (2, "unreadable"), (3, "missing_headers")]
+
+
+def test_large_files_are_parsed_by_many_tasks_with_the_same_result(spark, tmp_path, set_conf):
+    set_conf(LARGE_FILE_SETTING, 1000)
+    rows = [HEADER.split(","), *([f"<row r=\"{n}\">", n, "x"] for n in range(500))]
+    for read, content, first in [(scan_workbooks, workbook(sheet_xml(rows)), 2), (scan_csv_extracts, csv_text(rows), 1)]:
+        found = scan(read, spark, tmp_path, content)
+        assert rows_of(found.lines()) == [(1, number, *row) for number, row in enumerate(rows[1:], first)]
+        assert found.lines().select(F.input_file_name()).distinct().count() > 2
+        assert rows_of(found.files(), "reason") == [(None,)]
+
+
+def test_damage_in_a_large_workbook_is_quarantined(spark, tmp_path, set_conf):
+    # The damaged files are made up for this test.
+    set_conf(LARGE_FILE_SETTING, 1000)
+    many = sheet_xml([HEADER.split(","), *[["a", 1]] * 500])
+    found = scan(scan_workbooks, spark, tmp_path, workbook(many).replace(b'"A400"', b'"B400"'), workbook(many + "<c>"))
+    assert rows_of(found.quarantine(), "file_id", "reason") == [(1, "unreadable"), (2, "malformed")]
+    assert set(rows_of(found.lines(), "file_id")) == {(2,)}
