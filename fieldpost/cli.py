@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "run"):
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                required = parameter.default is parameter.empty
+                presence = {"required": True} if required else {"default": parameter.default}
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_OPTIONS[parameter.name])
     return parser

@@ -61,9 +61,8 @@ def attachment_folder(report: str, as_of: date) -> str:
 def attachment_name(label: ColumnOrName, key: ColumnOrName) -> Column:
     """A safe workbook name. It ends in the key, so groups that share a label never share a file."""
     safe = F.regexp_replace(fill_placeholder(label, ""), "[^A-Za-z0-9 -]", "_")
-    return F.concat(
-        F.lit(f"{ATTACHMENT_TITLE} - "), F.left(safe, F.lit(_LABEL_LENGTH)), F.lit("_"), key_to_text(key), F.lit(".xlsx")
-    )
+    stem = F.concat(F.left(safe, F.lit(_LABEL_LENGTH)), F.lit("_"), key_to_text(key))
+    return F.concat(F.lit(f"{ATTACHMENT_TITLE} - "), stem, F.lit(".xlsx"))
 
 
 def attachment_path(report: str, as_of: date, label: ColumnOrName, key: ColumnOrName) -> Column:

@@ -23,12 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     node, other = F.col("node"), F.col("other")
-    downward = links.where(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    downward = links.where(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
     edges = materialize(downward.distinct())
     while True:
         degrees = _degrees(edges)
         unsettled = degrees.where(F.col("has_smaller") & (F.col("degree") > 1))
-        settled, hot = side_by_side(edges.sparkSession, unsettled.isEmpty, partial(HotGroups, degrees, ["node"], size="degree"))
+        find_hubs = partial(HotGroups, degrees, ["node"], size="degree")
+        settled, hot = side_by_side(edges.sparkSession, unsettled.isEmpty, find_hubs)
         if settled:
             return edges.withColumnRenamed("other", "root")
         edges = materialize(_small_star(_large_star(edges, hot), hot))

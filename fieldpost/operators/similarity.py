@@ -43,7 +43,8 @@ def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_ab
             return reduce(DataFrame.unionByName, found, _meet(entries, group)).distinct()
         found.append(_meet(entries.join(crowded, "bucket", "left_anti"), group))
         # A cut multiplies its rows, so they are dealt out to all tasks first, however few they are.
-        dealt = entries.join(crowded, "bucket", "left_semi").repartition(shuffle_tasks(texts.sparkSession), "item", "bucket")
+        remaining = entries.join(crowded, "bucket", "left_semi")
+        dealt = remaining.repartition(shuffle_tasks(texts.sparkSession), "item", "bucket")
         entries = _cut(dealt.distinct(), group)
 
 

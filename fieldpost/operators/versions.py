@@ -27,7 +27,9 @@ class Versions:
         begun = self.rows.where(F.col(self.valid_from) <= day)
         return last_row_per_group(begun, [self.key], columns, [self.valid_from, self.entry_order])
 
-    def attach(self, facts: DataFrame, hot: HotGroups, day: str, columns: Mapping[str, str], spread_by: str) -> DataFrame:
+    def attach(
+        self, facts: DataFrame, hot: HotGroups, day: str, columns: Mapping[str, str], spread_by: str
+    ) -> DataFrame:
         """As-of join: give each fact the values in effect on its own ``day``, or nulls.
 
         ``hot`` names the facts' key column, and ``columns`` maps new names to the columns to fetch.

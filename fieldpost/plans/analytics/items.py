@@ -48,7 +48,8 @@ def stock_out_spells(lines: DataFrame) -> DataFrame:
         F.sum("units").alias("units"),
     )
     in_spells = filter_in(weekly, "status", [OUT_OF_STOCK]).join(short_weeks, ["item_code", "week"])
-    reach = distinct_counts(in_spells, ["item_code", "spell"], {"n_requests": "request_id", "n_divisions": "division_code"})
+    counted = {"n_requests": "request_id", "n_divisions": "division_code"}
+    reach = distinct_counts(in_spells, ["item_code", "spell"], counted)
     return spells.join(reach, ["item_code", "spell"]).select(
         "item_code", "first_week", "last_week", "n_weeks", "n_lines", "n_requests", "n_divisions", "units"
     )
@@ -105,6 +106,6 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Estimates per item, division and month and across them. Sketches of several loads may be passed together."""
     keys = ["item_code", "division_key", "period"]
     levels = [keys, ["item_code", "division_key"], ["item_code", "period"], ["item_code"]]
-    doctors = F.hll_sketch_estimate(F.hll_union_agg("doctors"))
-    totals = sketches.groupingSets(levels, *keys).agg(F.sum("n_lines").alias("n_lines"), doctors.alias("approx_doctors"))
+    doctors = F.hll_sketch_estimate(F.hll_union_agg("doctors")).alias("approx_doctors")
+    totals = sketches.groupingSets(levels, *keys).agg(F.sum("n_lines").alias("n_lines"), doctors)
     return totals.fillna(ALL_KEYS, ["division_key", "period"])

@@ -13,6 +13,7 @@ from fieldpost.operators.filters import filter_in, filter_present
 from fieldpost.operators.reshape import fan_out
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines
+from fieldpost.storage import materialize
 
 
 def request_outcomes(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
@@ -82,7 +83,7 @@ def daily_dispatch_backlog(spark: SparkSession, tables: str, run: Run = Run()) -
 def backlog_per_day(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One row per division and day: a running sum of lines entering and leaving, so no line is expanded to days."""
     dispatched = F.col("dispatch_date").isNotNull()
-    stays = (
+    stays = materialize(
         filter_present(lines, "division_code", "request_date")
         .where(has_status(*UNDISPATCHED) | dispatched)
         .groupBy("division_code", "request_date", "dispatch_date")
@@ -90,14 +91,11 @@ def backlog_per_day(lines: DataFrame, first_day: date, last_day: date) -> DataFr
     )
     ends = {1: ["request_date"], -1: [F.when(dispatched, F.greatest("request_date", "dispatch_date"))]}
     moves = filter_present(fan_out(stays, "step", ["report_day"], ends, ["division_code", "count"]), "report_day")
-    calendar = (
-        stays.groupBy("division_code")
-        .agg(F.sum("count").alias("count"))
-        .select("*", F.lit(0).alias("step"), F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("report_day"))
-    )
+    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    calendar = stays.select("division_code").distinct().withColumn("report_day", every_day)
     so_far = Window.partitionBy("division_code").orderBy("report_day")
     return (
-        moves.unionByName(calendar)
+        moves.unionByName(calendar, allowMissingColumns=True)
         .groupBy("division_code", "report_day")
         .agg(
             F.sum(F.when(F.col("step") == 1, F.col("count")).otherwise(0)).alias("n_entered"),

@@ -14,7 +14,9 @@ from fieldpost.storage import materialize, publish_table
 _REQUEST = ["division_code", "request_id"]
 
 
-def review_sample(spark: SparkSession, tables: str, run: Run = Run(), per_division: int = 20, seed: int = 0) -> DataFrame:
+def review_sample(
+    spark: SparkSession, tables: str, run: Run = Run(), per_division: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw whole requests at random from every division, write their lines as an extract, and return the draws."""
     lines = read_lines(spark, tables)
     drawn = materialize(draw_requests(lines, per_division, seed))
@@ -26,6 +28,7 @@ def review_sample(spark: SparkSession, tables: str, run: Run = Run(), per_divisi
 def draw_requests(lines: DataFrame, per_division: int, seed: int) -> DataFrame:
     """The requests with the lowest hashes. Each has the same chance, and neither row order nor retries matter."""
     requests = filter_present(lines, *_REQUEST).groupBy(*_REQUEST).agg(F.count("*").alias("n_lines"))
+    # Counting through n_lines keeps both uses of the requests alike, so that they share one scan and shuffle.
     sizes = requests.groupBy("division_code").agg(F.count_if(F.col("n_lines") > 0).alias("n_population"))
     lot = F.xxhash64(F.lit(seed), *_REQUEST)
     drawn = top_rows_per_group(requests, ["division_code"], [lot, "request_id"], per_division)

@@ -48,7 +48,9 @@ def mailbox_load(spark: SparkSession, tables: str) -> DataFrame:
     return load_per_mailbox(read_lines(spark, tables), directory, cc_rules, template.bcc)
 
 
-def load_per_mailbox(lines: DataFrame, directory: DataFrame, cc_rules: DataFrame, division_bcc: str | None) -> DataFrame:
+def load_per_mailbox(
+    lines: DataFrame, directory: DataFrame, cc_rules: DataFrame, division_bcc: str | None
+) -> DataFrame:
     """Per mailbox, the unheld messages that name it. A message counts once, however often it does."""
 
     def unheld(report: str, recipients: DataFrame, copied: Column) -> DataFrame:

@@ -25,7 +25,8 @@ def unreported_lines_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def unreported_lines(lines: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per report and line that reaches nobody. With the lines of unheld messages, they make up the table."""
-    held_reps = filter_present(rep_recipients(lines), "hold_reason").select("rep_code", F.col("hold_reason").alias("rep_held"))
+    reps = rep_recipients(lines).select("rep_code", F.col("hold_reason").alias("rep_held"))
+    held_reps = filter_present(reps, "rep_held")
     divisions = route_by_directory(reported_divisions(lines), directory, "division_code").select(
         "division_code", F.lit(True).alias("summarised"), F.col("hold_reason").alias("division_held")
     )

@@ -26,7 +26,7 @@ def similar_doctor_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def similarly_named_doctors(lines: DataFrame) -> DataFrame:
-    """Pairs of codes that share a rep and whose first names are at most two edits apart.
+    """Pairs of codes that share a rep and whose names, as first recorded, are at most two edits apart.
 
     ASCII case, spaces and full stops do not count as differences.
     """
@@ -57,11 +57,12 @@ def cluster_doctors(lines: DataFrame) -> DataFrame:
     """One row per doctor code, with the first code of its cluster and the cluster's numbers of codes and requests."""
     coded = filter_present(lines, "doctor_code")
     masters = connected_components(_shared_alt_codes(coded)).toDF("doctor_code", "master_code")
-    master_code = F.coalesce("master_code", "doctor_code")
-    merged = salted_join(coded, masters, HotGroups(coded, ["doctor_code"]), ["row_id"])
+    # The first code of a cluster has no row in masters, and is its own master.
+    own_if_none = {"master_code": F.coalesce("master_code", "doctor_code")}
+    merged = salted_join(coded, masters, HotGroups(coded, ["doctor_code"]), ["row_id"]).withColumns(own_if_none)
+    codes = coded.select("doctor_code").distinct().join(masters, "doctor_code", "left").withColumns(own_if_none)
     sizes = {"n_codes": "doctor_code", "n_requests": "request_id"}
-    clusters = distinct_counts(merged.withColumn("master_code", master_code), ["master_code"], sizes)
-    codes = coded.select("doctor_code").distinct().join(masters, "doctor_code", "left").withColumn("master_code", master_code)
+    clusters = distinct_counts(merged, ["master_code"], sizes)
     sized = salted_join(codes, clusters, HotGroups(masters, ["master_code"]), ["doctor_code"], "inner")
     return sized.select("doctor_code", "master_code", *sizes)
 

@@ -57,12 +57,13 @@ def doctor_participation_by_month(spark: SparkSession, tables: str, run: Run = R
 
 def monthly_participation(lines: DataFrame) -> DataFrame:
     """One row per division and month of dated ``lines``. Both windows run over months, so neither can grow large."""
+    doctors_months = Window.partitionBy("division_code", "doctor_code").orderBy("month")
     seen_before, last_month = F.col("seen_before"), F.add_months("month", -1)
     return (
         filter_present(lines, "division_code", "doctor_code", "request_date")
         .select("division_code", "doctor_code", month_of("request_date").alias("month"))
         .distinct()
-        .withColumn("seen_before", F.lag("month").over(Window.partitionBy("division_code", "doctor_code").orderBy("month")))
+        .withColumn("seen_before", F.lag("month").over(doctors_months))
         .groupBy("division_code", period_label("month").alias("period"))
         .agg(
             F.count("*").alias("n_doctors"),

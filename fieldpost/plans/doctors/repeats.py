@@ -25,7 +25,12 @@ def repeat_return_doctors(spark: SparkSession, tables: str) -> DataFrame:
 def doctors_with_returns(lines: DataFrame, min_returns: int = 2) -> DataFrame:
     """Doctors with at least ``min_returns`` returned requests. The last returned line gives the name and the rep."""
     used = filter_present(lines, "doctor_code", "request_id")
-    classes = {"n_requests": F.lit(True), "n_returned": has_status(RETURNED), **reason_classes(), "n_open": has_status(*OPEN)}
+    classes = {
+        "n_requests": F.lit(True),
+        "n_returned": has_status(RETURNED),
+        **reason_classes(),
+        "n_open": has_status(*OPEN),
+    }
     counts = conditional_distinct_counts(used, ["doctor_code"], "request_id", classes)
     returns = filter_in(used, "status", [RETURNED])
     latest = last_row_per_group(returns, ["doctor_code"], ["doctor_name", "rep_code"], ["row_id"])

@@ -46,14 +46,13 @@ def changes_since(updates: DataFrame, last_sent: DataFrame) -> DataFrame:
     """The lines whose status differs from what the feed had logged when their rep's last digest went out."""
     known = filter_present(updates, "status")
     latest = last_row_per_group(known, LINE_KEY, ["rep_code", "status", "changed_at"], UPDATE_ORDER)
-    current = salted_join(filter_present(latest, "rep_code"), last_sent, HotGroups(known, ["rep_code"]), LINE_KEY).select(
-        *LINE_KEY, F.struct("rep_code", "status", "changed_at", "last_sent_at").alias("now")
-    )
-    was_logged = F.col("logged_at") <= F.col("now.last_sent_at")
+    with_digest = salted_join(filter_present(latest, "rep_code"), last_sent, HotGroups(known, ["rep_code"]), LINE_KEY)
+    now = F.struct("rep_code", F.col("status").alias("new_status"), "changed_at", "last_sent_at").alias("now")
+    order_if_logged = F.when(F.col("logged_at") <= F.col("now.last_sent_at"), F.struct(*UPDATE_ORDER))
     return (
-        salted_join(known, current, HotGroups(known, LINE_KEY), ["update_id"], "inner")
+        salted_join(known, with_digest.select(*LINE_KEY, now), HotGroups(known, LINE_KEY), ["update_id"], "inner")
         .groupBy(*LINE_KEY)
-        .agg(F.first("now").alias("now"), F.max_by("status", F.when(was_logged, F.struct(*UPDATE_ORDER))).alias("old_status"))
-        .where(~F.col("old_status").eqNullSafe(F.col("now.status")))
-        .select(*LINE_KEY, "now.rep_code", "old_status", F.col("now.status").alias("new_status"), "now.changed_at", "now.last_sent_at")
+        .agg(F.first("now").alias("now"), F.max_by("status", order_if_logged).alias("old_status"))
+        .where(~F.col("old_status").eqNullSafe(F.col("now.new_status")))
+        .select(*LINE_KEY, "now.rep_code", "old_status", "now.new_status", "now.changed_at", "now.last_sent_at")
     )

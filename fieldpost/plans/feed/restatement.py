@@ -24,29 +24,39 @@ def restate_runs(updates: DataFrame, send_log: DataFrame) -> DataFrame:
     and a line's state is then carried forward until the next run in which it changes.
     """
     run_dates = F.lit(sorted(send_log.agg(F.collect_set("as_of")).first()[0])).cast("array<date>")
+    spans = _state_spans(updates, run_dates)
+    covered = F.slice(run_dates, F.col("first_run") + 1, F.col("n_runs"))
+
+    def lines_in(view: str) -> Column:
+        return F.sum(F.when(F.col("view") == view, F.col("count")).otherwise(0)).alias(f"n_{view}")
+
+    return (
+        spans.groupBy(*spans.columns)
+        .count()
+        .withColumn("as_of", F.explode(covered))
+        .groupBy("as_of", key_or_none("division_code").alias("division_key"), "status")
+        .agg(lines_in("known"), lines_in("actual"))
+    )
+
+
+def _state_spans(updates: DataFrame, run_dates: Column) -> DataFrame:
+    """One row per line, ``view`` and state: the index of the ``first_run`` that sees it, and for how many it holds."""
 
     def first_run_from(moment: Column) -> Column:
         return F.size(F.filter(run_dates, lambda as_of: as_of < moment.cast("date")))
 
-    views = {"actual": [first_run_from(F.col("changed_at"))], "known": [first_run_from(F.greatest("changed_at", "logged_at"))]}
+    views = {
+        "actual": [first_run_from(F.col("changed_at"))],
+        "known": [first_run_from(F.greatest("changed_at", "logged_at"))],
+    }
     state = F.struct(*UPDATE_ORDER, "status", "division_code").alias("state")
     runs = Window.partitionBy(*LINE_KEY, "view").orderBy("first_run")
-    spans = (
+    next_change = F.coalesce(F.lead("first_run").over(runs), F.size(run_dates))
+    return (
         fan_out(filter_present(updates, "status"), "view", ["first_run"], views, [*LINE_KEY, state])
         .where(F.col("first_run") < F.size(run_dates))
         .groupBy(*LINE_KEY, "view", "first_run")
         .agg(F.max("state").alias("state"))
-        .select(
-            "view",
-            "first_run",
-            (F.coalesce(F.lead("first_run").over(runs), F.size(run_dates)) - F.col("first_run")).alias("n_runs"),
-            F.max("state").over(runs).alias("state"),
-        )
-        .groupBy("view", "first_run", "n_runs", key_or_none("state.division_code").alias("division_key"), "state.status")
-        .count()
+        .withColumns({"state": F.max("state").over(runs), "n_runs": next_change - F.col("first_run")})
+        .select("view", "first_run", "n_runs", "state.division_code", "state.status")
     )
-    counts = [
-        F.sum(F.when(F.col("view") == view, F.col("count")).otherwise(0)).alias(f"n_{view}") for view in ("known", "actual")
-    ]
-    dated = spans.withColumn("as_of", F.explode(F.slice(run_dates, F.col("first_run") + 1, F.col("n_runs"))))
-    return dated.groupBy("as_of", "division_key", "status").agg(*counts)

@@ -38,7 +38,8 @@ def apply_updates(master: DataFrame, updates: DataFrame, since: date) -> DataFra
     winners = materialize(_winning_updates(updates, since))
     hot = HotGroups(master, LINE_KEY)
     update = F.col("update")
-    matched = salted_join(master, winners.select(*LINE_KEY, F.struct(*_REPLACED, *_FILLED).alias("update")), hot, ["row_id"])
+    new_values = winners.select(*LINE_KEY, F.struct(*_REPLACED, *_FILLED).alias("update"))
+    matched = salted_join(master, new_values, hot, ["row_id"])
     existing = matched.withColumns(
         {
             **{name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in _REPLACED},
@@ -61,6 +62,10 @@ def _winning_updates(updates: DataFrame, since: date) -> DataFrame:
         filter_present(updates, "status")
         .where(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"))
         .groupBy(*LINE_KEY)
-        .agg(winner.alias("winner"), last_day(IN_TRANSIT).alias("dispatch_date"), last_day(DELIVERED).alias("delivery_date"))
+        .agg(
+            winner.alias("winner"),
+            last_day(IN_TRANSIT).alias("dispatch_date"),
+            last_day(DELIVERED).alias("delivery_date"),
+        )
         .select(*LINE_KEY, "winner.*", "dispatch_date", "delivery_date")
     )

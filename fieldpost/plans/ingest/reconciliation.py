@@ -30,7 +30,8 @@ def extract_reconciliation(spark: SparkSession, tables: str, run: Run = Run()) -
 def reconcile(csv_lines: DataFrame, workbook_lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Compare each side's last line for every request and item. Dates compare as days, however they are spelt."""
     csv, workbook = F.col("csv"), F.col("workbook")
-    both = _last_lines(csv_lines, "csv", formats).join(_last_lines(workbook_lines, "workbook", formats), LINE_KEY, "full")
+    in_csv = _last_lines(csv_lines, "csv", formats)
+    both = in_csv.join(_last_lines(workbook_lines, "workbook", formats), LINE_KEY, "full")
     difference = F.when(workbook.isNull(), "only_csv").when(csv.isNull(), "only_workbook").otherwise("changed")
     values = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in COMPARED for side in ("csv", "workbook")]
     return both.where(~csv.eqNullSafe(workbook)).select(*LINE_KEY, difference.alias("difference"), *values)

@@ -51,9 +51,10 @@ def forecast_demand(lines: DataFrame, first_week: date, weeks: int) -> DataFrame
     # Whole-number weights keep the sums exact, so they do not depend on the order of addition.
     weights = np.ceil(1000 * 0.5 ** (np.arange(HISTORY_WEEKS)[::-1] / SHARE_HALF_LIFE_WEEKS)).astype(int)
     per_weighted_unit = forecast_total(totals, weeks) / max(weights @ totals, 1)
+    weight = F.get(F.lit(weights.tolist()), week + HISTORY_WEEKS)
     items = weekly.groupBy("item_code").agg(
         F.min(week).alias("first_seen"),
-        F.coalesce(F.sum(units * F.get(F.lit(weights.tolist()), week + HISTORY_WEEKS)), F.lit(0)).alias("weighted_units"),
+        F.coalesce(F.sum(units * weight), F.lit(0)).alias("weighted_units"),
         F.array(*(F.sum(F.when(week == ahead, units).otherwise(0)) for ahead in range(weeks))).alias("actuals"),
     )
     rows = items.where(F.col("first_seen") < 0).select("*", F.posexplode("actuals").alias("week", "actual_units"))

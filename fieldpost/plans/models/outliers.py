@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.functions.lines import DELIVERED, RETURNED, has_status
@@ -16,6 +16,7 @@ from fieldpost.storage import materialize
 UNUSUAL_SCORE = 3.5
 
 _REP = ["division_code", "rep_code"]
+_QUARTILES = {"low": 25, "middle": 50, "high": 75}
 
 # Signals are compared in hundredths, which keeps their histograms short.
 _STEPS = 100
@@ -42,32 +43,41 @@ def rank_reps(lines: DataFrame) -> DataFrame:
     ``score`` is the highest z-score and ``main_signal`` its name; from 3.5 on a rep ``is_unusual``.
     """
     reps = materialize(_describe_reps(lines))
-    values = {
-        "volume": F.log1p("n_requests"),
-        "concentration": F.col("n_top_doctor") / (F.col("n_requests") + _PRIOR_REQUESTS),
-        "returns": F.col("n_returned") / (F.col("n_ended") + _PRIOR_REQUESTS),
-    }
-    steps = {signal: [F.round(value * _STEPS)] for signal, value in values.items()}
-    keys = ["division_code", "signal"]
-    histogram = fan_out(reps, "signal", ["step"], steps, ["division_code"]).groupBy(*keys, "step").count()
-    quartiles = histogram_percentiles(histogram, keys, "step", {"low": 25, "middle": 50, "high": 75})
-    norms = quartiles.groupBy("division_code").agg(
-        *(F.max(F.when(F.col("signal") == signal, F.struct("low", "middle", "high"))).alias(signal) for signal in values)
-    )
-
-    scores = {}
-    for signal, value in values.items():
-        low, middle, high = (F.col(signal)[name] / _STEPS for name in ("low", "middle", "high"))
-        scores[signal] = (value - middle) / F.greatest((high - low) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD[signal]))
+    scores = {signal: _z_score(signal, value) for signal, value in _signals().items()}
     strongest = F.greatest(*(F.struct(z.alias("score"), F.lit(signal).alias("signal")) for signal, z in scores.items()))
-    scored = reps.join(materialize(norms), "division_code").select(
+    scored = reps.join(materialize(_norms(reps)), "division_code").select(
         *reps.columns,
         *(z.alias(f"{signal}_z") for signal, z in scores.items()),
         strongest["score"].alias("score"),
         strongest["signal"].alias("main_signal"),
         (strongest["score"] >= UNUSUAL_SCORE).alias("is_unusual"),
+        (-strongest["score"]).alias("_highest_first"),
     )
-    return order_groups(scored.withColumn("_rank", -F.col("score")), ["division_code"], ["_rank", "rep_code"]).drop("_rank")
+    return order_groups(scored, ["division_code"], ["_highest_first", "rep_code"]).drop("_highest_first")
+
+
+def _signals() -> dict[str, Column]:
+    return {
+        "volume": F.log1p("n_requests"),
+        "concentration": F.col("n_top_doctor") / (F.col("n_requests") + _PRIOR_REQUESTS),
+        "returns": F.col("n_returned") / (F.col("n_ended") + _PRIOR_REQUESTS),
+    }
+
+
+def _norms(reps: DataFrame) -> DataFrame:
+    """Per division, a column for each signal with its quartiles ``low``, ``middle`` and ``high``."""
+    keys = ["division_code", "signal"]
+    steps = {signal: [F.round(value * _STEPS)] for signal, value in _signals().items()}
+    histogram = fan_out(reps, "signal", ["step"], steps, ["division_code"]).groupBy(*keys, "step").count()
+    quartiles = histogram_percentiles(histogram, keys, "step", _QUARTILES)
+    by_signal = [F.max(F.when(F.col("signal") == signal, F.struct(*_QUARTILES))).alias(signal) for signal in steps]
+    return quartiles.groupBy("division_code").agg(*by_signal)
+
+
+def _z_score(signal: str, value: Column) -> Column:
+    low, middle, high = (F.col(signal)[name] / _STEPS for name in _QUARTILES)
+    spread = F.greatest((high - low) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD[signal]))
+    return (value - middle) / spread
 
 
 def _describe_reps(lines: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ class ReturnRiskModel:
 
 def _history(ended: DataFrame) -> DataFrame:
     """Per feature value, its ``requests`` and ``returns``: once without each fold, and last with all folds."""
-    values = fan_out(ended, "feature", ["value"], {name: [F.col(name).cast("string")] for name in FEATURES}, ["fold", "returned"])
+    as_text = {name: [F.col(name).cast("string")] for name in FEATURES}
+    values = fan_out(ended, "feature", ["value"], as_text, ["fold", "returned"])
     outside = [F.col("fold") != fold for fold in range(_FOLDS + 1)]
     return (
         filter_present(values, "value")
@@ -108,7 +109,7 @@ def _history(ended: DataFrame) -> DataFrame:
 
 
 def _with_evidence(requests: DataFrame, history: DataFrame, base_rate: float, without_fold: Column) -> DataFrame:
-    """Add each feature's smoothed log odds ratio. A training row never sees its own fold, and so not its own outcome."""
+    """Add each feature's smoothed log odds ratio. Leaving out a training row's fold hides its own outcome from it."""
     hot_values = side_by_side(requests.sparkSession, *(partial(HotGroups, requests, [name]) for name in FEATURES))
     result = requests
     for (name, prior), hot in zip(FEATURES.items(), hot_values):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ _MIN_LINES = {"overall": 1, "carrier": 5, "town": 5, "lane": 25}
 
 
 def transit_time_model(spark: SparkSession, tables: str, run: Run = Run(), scored_months: int = 3) -> DataFrame:
-    """Learn how long parcels take, save the model, and predict the lines dispatched in the last three calendar months."""
+    """Learn how long parcels take, save the model, and predict the dispatches of the last three calendar months."""
     cutoff = month_start(run.as_of, 1 - scored_months)
     shipments = describe_shipments(read_dated_lines(spark, tables, run))
     path = f"{run.placed(spark).out}/models/transit_time"
@@ -56,15 +57,12 @@ class TransitTimeModel:
         """Fit on described shipments, and save the model at ``path``. The lines are read once, into a histogram."""
         counts = shipments.groupBy("carrier", "rep_hq", F.col("actual_days").alias("residual")).count()
         residuals = filter_present(materialize(counts), "residual")
-        effects = None
+        effects = []
         for factor in FACTORS:
-            levelled = _with_level(residuals, factor)
-            histogram = levelled.groupBy("level", "residual").agg(F.sum("count").alias("count"))
-            medians = histogram_percentiles(histogram, ["level"], "residual", {"days": 50})
-            fitted = materialize(medians.where(F.col("n_values") >= _MIN_LINES[factor]).withColumn("factor", F.lit(factor)))
-            effects = fitted if effects is None else effects.unionByName(fitted)
-            residuals = _with_effect(residuals, fitted, factor).withColumn("residual", F.col("residual") - F.col("effect"))
-        return cls(publish_table(effects, path))
+            effects.append(materialize(_median_residuals(residuals, factor)))
+            explained = _with_effect(residuals, effects[-1], factor)
+            residuals = explained.withColumn("residual", F.col("residual") - F.col("effect"))
+        return cls(publish_table(reduce(DataFrame.unionByName, effects), path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TransitTimeModel:
@@ -79,6 +77,12 @@ class TransitTimeModel:
         return result.select(*shipments.columns, F.greatest(total, F.lit(0.0)).alias("predicted_days"))
 
 
+def _median_residuals(residuals: DataFrame, factor: str) -> DataFrame:
+    histogram = _with_level(residuals, factor).groupBy("level", "residual").agg(F.sum("count").alias("count"))
+    medians = histogram_percentiles(histogram, ["level"], "residual", {"days": 50})
+    return medians.where(F.col("n_values") >= _MIN_LINES[factor]).withColumn("factor", F.lit(factor))
+
+
 def _with_level(df: DataFrame, factor: str) -> DataFrame:
     return df.withColumn("level", F.array(*FACTORS[factor]).cast("array<string>"))
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.functions.dates import parse_date
 from fieldpost.functions.lines import DELIVERED, IN_TRANSIT, KNOWN, RETURNED, has_status
-from fieldpost.schema import DATE_COLUMNS
+from fieldpost.schema import DATE_COLUMNS, LINE_KEY
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines
 from fieldpost.storage import publish_table
@@ -42,7 +44,7 @@ def _breaches(as_of: date) -> dict[str, Column]:
     """When a line breaks each rule. A comparison with an unreadable date is null, which is no breach."""
     requested, dispatched, delivered = map(F.col, _DAYS)
     return {
-        "missing_key": F.isnull("request_id") | F.isnull("item_code") | F.isnull("rep_code") | F.isnull("division_code"),
+        "missing_key": reduce(or_, map(F.isnull, [*LINE_KEY, "rep_code", "division_code"])),
         "bad_quantity": F.isnull("quantity") | (F.col("quantity") < 1),
         "bad_request_date": requested.isNull(),
         "future_date": F.greatest(*_DAYS) > as_of,

@@ -19,6 +19,8 @@ from fieldpost.sources.tables import read_lines, read_table
 from fieldpost.storage import materialize
 
 _KEY = "zone_mgr_code"
+_INTRO = "These are the counts for your zone."
+_TABLE = {"area_key": "Area manager", "n_rows": "Lines", **MEASURE_HEADINGS}
 
 
 def zone_packet(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
@@ -35,13 +37,11 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     areas = materialize(counts.withColumn("area_key", key_or_none("area_mgr_code")))
     zones = materialize(_zone_recipients(kept, areas))
 
-    shown = ["area_key", "n_rows", *MEASURE_NAMES]
-    headings = ["Area manager", "Lines", *MEASURE_HEADINGS.values()]
-    template = Template.plain(area_template.title, "These are the counts for your zone.", headings, area_template.sender)
-    rendered = render_html_rows(areas, [_KEY], shown, ["area_mgr_code"], run.message_rows).drop("n_rows")
+    template = Template.plain(area_template.title, _INTRO, _TABLE.values(), area_template.sender)
+    rendered = render_html_rows(areas, [_KEY], list(_TABLE), ["area_mgr_code"], run.message_rows).drop("n_rows")
     messages = compose(join_parts(zones, rendered, _KEY, "n_areas", run.message_rows), _KEY, template, run)
     publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL), ZONE, run)
-    return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", *shown[1:])
+    return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", "n_rows", *MEASURE_NAMES)
 
 
 def _zone_recipients(kept: DataFrame, areas: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def rep_participation(spark: SparkSession, tables: str, run: Run = Run()) -> Dat
 
 
 def rep_activity(lines: DataFrame, roster: Versions, as_of: date, recent_months: int = 3) -> DataFrame:
-    """One row per rep on the roster: ``active`` with a request in the recent calendar months, else ``idle`` or ``never``."""
+    """One row per rep on the roster: ``active`` in the recent calendar months, ``idle`` in them, or ``never``."""
     last_day = F.max(F.when(F.col("request_date") <= as_of, F.col("request_date")))
     activity = (
         filter_present(lines, "rep_code", "request_id")
@@ -60,7 +60,7 @@ def reroute_lines(lines: DataFrame, roster: Versions, as_of: date) -> DataFrame:
 def _current_managers(roster: Versions, as_of: date) -> DataFrame:
     current = roster.on(as_of, "manager_code", "email")
     reports = filter_present(current, "manager_code").drop("email")
-    addresses = current.select(F.col("emp_code").alias("manager_code"), optional_address("email").alias("manager_email"))
+    addresses = current.select("emp_code", optional_address("email")).toDF("manager_code", "manager_email")
     return salted_join(reports, addresses, HotGroups(roster.rows, ["manager_code"]), ["emp_code"]).select(
         F.col("emp_code").alias("rep_code"), F.col("manager_code").alias("manager_now"), "manager_email"
     )

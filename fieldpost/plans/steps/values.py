@@ -19,7 +19,8 @@ def parsed_dates(spark: SparkSession, tables: str, run: Run = Run()) -> DataFram
 
 def displayed_dates(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Each line's three dates as the reports spell them."""
-    return read_dated_lines(spark, tables, run).select("row_id", *(format_date(name).alias(name) for name in DATE_COLUMNS))
+    texts = [format_date(name).alias(name) for name in DATE_COLUMNS]
+    return read_dated_lines(spark, tables, run).select("row_id", *texts)
 
 
 def dashed_values(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,7 +68,8 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
         columns = StructType.fromDDL(schema)
         self._keys, self._columns, self._snapshot_every = list(keys), columns.fieldNames(), snapshot_every
-        self._changes = BatchTable(spark, f"{path}/changes", StructType([*columns, StructField("removed", BooleanType())]))
+        change = StructType([*columns, StructField("removed", BooleanType())])
+        self._changes = BatchTable(spark, f"{path}/changes", change)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", columns)
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:

@@ -193,7 +193,8 @@ def _render_rows(texts: pa.Array, first_row: int, markup: Sequence[pa.Array]) ->
     row, column = map(pa.array, np.divmod(np.arange(len(texts), dtype="int32"), width))
     numbers = pa.array(np.arange(first_row, first_row + len(texts) // width)).cast(pa.string())
     start, middle, end = (pieces.take(column) for pieces in markup)
-    cells = pc.binary_join_element_wise(start, numbers.take(row), middle, _escape_markup(texts.cast(pa.string())), end, "")
+    values = _escape_markup(texts.cast(pa.string()))
+    cells = pc.binary_join_element_wise(start, numbers.take(row), middle, values, end, "")
     rows = pc.binary_join_element_wise('<row r="', numbers, '">', _join_every(width, cells.fill_null("")), "</row>", "")
     return _join_every(len(rows), rows)[0].as_buffer()
 
@@ -203,7 +204,7 @@ def _join_every(n: int, texts: pa.Array) -> pa.Array:
 
 
 def _sheet_start(cell_range: str, widths: Sequence[int]) -> bytes:
-    columns = "".join(f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1))
+    columns = "".join(f'<col min="{n}" max="{n}" width="{size}" customWidth="1"/>' for n, size in enumerate(widths, 1))
     return (
         f'{_PROLOG}<worksheet xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
         f'<dimension ref="{cell_range}"/><cols>{columns}</cols><sheetData>'

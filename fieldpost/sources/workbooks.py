@@ -19,16 +19,9 @@ from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook
 
 _BATCH_ROWS = 5_000
 _TYPICAL_COMPRESSION = 4
-_PIECE = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), ("piece", pa.int32()), ("content", pa.binary())])
-_SHEET_ROW = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("record_no", pa.int64()),
-        ("cells", pa.list_(pa.string())),
-        ("fault", pa.string()),
-    ]
-)
+_FILE = {"file_id": pa.int64(), "file_name": pa.string()}
+_PIECE = pa.schema({**_FILE, "piece": pa.int32(), "content": pa.binary()})
+_SHEET_ROW = pa.schema({**_FILE, "record_no": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()})
 
 
 def scan_workbooks(spark: SparkSession, folder: str, fields: Sequence[Field], required: Sequence[Field]) -> Extracts:
@@ -51,10 +44,10 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
     """
     unpack = partial(_unpack, fields=tuple(fields), required={field.header for field in required})
     small, large = split_by_size(files) if fields else (files, None)
-    pieces = small.select("file_id", "file_name", F.lit(0).alias("piece"), "content")
+    pieces = small.select(*_FILE, F.lit(0).alias("piece"), "content")
     if large is not None:
         cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
-        pieces = pieces.union(large.select("file_id", "file_name", "content").mapInArrow(cut, from_arrow_schema(_PIECE)))
+        pieces = pieces.union(large.select(*_FILE, "content").mapInArrow(cut, from_arrow_schema(_PIECE)))
     # Parsing a workbook takes far longer than moving it, so an even load is worth this shuffle.
     dealt = pieces.repartition(shuffle_tasks(files.sparkSession), "file_id", "piece")
     return dealt.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))

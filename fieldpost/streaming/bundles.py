@@ -60,7 +60,8 @@ class UpdateBundleStream(StreamJob):
         earlier = self._updates.read(before=batch).drop("batch")
         hot = HotGroups(arrived.unionByName(earlier), ["rep_code"])
         recut = salted_join(earlier, stretches, hot, ["update_id"], "inner").where("logged_at BETWEEN since AND until")
-        self._bundles.write(batch, bundle_updates(arrived.union(recut.select(*arrived.columns)), hot), replacing=reopened)
+        bundles = bundle_updates(arrived.union(recut.select(*arrived.columns)), hot)
+        self._bundles.write(batch, bundles, replacing=reopened)
 
     def result(self) -> DataFrame:
         return self._bundles.read()

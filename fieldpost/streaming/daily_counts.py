@@ -37,7 +37,11 @@ class DailyCountsStream(StreamJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         # Streams have no distinct count. Each update offers itself and its request as members of its
         # group, only new members pass, and these are counted. The state has one small row per member.
-        group = [F.to_date("changed_at").alias("change_day"), key_or_none("division_code").alias("division_key"), "status"]
+        group = [
+            F.to_date("changed_at").alias("change_day"),
+            key_or_none("division_code").alias("division_key"),
+            "status",
+        ]
         members = {
             "update": [key_to_text("update_id"), F.col("logged_at") > F.col("changed_at") + LATE_AFTER],
             "request": ["request_id", F.lit(False)],

@@ -17,6 +17,7 @@ from fieldpost.sources.tables import with_dates
 from fieldpost.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
+_DELIVERY_SCHEMA = "file_id bigint, file_name string, digest string"
 
 
 def stream_extract_ingest(spark: SparkSession, extracts: str, run: Run = Run()) -> DataFrame:
@@ -32,7 +33,7 @@ class ExtractStream(StreamJob):
     def __init__(self, spark: SparkSession, run: Run):
         super().__init__(spark, run)
         self._date_formats = run.date_formats
-        self._deliveries = BatchTable(spark, f"{self.folder}/deliveries", "file_id bigint, file_name string, digest string")
+        self._deliveries = BatchTable(spark, f"{self.folder}/deliveries", _DELIVERY_SCHEMA)
         self._records = BatchTable(spark, f"{self.folder}/records", dated_record_schema(REQUEST_FIELDS), ["kind"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -48,11 +49,17 @@ class ExtractStream(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per distinct content, under its lowest ``file_id``, counted from the stored tables."""
-        loaded, deliveries = self.loaded(), self._deliveries.read()
-        verdicts = loaded.files().select("file_id", F.col("reason").isNull().alias("accepted"))
-        lines = count_measures(loaded.lines(), ["file_id"], [Measure("n_requests", "request_id")], row_count="n_lines")
-        malformed = loaded.quarantine().groupBy("file_id").agg(F.count_if(F.col("reason") == MALFORMED).alias("n_malformed"))
-        counted = attach_measures(attach_measures(verdicts, lines, ["file_id"]), malformed, ["file_id"])
-        by_content = counted.join(deliveries.select("file_id", "digest"), "file_id").drop("file_id")
-        contents = deliveries.groupBy("digest").agg(F.min("file_id").alias("file_id"), F.count("*").alias("n_deliveries"))
-        return contents.join(by_content, "digest").drop("digest")
+        deliveries = self._deliveries.read()
+        loads = _file_totals(self.loaded()).join(deliveries.select("file_id", "digest"), "file_id").drop("file_id")
+        contents = deliveries.groupBy("digest").agg(
+            F.min("file_id").alias("file_id"), F.count("*").alias("n_deliveries")
+        )
+        return contents.join(loads, "digest").drop("digest")
+
+
+def _file_totals(loaded: Extracts) -> DataFrame:
+    verdicts = loaded.files().select("file_id", F.col("reason").isNull().alias("accepted"))
+    lines = count_measures(loaded.lines(), ["file_id"], [Measure("n_requests", "request_id")], row_count="n_lines")
+    malformed = loaded.quarantine().where(F.col("reason") == MALFORMED)
+    faults = malformed.groupBy("file_id").agg(F.count("*").alias("n_malformed"))
+    return attach_measures(attach_measures(verdicts, lines, ["file_id"]), faults, ["file_id"])

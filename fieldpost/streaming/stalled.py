@@ -17,9 +17,10 @@ from fieldpost.streaming.job import StreamJob, stream_feed
 
 TIME_ALLOWED = timedelta(days=10)
 
+_LINE = "request_id string, item_code string"
 _PARCEL = "docket_no string, transporter string"
-_EVENT_SCHEMA = f"request_id string, item_code string, changed_at timestamp_ntz, update_id bigint, status string, {_PARCEL}"
-_SCHEMA = f"request_id string, item_code string, dispatched_at timestamp_ntz, {_PARCEL}, closed_at timestamp_ntz"
+_EVENT_SCHEMA = f"{_LINE}, changed_at timestamp_ntz, update_id bigint, status string, {_PARCEL}"
+_SCHEMA = f"{_LINE}, dispatched_at timestamp_ntz, {_PARCEL}, closed_at timestamp_ntz"
 
 
 def stream_stalled_shipments(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:

@@ -16,7 +16,9 @@ from fieldpost.sinks.batches import BatchTable, KeyedTable
 from fieldpost.streaming.job import StreamJob, stream_feed
 
 _STATE = ["division_code", "rep_code", "status", "rto_reason"]
-_LINE_SCHEMA = "request_id string, item_code string, division_code bigint, rep_code bigint, status string, rto_reason string"
+_LINE_SCHEMA = (
+    "request_id string, item_code string, division_code bigint, rep_code bigint, status string, rto_reason string"
+)
 _MEMBER = ["division_code", "measure", "member"]
 _MEMBER_SCHEMA = "division_code bigint, measure string, member string, n_lines bigint, n_lines_before bigint"
 
@@ -50,26 +52,27 @@ class DivisionSummaryStream(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         now = self._lines.write(batch, rows)
         earlier = self._lines.read(before=batch, only=now.select(*LINE_KEY))
-        moves = self._support(now, 1).union(self._support(earlier, -1)).groupBy(*_MEMBER).agg(F.sum("move").alias("move"))
-        moves = moves.where(F.col("move") != 0)
+        support = self._support(now, 1).union(self._support(earlier, -1))
+        moves = support.groupBy(*_MEMBER).agg(F.sum("move").alias("move")).where(F.col("move") != 0)
+        members = self._members.write(batch, self._moved_members(moves, batch))
+        self._summaries.write(batch, self._moved_summary(members, batch))
 
+    def result(self) -> DataFrame:
+        return self._summaries.read_last()
+
+    def _moved_members(self, moves: DataFrame, batch: int) -> DataFrame:
         before = F.coalesce("n_lines", F.lit(0))
         after = before + F.col("move")
         stored = self._members.read(before=batch, only=moves.select(*_MEMBER))
-        supported = moves.join(stored, _MEMBER, "left").withColumns(
+        return moves.join(stored, _MEMBER, "left").withColumns(
             {"n_lines_before": before, "n_lines": after, "removed": after == 0}
         )
-        members = self._members.write(batch, supported)
 
+    def _moved_summary(self, members: DataFrame, batch: int) -> DataFrame:
         step = (F.col("n_lines") > 0).cast("bigint") - (F.col("n_lines_before") > 0).cast("bigint")
-        steps = members.select(
-            "division_code", *(F.when(F.col("measure") == name, step).otherwise(0).alias(name) for name in self._names)
-        )
-        totals = subtotals(steps.unionByName(self._summaries.read_last(before=batch)), "division_code", self._names)
-        self._summaries.write(batch, totals.where(F.col("n_raised") > 0))
-
-    def result(self) -> DataFrame:
-        return self._summaries.read_last()
+        by_measure = [F.when(F.col("measure") == name, step).otherwise(0).alias(name) for name in self._names]
+        rows = members.select("division_code", *by_measure).unionByName(self._summaries.read_last(before=batch))
+        return subtotals(rows, "division_code", self._names).where(F.col("n_raised") > 0)
 
     def _support(self, lines: DataFrame, move: int) -> DataFrame:
         """One row per line and measure that it supports, with the rep or request as ``member``."""

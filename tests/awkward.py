@@ -29,12 +29,16 @@ HOSTILE_TEXTS = [
     "Zoë 🩺",
     "long " * 60,
 ]
-ADDRESSES = ["a@example.com", "A@example.com ", "b@example.com", "c@example.com; a@example.com", "0", " 0", "", "d@exam\nple.com"]
+ADDRESSES = [
+    "a@example.com", "A@example.com ", "b@example.com", "c@example.com; a@example.com", "0", " 0", "", "d@exam\nple.com"
+]
 STATUSES = [*KNOWN, DELIVERED, RETURNED, IN_TRANSIT, OUT_OF_STOCK, "Delivered ", "RETURN", ""]
 REASONS = [*COUNTED_REASONS, "Incomplete Address", "- incomplete \t ADDRESS -", " - ", "", None, None]
 DIVISIONS = [2, 2, 2, 2, 10, 999, -1, 7, 8]
 STAFF = [1] * 10 + list(range(2, 21))
-JUNK_DATES = ["2024-02-30", "2024-9-5", " 2024-09-05", "2024-09-05\n", "2024-09-05 25:00:00", "0000-01-01", "45512", "", "TBD"]
+JUNK_DATES = [
+    "2024-02-30", "2024-9-5", " 2024-09-05", "2024-09-05\n", "2024-09-05 25:00:00", "0000-01-01", "45512", "", "TBD"
+]
 
 
 def write_awkward_tables(folder, seed=1):
@@ -79,7 +83,9 @@ def write_awkward_tables(folder, seed=1):
         }
 
     def update(update_id):
-        changed = datetime(2025, 1, 5) + timedelta(days=draw.choice([0, 5, 10, 19, 20, 21]), hours=draw.choice([0, 0, 1, 2]))
+        changed = datetime(2025, 1, 5) + timedelta(
+            days=draw.choice([0, 5, 10, 19, 20, 21]), hours=draw.choice([0, 0, 1, 2])
+        )
         return {
             "update_id": update_id,
             "request_id": draw.choice(["R0", f"R{draw.randrange(50)}", f"R{draw.randrange(50)}"]),
@@ -114,21 +120,35 @@ def write_awkward_tables(folder, seed=1):
     layouts = [HEADERS, draw.sample(HEADERS, len(HEADERS)), ["Remarks", *HEADERS, "sku"]]
     layouts += [[header for header in HEADERS if header != absent] for absent in ("DIV_NAME", "Invoice #", "ABM Name")]
     csv_files = [csv_text(sheet(headers, 15), draw.choice(["\n", "\r\n"])) for headers in layouts]
-    csv_files[0] = "\ufeff" + csv_files[0] + "\n\ntoo,short\n" + "NA," * 28 + "\n" + csv_text(sheet(HEADERS, 2)[1:])[:-1]
+    short_and_blank, unterminated = "\n\ntoo,short\n" + "NA," * 28 + "\n", csv_text(sheet(HEADERS, 2)[1:])[:-1]
+    csv_files[0] = "\ufeff" + csv_files[0] + short_and_blank + unterminated
     workbooks = [workbook(sheet_xml(sheet(headers, 15))) for headers in layouts]
-    directory = [(2, "Heart/Lung", "h@example.com"), (2, "Heart", "0"), (2, None, "h@example.com"), (10, None, " H@example.com")]
-    directory += [(999, "Heart/Lung", None), (55, "Idle", "i@example.com"), (None, "Nobody", "n@example.com"), (-1, "", "")]
+    directory = [
+        (2, "Heart/Lung", "h@example.com"), (2, "Heart", "0"), (2, None, "h@example.com"), (10, None, " H@example.com")
+    ]
+    directory += [
+        (999, "Heart/Lung", None), (55, "Idle", "i@example.com"), (None, "Nobody", "n@example.com"), (-1, "", "")
+    ]
     directory_headers = [field.header for field in DIRECTORY_FIELDS]
     log_columns = ("attempt_id", "report", "emp_code", "as_of", "to_addr", "attempted_at", "outcome")
     lines = with_repeats([line() for _ in range(400)])
 
     return write_tables(
         folder,
-        request_lines=[{"row_id": row_id, **values} for row_id, values in zip(draw.sample(range(-50, 2**40), 440), lines)],
+        request_lines=[
+            {"row_id": row_id, **values} for row_id, values in zip(draw.sample(range(-50, 2**40), 440), lines)
+        ],
         status_updates=with_repeats([update(number) for number in range(400)]),
         send_log=with_repeats([dict(zip(log_columns, attempt(number))) for number in range(90)]),
         staff_roster=[
-            (number, draw.choice(STAFF), day(), pick("rep", "rep", "area"), pick(*ADDRESSES[:2], "0", "0"), pick(*range(1, 23)))
+            (
+                number,
+                draw.choice(STAFF),
+                day(),
+                pick("rep", "rep", "area"),
+                pick(*ADDRESSES[:2], "0", "0"),
+                pick(*range(1, 23)),
+            )
             for number in range(60)
         ],
         pilot_list=[

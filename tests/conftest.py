@@ -10,7 +10,9 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -22,7 +22,9 @@ _LINE_COLUMNS = ", ".join(f"{field.name} {'bigint' if field.kind == INTEGER else
 SCHEMAS = {
     "request_lines": f"row_id bigint, {_LINE_COLUMNS}",
     "status_updates": FEED_SCHEMA,
-    "staff_roster": "roster_id bigint, emp_code bigint, valid_from date, emp_role string, email string, manager_code bigint",
+    "staff_roster": (
+        "roster_id bigint, emp_code bigint, valid_from date, emp_role string, email string, manager_code bigint"
+    ),
     "send_log": (
         "attempt_id bigint, report string, as_of date, emp_code bigint, to_addr string, attempted_at timestamp_ntz, "
         "outcome string"
@@ -46,7 +48,9 @@ def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts that may leave columns out."""
     fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
     names = [name for name, _ in fields]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows], pa.schema(fields)
+    )
 
 
 def frame(spark, schema, rows):
@@ -86,7 +90,9 @@ def query(tables, sql):
 
 def in_order(rows):
     """Tuples sorted with nulls first. Floats are left out of the order, since their last digits may differ."""
-    return sorted(rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row])
+    return sorted(
+        rows, key=lambda row: [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+    )
 
 
 def rows_of(df, *columns):
@@ -96,12 +102,17 @@ def rows_of(df, *columns):
 def assert_matches_sql(df, tables, sql):
     """The same column names, types and rows."""
     actual, expected = df.toArrow(), query(tables, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(*(in_order(tuple(row.values()) for row in table.to_pylist()) for table in (actual, expected))):
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def _sorted_rows(table):
+    return in_order(tuple(row.values()) for row in table.to_pylist())
+
+
 def _same(got, wanted):
     both_floats = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9) if both_floats else got == wanted

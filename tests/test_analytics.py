@@ -21,8 +21,10 @@ from tests.support import lines_frame, numbered, query, rows_of, table_rows, wri
 
 def test_doctor_reach_is_close_to_the_true_counts(spark, any_tables, run):
     sql = f"""
-        SELECT item_code, coalesce(division_code::TEXT, 'all'), coalesce(period, 'all'), count(*), count(DISTINCT doctor_code)
-        FROM (SELECT *, coalesce(strftime(request_date, '%Y-%m'), 'unknown') AS period FROM ({sql_definition("dated_lines")}))
+        SELECT item_code, coalesce(division_code::TEXT, 'all'), coalesce(period, 'all'),
+               count(*), count(DISTINCT doctor_code)
+        FROM (SELECT *, coalesce(strftime(request_date, '%Y-%m'), 'unknown') AS period
+              FROM ({sql_definition("dated_lines")}))
         WHERE item_code IS NOT NULL AND division_code IS NOT NULL AND doctor_code IS NOT NULL
         GROUP BY item_code, CUBE (division_code, period) ORDER BY ALL"""
     true = [tuple(row.values()) for row in query(any_tables, sql).to_pylist()]
@@ -33,11 +35,14 @@ def test_doctor_reach_is_close_to_the_true_counts(spark, any_tables, run):
 
 def test_sketches_stay_small_and_combine_across_loads(spark):
     def load(first_doctor):
-        columns = ["'I' AS item_code", "1 AS division_code", "DATE '2024-05-01' AS request_date", "string(id) AS doctor_code"]
+        columns = [
+            "'I' AS item_code", "1 AS division_code", "DATE '2024-05-01' AS request_date", "string(id) AS doctor_code"
+        ]
         return sketch_doctors(spark.range(first_doctor, first_doctor + 200_000).selectExpr(*columns))
 
     assert len(load(0).first().doctors) < 9_000
-    assert {row.approx_doctors == pytest.approx(300_000, rel=0.04) for row in estimate_reach(load(0).union(load(100_000))).collect()} == {True}
+    estimates = [row.approx_doctors for row in estimate_reach(load(0).union(load(100_000))).collect()]
+    assert estimates == pytest.approx([300_000] * 4, rel=0.04)
 
 
 def test_the_sample_is_whole_even_and_repeatable(spark, any_tables, run):
@@ -47,12 +52,16 @@ def test_the_sample_is_whole_even_and_repeatable(spark, any_tables, run):
             requests[line["division_code"]][line["request_id"]].append((line["row_id"],))
     drawn = rows_of(analytics.review_sample(spark, any_tables, run))
 
-    assert [row[:2] for row in drawn] == [(code, n + 1) for code in sorted(requests) for n in range(min(20, len(requests[code])))]
+    assert [row[:2] for row in drawn] == [
+        (code, n + 1) for code in sorted(requests) for n in range(min(20, len(requests[code])))
+    ]
     assert all(sizes == [len(requests[code][request]), len(requests[code])] for code, _, request, *sizes in drawn)
     ranks = [(sorted(requests[code]).index(request) + 0.5) / population for code, _, request, _, population in drawn]
     assert sum(ranks) / len(ranks) == pytest.approx(0.5, abs=1.2 / len(ranks) ** 0.5)
     extract = spark.read.parquet(f"{run.out}/sampled_lines")
-    assert rows_of(extract, "row_id") == sorted(row_id for code, _, request, *_ in drawn for row_id in requests[code][request])
+    assert rows_of(extract, "row_id") == sorted(
+        row_id for code, _, request, *_ in drawn for row_id in requests[code][request]
+    )
     assert rows_of(draw_requests(read_lines(spark, any_tables).repartition(5), 20, seed=0)) == drawn
 
 
@@ -72,7 +81,9 @@ def test_a_running_summary_resumes_skips_finished_loads_and_refuses_a_wrong_orde
 
 
 def test_a_day_first_rerun_replaces_the_clean_table(spark, tmp_path, run, out):
-    tables = write_tables(tmp_path / "in", request_lines=numbered([{"request_date": "03/04/2025", "sku_name": " kept "}]))
+    tables = write_tables(
+        tmp_path / "in", request_lines=numbered([{"request_date": "03/04/2025", "sku_name": " kept "}])
+    )
     quality.clean_request_lines(spark, tables, run)
     quality.clean_request_lines(spark, tables, replace(run, date_formats=(DAY_FIRST,)))
     table = spark.read.parquet(f"{out}/clean_lines")
@@ -82,7 +93,9 @@ def test_a_day_first_rerun_replaces_the_clean_table(spark, tmp_path, run, out):
 def test_every_line_is_either_accepted_or_quarantined_unchanged(spark, awkward_tables, run):
     lines = read_lines(spark, awkward_tables)
     failing = quality.line_validation(spark, awkward_tables, run).select("row_id").distinct()
-    accepted, quarantined = (spark.read.parquet(f"{run.out}/validated_lines/verdict={v}") for v in ("accepted", "quarantined"))
+    accepted, quarantined = (
+        spark.read.parquet(f"{run.out}/validated_lines/verdict={v}") for v in ("accepted", "quarantined")
+    )
     assert rows_of(quarantined, "row_id") == rows_of(failing)
     assert rows_of(accepted.union(quarantined), *lines.columns) == rows_of(lines)
 
@@ -101,5 +114,6 @@ def test_applying_the_feed_twice_changes_no_line(spark, awkward_tables, run):
 
 def test_each_rep_with_changes_has_one_digest_after_a_rerun(spark, awkward_tables, run):
     feed.rep_change_digest(spark, awkward_tables, run)
-    changes = feed.rep_change_digest(spark, awkward_tables, run).selectExpr("string(rep_code) AS key").groupBy("key").count()
-    assert rows_of(read_outbox(spark, f"{run.out}/outbox"), "group_key", "n_rows") == rows_of(changes)
+    changes = feed.rep_change_digest(spark, awkward_tables, run)
+    per_rep = changes.groupBy(changes.rep_code.cast("string")).count()
+    assert rows_of(read_outbox(spark, f"{run.out}/outbox"), "group_key", "n_rows") == rows_of(per_rep)

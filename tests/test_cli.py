@@ -17,8 +17,12 @@ def test_a_job_names_the_folders_it_needs(capsys):
 
 
 def test_a_run_writes_the_chosen_reports_for_the_given_date(spark, awkward_tables, out, capsys):
-    main(["run_all_reports", "--tables", awkward_tables, "--out", str(out), "--as-of", "2025-02-07", "--reports", "area"])
-    assert [path.relative_to(out).as_posix() for path in out.glob("outbox/*/*")] == ["outbox/report=area/as_of=2025-02-07"]
+    main(
+        ["run_all_reports", "--tables", awkward_tables, "--out", str(out), "--as-of", "2025-02-07", "--reports", "area"]
+    )
+    assert [path.relative_to(out).as_posix() for path in out.glob("outbox/*/*")] == [
+        "outbox/report=area/as_of=2025-02-07"
+    ]
     [totals] = spark.read.parquet(f"{out}/results/run_all_reports").collect()
     assert totals.n_workbooks == len(list(out.glob("ABM_files_2025-02-07/*.xlsx")))
     assert "n_messages" in capsys.readouterr().out

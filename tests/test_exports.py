@@ -18,18 +18,24 @@ from tests.support import assert_matches_sql, numbered, rows_of, table_rows, wri
 MANAGED = {"area_mgr_code": 5, "area_mgr_email": "m@example.com"}
 
 # Text made up for these tests, with characters that XML and CSV writers tend to lose.
-FRAGILE_TEXTS = [*HOSTILE_TEXTS, "bell\x07", "nul\x00", "\x00first", "\uffff", "\ufeffmark", "_x0041_", "_x005F_x0041_", "]]>"]
+FRAGILE_TEXTS = [
+    *HOSTILE_TEXTS, "bell\x07", "nul\x00", "\x00first", "\uffff", "\ufeffmark", "_x0041_", "_x005F_x0041_", "]]>"
+]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", ["area_workbook_export", "division_workbook_export", "workbook_sheet_layout", "area_mail_files"])
+@pytest.mark.parametrize(
+    "name", ["area_workbook_export", "division_workbook_export", "workbook_sheet_layout", "area_mail_files"]
+)
 def test_long_groups_continue_in_further_workbooks(spark, awkward_tables, run, name):
     result = getattr(exports, name)(spark, awkward_tables, replace(run, sheet_rows=25))
     assert_matches_sql(result, awkward_tables, sql_definition(name).replace(str(SHEET_ROWS), "25"))
 
 
 def test_any_text_survives_a_workbook_and_a_csv_file(spark, tmp_path, run):
-    tables = write_tables(tmp_path / "in", request_lines=numbered({**MANAGED, "affiliate": text} for text in FRAGILE_TEXTS))
+    tables = write_tables(
+        tmp_path / "in", request_lines=numbered({**MANAGED, "affiliate": text} for text in FRAGILE_TEXTS)
+    )
     in_workbook = rows_of(exports.area_workbook_export(spark, tables, run), "sheet_row", "affiliate")
     assert [text for _, text in in_workbook] == FRAGILE_TEXTS
     in_csv = rows_of(exports.division_csv_export(spark, tables, run), "line_no", "affiliate")
@@ -48,7 +54,9 @@ def test_a_workbook_is_a_styled_table_with_fitted_columns(spark, tmp_path, run,
     assert [tab.get("name") for tab in parts["xl/workbook.xml"].find("{*}sheets")] == ["Data"]
     assert (table.get("displayName"), table.get("ref")) == ("Table1", "A1:S3")
     assert [column.get("name") for column in table.find("{*}tableColumns")] == list(AREA_SHEET.values())
-    assert table.find("{*}tableStyleInfo").attrib == {"name": "TableStyleLight13", "showRowStripes": "1", "showColumnStripes": "1"}
+    assert table.find("{*}tableStyleInfo").attrib == {
+        "name": "TableStyleLight13", "showRowStripes": "1", "showColumnStripes": "1"
+    }
     assert [column.get("width") for column in sheet.find("{*}cols")][:3] == ["16", "14", "8"]
     assert [sheet.find(f".//{{*}}c[@r='{place}']").get("t") for place in ("A2", "B2")] == ["inlineStr", None]
     assert sheet.find(".//{*}f") is None
@@ -59,8 +67,12 @@ def test_a_workbook_is_a_styled_table_with_fitted_columns(spark, tmp_path, run,
 def test_csv_files_in_name_order_give_a_divisions_lines_to_any_reader(spark, awkward_tables, run, out, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     exports.division_csv_export(spark, awkward_tables, run)
-    files = [csv_grid(path.read_bytes().decode()) for path in sorted(out.glob("exports/division_csv/division_key=2/*.csv"))]
-    lines = sorted(tuple(line.values()) for line in table_rows(awkward_tables, "request_lines") if line["division_code"] == 2)
+    files = [
+        csv_grid(path.read_bytes().decode()) for path in sorted(out.glob("exports/division_csv/division_key=2/*.csv"))
+    ]
+    lines = sorted(
+        tuple(line.values()) for line in table_rows(awkward_tables, "request_lines") if line["division_code"] == 2
+    )
     assert len(files) > 1
     assert all(header == HEADERS for header, _ in files)
     expected = [["" if value is None else str(value) for value in line[1:]] for line in lines]

@@ -25,7 +25,9 @@ AS_OF = date(2025, 1, 31)
 
 
 def evaluate(spark, expression, *values, kind="string"):
-    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+    return [
+        row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()
+    ]
 
 
 def test_all_default_spellings_of_a_day_read_alike(spark):
@@ -91,7 +93,9 @@ def test_cells_are_escaped_once_and_nulls_keep_their_place(spark):
 
 
 def test_subject_and_body(spark):
-    assert evaluate(spark, subject_line("On", AS_OF, "value"), "Heart", None) == ["Heart: On 2025-01-31", "On 2025-01-31"]
+    assert evaluate(spark, subject_line("On", AS_OF, "value"), "Heart", None) == [
+        "Heart: On 2025-01-31", "On 2025-01-31"
+    ]
     assert evaluate(spark, render_body("<a>", "</a>", "value"), "rows", None) == ["<a>rows</a>", "<a></a>"]
 
 
@@ -102,5 +106,7 @@ def test_a_label_cannot_leave_the_folder(spark):
 
 def test_the_longest_name_fits_a_file_system_and_still_tells_key_and_book(spark):
     name = continued_name(attachment_name(F.lit("x (9) " * 500), F.lit(-(2**63))), F.col("value").cast("int"))
-    found = evaluate(spark, F.struct(F.length(name) <= 255, key_in_name(name), book_in_name(name)), 1, 10**6, kind="bigint")
+    found = evaluate(
+        spark, F.struct(F.length(name) <= 255, key_in_name(name), book_in_name(name)), 1, 10**6, kind="bigint"
+    )
     assert found == [(True, -(2**63), 1), (True, -(2**63), 10**6)]

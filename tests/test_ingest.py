@@ -56,7 +56,9 @@ def test_division_drafts_from_files_use_the_newest_usable_directory(spark, any_t
     folders = land(files, tmp_path / "in"), land(editions, tmp_path / "directories")
     entries = delivered_lines(editions, DIRECTORY_FIELDS, DIRECTORY_FIELDS)
     newest = [entry for entry in entries if entry["file_id"] == entries[-1]["file_id"]]
-    stored = as_stored_tables(any_tables, tmp_path / "stored", delivered_lines(files, fields_needed_by("division")), newest)
+    stored = as_stored_tables(
+        any_tables, tmp_path / "stored", delivered_lines(files, fields_needed_by("division")), newest
+    )
     drafts = reports.division_packet_from_csv(spark, *folders, any_tables, run)
     assert_matches_sql(drafts, stored, sql_definition("division_packet"))
 
@@ -76,14 +78,19 @@ def test_header_check(spark, any_tables):
             header = set(grid[0] if grid else ()) - {None, ""}
             verdicts = [all(field.header in header for field in fields_needed_by(report)) for report in REPORTS]
             missing, unknown = "|".join(sorted(set(HEADERS) - header)), len(header - set(HEADERS))
-            expected.append((source, file["file_id"], bool(grid), missing, unknown, *verdicts, firsts.get(file["content"])))
+            expected.append(
+                (source, file["file_id"], bool(grid), missing, unknown, *verdicts, firsts.get(file["content"]))
+            )
             firsts.setdefault(file["content"], file["file_id"])
     assert rows_of(ingest.extract_header_check(spark, any_tables)) == expected
 
 
 def test_reconciliation(spark, any_tables):
     csv, books = (
-        {key: (line["status"], line["quantity"], read_date(line["delivery_date"])) for key, line in keyed_lines(any_tables, name)}
+        {
+            key: (line["status"], line["quantity"], read_date(line["delivery_date"]))
+            for key, line in keyed_lines(any_tables, name)
+        }
         for name in ("request_csv_files", "request_workbooks")
     )
     expected = []

@@ -33,7 +33,13 @@ def history(tmp_path, later_status):
     ]
     ending = {"status": later_status, "delivery_date": "2024-12-30" if later_status == "Delivered" else None}
     later = [
-        {"request_id": f"new {n}", "transporter": name, "request_date": "2024-11-01", "dispatch_date": "2024-11-01", **ending}
+        {
+            "request_id": f"new {n}",
+            "transporter": name,
+            "request_date": "2024-11-01",
+            "dispatch_date": "2024-11-01",
+            **ending,
+        }
         for n, name in enumerate(["POST", "Air", "unseen", None])
     ]
     return write_tables(tmp_path / later_status, request_lines=numbered(earlier + later))
@@ -43,7 +49,8 @@ def test_return_risk_ranks_and_is_calibrated_on_later_requests(spark, tables, ru
     scored = models.return_risk_model(spark, tables, run)
     requests = f"""
         SELECT request_id, min(request_date) AS request_date,
-               CASE WHEN bool_or(status = 'Return') THEN true WHEN bool_or(status = 'Delivered') THEN false END AS returned
+               CASE WHEN bool_or(status = 'Return') THEN true
+                    WHEN bool_or(status = 'Delivered') THEN false END AS returned
         FROM {DATED} WHERE request_id IS NOT NULL GROUP BY 1 HAVING min(request_date) >= DATE '2024-11-01'"""
     assert_matches_sql(scored.drop("risk"), tables, requests)
     rows = scored.collect()
@@ -58,7 +65,8 @@ def test_return_risk_ignores_later_outcomes_and_can_be_loaded(spark, tmp_path, r
     tables = history(tmp_path, "Delivered")
     assert rows_of(models.return_risk_model(spark, tables, run), "request_id", "risk") == trained
     saved = ReturnRiskModel.load(spark, f"{run.out}/models/return_risk")
-    assert rows_of(saved.score(describe_requests(read_dated_lines(spark, tables, run))), "request_id", "risk")[:4] == trained
+    rescored = saved.score(describe_requests(read_dated_lines(spark, tables, run)))
+    assert rows_of(rescored, "request_id", "risk")[:4] == trained
     post, air, unseen, missing = (risk for _, risk in trained)
     assert post > unseen == missing > air
 
@@ -70,7 +78,8 @@ def test_transit_time_beats_the_median_on_later_lines(spark, tables, run):
                      delivery_date - dispatch_date, NULL)::INT AS actual_days FROM {DATED})"""
     later = f"SELECT row_id, dispatch_date, actual_days FROM {lines} WHERE dispatch_date >= DATE '2024-11-01'"
     assert_matches_sql(predicted.drop("predicted_days"), tables, later)
-    median = query(tables, f"SELECT median(actual_days) FROM {lines} WHERE delivery_date < DATE '2024-11-01'")[0][0].as_py()
+    usual = f"SELECT median(actual_days) FROM {lines} WHERE delivery_date < DATE '2024-11-01'"
+    median = query(tables, usual)[0][0].as_py()
     actual, days = np.array(rows_of(predicted.dropna(), "actual_days", "predicted_days")).T
     assert np.abs(actual - days).mean() < 0.7 * np.abs(actual - median).mean()
 
@@ -80,12 +89,15 @@ def test_transit_time_ignores_later_outcomes_and_can_be_loaded(spark, tmp_path,
     tables = history(tmp_path, "Delivered")
     assert rows_of(models.transit_time_model(spark, tables, run), "row_id", "predicted_days") == trained
     saved = TransitTimeModel.load(spark, f"{run.out}/models/transit_time")
-    assert rows_of(saved.predict(describe_shipments(read_dated_lines(spark, tables, run))), "row_id", "predicted_days")[-4:] == trained
+    repeated = saved.predict(describe_shipments(read_dated_lines(spark, tables, run)))
+    assert rows_of(repeated, "row_id", "predicted_days")[-4:] == trained
     assert [days for _, days in trained] == [8, 1, 1, 1]
 
 
 def test_models_score_even_without_anything_to_learn_from(spark, tmp_path, run):
-    line = {"request_id": "R", "item_code": "I", "quantity": 1, "request_date": "2025-01-01", "dispatch_date": "2025-01-01"}
+    line = {
+        "request_id": "R", "item_code": "I", "quantity": 1, "request_date": "2025-01-01", "dispatch_date": "2025-01-01"
+    }
     tables = write_tables(tmp_path / "in", request_lines=numbered([line]))
     assert rows_of(models.return_risk_model(spark, tables, run), "risk") == [(0.5,)]
     assert rows_of(models.transit_time_model(spark, tables, run), "predicted_days") == [(0.0,)]
@@ -133,7 +145,9 @@ def test_planted_outliers_rank_first_for_the_right_reason(spark):
 
     ordinary = [line for rep in range(10, 50) for line in requests(rep, draw.randrange(10, 30))]
     busy_division = [line for rep in range(50, 55) for line in requests(rep, 300, division=2)]
-    planted = [*requests(1, 300), *requests(2, 25, doctors=1), *requests(3, 25, return_rate=0.9), *requests(4, 1, 1, 1.0)]
+    planted = [
+        *requests(1, 300), *requests(2, 25, doctors=1), *requests(3, 25, return_rate=0.9), *requests(4, 1, 1, 1.0)
+    ]
     ranked = rank_reps(lines_frame(spark, *ordinary, *busy_division, *planted, *planted, {}))
     unusual = ranked.where("is_unusual")
     assert rows_of(unusual, "rep_code", "main_signal") == [(1, "volume"), (2, "concentration"), (3, "returns")]

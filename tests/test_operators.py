@@ -60,7 +60,9 @@ def test_first_row_keeps_its_nulls_and_recipient_lists_keep_repeats(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize(("max_rows", "listed"), [(1000, 10), (50, 10), (50, 1)], ids=["none hot", "two hot", "list full"])
+@pytest.mark.parametrize(
+    ("max_rows", "listed"), [(1000, 10), (50, 10), (50, 1)], ids=["none hot", "two hot", "list full"]
+)
 def test_sequence_is_the_same_whichever_groups_are_hot(skewed, monkeypatch, max_rows, listed):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
     rows, df = skewed
@@ -120,7 +122,9 @@ def test_the_version_in_effect_is_the_last_entered_and_older_ones_never_fill_in(
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     rows = [(1, may, 2, "corrected"), (1, may, 1, "typo"), (1, june, 0, None)]
     versions = Versions(frame(spark, "id bigint, since date, entry bigint, name string", rows), "id", "since", "entry")
-    facts = frame(spark, "n bigint, who bigint, day date", [(1, 1, date(2024, 4, 30)), (2, 1, may), (3, 1, june), (4, 1, None)])
+    facts = frame(
+        spark, "n bigint, who bigint, day date", [(1, 1, date(2024, 4, 30)), (2, 1, may), (3, 1, june), (4, 1, None)]
+    )
     found = versions.attach(facts, HotGroups(facts, ["who"], 2), "day", {"then": "name"}, "n")
     assert rows_of(found, "n", "then") == [(1, None), (2, "corrected"), (3, None), (4, None)]
 
@@ -128,7 +132,9 @@ def test_the_version_in_effect_is_the_last_entered_and_older_ones_never_fill_in(
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((350, n) for n in range(300, 400)), (500, 501), (501, 502), (502, 500), (600, 600)]
+    links = [
+        *zip(chain, chain[1:]), *((350, n) for n in range(300, 400)), (500, 501), (501, 502), (502, 500), (600, 600)
+    ]
     roots = dict(connected_components(frame(spark, "node bigint, other bigint", links)).collect())
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(301, 400), 300) | {501: 500, 502: 500}
 

@@ -24,12 +24,20 @@ def test_no_python_no_cross_join_and_no_row_multiplying_distinct(plan_of, name):
 
 
 def test_the_summary_reads_only_its_columns(plan_of):
-    read = {column for schema in re.findall("ReadSchema: (.*)", plan_of("division_summary")) for column in re.findall(r"(\w+):", schema)}
-    assert read == {"affiliate", "division_code", "division_name", "rep_code", "doctor_code", "request_id", "status", "rto_reason"}
+    read = {
+        column
+        for schema in re.findall("ReadSchema: (.*)", plan_of("division_summary"))
+        for column in re.findall(r"(\w+):", schema)
+    }
+    assert read == {
+        "affiliate", "division_code", "division_name", "rep_code", "doctor_code", "request_id", "status", "rto_reason"
+    }
 
 
 @pytest.mark.parametrize(
-    ("name", "condition"), [("addressable_area_lines", "Not(EqualTo(area_mgr_email,0))"), ("open_request_aging", "In(status")]
+    ("name", "condition"), [
+        ("addressable_area_lines", "Not(EqualTo(area_mgr_email,0))"), ("open_request_aging", "In(status")
+    ]
 )
 def test_filters_reach_the_scan(plan_of, name, condition):
     assert condition in re.search("PushedFilters: .*", plan_of(name)).group()

@@ -47,13 +47,19 @@ def test_a_code_with_two_names_repeats_its_counts_and_subtotals_add_them(spark):
     shared = {**NORTH, "status": "Delivered", "doctor_code": "D"}
     lines = lines_frame(spark, {**shared, "request_id": "1"}, {**shared, "request_id": "2", "division_name": "South"})
     summary = with_ordered_subtotals(summarise_divisions(lines))
-    assert rows_of(summary, "position", "n_doctors", "n_raised", "n_delivered") == [(1, 1, 1, 2), (2, 1, 1, 2), (3, 2, 2, 4)]
+    assert rows_of(summary, "position", "n_doctors", "n_raised", "n_delivered") == [
+        (1, 1, 1, 2), (2, 1, 1, 2), (3, 2, 2, 4)
+    ]
 
 
 def test_each_subtotal_follows_its_own_rows(spark):
-    lines = lines_frame(spark, *({**NORTH, "affiliate": a, "division_code": c} for a in ("A B", "A") for c in (999, 10, 2)))
+    lines = lines_frame(
+        spark, *({**NORTH, "affiliate": a, "division_code": c} for a in ("A B", "A") for c in (999, 10, 2))
+    )
     ordered = rows_of(with_ordered_subtotals(summarise_divisions(lines)), "position", "affiliate", "division_code")
-    assert [f"{affiliate}:{code}" for _, affiliate, code in ordered[:5]] == ["A:2", "A:10", "A:999", "A Total:", "A B:2"]
+    assert [f"{affiliate}:{code}" for _, affiliate, code in ordered[:5]] == [
+        "A:2", "A:10", "A:999", "A Total:", "A B:2"
+    ]
 
 
 def test_repeating_and_repartitioning_lines_changes_no_count(spark, awkward_tables):
@@ -62,7 +68,9 @@ def test_repeating_and_repartitioning_lines_changes_no_count(spark, awkward_tabl
 
 
 def test_a_reps_first_line_decides_and_lines_without_a_rep_go_nowhere(spark, tmp_path, run):
-    tables = tables_with(tmp_path, {"rep_code": 1}, {"rep_code": 1, "rep_email": "r@example.com"}, {"rep_email": "x@example.com"})
+    tables = tables_with(
+        tmp_path, {"rep_code": 1}, {"rep_code": 1, "rep_email": "r@example.com"}, {"rep_email": "x@example.com"}
+    )
     [message] = reports.rep_digest(spark, tables, run).collect()
     assert (message.to_addr, message.disposition, message.hold_reason) == (None, "hold", "no_recipient")
     assert re.findall("<td>(.*?)</td>", message.html_body) == ([""] * 9 + ["-"] * 4 + ["", "-"]) * 2
@@ -93,7 +101,9 @@ def test_messages_list_exactly_the_workbooks_that_hold_their_lines(spark, awkwar
     assert sorted(out / path for message in messages for path in message.attachments) == sorted(out.glob("*_files_*/*"))
     for message in messages:
         sizes = [len(workbook_grid((out / path).read_bytes())[1]) for path in message.attachments]
-        assert (message.attachments[0], sum(sizes), set(sizes[:-1]) - {40}) == (message.attachment_path, message.n_rows, set())
+        assert (message.attachments[0], sum(sizes), set(sizes[:-1]) - {40}) == (
+            message.attachment_path, message.n_rows, set()
+        )
 
 
 def test_a_rerun_leaves_no_stale_workbook_and_a_failed_one_changes_nothing(spark, tmp_path, run, out, monkeypatch):
@@ -141,4 +151,6 @@ def test_a_pilot_leaves_the_outbox_alone(spark, awkward_tables, run, out):
 )
 def test_each_message_shows_the_rows_returned_for_its_recipient(spark, awkward_tables, run, job, key):
     expected = {str(code): count for code, count in job(spark, awkward_tables, run).groupBy(key).count().collect()}
-    assert {message.group_key: message.html_body.count("<tr><td>") for message in outbox(spark, run).collect()} == expected
+    assert {
+        message.group_key: message.html_body.count("<tr><td>") for message in outbox(spark, run).collect()
+    } == expected

@@ -46,7 +46,9 @@ def test_similar_doctors_equal_comparing_all_pairs(spark, any_tables):
         reps[line["doctor_code"]] |= {line["rep_code"]} - {None}
         if line["doctor_code"] is not None and line["doctor_name"] is not None:
             names.setdefault(line["doctor_code"], line["doctor_name"])
-    compared = {code: name.translate(str.maketrans(ascii_uppercase, ascii_lowercase, " .")) for code, name in names.items()}
+    compared = {
+        code: name.translate(str.maketrans(ascii_uppercase, ascii_lowercase, " .")) for code, name in names.items()
+    }
     expected = [
         (a, b, names[a], names[b], distance, len(reps[a] & reps[b]))
         for a, b in combinations(sorted(code for code in names if compared[code]), 2)

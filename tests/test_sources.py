@@ -50,7 +50,9 @@ def test_a_large_csv_file_keeps_its_order_across_splits(spark, tmp_path, set_con
 
 def test_csv_records_are_numbered_and_faults_quarantined(spark, tmp_path):
     first = f'\ufeff{HEADER}\r\n\r\n"a,""b""\r\nc\\",1,x\r\nshort,1\r\n"NA",junk,\r\n 5" tall,2.0,\r\nlong,1,2,3'
-    found = scan(scan_csv_extracts, spark, tmp_path, first, "Units,Extra,Dr. `Name`,Units\n3,e,d,4\n", "units,Day\n1,2\n")
+    found = scan(
+        scan_csv_extracts, spark, tmp_path, first, "Units,Extra,Dr. `Name`,Units\n3,e,d,4\n", "units,Day\n1,2\n"
+    )
     assert rows_of(found.lines()) == [(1, 1, 'a,"b"\r\nc\\', 1, "x"), (1, 4, ' 5" tall', 2, None), (2, 1, "d", 3, None)]
     assert rows_of(found.quarantine().drop("file_name")) == [
         (1, 2, "malformed", "short,1"),
@@ -90,7 +92,8 @@ def test_every_kind_of_workbook_cell(spark, tmp_path):
     shared = '<si><t xml:space="preserve"> a </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>aid</t></rPh></si>'
     rows = (
         '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" s="1"><v>45540</v></c></row>'
-        '<row r="5"><c r="A5" t="s"><v>1</v></c><c r="B5"><f>1+1</f><v>2</v></c><c r="C5" s="3"><v>45540.99</v></c></row>'
+        '<row r="5"><c r="A5" t="s"><v>1</v></c><c r="B5"><f>1+1</f><v>2</v></c>'
+        '<c r="C5" s="3"><v>45540.99</v></c></row>'
         '<row><c><v>0</v></c><c t="e"><v>#DIV/0!</v></c><c s="4"><v>45540</v></c></row>'
         '<row><c s="2"><v>45540</v></c><c><v>1.2E+3</v></c><c t="d"><v>2024-09-05T10:00:00</v></c></row>'
         '<row r="8"><c r="A8" t="str"><f>A1</f><v>N/A</v></c><c r="C8" s="1"/><c r="D8"><v>1</v></c></row>'
@@ -112,16 +115,22 @@ def test_every_kind_of_workbook_cell(spark, tmp_path):
 def test_a_bad_workbook_gives_no_lines_and_stops_no_other(spark, tmp_path):
     # The damaged files are made up for this test.
     many = sheet_xml([HEADER.split(","), *[["a", 1]] * 6000])
-    files = [workbook(many)[:500], workbook(many + "<row><c>"), workbook(sheet_xml([[], HEADER.split(",")])), workbook(many)]
+    files = [
+        workbook(many)[:500], workbook(many + "<row><c>"), workbook(sheet_xml([[], HEADER.split(",")])), workbook(many)
+    ]
     found = scan(scan_workbooks, spark, tmp_path, *files)
     assert rows_of(found.lines().groupBy("file_id").count()) == [(4, 6000)]
-    assert rows_of(found.quarantine(), "file_id", "reason") == [(1, "unreadable"), (2, "unreadable"), (3, "missing_headers")]
+    assert rows_of(found.quarantine(), "file_id", "reason") == [
+        (1, "unreadable"), (2, "unreadable"), (3, "missing_headers")
+    ]
 
 
 def test_large_files_are_parsed_by_many_tasks_with_the_same_result(spark, tmp_path, set_conf):
     set_conf(LARGE_FILE_SETTING, 1000)
     rows = [HEADER.split(","), *([f"<row r=\"{n}\">", n, "x"] for n in range(500))]
-    for read, content, first in [(scan_workbooks, workbook(sheet_xml(rows)), 2), (scan_csv_extracts, csv_text(rows), 1)]:
+    for read, content, first in [
+        (scan_workbooks, workbook(sheet_xml(rows)), 2), (scan_csv_extracts, csv_text(rows), 1)
+    ]:
         found = scan(read, spark, tmp_path, content)
         assert rows_of(found.lines()) == [(1, number, *row) for number, row in enumerate(rows[1:], first)]
         assert found.lines().select(F.input_file_name()).distinct().count() > 2

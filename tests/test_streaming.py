@@ -60,7 +60,9 @@ def stop_before_the_commit(monkeypatch, run_job):
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
-def test_a_feed_in_pieces_with_a_crash_gives_the_whole_feeds_result(spark, awkward_tables, feed, run, monkeypatch, name):
+def test_a_feed_in_pieces_with_a_crash_gives_the_whole_feeds_result(
+    spark, awkward_tables, feed, run, monkeypatch, name
+):
     job, draw = getattr(streaming, name), random.Random(name)
     shutil.copy(f"{awkward_tables}/staff_roster.parquet", feed.tables)
     updates = table_rows(awkward_tables, "status_updates")
@@ -105,7 +107,10 @@ def test_a_line_stalls_by_the_clock_alone_and_a_late_timely_closing_withdraws_it
 def test_a_late_update_joins_two_bundles(spark, feed, run):
     def bundles_after(*minutes):
         tables = feed.receive(*(update(minute, minute, None) for minute in minutes))
-        return [size for _, size in rows_of(streaming.stream_rep_update_batches(spark, tables, run), "first_at", "n_updates")]
+        return [
+            size
+            for _, size in rows_of(streaming.stream_rep_update_batches(spark, tables, run), "first_at", "n_updates")
+        ]
 
     assert bundles_after(0, 60, 180, 240, 301) == [2, 2, 1]
     assert bundles_after(120) == [5, 1]

@@ -25,17 +25,27 @@ def test_text_alone_and_snippets_pass_unescaped(render):
 
 
 def test_loops_keep_order_escape_values_and_can_filter(render):
-    template = "{% for row in rows %}[{{ row.name }}]{% endfor %}{%for row in rows if row.units > 2%}{{row.units * 2}};{%endfor%}"
+    template = (
+        "{% for row in rows %}[{{ row.name }}]{% endfor %}"
+        "{%for row in rows if row.units > 2%}{{row.units * 2}};{%endfor%}"
+    )
     assert render(template) == ["[&lt;a&gt;][][c]10;40;", "[d]"]
 
 
 def test_conditions_nest_and_null_counts_as_false(render):
-    choice = "{% if row.units > 10 %}big{% elif row.units > 0 %}{% if row.name == 'd' %}d-{% endif %}small{% else %}?{% endif %}"
+    choice = (
+        "{% if row.units > 10 %}big"
+        "{% elif row.units > 0 %}{% if row.name == 'd' %}d-{% endif %}small"
+        "{% else %}?{% endif %}"
+    )
     assert render("{% for row in rows %}" + choice + " {% endfor %}") == ["small big ? ", "d-small "]
 
 
 def test_totals_cover_the_whole_group_in_every_part(render):
-    template = "{{ upper(first.name) }} {{ sum(row.units) }}{% if count(*) > 1 %}:{% for row in rows %}{{ row.id }}{% endfor %}{% endif %}"
+    template = (
+        "{{ upper(first.name) }} {{ sum(row.units) }}"
+        "{% if count(*) > 1 %}:{% for row in rows %}{{ row.id }}{% endfor %}{% endif %}"
+    )
     assert render(template, max_rows=2) == ["&lt;A&gt; 25:12", "&lt;A&gt; 25:3", "D 1"]
 
 
@@ -60,7 +70,9 @@ def test_a_faulty_template_is_refused_with_the_culprit(render, template, culprit
 def test_a_template_can_reproduce_the_rep_digest(spark, any_tables, tmp_path, run):
     cells = "".join("<td>{{ row.%s }}</td>" % name for name in REP_TABLE)
     page = tmp_path / "page.html"
-    page.write_text("{% include html_head %}{% for row in rows %}<tr>" + cells + "</tr>{% endfor %}{% include html_tail %}")
+    page.write_text(
+        "{% include html_head %}{% for row in rows %}<tr>" + cells + "</tr>{% endfor %}{% include html_tail %}"
+    )
     custom = custom_template_reports(spark, any_tables, run, str(page))
     assert rows_of(custom.drop("report")) == rows_of(rep_digest(spark, any_tables, run).drop("report"))
 
