@@ -3,9 +3,8 @@ import os
 import pytest
 
 from fieldpost import Run, build_session
-from fieldpost.operators.skew import MAX_GROUP_ROWS_SETTING
-from fieldpost.sources.files import LARGE_FILE_SETTING
 from tests.awkward import write_awkward_tables
+from tests.support import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +12,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -67,10 +66,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_on_a_cluster(set_conf):
-    """Make small tables take the ways of large ones: hot groups, shuffled joins and several tasks per stage."""
-    set_conf(MAX_GROUP_ROWS_SETTING, 8)
-    set_conf(LARGE_FILE_SETTING, 5000)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    set_conf("spark.sql.session.timeZone", "America/Los_Angeles")
+    for name, value in CLUSTER_LIKE.items():
+        set_conf(name, value)

@@ -7,7 +7,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from fieldpost.operators.skew import MAX_GROUP_ROWS_SETTING
 from fieldpost.schema import INTEGER, REQUEST_FIELDS
+from fieldpost.sources.files import LARGE_FILE_SETTING
 from fieldpost.streaming.job import FEED_SCHEMA
 
 _TYPES = {
@@ -38,6 +40,17 @@ SCHEMAS = {
     "directory_workbooks": "file_id bigint, file_name string, content binary",
 }
 
+# Settings under which small tables take the ways of large ones: hot groups, cut files, shuffled joins
+# and several tasks and batches per stage. The time zone is one that no result may depend on.
+CLUSTER_LIKE = {
+    MAX_GROUP_ROWS_SETTING: "8",
+    LARGE_FILE_SETTING: "5000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 TEMPLATES = [
     {"report": report, "title": "Status on", "sender": "desk@example.com", "html_head": "<h>", "html_tail": "</h>"}
     for report in ("rep", "area", "division")

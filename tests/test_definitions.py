@@ -1,26 +1,39 @@
 """Every job that has an SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fieldpost.definitions import definition_files, sql_definition
 from fieldpost.jobs import JOBS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import CLUSTER_LIKE, assert_matches_sql, write_tables
 
 DEFINED_JOBS = [name for name in JOBS if name in definition_files()]
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_the_sample_tables(spark, tables, name):
-    assert_matches_sql(JOBS[name](spark, tables), tables, sql_definition(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, awkward_tables, tmp_path_factory):
+    """Start the selected comparisons a few at a time, since one job on small tables leaves most cores idle."""
+    cluster_like = spark.newSession()
+    for name, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(name, value)
+    inputs = {
+        "sample": (spark, tables),
+        "awkward": (cluster_like, awkward_tables),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
+    def compare(data, name):
+        session, folder = inputs[data]
+        assert_matches_sql(JOBS[name](session, folder), folder, sql_definition(name))
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_tables_with_hot_groups(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, sql_definition(name))
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED_JOBS if ".steps." not in JOBS[name].__module__])
-def test_on_empty_tables(spark, tmp_path, name):
-    empty = write_tables(tmp_path)
-    assert_matches_sql(JOBS[name](spark, empty), empty, sql_definition(name))
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_job_equals_its_definition(comparisons, data, name):
+    comparisons[data, name].result()

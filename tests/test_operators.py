@@ -102,8 +102,8 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
 
 def test_numbers_never_widen_a_column_and_ranges_pass_z(spark):
     df = frame(spark, "key bigint, n bigint, text string", [(1, 123456, "🩺🩺🩺"), (1, None, None)])
-    wide = df.withColumns({f"c{n}": F.lit(None).cast("string") for n in range(25)})
-    [layout] = sheet_layout(wide, ["key"], dict.fromkeys(wide.columns[1:], "Q")).collect()
+    columns = {"Q": "n", "T": "text", **{chr(ord("a") + n): F.lit(None).cast("string") for n in range(25)}}
+    [layout] = sheet_layout(df, ["key"], columns).collect()
     assert (layout.table_range, layout.widths[:3]) == ("A1:AA3", [3, 5, 3])
 
 
