@@ -1,4 +1,4 @@
-"""Following links of any length, in a number of passes that grows only with the logarithm of that length.
+"""Connected components, in a number of passes that grows only with the logarithm of their size.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass.
 """
@@ -57,26 +57,3 @@ def _small_star(edges: DataFrame, hot: HotGroups) -> DataFrame:
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("other").alias("smallest"))
-
-
-def ancestors(parents: DataFrame) -> DataFrame:
-    """From one ``(node, parent)`` row per node to ``(node, ancestor, hops)``, each node itself included at 0.
-
-    A chain ends before a parent that is null, has no row or is already in the chain. Each pass doubles
-    the length of the known chains, and only chains that are still growing take part in it.
-    """
-    themselves = parents.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("hops"))
-    links = parents.where(F.col("node") != F.col("parent")).select("node", F.col("parent").alias("ancestor"))
-    valid = salted_join(links, themselves.select("ancestor"), HotGroups(links, ["ancestor"]), ["node"], "left_semi")
-    found = known = materialize(valid.select("node", "ancestor", F.lit(1).alias("hops")))
-    reach = 1
-    while True:
-        ends = found.where(F.col("hops") == reach).select("node", F.col("ancestor").alias("via"))
-        complete, hot = side_by_side(ends.sparkSession, ends.isEmpty, partial(HotGroups, ends, ["via"]))
-        if complete:
-            return themselves.unionByName(known)
-        onward = known.select(F.col("node").alias("via"), "ancestor", (F.col("hops") + reach).alias("hops"))
-        further = salted_join(ends, onward, hot, ["node"], "inner").drop("via")
-        unseen = further.where(F.col("node") != F.col("ancestor")).join(known, ["node", "ancestor"], "left_anti")
-        found = materialize(unseen)
-        known, reach = known.unionByName(found), reach * 2

@@ -33,15 +33,21 @@ class Versions:
         """As-of join: give each fact the values in effect on its own ``day``, or nulls.
 
         ``hot`` names the facts' key column, and ``columns`` maps new names to the columns to fetch.
-        A record's versions, at most one per day, travel as one array, so the join multiplies no facts.
         """
-        (fact_key,) = hot.keys
+        if not hot:
+            return self._search(facts, hot.keys, day, columns)
+        # A hot key's versions are searched once per day that occurs, and not once per fact.
+        ordinary, oversized = hot.split(facts)
+        days = self._search(oversized.select(*hot.keys, day).distinct(), hot.keys, day, columns)
+        looked_up = salted_join(oversized, days, hot, [spread_by], on=[*hot.keys, day])
+        return self._search(ordinary, hot.keys, day, columns).unionByName(looked_up)
+
+    def _search(self, facts: DataFrame, on: list[str], day: str, columns: Mapping[str, str]) -> DataFrame:
+        """A record's versions, at most one per day, travel as one array, so the join multiplies no facts."""
         values = list(columns.values())
         daily = last_row_per_group(self.rows, [self.key, self.valid_from], values, [self.entry_order])
-        histories = daily.groupBy(F.col(self.key).alias(fact_key)).agg(
-            F.collect_list(F.struct(self.valid_from, *values)).alias("_history")
-        )
+        history = F.collect_list(F.struct(self.valid_from, *values))
         in_effect = F.array_max(F.filter("_history", lambda version: version[self.valid_from] <= F.col(day)))
-        return salted_join(facts, histories, hot, [spread_by]).select(
+        return facts.join(daily.groupBy(self.key).agg(history).toDF(*on, "_history"), on, "left").select(
             *facts.columns, *(in_effect[column].alias(name) for name, column in columns.items())
         )

@@ -7,9 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.operators.components import connected_components
 from fieldpost.operators.counts import distinct_counts
 from fieldpost.operators.filters import filter_not_in, filter_present
-from fieldpost.operators.graphs import connected_components
 from fieldpost.operators.groups import first_row_per_group
 from fieldpost.operators.similarity import similar_pairs
 from fieldpost.operators.skew import HotGroups, salted_join

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.functions.lines import DELIVERED, RETURNED, has_status
 from fieldpost.functions.mail import optional_address
 from fieldpost.operators.counts import MEMBER_KEY, Measure, count_members, find_members, merge_members
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.graphs import ancestors
-from fieldpost.operators.routing import attach_measures
+from fieldpost.operators.hierarchy import Hierarchy
 from fieldpost.operators.skew import HotGroups, salted_join
 from fieldpost.operators.subtotals import subtotals
 from fieldpost.operators.versions import Versions
@@ -29,37 +30,45 @@ def management_chain_totals(spark: SparkSession, tables: str, run: Run = Run())
 
 def chain_totals(lines: DataFrame, roster: Versions, as_of: date) -> DataFrame:
     """Per employee: their place in the structure, and the distinct requests of themselves and all below."""
-    parents = materialize(roster.on(as_of, "manager_code").toDF("node", "parent"))
-    chains = ancestors(parents)
-    # A chain has looped if its last member still has a manager on the roster.
-    managed = chains.where(F.col("hops") == 1).select("node").union(parents.where("node = parent").select("node"))
-    places = chains.groupBy(F.col("node").alias("emp_code")).agg(
-        F.max("hops").alias("depth"), F.max_by("ancestor", "hops").alias("top_code")
-    )
-    placed = places.join(managed.toDF("top_code").withColumn("in_loop", F.lit(True)), "top_code", "left").select(
-        "emp_code", "depth", "top_code", F.col("in_loop").isNotNull().alias("in_loop")
-    )
-    below = chains.groupBy(F.col("ancestor").alias("emp_code")).agg((F.count("*") - 1).alias("n_below"))
-    upward = chains.select(F.col("node").alias("rep_code"), F.col("ancestor").alias("emp_code"))
-    return attach_measures(placed.join(below, "emp_code"), _requests_below(lines, upward), ["emp_code"])
-
-
-def _requests_below(lines: DataFrame, upward: DataFrame) -> DataFrame:
-    """A request of one rep moves up as part of that rep's counts. Only shared requests move up one by one."""
     measures = [
         Measure("n_raised", "request_id"),
         Measure("n_delivered", "request_id", has_status(DELIVERED)),
         Measure("n_returned", "request_id", has_status(RETURNED)),
     ]
-    members = materialize(find_members(filter_present(lines, "rep_code", "request_id"), ["rep_code"], measures))
+    parents = materialize(roster.on(as_of, "manager_code").toDF("node", "parent"))
+    hierarchy, (own, shared) = side_by_side(
+        lines.sparkSession, partial(Hierarchy, parents), partial(_own_and_shared_requests, lines, measures)
+    )
+
+    # A request of one rep moves up as part of that rep's counts. Only shared requests move up one by one.
+    names = ["n_staff", *(measure.name for measure in measures)]
+    staff = parents.select("node", F.lit(1).alias("n_staff"))
+    additive = staff.unionByName(count_members(own, ["node"], measures), allowMissingColumns=True)
+    summed = hierarchy.sum_up(additive, names)
+    counted = count_members(_lift(shared, hierarchy), ["node"], measures)
+    totals = subtotals(summed.unionByName(counted, allowMissingColumns=True), "node", names).fillna(0, names)
+    return (
+        hierarchy.places()
+        .join(totals.withColumnRenamed("node", "head"), "head")
+        .selectExpr("node AS emp_code", "depth", "top AS top_code", "in_loop", "n_staff - 1 AS n_below", *names[1:])
+    )
+
+
+def _own_and_shared_requests(lines: DataFrame, measures: list[Measure]) -> tuple[DataFrame, DataFrame]:
+    """Member tables by rep (``node``): of the requests that have one rep, and of those that have several."""
+    keyed = filter_present(lines, "rep_code", "request_id").withColumnRenamed("rep_code", "node")
+    members = materialize(find_members(keyed, ["node"], measures))
     shared = materialize(members.groupBy("member").count().where(F.col("count") > 1).select("member"))
-    by_request = HotGroups(members, ["member"])
-    own = count_members(salted_join(members, shared, by_request, ["rep_code"], "left_anti"), ["rep_code"], measures)
-    common = salted_join(members, shared, by_request, ["rep_code"], "left_semi")
-    lifted = salted_join(common, upward, HotGroups(members, ["rep_code"]), ["member"], "inner")
-    once_each = count_members(merge_members(lifted.groupBy("emp_code", *MEMBER_KEY)), ["emp_code"], measures)
-    both = own.join(upward, "rep_code").drop("rep_code").unionByName(once_each)
-    return subtotals(both, "emp_code", [measure.name for measure in measures])
+    hot = HotGroups(members, ["member"])
+    return tuple(salted_join(members, shared, hot, ["node"], how) for how in ("left_anti", "left_semi"))
+
+
+def _lift(members: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """The member table in which every employee also has the members of those below."""
+    chains = hierarchy.copy_up(members.selectExpr("node", "node AS rep").distinct())
+    upward = chains.selectExpr("rep AS node", "node AS above")
+    lifted = salted_join(members, upward, HotGroups(members, ["node"]), ["member"], "inner")
+    return merge_members(lifted.groupBy(F.col("above").alias("node"), *MEMBER_KEY))
 
 
 def escalate_held_digests(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
@@ -70,9 +79,10 @@ def escalate_held_digests(spark: SparkSession, tables: str, run: Run = Run()) ->
 def nearest_addresses(lines: DataFrame, roster: Versions, as_of: date) -> DataFrame:
     """One row per held rep with the first addressable employee up their chain, or nulls if there is none."""
     staff = materialize(roster.on(as_of, "manager_code", "email").withColumn("to_addr", optional_address("email")))
-    # Cutting the structure above everyone who has an address leaves at most one of them in any chain.
+    # Cutting the structure above everyone who has an address makes the nearest of them the top of a chain.
     parents = staff.select("emp_code", F.when(F.col("to_addr").isNull(), F.col("manager_code"))).toDF("node", "parent")
     addressable = filter_present(staff, "to_addr").select(F.col("emp_code").alias("recipient_code"), "to_addr")
-    nearest = ancestors(parents).toDF("rep_code", "recipient_code", "hops").join(addressable, "recipient_code")
+    tops = Hierarchy(parents).places().select("node", "top", "depth").toDF("rep_code", "recipient_code", "hops")
+    nearest = tops.join(addressable, "recipient_code")
     held = rep_recipients(lines).where(F.col("to_addr").isNull()).select("rep_code", "n_rows")
     return held.join(nearest, "rep_code", "left").select("rep_code", "n_rows", "recipient_code", "to_addr", "hops")

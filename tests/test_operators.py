@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldpost.operators import skew
+from fieldpost.operators.components import connected_components
 from fieldpost.operators.counts import Measure, count_measures
 from fieldpost.operators.filters import filter_in, filter_not_in
-from fieldpost.operators.graphs import ancestors, connected_components
 from fieldpost.operators.groups import collect_group_rows, first_row_per_group, recipient_list
+from fieldpost.operators.hierarchy import Hierarchy
 from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import sequence_rows
 from fieldpost.operators.quantiles import histogram_median, histogram_percentiles
@@ -139,14 +140,25 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert roots == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(301, 400), 300) | {501: 500, 502: 500}
 
 
-def test_ancestors_equal_walking_up(spark):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hierarchy_equals_walking_up(spark):
     draw = random.Random(7)
     parents = {n: n + 1 for n in range(70)} | {n: draw.choice([None, n, *range(100, 140)]) for n in range(100, 140)}
-    parents |= {200: 201, 201: 202, 202: 203, 203: 201}
-    expected = []
-    for node in parents:
-        chain = [node]
+    tail_and_ring = draw.sample(range(200, 230), 30)
+    parents |= dict(zip(tail_and_ring, [*tail_and_ring[1:], tail_and_ring[18]])) | {300: 300, 301: 300}
+    chains = {node: [node] for node in parents}
+    for chain in chains.values():
         while parents[chain[-1]] in parents and parents[chain[-1]] not in chain:
             chain.append(parents[chain[-1]])
-        expected += [(node, ancestor, hops) for hops, ancestor in enumerate(chain)]
-    assert rows_of(ancestors(frame(spark, "node bigint, parent bigint", parents.items()))) == sorted(expected)
+
+    nodes = frame(spark, "node bigint, parent bigint", parents.items())
+    hierarchy = Hierarchy(nodes)
+    places = rows_of(hierarchy.places())
+    assert [place[:4] for place in places] == sorted(
+        (node, len(chain) - 1, chain[-1], parents[chain[-1]] in chain) for node, chain in chains.items()
+    )
+    named = nodes.selectExpr("node", "node AS origin")
+    sums, copies = dict(hierarchy.sum_up(named, ["origin"]).collect()), rows_of(hierarchy.copy_up(named))
+    for node, *_, head in places:
+        below = sorted(origin for origin, chain in chains.items() if node in chain)
+        assert (sums[head], [origin for at, origin in copies if at == head]) == (sum(below), below)
