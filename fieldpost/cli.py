@@ -9,6 +9,7 @@ from datetime import date
 
 from fieldpost.functions.dates import DATE_FORMATS
 from fieldpost.jobs import JOBS
+from fieldpost.plans.reports.pilot import LISTED_COLUMNS
 from fieldpost.schema import FIELD_STAFF, REPORTS
 from fieldpost.session import build_session
 from fieldpost.settings import Run
@@ -22,6 +23,7 @@ _OPTIONS = {
     "directories": {"help": "folder of directory workbooks"},
     "multi_line": {"help": "values may hold line breaks, so files cannot be split", "action": "store_true"},
     "reports": {"help": "the reports concerned", "nargs": "+", "choices": REPORTS},
+    "list_name": {"help": "the allow-list to use", "choices": LISTED_COLUMNS},
     "page": {"help": "path of the HTML template"},
     "audience": {"help": "who gets the report", "choices": FIELD_STAFF},
     "per_division": {"help": "requests to draw from each division", "type": int},

@@ -71,7 +71,8 @@ def collect_group_rows(
     # A list does not shrink when it is built in pieces, so single rows are shuffled. Their values are
     # computed where the tasks are more even: before the shuffle if a group is hot, and otherwise after.
     if hot:
-        entries = page_rows(keyed.select(*keys, *entry), hot, ["_order"], max_rows, "part_no").repartition(*part)
+        paged = page_rows(keyed.select(*keys, *entry), hot, ["_order"], max_rows, "part_no")
+        entries = paged.repartition(hot.tasks(max_rows), *part)
     else:
         entries = keyed.repartition(*part).select(*keys, *entry, F.lit(1).alias("part_no"))
     ordered = F.sort_array(F.collect_list(F.struct("_order", "_row")))

@@ -49,6 +49,10 @@ class HotGroups:
         """The number of rows in the largest hot group, or 0."""
         return max(self._sizes.values(), default=0)
 
+    def tasks(self, rows_per_task: int) -> int:
+        """Enough shuffle tasks for the hot rows at that load, and no fewer than the session's usual number."""
+        return max(self._tasks, math.ceil(sum(self._sizes.values()) / rows_per_task))
+
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and those of hot ones. If the list is full, all count as hot."""
         is_hot = self._is_listed() if len(self._sizes) < MAX_LISTED_GROUPS else F.lit(True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from fieldpost.operators.filters import filter_present
 from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.routing import route_by_directory
 from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.plans.reports.area import publish_area_packet
+from fieldpost.plans.reports.division import publish_division_packet
+from fieldpost.plans.reports.messages import Template
 from fieldpost.plans.reports.recipients import is_summarised
+from fieldpost.plans.reports.rep import publish_rep_digest
 from fieldpost.schema import AREA, DIVISION, REP, ZONE
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines, read_table
@@ -28,6 +34,22 @@ def pilot_run(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     return publish_table(messages, f"{run.placed(spark).out}/pilot_messages/as_of={run.as_of.isoformat()}")
 
 
+def pilot_report(spark: SparkSession, tables: str, run: Run = Run(), list_name: str = ZONE) -> DataFrame:
+    """Make the whole report for one allow-list, with bodies and workbooks, under ``pilots`` in the output folder."""
+    trial = replace(run, out=f"{run.placed(spark).out}/pilots/{list_name}")
+    report = AREA if list_name == ZONE else list_name
+    lines = pilot_lines(read_lines(spark, tables), read_table(spark, tables, "pilot_list"), list_name)
+    template = Template.load(read_table(spark, tables, "report_templates"), report)
+    if report == REP:
+        messages = publish_rep_digest(lines, template, trial)
+    elif report == AREA:
+        messages = publish_area_packet(lines, template, trial)
+    else:
+        directory, cc_rules = read_table(spark, tables, "division_directory"), read_table(spark, tables, "cc_rules")
+        messages = publish_division_packet(lines, directory, cc_rules, template, trial)
+    return messages.drop("attachments")
+
+
 def pilot_lines(lines: DataFrame, pilots: DataFrame, list_name: str) -> DataFrame:
     """The lines that one allow-list admits. Any report can be run on them."""
     column = LISTED_COLUMNS[list_name]

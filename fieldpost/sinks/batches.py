@@ -46,12 +46,13 @@ class BatchTable:
         batches = self.batches(before)
         return self.read_batch(batches[-1]) if batches else self._no_rows(self._schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before a number, with the column ``batch``."""
-        batches, schema = self.batches(before), StructType([*self._schema, StructField("batch", LongType())])
-        if not batches:
+    def read(self, before: int | None = None, after: int = -1) -> DataFrame:
+        """All rows, or those of the batches between two numbers, with the column ``batch``."""
+        folders = [f"{self._path}/batch={batch}" for batch in self.batches(before) if batch > after]
+        schema = StructType([*self._schema, StructField("batch", LongType())])
+        if not folders:
             return self._no_rows(schema)
-        return self._spark.read.schema(schema).parquet(self._path).where(F.col("batch") <= batches[-1])
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         """A table that Spark knows to be empty, so that joins against it vanish from the plan."""
@@ -93,7 +94,7 @@ class KeyedTable:
         return max(self._snapshots.batches(before), default=-1)
 
     def _merge(self, before: int | None, snapshot: int, only: DataFrame | None) -> DataFrame:
-        versions = self._changes.read(before).where(F.col("batch") > snapshot)
+        versions = self._changes.read(before, after=snapshot)
         if snapshot >= 0:
             folded = self._snapshots.read_batch(snapshot)
             versions = versions.unionByName(folded.withColumns({"removed": F.lit(False), "batch": F.lit(snapshot)}))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fieldpost.operators.ordering import page_numbers
 from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.sinks.outbox import DRAFT, HOLD
 from fieldpost.sinks.task_files import TaskFolder, readable_by_tasks, writable_by_tasks
@@ -39,22 +40,26 @@ _DECODED_MAIL = pa.schema(
 )
 
 
-def write_mail_files(messages: DataFrame, out: str, folder: str) -> int:
+def write_mail_files(messages: DataFrame, out: str, folder: str, max_attachments: int = 8) -> int:
     """Replace ``folder`` by one file per outbox message that is not held, and return how many there are.
 
     ``out`` is the folder that the messages' attachment paths start from. Attachments are streamed
-    from there into the mail file, and never pass through a shuffle.
+    from there into the mail file, and never pass through a shuffle. A message with more than
+    ``max_attachments`` is repeated in further files that carry the rest.
     """
     spark = messages.sparkSession
-    name = F.concat_ws("-", "report", F.url_encode("group_key"), "part_no")
-    ready = messages.where(F.col("disposition") != HOLD).select(
+    file_no = F.col("file_no")
+    file_numbers = page_numbers(F.greatest(F.size("attachments"), F.lit(1)), max_attachments)
+    files = messages.where(F.col("disposition") != HOLD).withColumn("file_no", F.explode(file_numbers))
+    name = F.concat_ws("-", "report", F.url_encode("group_key"), "part_no", F.when(file_no > 1, file_no))
+    ready = files.select(
         F.concat(name, F.lit(".eml")).alias("file_name"),
         *(_one_line(column).alias(column) for column in _PLAIN_HEADERS),
         F.date_format("as_of", "EEE, dd MMM yyyy '00:00:00 -0000'").alias("date"),
         (F.col("disposition") == DRAFT).alias("is_draft"),
         "subject",
         "html_body",
-        "attachments",
+        F.slice("attachments", (file_no - 1) * max_attachments + 1, max_attachments).alias("attachments"),
     )
     with publishing(spark, folder) as staged, writable_by_tasks(spark, staged) as target:
         write = partial(_write_files, source=readable_by_tasks(spark, out), target=target)

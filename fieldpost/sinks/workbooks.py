@@ -59,7 +59,7 @@ def export_workbooks(
     blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
     names = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
     books = (
-        blocks.repartition(*book)
+        blocks.repartition(hot.tasks(max_rows), *book)
         .join(names, book)
         .groupBy(*book, "file_name")
         .agg(F.collect_list(F.struct(*Block._fields)).alias("blocks"))

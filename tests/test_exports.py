@@ -5,12 +5,15 @@ from dataclasses import replace
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import TaskContext
 
 from fieldpost.definitions import sql_definition
 from fieldpost.plans import exports, reports
 from fieldpost.plans.exports.mail import export_run_as_mail
 from fieldpost.plans.reports.details import AREA_SHEET
 from fieldpost.settings import SHEET_ROWS
+from fieldpost.sinks.mail_files import read_mail_files, write_mail_files
+from fieldpost.sinks.outbox import read_outbox
 from tests.awkward import HOSTILE_TEXTS
 from tests.delivered_files import HEADERS, csv_grid, workbook_grid
 from tests.support import assert_matches_sql, numbered, rows_of, table_rows, write_tables
@@ -93,9 +96,36 @@ def test_a_standard_parser_reads_a_mail_file_and_an_address_cannot_add_headers(s
     assert len(workbook_grid(attachment.get_content())[1]) == 2
 
 
+def test_many_workbooks_are_shared_out_over_several_mail_files(spark, tmp_path, run):
+    tables = write_tables(tmp_path / "in", request_lines=numbered([MANAGED] * 9))
+    reports.area_packet(spark, tables, replace(run, sheet_rows=2))
+    assert write_mail_files(read_outbox(spark, f"{run.out}/outbox"), run.out, f"{run.out}/mail", max_attachments=3) == 2
+    mails = rows_of(read_mail_files(spark, f"{run.out}/mail"), "n_attachments", "n_rows", "file_name")
+    assert mails == [(2, 3, "area-5-1-2.eml"), (3, 6, "area-5-1.eml")]
+
+
 def test_drafts_are_marked_unsent_and_held_messages_get_no_file(spark, awkward_tables, run, out):
     drafts = reports.division_packet(spark, awkward_tables, run).where("disposition = 'draft'")
     export_run_as_mail(spark, "division", run)
     files = [email.message_from_bytes(path.read_bytes()) for path in out.glob("mail/division_2025-01-31/*")]
     assert sorted((file["X-Report-Key"],) for file in files) == rows_of(drafts, "group_key")
     assert {file["X-Unsent"] for file in files} == {"1"}
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["division_workbook_export", "area_mail_files"])
+def test_tasks_that_die_midway_and_run_again_change_nothing(spark, awkward_tables, run, monkeypatch, name):
+    frame_class = type(spark.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_and_die_once(df, function, schema):
+        def dying(batches):
+            for batch in function(batches):
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    raise RuntimeError("the executor was lost")
+
+        return map_in_arrow(df, dying, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_and_die_once)
+    assert_matches_sql(getattr(exports, name)(spark, awkward_tables, run), awkward_tables, sql_definition(name))

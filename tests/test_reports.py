@@ -146,6 +146,14 @@ def test_a_pilot_leaves_the_outbox_alone(spark, awkward_tables, run, out):
     assert [path.name for path in out.iterdir()] == ["pilot_messages"]
 
 
+def test_a_pilot_report_makes_the_messages_that_the_pilot_run_lists(spark, awkward_tables, run, out):
+    listed, columns = reports.pilot_run(spark, awkward_tables, run), ["group_key", "to_addr", "n_rows"]
+    for name in ("rep", "area", "zone", "division"):
+        made = reports.pilot_report(spark, awkward_tables, run, name)
+        assert rows_of(made, *columns) == rows_of(listed.where(listed.list_name == name), *columns) != []
+    assert not (out / "outbox").exists()
+
+
 @pytest.mark.parametrize(
     ("job", "key"), [(reports.overdue_escalation_digest, "area_mgr_code"), (reports.zone_packet, "zone_mgr_code")]
 )
