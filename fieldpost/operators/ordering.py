@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpost.functions.text import ColumnOrName, as_column
-from fieldpost.operators.skew import HotGroups
+from fieldpost.operators.skew import HotGroups, broadcast_if_small
 from fieldpost.storage import checkpoint, materialize
 
 
@@ -76,7 +76,7 @@ def number_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, serial:
     rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = materialize(slices.select("_group", "_slice", (rows_so_far - F.col("last")).alias("_shift")))
     position = F.col("_serial") + F.col("_shift")
-    return rows.join(shifts, ["_group", "_slice"]).select(*df.columns, position.alias("position"))
+    return rows.join(broadcast_if_small(shifts), ["_group", "_slice"]).select(*df.columns, position.alias("position"))
 
 
 def number_across_tasks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.storage import materialize
 
 
@@ -49,7 +50,7 @@ def histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, bin_
     )
     reached = F.col("_before") + F.sum(count).over(Window.partitionBy(*keys, "_rank").orderBy(value))
     return (
-        binned.join(materialize(middle_bins), [*keys, "_bin"])
+        binned.join(broadcast_if_small(materialize(middle_bins)), [*keys, "_bin"])
         .withColumn("_reached", reached)
         .where((F.col("_reached") - F.col("_rank")).between(0, count - 1))
         .groupBy(*keys)

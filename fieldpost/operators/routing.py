@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpost.operators.groups import first_row_per_group, recipient_list
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.storage import materialize
 
 NOT_IN_DIRECTORY = "not_in_directory"
@@ -25,7 +26,8 @@ def detail_for_groups(df: DataFrame, groups: DataFrame, on: Sequence[str]) -> Da
 
     The keys are stored first, so that ``df`` is not shuffled at all if they prove to be few.
     """
-    return df.join(materialize(groups.select(*on).distinct()), list(on), "left_semi")
+    keys = materialize(groups.select(*on).distinct())
+    return df.join(broadcast_if_small(keys), list(on), "left_semi")
 
 
 def route_by_directory(groups: DataFrame, directory: DataFrame, on: str) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpost.operators.skew import shuffle_tasks
+from fieldpost.operators.skew import broadcast_if_small, shuffle_tasks
 from fieldpost.storage import materialize
 
 MAX_EDITS = 2
@@ -41,6 +41,7 @@ def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_ab
         crowded = materialize(_crowded_buckets(entries, crowded_above))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found, _meet(entries, group)).distinct()
+        crowded = broadcast_if_small(crowded)
         found.append(_meet(entries.join(crowded, "bucket", "left_anti"), group))
         # A cut multiplies its rows, so they are dealt out to all tasks first, however few they are.
         remaining = entries.join(crowded, "bucket", "left_semi")

@@ -14,6 +14,9 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # Hot groups enter the plan as a literal list of key hashes, which holds at most this many.
 MAX_LISTED_GROUPS = 10_000
 
+MAX_BROADCAST_BYTES = 64 << 20
+_OVERHEAD_PER_VALUE = 16
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group counts as hot."""
@@ -90,3 +93,10 @@ def salted_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is under the bound. Otherwise a join shuffles it."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _OVERHEAD_PER_VALUE * len(stored.columns)
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored

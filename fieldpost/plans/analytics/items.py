@@ -11,6 +11,7 @@ from fieldpost.functions.text import ALL_KEYS, key_to_text
 from fieldpost.operators.counts import distinct_counts
 from fieldpost.operators.filters import filter_in, filter_present
 from fieldpost.operators.groups import top_rows_per_group
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines, read_lines
 from fieldpost.storage import materialize, publish_table
@@ -47,7 +48,7 @@ def stock_out_spells(lines: DataFrame) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         F.sum("units").alias("units"),
     )
-    in_spells = filter_in(weekly, "status", [OUT_OF_STOCK]).join(short_weeks, ["item_code", "week"])
+    in_spells = filter_in(weekly, "status", [OUT_OF_STOCK]).join(broadcast_if_small(short_weeks), ["item_code", "week"])
     counted = {"n_requests": "request_id", "n_divisions": "division_code"}
     reach = distinct_counts(in_spells, ["item_code", "spell"], counted)
     return spells.join(reach, ["item_code", "spell"]).select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.groups import top_rows_per_group
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines
 from fieldpost.storage import materialize, publish_table
@@ -20,7 +21,7 @@ def review_sample(
     """Draw whole requests at random from every division, write their lines as an extract, and return the draws."""
     lines = read_lines(spark, tables)
     drawn = materialize(draw_requests(lines, per_division, seed))
-    extract = lines.join(drawn, _REQUEST, "left_semi").select(*lines.columns)
+    extract = lines.join(broadcast_if_small(drawn), _REQUEST, "left_semi").select(*lines.columns)
     publish_table(extract, f"{run.placed(spark).out}/sampled_lines")
     return drawn
 

@@ -12,6 +12,7 @@ from fieldpost.operators.counts import conditional_distinct_counts, distinct_cou
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.quantiles import histogram_percentiles
 from fieldpost.operators.reshape import fan_out
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines, read_lines
 from fieldpost.storage import materialize
@@ -66,7 +67,7 @@ def count_return_reasons(lines: DataFrame) -> DataFrame:
         "request_id",
         {"n_requests": F.lit(True), "n_exact": has_reason(*COUNTED_REASONS)},
     )
-    totals = materialize(distinct_counts(used, ["division_code"], {"n_all": "request_id"}))
+    totals = broadcast_if_small(materialize(distinct_counts(used, ["division_code"], {"n_all": "request_id"})))
     return reasons.join(totals, "division_code").withColumn("share", F.col("n_requests") / F.col("n_all")).drop("n_all")
 
 

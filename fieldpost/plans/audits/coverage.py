@@ -11,7 +11,7 @@ from fieldpost.operators.counts import Measure, count_measures
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.routing import NO_RECIPIENT, NOT_IN_DIRECTORY, route_by_directory
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
 from fieldpost.plans.reports.recipients import rep_recipients, reported_divisions
 from fieldpost.schema import AREA, DIVISION, REP
 from fieldpost.sources.tables import read_lines, read_table
@@ -30,8 +30,8 @@ def unreported_lines(lines: DataFrame, directory: DataFrame) -> DataFrame:
     divisions = route_by_directory(reported_divisions(lines), directory, "division_code").select(
         "division_code", F.lit(True).alias("summarised"), F.col("hold_reason").alias("division_held")
     )
-    judged = salted_join(
-        lines.join(materialize(divisions), "division_code", "left"),
+    routed = salted_join(
+        lines.join(broadcast_if_small(materialize(divisions)), "division_code", "left"),
         materialize(held_reps),
         HotGroups(lines, ["rep_code"]),
         ["row_id"],
@@ -41,7 +41,7 @@ def unreported_lines(lines: DataFrame, directory: DataFrame) -> DataFrame:
         AREA: ["area_mgr_code", F.when(~is_usable_address("area_mgr_email"), NO_RECIPIENT)],
         DIVISION: ["division_code", F.when(F.col("summarised"), F.col("division_held")).otherwise("no_summary")],
     }
-    verdicts = fan_out(judged, "report", ["code", "reason"], reasons, ["row_id", "request_id"]).select(
+    verdicts = fan_out(routed, "report", ["code", "reason"], reasons, ["row_id", "request_id"]).select(
         "report",
         "row_id",
         key_to_text("code").alias("group_key"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.lines import DELIVERED, IN_TRANSIT, has_status
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines, read_table
@@ -39,7 +39,7 @@ def apply_updates(master: DataFrame, updates: DataFrame, since: date) -> DataFra
     hot = HotGroups(master, LINE_KEY)
     update = F.col("update")
     new_values = winners.select(*LINE_KEY, F.struct(*_REPLACED, *_FILLED).alias("update"))
-    matched = salted_join(master, new_values, hot, ["row_id"])
+    matched = salted_join(master, broadcast_if_small(new_values), hot, ["row_id"])
     existing = matched.withColumns(
         {
             **{name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in _REPLACED},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
 from fieldpost.schema import DIVISION, LINE_KEY, REQUEST_COLUMNS, REQUEST_FIELDS, fields_needed_by
 from fieldpost.settings import Run
 from fieldpost.sources.csv_files import csv_records
@@ -43,15 +43,15 @@ def merge_lines(master: DataFrame, extract: DataFrame) -> DataFrame:
     """
     keyed = filter_present(extract, *LINE_KEY)
     restated = materialize(keyed.groupBy(*LINE_KEY).agg(F.max("file_id").alias("last_file")))
-    hot = HotGroups(master, LINE_KEY)
-    kept = salted_join(master, restated, hot, ["row_id"], "left_anti").select(
+    restated_keys, hot = broadcast_if_small(restated.select(*LINE_KEY)), HotGroups(master, LINE_KEY)
+    kept = salted_join(master, restated_keys, hot, ["row_id"], "left_anti").select(
         F.lit("master").alias("origin"),
         F.col("row_id").alias("origin_id"),
         F.lit(0).cast("bigint").alias("record_no"),
         F.lit("kept").alias("action"),
         *REQUEST_COLUMNS,
     )
-    replaced = salted_join(master, restated, hot, ["row_id"], "left_semi").select(*LINE_KEY).distinct()
+    replaced = salted_join(master, restated_keys, hot, ["row_id"], "left_semi").select(*LINE_KEY).distinct()
     pairs = restated.join(replaced.withColumn("action", F.lit("replaced")), LINE_KEY, "left")
     incoming = (
         salted_join(keyed, pairs, HotGroups(keyed, LINE_KEY), ["file_id", "record_no"], "inner")

@@ -20,7 +20,7 @@ from fieldpost.storage import materialize
 HISTORY_WEEKS = 104
 SHARE_HALF_LIFE_WEEKS = 26
 
-# Requests are entered late, so the week of the run and the one before cannot yet judge a forecast.
+# Requests are entered late, so the week of the run and the one before are too incomplete to compare with.
 _UNSETTLED_WEEKS = 1
 _CYCLE_WEEKS = range(4, 27)
 

@@ -10,6 +10,7 @@ from fieldpost.operators.filters import filter_present
 from fieldpost.operators.ordering import order_groups
 from fieldpost.operators.quantiles import histogram_percentiles
 from fieldpost.operators.reshape import fan_out
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.sources.tables import read_lines
 from fieldpost.storage import materialize
 
@@ -45,7 +46,7 @@ def rank_reps(lines: DataFrame) -> DataFrame:
     reps = materialize(_describe_reps(lines))
     scores = {signal: _z_score(signal, value) for signal, value in _signals().items()}
     strongest = F.greatest(*(F.struct(z.alias("score"), F.lit(signal).alias("signal")) for signal, z in scores.items()))
-    scored = reps.join(materialize(_norms(reps)), "division_code").select(
+    scored = reps.join(broadcast_if_small(materialize(_norms(reps))), "division_code").select(
         *reps.columns,
         *(z.alias(f"{signal}_z") for signal, z in scores.items()),
         strongest["score"].alias("score"),

@@ -12,6 +12,7 @@ from fieldpost.functions.dates import month_start
 from fieldpost.functions.lines import DELIVERED, carrier_name, has_status
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.quantiles import histogram_percentiles
+from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines
 from fieldpost.storage import materialize, publish_table, read_published
@@ -70,10 +71,10 @@ class TransitTimeModel:
 
     def predict(self, shipments: DataFrame) -> DataFrame:
         """The described shipments with ``predicted_days``. An unseen level adds nothing."""
-        total = F.col("predicted_days")
+        total, effects = F.col("predicted_days"), broadcast_if_small(self.effects)
         result = shipments.withColumn("predicted_days", F.lit(0.0))
         for factor in FACTORS:
-            result = _with_effect(result, self.effects, factor).withColumn("predicted_days", total + F.col("effect"))
+            result = _with_effect(result, effects, factor).withColumn("predicted_days", total + F.col("effect"))
         return result.select(*shipments.columns, F.greatest(total, F.lit(0.0)).alias("predicted_days"))
 
 

@@ -25,13 +25,12 @@ from fieldpost.operators.ordering import number_across_tasks, page_count, page_n
 from fieldpost.operators.skew import HotGroups, max_group_rows
 from fieldpost.schema import Field
 from fieldpost.sinks.task_files import TaskFolder, writable_by_tasks
-from fieldpost.sinks.xlsx import Block, SheetWriter
+from fieldpost.sinks.xlsx import FIRST_DATA_ROW, Block, SheetWriter
 from fieldpost.sources.extracts import FILE_RECORD_NO
 from fieldpost.sources.files import Batches, scan_files
 from fieldpost.sources.workbooks import sheet_cells
 from fieldpost.storage import materialize
 
-_FIRST_DATA_ROW = 2
 _BLOCK_SCHEMA = "first_row bigint, n_rows bigint, longest array<int>, size bigint, checksum bigint, data binary"
 
 
@@ -91,17 +90,17 @@ def _place_rows(rows: DataFrame, hot: HotGroups, order_by: str, max_rows: int) -
         return placed
     places = {
         "book_no": page_count("position", max_rows),
-        "sheet_row": (F.col("position") - 1) % max_rows + _FIRST_DATA_ROW,
+        "sheet_row": (F.col("position") - 1) % max_rows + FIRST_DATA_ROW,
     }
     return placed.unionByName(number_across_tasks(oversized, hot.keys, [order_by]).withColumns(places).drop("position"))
 
 
 def _make_blocks(batches: Batches, writer: SheetWriter, schema: pa.Schema) -> Batches:
-    last_book, next_row = None, _FIRST_DATA_ROW
+    last_book, next_row = None, FIRST_DATA_ROW
     for batch in batches:
         blocks = []
         for book, sheet_row, cells in _consecutive_rows(batch):
-            block = writer.block(cells, sheet_row or (next_row if book == last_book else _FIRST_DATA_ROW))
+            block = writer.block(cells, sheet_row or (next_row if book == last_book else FIRST_DATA_ROW))
             last_book, next_row = book, block.first_row + block.n_rows
             blocks.append((*book, *block))
         yield pa.record_batch(list(zip(*blocks)), schema=schema)

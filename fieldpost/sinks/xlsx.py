@@ -11,6 +11,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 from xml.sax.saxutils import quoteattr
 
@@ -25,6 +26,8 @@ SHEET_NAME = "Data"
 TABLE_NAME = "Table1"
 TABLE_STYLE = "TableStyleLight13"
 
+FIRST_DATA_ROW = 2
+
 # The index, in the style sheet below, of the cell style "left-aligned and vertically centred".
 _CELL_STYLE = 1
 
@@ -38,7 +41,7 @@ WORKBOOK_MEDIA_TYPE = f"{_MEDIA_TYPE}.sheet"
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _SHEET_END = b'</sheetData><tableParts count="1"><tablePart r:id="rId1"/></tableParts></worksheet>'
 
-# What follows a cell's reference, before and after its value.
+# What follows a cell's address, before and after its value.
 _NUMBER_CELL = (f'" s="{_CELL_STYLE}"><v>', "</v></c>")
 _TEXT_CELL = (f'" s="{_CELL_STYLE}" t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
 
@@ -122,11 +125,15 @@ class SheetWriter:
 
     def workbook(self, blocks: Sequence[Block]) -> memoryview:
         """The bytes of the workbook that has these blocks below its header."""
-        cell_range = f"A1:{self._last_column}{sum(block.n_rows for block in blocks) + 1}"
+        blocks = sorted(blocks)
+        *starts, end = accumulate((block.n_rows for block in blocks), initial=FIRST_DATA_ROW)
+        if starts != [block.first_row for block in blocks]:
+            raise ValueError("the blocks of a sheet overlap or leave a gap")
+        cell_range = f"A1:{self._last_column}{end - 1}"
         longest = np.max([list(map(len, self._headers)), *(block.longest for block in blocks)], axis=0)
         pieces = [
             _compress(_sheet_start(cell_range, (longest + COLUMN_PADDING).tolist()) + self._header_row),
-            *((block.size, block.checksum, block.data) for block in sorted(blocks)),
+            *((block.size, block.checksum, block.data) for block in blocks),
             _compress(_SHEET_END, zlib.Z_FINISH),
         ]
         content = io.BytesIO(self._blank)

@@ -31,7 +31,7 @@ def stream_stalled_shipments(spark: SparkSession, tables: str, run: Run = Run())
 class StalledShipmentStream(StreamJob):
     """The latest change in the feed serves as the clock.
 
-    A batch judges the lines that it mentions, and those whose deadline the clock has just passed. So
+    A batch rechecks the lines that it mentions, and those whose deadline the clock has just passed. So
     a line stalls without any further update, and a timely closing that arrives late withdraws it.
     """
 
@@ -50,10 +50,10 @@ class StalledShipmentStream(StreamJob):
 
         earlier, deadline = self._events.read(before=batch).drop("batch"), F.col("changed_at") + TIME_ALLOWED
         just_due = filter_in(earlier, "status", [IN_TRANSIT]).where((deadline >= then) & (deadline < now))
-        judged = arrived.unionByName(just_due).select(*LINE_KEY).distinct()
+        affected = arrived.unionByName(just_due).select(*LINE_KEY).distinct()
         hot = HotGroups(arrived.unionByName(earlier), LINE_KEY)
-        events = arrived.unionByName(salted_join(earlier, judged, hot, ["update_id"], "left_semi"))
-        self._stalled.write(batch, stalled_lines(events, now, hot), replacing=self._stalled.read(batch, only=judged))
+        events = arrived.unionByName(salted_join(earlier, affected, hot, ["update_id"], "left_semi"))
+        self._stalled.write(batch, stalled_lines(events, now, hot), replacing=self._stalled.read(batch, only=affected))
 
     def result(self) -> DataFrame:
         return self._stalled.read()

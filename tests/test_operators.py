@@ -18,7 +18,7 @@ from fieldpost.operators.hierarchy import Hierarchy
 from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import sequence_rows
 from fieldpost.operators.quantiles import histogram_median, histogram_percentiles
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
 from fieldpost.operators.versions import Versions
 from tests.support import frame, in_order, rows_of
 
@@ -101,6 +101,14 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("width", "join"), [(1, "BroadcastHashJoin"), (1 << 20, "SortMergeJoin")])
+def test_only_a_table_that_measures_small_is_broadcast(spark, capsys, width, join):
+    lookup = spark.range(70).withColumn("text", F.repeat(F.col("id").cast("string"), width))
+    spark.range(100).join(broadcast_if_small(lookup), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_numbers_never_widen_a_column_and_ranges_pass_z(spark):
     df = frame(spark, "key bigint, n bigint, text string", [(1, 123456, "🩺🩺🩺"), (1, None, None)])
     columns = {"Q": "n", "T": "text", **{chr(ord("a") + n): F.lit(None).cast("string") for n in range(25)}}
