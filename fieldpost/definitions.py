@@ -13,6 +13,7 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def definition_files() -> dict[str, Path]:
+    """The definitions, and the fragments that they include, by name."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 

@@ -4,7 +4,8 @@ Texts meet only in small buckets, which start out keyed by group and length. A c
 split a text into four segments, and two edits leave at least two of them intact, to reappear in the
 other text shifted by at most two places (the pigeonhole filter of Li et al., "Pass-Join", 2011). So
 the new buckets are keyed by two intact segments. One that is still crowded, because its texts have
-much in common, is cut again on the parts that did not match. No pair is lost.
+much in common, is cut again on the parts that did not match. A start or end that all texts of a
+bucket share is dropped before a cut, as it changes no distance. No pair is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _SEGMENTS = 4
 def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_above: int = 40) -> DataFrame:
     """From one row per ``group`` and ``item`` to ``(group, a, b, distance)``, with the lesser item in ``a``.
 
-    A bucket is cut when it would compare each of its texts with over ``crowded_above`` others.
+    A bucket is cut when it would compare each of its texts with over ``crowded_above`` different others.
     """
     # A pair is found once: its shorter text is the indexed side, and the other probes with its extra length.
     roles = [(True, 0), *((False, extra) for extra in range(MAX_EDITS + 1))]
@@ -43,8 +44,8 @@ def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_ab
             return reduce(DataFrame.unionByName, found, _meet(entries, group)).distinct()
         crowded = broadcast_if_small(crowded)
         found.append(_meet(entries.join(crowded, "bucket", "left_anti"), group))
+        remaining = _without_shared_ends(entries.join(crowded, "bucket", "left_semi"))
         # A cut multiplies its rows, so they are dealt out to all tasks first, however few they are.
-        remaining = entries.join(crowded, "bucket", "left_semi")
         dealt = remaining.repartition(shuffle_tasks(texts.sparkSession), "item", "bucket")
         entries = _cut(dealt.distinct(), group)
 
@@ -92,7 +93,23 @@ def _cut(entries: DataFrame, group: str) -> DataFrame:
 def _crowded_buckets(entries: DataFrame, crowded_above: int) -> DataFrame:
     """Buckets worth cutting. Rests of two characters are not: their texts are within two edits anyway."""
     cuttable = entries.where(F.col("indexed") & (F.length("rest") > MAX_EDITS))
-    return cuttable.groupBy("bucket").count().where(F.col("count") > crowded_above).select("bucket")
+    sizes = cuttable.groupBy("bucket").agg(F.count_distinct("rest").alias("n_texts"))
+    return sizes.where(F.col("n_texts") > crowded_above).select("bucket")
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    rest, reversed_rest = F.col("rest"), F.reverse("rest")
+    head = _common_prefix(F.min(rest), F.max(rest))
+    tail = F.least(_common_prefix(F.min(reversed_rest), F.max(reversed_rest)), F.min(F.length(rest)) - head)
+    shared = materialize(entries.groupBy("bucket").agg(head.alias("head"), tail.alias("tail")))
+    middle = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+    return entries.join(broadcast_if_small(shared), "bucket").withColumn("rest", middle).drop("head", "tail")
+
+
+def _common_prefix(first: Column, last: Column) -> Column:
+    """The length of the start that two texts share, and with them every text that sorts between them."""
+    same = F.zip_with(F.split(first, ""), F.split(last, ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.array_position(F.array_append(same, False), False) - 1, F.length(first)).cast("int")
 
 
 def _meet(entries: DataFrame, group: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 MAX_GROUP_ROWS_SETTING = "spark.fieldpost.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# Hot groups enter the plan as a literal list of key hashes, which holds at most this many.
+# Hot groups enter the plan as a literal list of key hashes, which holds the largest so many.
+# Beyond that, orderings treat every group as hot, and joins leave the smaller ones to adaptive execution.
 MAX_LISTED_GROUPS = 10_000
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -24,6 +25,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle tasks, for steps that are too heavy per byte to be coalesced by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

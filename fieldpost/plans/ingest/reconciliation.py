@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.operators.filters import filter_present
 from fieldpost.schema import DIVISION, LINE_KEY, REQUEST_FIELDS, fields_needed_by
 from fieldpost.settings import Run
 from fieldpost.sources.csv_files import csv_records
-from fieldpost.sources.extracts import Extracts
+from fieldpost.sources.extracts import Extracts, RecordReader
 from fieldpost.sources.tables import read_file_table, with_dates
 from fieldpost.sources.workbooks import workbook_records
 
@@ -21,10 +23,17 @@ COMPARED = ("status", "quantity", "delivery_date")
 def extract_reconciliation(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """List the requests and items on which the CSV extract and the workbook extract disagree."""
     fields = [field for field in REQUEST_FIELDS if field.name in (*LINE_KEY, *COMPARED)]
-    required = fields_needed_by(DIVISION)
-    csv = csv_records(read_file_table(spark, tables, "request_csv_files"), fields, required)
-    workbooks = workbook_records(read_file_table(spark, tables, "request_workbooks"), fields, required)
-    return reconcile(Extracts.store(csv, fields).lines(), Extracts.store(workbooks, fields).lines(), run.date_formats)
+
+    def lines_of(table: str, read: RecordReader) -> DataFrame:
+        records = read(read_file_table(spark, tables, table), fields, fields_needed_by(DIVISION))
+        return Extracts.store(records, fields).lines()
+
+    csv, workbooks = side_by_side(
+        spark,
+        partial(lines_of, "request_csv_files", csv_records),
+        partial(lines_of, "request_workbooks", workbook_records),
+    )
+    return reconcile(csv, workbooks, run.date_formats)
 
 
 def reconcile(csv_lines: DataFrame, workbook_lines: DataFrame, formats: Sequence[str]) -> DataFrame:

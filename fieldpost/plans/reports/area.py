@@ -26,7 +26,7 @@ def area_packet(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame
 
 def area_packet_from_workbooks(spark: SparkSession, extracts: str, tables: str, run: Run = Run()) -> DataFrame:
     """Write each area manager's workbook and message from a folder of delivered workbooks."""
-    run = run.placed(spark)
+    run = run.placed(spark).for_workbooks()
     template = Template.load(read_table(spark, tables, "report_templates"), AREA)
     delivered = scan_workbooks(spark, extracts, REQUEST_FIELDS, fields_needed_by(AREA))
     publish_quarantine(delivered.quarantine(), AREA, run)

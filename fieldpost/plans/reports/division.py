@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.functions.text import html_row
 from fieldpost.operators.groups import joined_in_order
 from fieldpost.plans.reports.details import DIVISION_DETAIL
@@ -46,8 +49,11 @@ def division_packet_from_csv(
     """Draft the division messages from a folder of CSV extracts and a folder of directory workbooks."""
     run = run.placed(spark)
     template = Template.load(read_table(spark, tables, "report_templates"), DIVISION)
-    delivered = scan_csv_extracts(spark, extracts, REQUEST_FIELDS, fields_needed_by(DIVISION))
-    editions = scan_workbooks(spark, directories, DIRECTORY_FIELDS, DIRECTORY_FIELDS)
+    delivered, editions = side_by_side(
+        spark,
+        partial(scan_csv_extracts, spark, extracts, REQUEST_FIELDS, fields_needed_by(DIVISION)),
+        partial(scan_workbooks, spark, directories, DIRECTORY_FIELDS, DIRECTORY_FIELDS),
+    )
     publish_quarantine(delivered.quarantine().unionByName(editions.quarantine()), DIVISION, run)
     directory, cc_rules = newest_directory(editions), read_table(spark, tables, "cc_rules")
     messages = publish_division_packet(delivered.ordered_lines(), directory, cc_rules, template, run)
@@ -61,6 +67,7 @@ def newest_directory(editions: Extracts) -> DataFrame:
 
 
 def require_routing_columns(directory: DataFrame, cc_rules: DataFrame) -> None:
+    """Check, before anything is written, that the directory and the copy rules can address divisions."""
     require_columns(directory, ["row_id", *(field.name for field in DIRECTORY_FIELDS)], "the division directory")
     require_columns(cc_rules, ["affiliate", "cc"], "the table of copy rules")
 

@@ -24,7 +24,7 @@ def rep_digest(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
 
 def rep_digest_from_workbooks(spark: SparkSession, extracts: str, tables: str, run: Run = Run()) -> DataFrame:
     """Put one message per rep, listing their lines in a folder of delivered workbooks, in the outbox."""
-    run = run.placed(spark)
+    run = run.placed(spark).for_workbooks()
     template = Template.load(read_table(spark, tables, "report_templates"), REP)
     delivered = scan_workbooks(spark, extracts, REQUEST_FIELDS, fields_needed_by(REP))
     publish_quarantine(delivered.quarantine(), REP, run)

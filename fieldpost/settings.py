@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from fieldpost.functions.dates import DATE_FORMATS
+from fieldpost.functions.dates import DATE_FORMATS, ISO_DATE
 from fieldpost.storage import new_folder
 
 # A worksheet has 1,048,576 rows, and the header takes one.
@@ -40,3 +40,7 @@ class Run:
     def placed(self, spark: SparkSession) -> Run:
         """These settings with the output folder decided."""
         return self if self.out else replace(self, out=new_folder(spark, "run"))
+
+    def for_workbooks(self) -> Run:
+        """These settings for workbook input, whose date cells arrive as ISO text whatever the typed dates look like."""
+        return replace(self, date_formats=tuple(dict.fromkeys([ISO_DATE, *self.date_formats])))

@@ -45,6 +45,7 @@ _SIZE_CHECKS = {
 
 
 def outbox_path(out: str) -> str:
+    """Where the live outbox of an output folder lies."""
     return f"{out}/outbox"
 
 

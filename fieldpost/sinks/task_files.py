@@ -49,6 +49,7 @@ class TaskFolder:
 
 
 def readable_by_tasks(spark: SparkSession, path: str) -> TaskFolder:
+    """Let tasks open the files in ``path``."""
     return TaskFolder(str(Folder(spark, path)))
 
 

@@ -7,7 +7,7 @@ per file, with ``record_no`` 0 and a reason if the file was rejected, and one pe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,9 @@ FILE_RECORD_NO = 0
 HEADER_SEPARATOR = "|"
 QUARANTINE_COLUMNS = ("file_id", "file_name", "record_no", "reason", "detail")
 
+# Makes a record table from files, the fields to read and the fields that a file must have.
+RecordReader = Callable[[DataFrame, Sequence[Field], Sequence[Field]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Extracts:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Container, Iterator
@@ -14,7 +15,18 @@ from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 # What reading a damaged, encrypted or foreign file can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, ArithmeticError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    struct.error,
+    ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # The ids of the built-in number formats that show a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 34, 35, 36, *range(50, 59)}

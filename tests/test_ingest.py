@@ -1,15 +1,28 @@
 """The jobs that read delivered files, against plain-Python readers."""
 
 from collections import defaultdict
+from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from fieldpost.definitions import sql_definition
+from fieldpost.functions.dates import DAY_FIRST
 from fieldpost.plans import ingest, reports
 from fieldpost.plans.ingest.merging import RESULT_COLUMNS
 from fieldpost.schema import DIRECTORY_FIELDS, REPORTS, REQUEST_COLUMNS, fields_needed_by
 from fieldpost.sources.tables import read_lines
-from tests.delivered_files import HEADERS, csv_text, delivered_lines, grid_of, land, read_date, with_read_dates
+from tests.delivered_files import (
+    HEADERS,
+    csv_text,
+    delivered_lines,
+    grid_of,
+    land,
+    read_date,
+    sheet_xml,
+    with_read_dates,
+    workbook,
+)
 from tests.support import assert_matches_sql, in_order, numbered, rows_of, table_rows, write_tables
 
 
@@ -129,3 +142,10 @@ def test_a_large_export_becomes_a_master_table_in_source_order(spark, tmp_path,
     master = read_lines(spark, f"{run.out}/tables")
     assert len(master.inputFiles()) > 4
     assert rows_of(master, "row_id", "quantity", "affiliate") == [(n, n, str(n)) for n in range(1, 1001)]
+
+
+def test_date_cells_stay_readable_when_typed_dates_are_day_first(spark, tmp_path, run):
+    row = '<row r="2"><c r="O2" s="1"><v>45540</v></c><c r="X2" t="inlineStr"><is><t>6/9/2024</t></is></c></row>'
+    folder = land([{"file_id": 1, "content": workbook(sheet_xml([HEADERS]) + row)}], tmp_path / "in")
+    lines = ingest.ingest_request_workbooks(spark, folder, replace(run, date_formats=(DAY_FIRST,)))
+    assert rows_of(lines, "request_date", "dispatch_date") == [(date(2024, 9, 5), date(2024, 9, 6))]

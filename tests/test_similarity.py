@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from fieldpost.operators import similarity
 from fieldpost.operators.similarity import similar_pairs
 from fieldpost.plans.doctors import similar_doctor_names
 from tests.support import frame, rows_of, table_rows
@@ -40,6 +41,17 @@ def test_no_pair_is_missed_however_often_buckets_are_cut(spark, crowded_above):
     assert rows_of(found) == sorted(pair for pair in pairs if pair[3] <= 2)
 
 
+def test_long_names_that_are_nearly_all_alike_take_few_cuts(spark, monkeypatch):
+    cut, cuts = similarity._cut, []
+    monkeypatch.setattr(similarity, "_cut", lambda *arguments: cuts.append(1) or cut(*arguments))
+    middles = ["same"] * 50 + [str(number * 7919 % 100_000) for number in range(150)]
+    rows = [(1, number, "🩺x" * 500 + middle + "careof" * 200) for number, middle in enumerate(middles)]
+    pairs = [(1, a, b, edits(x, y)) for (a, x), (b, y) in combinations(enumerate(middles), 2)]
+    found = similar_pairs(frame(spark, "rep bigint, id bigint, name string", rows), "rep", "id", "name")
+    assert rows_of(found) == [pair for pair in pairs if pair[3] <= 2]
+    assert 1 <= len(cuts) <= 2
+
+
 def test_similar_doctors_equal_comparing_all_pairs(spark, any_tables):
     names, reps = {}, defaultdict(set)
     for line in sorted(table_rows(any_tables, "request_lines"), key=lambda line: line["row_id"]):
