@@ -13,7 +13,7 @@ from fieldpost.plans.reports.pilot import LISTED_COLUMNS
 from fieldpost.schema import FIELD_STAFF, REPORTS
 from fieldpost.session import build_session
 from fieldpost.settings import Run
-from fieldpost.storage import publish_table
+from fieldpost.storage import own_scratch, publish_table
 
 _SHOWN_WIDTH = 40
 
@@ -39,11 +39,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store what it returns under ``<out>/results/<job>`` and show the first rows."""
     args = _parser().parse_args(argv)
     spark = build_session()
-    run = Run(args.as_of, args.out, tuple(args.date_formats), args.sheet_rows, args.message_rows)
+    run = Run(args.as_of, args.out, tuple(args.date_formats), args.sheet_rows, args.message_rows, args.every)
     job = JOBS[args.job]
     given = {**vars(args), "spark": spark, "run": run}
-    result = job(**{name: given[name] for name in inspect.signature(job).parameters})
-    publish_table(result, f"{run.out}/results/{args.job}").show(args.show, truncate=_SHOWN_WIDTH)
+    with own_scratch(spark):
+        result = job(**{name: given[name] for name in inspect.signature(job).parameters})
+        stored = publish_table(result, f"{run.out}/results/{args.job}")
+    stored.show(args.show, truncate=_SHOWN_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="accepted spellings of a date")
     common.add_argument("--sheet-rows", type=int, default=Run.sheet_rows, help="lines per workbook")
     common.add_argument("--message-rows", type=int, default=Run.message_rows, help="table rows per message")
+    common.add_argument("--every", help="keep a stream running, with a batch this often, such as '1 minute'")
     common.add_argument("--show", type=int, default=20, help="result rows to print")
 
     parser = argparse.ArgumentParser(prog="fieldpost", description="Status reports on product-sample requests.")

@@ -83,8 +83,9 @@ def salted_join(
 ) -> DataFrame:
     """Join on ``hot.keys``, or on more columns than those, without sending all facts of a hot key to one task.
 
-    Facts of hot keys are dealt out by a hash of ``spread_by``, and only those keys' lookup rows are
-    copied. The hash is deterministic, so a retried task sends every row to the same place again.
+    Facts of hot keys are dealt out by a hash of ``spread_by`` and of their input partition, which also
+    parts identical rows. A retried task sends every row to the same place again. Only the lookup rows
+    of hot keys are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join keeps or drops facts; it cannot be {how!r}")
@@ -92,7 +93,7 @@ def salted_join(
     if not hot:
         return facts.join(lookup, on, how)
     ways = hot.ways()
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), ways))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -81,7 +81,8 @@ def status_moves(updates: DataFrame) -> DataFrame:
     """
     known = filter_present(updates, "status").select(*_STEP_COLUMNS, "division_code")
     hot = HotGroups(known, LINE_KEY)
-    steps = sequence_rows(known, hot, UPDATE_ORDER, {"from_status": "status"})
+    # A range sort cannot part equal rows, so with hot lines the copies are removed beforehand.
+    steps = sequence_rows(known.distinct() if hot else known, hot, UPDATE_ORDER, {"from_status": "status"})
     changes = steps.where(~F.col("from_status").eqNullSafe(F.col("status"))).drop("position")
     return filter_present(sequence_rows(changes, hot, UPDATE_ORDER, {"since": "changed_at"}), "since").select(
         key_or_none("division_code").alias("division_key"),

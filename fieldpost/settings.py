@@ -23,6 +23,7 @@ class Run:
     date_formats: the accepted spellings of a date, as Spark datetime patterns. The first that fits wins.
     sheet_rows: lines per workbook. A longer attachment continues in further workbooks.
     message_rows: table rows per message body. A longer body continues in further parts.
+    every: how often a stream looks for new input, such as ``"1 minute"``. Without it, it catches up and stops.
     """
 
     as_of: date = date(2025, 1, 31)
@@ -30,6 +31,7 @@ class Run:
     date_formats: tuple[str, ...] = DATE_FORMATS
     sheet_rows: int = SHEET_ROWS
     message_rows: int = SHEET_ROWS
+    every: str | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.sheet_rows <= SHEET_ROWS:

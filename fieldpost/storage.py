@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.fieldpost.scratchFolder"
 
 
 class Folder:
@@ -82,7 +83,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/fieldpost/{_unique_name(purpose)}"
+    scratch = spark.conf.get(_SCRATCH_SETTING, "fieldpost")
+    return f"{shared_folder(spark).rstrip('/')}/{scratch}/{_unique_name(purpose)}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder, and remove it at the end. Store results before then."""
+    with Folder(spark, shared_folder(spark)).temporary_child("fieldpost") as scratch:
+        spark.conf.set(_SCRATCH_SETTING, scratch.name)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCRATCH_SETTING)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

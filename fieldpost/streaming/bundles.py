@@ -57,7 +57,9 @@ class UpdateBundleStream(StreamJob):
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
         )
         stretches = reopened.groupBy("rep_code").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
-        earlier = self._updates.read(before=batch).drop("batch")
+        # A literal lower bound lets the scan skip the files of all older updates.
+        oldest = F.lit(stretches.agg(F.min("since").cast("string")).first()[0]).cast("timestamp_ntz")
+        earlier = self._updates.read(before=batch).where(F.col("logged_at") >= oldest).drop("batch")
         hot = HotGroups(arrived.unionByName(earlier), ["rep_code"])
         recut = salted_join(earlier, stretches, hot, ["update_id"], "inner").where("logged_at BETWEEN since AND until")
         bundles = bundle_updates(arrived.union(recut.select(*arrived.columns)), hot)

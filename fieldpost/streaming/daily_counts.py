@@ -26,7 +26,11 @@ def stream_daily_status_counts(spark: SparkSession, tables: str, run: Run = Run(
 
 
 class DailyCountsStream(StreamJob):
-    """Updates, distinct requests and late updates per day of change. A late update corrects its own day."""
+    """Updates, distinct requests and late updates per day of change. A late update corrects its own day.
+
+    Streams have no distinct count. Each update offers itself and its request as members of its group,
+    and a batch adds the members that no earlier batch has seen. The state has one small row per member.
+    """
 
     name = "daily_counts"
 
@@ -35,8 +39,6 @@ class DailyCountsStream(StreamJob):
         self._counts = KeyedTable(spark, f"{self.folder}/counts", _SCHEMA, _KEYS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # Streams have no distinct count. Each update offers itself and its request as members of its
-        # group, only new members pass, and these are counted. The state has one small row per member.
         group = [
             F.to_date("changed_at").alias("change_day"),
             key_or_none("division_code").alias("division_key"),
@@ -46,19 +48,23 @@ class DailyCountsStream(StreamJob):
             "update": [key_to_text("update_id"), F.col("logged_at") > F.col("changed_at") + LATE_AFTER],
             "request": ["request_id", F.lit(False)],
         }
+        # Unlike dropDuplicates, an aggregate combines copies before the shuffle. Its clock is the batch's
+        # own timestamp, which is the same when a batch is replayed.
+        offered = fan_out(filter_present(source, "status"), "kind", ["member", "is_late"], members, group)
         return (
-            fan_out(filter_present(source, "status"), "kind", ["member", "is_late"], members, group)
-            .dropDuplicates([*_KEYS, "kind", "member"])
-            .groupBy(*_KEYS)
-            .agg(
-                F.count_if(F.col("kind") == "update").alias("n_updates"),
-                F.count_if(F.col("kind") == "request").alias("n_requests"),
-                F.count_if("is_late").alias("n_late"),
-            )
+            offered.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*_KEYS, "kind", "member", "is_late")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._counts.write(batch, rows)
+        conditions = {
+            "n_updates": F.col("kind") == "update", "n_requests": F.col("kind") == "request", "n_late": "is_late"
+        }
+        counts = F.struct(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        added = rows.where("is_new").groupBy(*_KEYS).agg(counts.alias("added"))
+        totals = {name: F.coalesce(name, F.lit(0)) + F.col("added")[name] for name in conditions}
+        self._counts.write(batch, added.join(self._counts.read(before=batch), _KEYS, "left").withColumns(totals))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -37,7 +37,7 @@ class StreamJob(ABC):
     name: str
 
     def __init__(self, spark: SparkSession, run: Run):
-        self.spark = spark
+        self.spark, self._every = spark, run.every
         self.folder = f"{run.placed(spark).out}/streams/{self.name}"
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -52,13 +52,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start from the checkpoint. Without an interval such as ``"1 minute"``, stop once caught up."""
+    def start(self, source: DataFrame) -> StreamingQuery:
+        """Start from the checkpoint, in the background."""
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self.apply)
-        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        triggered = writer.trigger(processingTime=self._every) if self._every else writer.trigger(availableNow=True)
         return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
+        """Process all that has arrived since the last run, and return the result. With ``Run.every``, keep going."""
         self.start(source).awaitTermination()
         return self.result()

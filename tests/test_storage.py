@@ -8,7 +8,7 @@ from fieldpost.schema import MissingColumnsError
 from fieldpost.sinks.batches import BatchTable, KeyedTable
 from fieldpost.sinks.outbox import read_outbox, write_outbox
 from fieldpost.sinks.task_files import writable_by_tasks
-from fieldpost.storage import Folder, materialize, publish_table, read_published, shared_folder
+from fieldpost.storage import Folder, materialize, own_scratch, publish_table, read_published, shared_folder
 from tests.support import frame, rows_of
 
 LAST_WEEK, THIS_WEEK = date(2025, 1, 24), date(2025, 1, 31)
@@ -24,6 +24,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with own_scratch(spark):
+        inside = materialize(spark.range(2)).inputFiles()
+    assert not any(Folder(spark, path).exists() for path in inside)
+    assert before.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[2,1,1024]")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -3,6 +3,7 @@
 import random
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import batched
 from pathlib import Path
@@ -74,8 +75,8 @@ def test_a_feed_in_pieces_with_a_crash_gives_the_whole_feeds_result(
 
 
 def test_a_running_stream_never_lets_an_older_change_win(spark, feed, run):
-    stream = LineStatusStream(spark, run)
-    running = stream.start(stream_feed(spark, feed.receive(update(1, 60, "Delivered"))), every="1 second")
+    stream = LineStatusStream(spark, replace(run, every="1 second"))
+    running = stream.start(stream_feed(spark, feed.receive(update(1, 60, "Delivered"))))
     try:
         running.processAllAvailable()
         feed.receive(update(2, 0, "On hold"), update(3, 0, "On hold", "S"))
