@@ -98,8 +98,11 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it is under the bound. Otherwise a join shuffles it."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _OVERHEAD_PER_VALUE * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is under the bound. Otherwise a join shuffles it.
+
+    Measuring computes the table, so it should be a stored one or cheap to derive.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _OVERHEAD_PER_VALUE * len(lookup.columns)
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup

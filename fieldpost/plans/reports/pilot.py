@@ -12,7 +12,7 @@ from fieldpost.functions.text import key_to_text
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.routing import route_by_directory
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
 from fieldpost.plans.reports.area import publish_area_packet
 from fieldpost.plans.reports.division import publish_division_packet
 from fieldpost.plans.reports.messages import Template
@@ -99,4 +99,4 @@ def trial_messages(lines: DataFrame, pilots: DataFrame, directory: DataFrame) ->
 
 def _entries(pilots: DataFrame) -> DataFrame:
     listed = F.when(F.col("list_name") == DIVISION, F.col("division_code")).otherwise(F.col("emp_code"))
-    return pilots.select("list_name", listed.alias("listed")).distinct()
+    return broadcast_if_small(pilots.select("list_name", listed.alias("listed")).distinct())

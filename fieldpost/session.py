@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark otherwise lists the files of a streaming batch with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # One report generates more classes than the default cache holds, and streams and loops reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
