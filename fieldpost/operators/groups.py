@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.text import ColumnOrName, as_column, html_row
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.ordering import page_count, page_numbers, page_rows
+from fieldpost.operators.ordering import page_count, page_rows
 from fieldpost.operators.skew import HotGroups, max_group_rows
 
 ADDRESS_SEPARATOR = "; "
 
+# Building a part takes about fifteen times its size in memory, so a group that must be cut is cut small.
+MAX_PART_ROWS = 25_000
+
 
 def first_row_per_group(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: str) -> DataFrame:
     """One row per non-null key with the values of its first row, null or not, and its size ``n_rows``."""
@@ -61,18 +64,20 @@ def collect_group_rows(
 ) -> DataFrame:
     """Per non-null key, the array ``rows`` of the values of ``row``, in order.
 
-    No array is longer than ``max_rows``. A larger group continues in further result rows, numbered
-    by ``part_no`` and built by separate tasks.
+    No array is longer than ``max_rows``. A larger group is cut into several result rows of at most
+    ``MAX_PART_ROWS`` values, numbered by ``part_no`` and built by separate tasks.
     """
     keyed = filter_present(df, *keys)
-    hot = HotGroups(keyed, keys, min(max_rows, max_group_rows(df.sparkSession)))
+    hot_above = min(max_rows, max_group_rows(df.sparkSession))
+    hot = HotGroups(keyed, keys, hot_above)
     part = [*keys, "part_no"] if hot.largest > max_rows else keys
     entry = [F.struct(*order_by).alias("_order"), as_column(row).alias("_row")]
     # A list does not shrink when it is built in pieces, so single rows are shuffled. Their values are
     # computed where the tasks are more even: before the shuffle if a group is hot, and otherwise after.
     if hot:
-        paged = page_rows(keyed.select(*keys, *entry), hot, ["_order"], max_rows, "part_no")
-        entries = paged.repartition(hot.tasks(max_rows), *part)
+        values = keyed.select(*keys, *entry)
+        paged = page_rows(values, hot, ["_order"], min(max_rows, MAX_PART_ROWS), "part_no", whole_up_to=max_rows)
+        entries = paged.repartition(hot.tasks(max(hot_above, MAX_PART_ROWS)), *part)
     else:
         entries = keyed.repartition(*part).select(*keys, *entry, F.lit(1).alias("part_no"))
     ordered = F.sort_array(F.collect_list(F.struct("_order", "_row")))
@@ -84,9 +89,8 @@ def join_parts(groups: DataFrame, parts: DataFrame, key: str, size: str, max_row
 
     The join is on key and part, so the parts stay in the tasks that built them.
     """
-    expected = groups.select(
-        "*", page_count(size, max_rows).alias("n_parts"), F.explode(page_numbers(size, max_rows)).alias("part_no")
-    )
+    n_parts = F.when(F.col(size) > max_rows, page_count(size, min(max_rows, MAX_PART_ROWS))).otherwise(1)
+    expected = groups.select("*", n_parts.alias("n_parts"), F.explode(F.sequence(F.lit(1), n_parts)).alias("part_no"))
     return parts.join(expected.drop(size), [key, "part_no"])
 
 

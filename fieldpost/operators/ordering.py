@@ -43,16 +43,20 @@ def order_groups(groups: DataFrame, within: Sequence[str], order_by: Sequence[st
     return sequence_rows(groups, HotGroups(groups, within), order_by)
 
 
-def page_rows(df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int, name: str) -> DataFrame:
+def page_rows(
+    df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int, name: str, whole_up_to: int = 0
+) -> DataFrame:
     """Add the column ``name``: the row's page, from 1, when its group is cut after every ``size`` rows.
 
-    ``hot`` must hold all groups that overflow a page. Only those are sorted; the rest pass through.
+    A group of at most ``whole_up_to`` rows stays on one page. ``hot`` must hold all groups that are
+    cut. Only those are sorted; the rest pass through.
     """
-    if hot.largest <= size:
+    if hot.largest <= max(size, whole_up_to):
         return df.withColumn(name, F.lit(1))
     short, long = hot.split(df)
-    paged = number_across_tasks(long, hot.keys, order_by).withColumn(name, page_count("position", size))
-    return short.withColumn(name, F.lit(1)).unionByName(paged.drop("position"))
+    page = F.when(F.col("group_size") > whole_up_to, page_count("position", size)).otherwise(1)
+    paged = number_across_tasks(long, hot.keys, order_by).select(*df.columns, page.alias(name))
+    return short.withColumn(name, F.lit(1)).unionByName(paged)
 
 
 def page_count(n_rows: ColumnOrName, size: int) -> Column:
@@ -66,21 +70,22 @@ def page_numbers(n_rows: ColumnOrName, size: int) -> Column:
 
 
 def number_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, serial: Column) -> DataFrame:
-    """Add ``position`` to rows that already lie in order, without shuffling them.
+    """Add ``position`` and ``group_size`` to rows that already lie in order, without shuffling them.
 
     Each group is stored as slices that sort by ``slice_id``. Within one group's part of a slice,
     ``serial`` rises in steps of 1. Both are written down first, so a retried task cannot change them.
     """
     rows = checkpoint(df.withColumns({"_group": F.struct(*keys), "_slice": slice_id, "_serial": serial}))
     slices = rows.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice"))
-    shifts = materialize(slices.select("_group", "_slice", (rows_so_far - F.col("last")).alias("_shift")))
-    position = F.col("_serial") + F.col("_shift")
-    return rows.join(broadcast_if_small(shifts), ["_group", "_slice"]).select(*df.columns, position.alias("position"))
+    group = Window.partitionBy("_group")
+    shift = F.sum("size").over(group.orderBy("_slice")) - F.col("last")
+    shifts = slices.select("_group", "_slice", shift.alias("_shift"), F.sum("size").over(group).alias("group_size"))
+    shifted = rows.join(broadcast_if_small(materialize(shifts)), ["_group", "_slice"])
+    return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size")
 
 
 def number_across_tasks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add ``position`` within groups of any size, by a range sort over all tasks."""
+    """Add ``position`` and ``group_size`` within groups of any size, by a range sort over all tasks."""
     ranged = df.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
     return number_slices(ranged, keys, F.spark_partition_id(), F.monotonically_increasing_id())
 
@@ -104,4 +109,4 @@ def _sequence_across_tasks(
             fetched = [F.col(column).alias(name) for name, column in columns.items()]
             shifted = numbered.select("_group", (F.col("position") - step).alias("position"), *fetched)
             result = result.join(shifted, ["_group", "position"], "left")
-    return result.drop("_group")
+    return result.drop("_group", "group_size")

@@ -22,7 +22,7 @@ class Run:
     out: the folder that receives tables and files; by default a new one in the shared folder.
     date_formats: the accepted spellings of a date, as Spark datetime patterns. The first that fits wins.
     sheet_rows: lines per workbook. A longer attachment continues in further workbooks.
-    message_rows: table rows per message body. A longer body continues in further parts.
+    message_rows: the most table rows in one message body. A longer table is sent in several small parts.
     every: how often a stream looks for new input, such as ``"1 minute"``. Without it, it catches up and stops.
     """
 

@@ -48,4 +48,4 @@ def read_csv_export(spark: SparkSession, path: str, key: str, fields: Sequence[F
     raw = scan_csv(spark, path, headers, multi_line=True, lineSep=_LINE_END, recursiveFileLookup="true")
     folder_value = F.substring_index(F.substring_index(F.col("row_id.file"), f"/{key}=", -1), "/", 1)
     rows = conform_columns(raw, fields, null_tokens=[""]).withColumn(key, folder_value)
-    return number_slices(rows, [key], F.col("row_id.file"), F.col("row_id.serial")).drop("row_id")
+    return number_slices(rows, [key], F.col("row_id.file"), F.col("row_id.serial")).drop("row_id", "group_size")

@@ -36,11 +36,13 @@ _DEFAULTS = {"part_no": 1, "attachments": []}
 _FILE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
 
 # A few very long bodies can overflow Parquet's 2 GB buffers, in writing or in reading. So row groups
-# are kept small, and are weighed after every row.
-_SIZE_CHECKS = {
+# are kept small and weighed after every row, and bodies are not copied into statistics or dictionaries.
+_PARQUET_OPTIONS = {
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
+    "parquet.column.statistics.enabled#html_body": "false",
+    "parquet.enable.dictionary#html_body": "false",
 }
 
 
@@ -67,7 +69,7 @@ def write_outbox(messages: DataFrame, outbox: str, report: str, as_of: date) ->
 def staged_run(spark: SparkSession, outbox: str, report: str, as_of: date) -> Iterator[Callable[[DataFrame], None]]:
     """Yield a function that stages messages. They replace the run only when the block has succeeded."""
     with publishing(spark, run_path(outbox, report, as_of)) as staged:
-        yield lambda messages: _stored_form(messages).write.mode("append").options(**_SIZE_CHECKS).parquet(staged)
+        yield lambda messages: _stored_form(messages).write.mode("append").options(**_PARQUET_OPTIONS).parquet(staged)
 
 
 def read_run(spark: SparkSession, outbox: str, report: str, as_of: date) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,15 +58,15 @@ def export_workbooks(
     schema = StructType([*placed.select(*book).schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
     blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
     names = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
+    names = names.withColumn("file_name", continued_name("file_name", "book_no"))
+    # Each book's name travels as one more row that sorts before its blocks, so no book is ever one value.
     books = (
-        blocks.repartition(hot.tasks(max_rows), *book)
-        .join(names, book)
-        .groupBy(*book, "file_name")
-        .agg(F.collect_list(F.struct(*Block._fields)).alias("blocks"))
-        .select(continued_name("file_name", "book_no").alias("file_name"), "blocks")
+        blocks.unionByName(names, allowMissingColumns=True)
+        .repartition(hot.tasks(max_rows), *book)
+        .sortWithinPartitions(*book, F.asc_nulls_first("first_row"))
     )
     with writable_by_tasks(rows.sparkSession, folder) as target:
-        write = partial(_write_books, folder=target, writer=writer)
+        write = partial(_write_books, book=book, folder=target, writer=writer)
         return materialize(books.mapInArrow(write, "file_name string, n_rows bigint"))
 
 
@@ -92,7 +93,8 @@ def _place_rows(rows: DataFrame, hot: HotGroups, order_by: str, max_rows: int) -
         "book_no": page_count("position", max_rows),
         "sheet_row": (F.col("position") - 1) % max_rows + FIRST_DATA_ROW,
     }
-    return placed.unionByName(number_across_tasks(oversized, hot.keys, [order_by]).withColumns(places).drop("position"))
+    numbered = number_across_tasks(oversized, hot.keys, [order_by])
+    return placed.unionByName(numbered.withColumns(places).select(*placed.columns))
 
 
 def _make_blocks(batches: Batches, writer: SheetWriter, schema: pa.Schema) -> Batches:
@@ -115,12 +117,13 @@ def _consecutive_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int | None
         yield (key[start].as_py(), book_no[start].as_py()), sheet_row[start].as_py(), cells[start:end].flatten()
 
 
-def _write_books(batches: Batches, folder: TaskFolder, writer: SheetWriter) -> Batches:
-    for batch in batches:
-        sizes = []
-        for book in batch.to_pylist():
-            blocks = [Block(**block) for block in book["blocks"]]
-            with folder.create(book["file_name"]) as stream:
+def _write_books(batches: Batches, book: list[str], folder: TaskFolder, writer: SheetWriter) -> Batches:
+    rows, written = (row for batch in batches for row in batch.to_pylist()), []
+    for _, (named, *parts) in groupby(rows, key=itemgetter(*book)):
+        if named["file_name"]:
+            blocks = [Block(*(part[field] for field in Block._fields)) for part in parts]
+            with folder.create(named["file_name"]) as stream:
                 stream.write(writer.workbook(blocks))
-            sizes.append(sum(block.n_rows for block in blocks))
-        yield pa.record_batch({"file_name": batch["file_name"], "n_rows": sizes})
+            written.append({"file_name": named["file_name"], "n_rows": sum(block.n_rows for block in blocks)})
+    if written:
+        yield pa.RecordBatch.from_pylist(written)

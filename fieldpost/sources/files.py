@@ -1,4 +1,4 @@
-"""A folder of delivered files as a table of ``file_id``, ``file_name``, ``length`` and ``content``.
+"""A folder of delivered files as a table: ``file_id``, ``file_name``, ``modificationTime``, ``length``, ``content``.
 
 ``file_id`` gives the order of delivery. A file named ``<number>__<anything>`` has that number. Any
 other file is numbered by the second it was written and a checksum of its name. Spark does not list
@@ -60,4 +60,5 @@ def _deliveries(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     given = F.regexp_extract(name, rf"\A(-?\d+){NUMBER_SEPARATOR}", 1).try_cast("bigint")
     by_arrival = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftright(F.crc32(name), 1)
-    return files.select(F.coalesce(given, by_arrival).alias("file_id"), name.alias("file_name"), "length", "content")
+    file_id = F.coalesce(given, by_arrival).alias("file_id")
+    return files.select(file_id, name.alias("file_name"), "modificationTime", "length", "content")

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fieldpost.operators import skew
+from fieldpost.operators import groups, skew
 from fieldpost.operators.components import connected_components
 from fieldpost.operators.counts import Measure, count_measures
 from fieldpost.operators.filters import filter_in, filter_not_in
-from fieldpost.operators.groups import collect_group_rows, first_row_per_group, recipient_list
+from fieldpost.operators.groups import collect_group_rows, first_row_per_group, join_parts, recipient_list
 from fieldpost.operators.hierarchy import Hierarchy
 from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import sequence_rows
@@ -83,6 +83,15 @@ def test_long_groups_continue_in_full_parts(skewed):
     assert [(key, id) for key, _, _, ids in parts for id in ids] == sorted(row for row in rows if row[0] is not None)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_group_that_fits_stays_whole_and_one_that_does_not_is_cut_small(spark, monkeypatch):
+    monkeypatch.setattr("fieldpost.operators.groups.MAX_PART_ROWS", 20)
+    df = frame(spark, "key bigint, id bigint", [(size, n) for size in (50, 51) for n in range(size)])
+    parts = join_parts(df.groupBy("key").count(), collect_group_rows(df, ["key"], "id", ["id"], 50), "key", "count", 50)
+    sizes = rows_of(parts, "key", "part_no", "n_parts", "n_rows")
+    assert sizes == [(50, 1, 1, 50), (51, 1, 3, 20), (51, 2, 3, 20), (51, 3, 3, 11)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, how):
