@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.llm.html import extract_main_text, fit_extractor, label_by_markup, labelled_layouts
+from fieldpost.llm.lm_scoring import score_documents
 from fieldpost.llm.mixing import cycled_schedules, mix_by_curriculum
 from fieldpost.llm.near_duplicates import near_duplicate_classes
 from fieldpost.llm.packing import cut_into_pieces, place_pieces
 from fieldpost.llm.personal_data import find_personal_data
 from fieldpost.llm.quality import QualityModel, fit_quality_model, score_quality
 from fieldpost.llm.rows import text_or_empty
+from fieldpost.llm.search import approximate_top_k, exact_top_k
+from fieldpost.llm.search.tiles import is_finite
 from fieldpost.llm.sharding import shard_by_bytes
 from fieldpost.sources.tables import read_table
 
@@ -80,6 +84,19 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def exact_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product, in whole steps of 1/256."""
+    steps = F.transform("embedding", lambda value: F.when(is_finite(value), F.floor(value.cast("double") * 256)))
+    rows = read_table(spark, tables, "embeddings").withColumn("embedding", steps)
+    return exact_top_k(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def approximate_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product that the search finds."""
+    rows = read_table(spark, tables, "embeddings")
+    return approximate_top_k(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class of near copies, at five words a shingle and a similarity of 0.8."""
     return near_duplicate_classes(read_table(spark, tables, "documents"))
@@ -90,6 +107,19 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return packing_manifest(read_table(spark, tables, "documents"))
 
 
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every page, by a model fitted on common layouts and on the crawl's own well-marked pages."""
+    pages = read_table(spark, tables, "pages")
+    model = fit_extractor(labelled_layouts(spark).unionByName(label_by_markup(pages)))
+    n_chars = F.length("text").cast("bigint")
+    return extract_main_text(pages, model).select("page_id", "url", "text", n_chars.alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is under models learnt from six sevenths of the corpus."""
+    return score_documents(read_table(spark, tables, "documents"), held_out=_in_fold(2, of=7))
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality, and whether its label was held out from the classifier."""
     scored = score_quality(read_table(spark, tables, "documents"), quality_model(spark, tables))

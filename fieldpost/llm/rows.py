@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpost.functions.text import quoted
 from fieldpost.operators.skew import HotGroups, shuffle_tasks
 from fieldpost.storage import materialize
 
@@ -20,8 +21,7 @@ def carried(df: DataFrame, replaced: Iterable[str] = ()) -> Column:
     Those that the operator's own output replaces are left out. Select ``row.*`` to get the others back.
     """
     left_out = {name.lower() for name in replaced}
-    kept = [name.replace("`", "``") for name in df.columns if name.lower() not in left_out]
-    return F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row")
+    return F.struct(*(quoted(name) for name in df.columns if name.lower() not in left_out)).alias("row")
 
 
 def text_or_empty(name: str = "text") -> Column:
