@@ -16,11 +16,11 @@ import numpy as np
 TEXT, PARAGRAPH, HEADING, LISTING, CONTAINER = range(5)
 KINDS = {
     "#text": TEXT,
-    **dict.fromkeys("p pre blockquote li dd dt td th caption figcaption address summary legend".split(), PARAGRAPH),
+    **dict.fromkeys("p pre blockquote li dd dt th caption figcaption address summary legend".split(), PARAGRAPH),
     **dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING),
     **dict.fromkeys("ul ol dl table tr menu figure".split(), LISTING),
     **dict.fromkeys("#page div section article main header footer nav aside form".split(), CONTAINER),
-    **dict.fromkeys("center details dialog fieldset hgroup search".split(), CONTAINER),
+    **dict.fromkeys("center details dialog fieldset hgroup search td".split(), CONTAINER),
 }
 TAGS = {tag: number for number, tag in enumerate(KINDS)}
 
@@ -39,7 +39,8 @@ _HINTS = {
     ),
 }
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-sidebar" is kept whole, since it describes a page's frame and not a sidebar.
+_NAME_PARTS = re.compile(r"(?:has|no|with|without)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _UNSEEN = frozenset(

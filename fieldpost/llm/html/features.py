@@ -7,7 +7,7 @@ import numpy as np
 from fieldpost.llm.html.dom import CONTAINER, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TEXT, Forest
 
 VALUES_PER_FEATURE = 128
-N_FEATURES = 12
+N_FEATURES = 14
 
 
 def marked_as_boilerplate(forest: Forest) -> np.ndarray:
@@ -25,35 +25,40 @@ def node_features(forest: Forest) -> np.ndarray:
     own_prose = forest.chars - forest.link_chars
     chars, prose = forest.total_below(forest.chars), forest.total_below(own_prose)
     link_share = np.digitize(1 - prose / np.maximum(chars, 1), (0.01, 0.25, 0.5, 0.8))
-    aside = forest.within(marked_as_boilerplate(forest))
+    is_h1, marked = forest.has_tag("h1"), marked_as_boilerplate(forest)
+    aside = forest.within(marked & (forest.total_below(is_h1 | forest.has_tag("main")) == 0))
 
     # The likeliest headline, and the container with the most prose that lies in no container further down.
-    is_h1 = forest.has_tag("h1")
     merit = is_h1 * (1 + (prose > 0) + ~aside + ~forest.within(marked_as_header(forest)))
     headline = _best_of_page(forest, merit + 2 * (is_h1 & forest.within(forest.has_tag("article", "main"))))
     near_headline = np.where(is_h1[headline], _relation(forest, headline), 6)
     own_bulk = np.bincount(_nearest(forest, kind == CONTAINER), own_prose * np.where(aside, 0.01, 1), len(page))
     near_bulk = _relation(forest, _best_of_page(forest, own_bulk))
 
-    def landmark(marked: np.ndarray) -> np.ndarray:
+    def landmark(elements: np.ndarray) -> np.ndarray:
         """0 if the page has no such element; otherwise whether the node lies beside, around or in one."""
-        below = forest.total_below(marked & ~aside)
-        return (below[root] > 0) * np.where(forest.within(marked & ~aside), 3, 1 + (below > 0))
+        below = forest.total_below(elements & ~aside)
+        return (below[root] > 0) * np.where(forest.within(elements & ~aside), 3, 1 + (below > 0))
 
     central = np.isin(near_headline, (1, 2)) + np.isin(near_bulk, (1, 2)).astype(int)
+    article, named = landmark(forest.has_tag("article")), landmark(forest.hint == SAYS_CONTENT)
+    has_controls = forest.total_below(forest.controls) > 0
+    suspect = marked | has_controls | (link_share > 2)
     features = [
         forest.tag,
         (forest.hint * 3 + central) * 2 + (kind == CONTAINER),
-        marked_as_boilerplate(forest) * 2 + (central == 2),
+        marked * 2 + (central == 2),
         kind * 5 + link_share,
         kind * 6 + np.digitize(chars, (1, 25, 80, 250, 1000)),
         (kind == CONTAINER) * (1 + np.digitize(prose / np.maximum(prose[root], 1), (0.05, 0.2, 0.5, 0.8, 0.999))),
         kind * 4 + np.digitize(forest.total_below(kind == TEXT), (2, 3, 6)),
         (near_headline * 6 + near_bulk) * 2 + (kind == CONTAINER),
-        (forest.total_below(forest.controls) > 0) * 3 + central,
+        has_controls * 3 + central,
         (kind == CONTAINER) * (np.minimum(forest.twins, 3) * 5 + link_share),
-        landmark(forest.has_tag("article")) * 4 + landmark(forest.has_tag("main")),
-        landmark(forest.hint == SAYS_CONTENT),
+        article * 4 + landmark(forest.has_tag("main")),
+        (article * 2 + suspect) * 2 + marked_as_header(forest),
+        (named * 2 + suspect) * 2 + marked_as_header(forest),
+        ((np.maximum(article, named) * 2 + suspect) * 2 + aside) * 5 + kind,
     ]
     return np.array(features) + VALUES_PER_FEATURE * np.arange(N_FEATURES)[:, None]
 

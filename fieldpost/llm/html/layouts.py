@@ -47,11 +47,10 @@ class _Page:
         top = self._some({self._notice: 0.4, self._header: 0.7, self._menu: 0.6, self._advert: 0.4})
         column = self._some({self._menu: 0.2, self._advert: 0.15}) + self._article()
         column += self._some({self._related: 0.3, self._advert: 0.2, self._comments: 0.5, self._form: 0.2})
-        columns = [self._maybe_in("main", column, 0.5), self._some({self._sidebar: 0.6})]
+        columns = [self._maybe_in("main", column, 0.5), self._some({self._sidebar: 0.6}), self._some({self._menu: 0.1})]
         self._draw.shuffle(columns)
-        if self._style in (_NAMED, _OPAQUE) and self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        middle = self._maybe_in("wrapper", "".join(columns), 0.4)
+        as_table = self._style in (_NAMED, _OPAQUE) and self._chance(0.2)
+        middle = self._maybe_in("wrapper", self._table(columns) if as_table else "".join(columns), 0.4)
         bottom = self._some({self._form: 0.15, self._footer: 0.9, self._notice: 0.2})
         return self._maybe_in("wrapper", top + middle + bottom, 0.3), "\n".join(self._lines)
 
@@ -66,7 +65,13 @@ class _Page:
         closing = self._some({self._related: 0.2, self._form: 0.05})
         if self._style != _OPAQUE:
             closing += self._some({self._comments: 0.15, self._footer: 0.1, self._notice: 0.05, self._sidebar: 0.05})
-        return self._part("article", title + self._maybe_in("body", "".join(sections), 0.35) + closing)
+        return self._maybe_in("article", title + self._maybe_in("body", "".join(sections), 0.35) + closing, 0.85)
+
+    def _table(self, columns: list[str]) -> str:
+        """A page laid out in table cells, as older sites are."""
+        cells = "".join(f"<td>{column or self._some({lambda: self._links(2): 0.6})}</td>" for column in columns)
+        above, below = (f"<tr><td>{self._words(1, 12)}</td></tr>" * self._chance(0.4) for _ in range(2))
+        return f"<table>{above}<tr>{cells}</tr>{below}</table>"
 
     def _section(self, paragraph: str) -> str:
         longest = self._draw.choice((3, 40, 90, 200)) if self._style != _OPAQUE else 120
