@@ -29,7 +29,7 @@ def odd_rows():
         (905, prose("twice", 40), "a"),
         (905, prose("twice", 40), "a"),
         (905, prose("same id", 25), None),
-        (-7, "Ünï CODE 😀 é ́x İ ΣΑΣ <|endoftext|> it's \x00", "é"),
+        (-7, "Ünï CODE 😀 e\u0301 \u0301x İ ΣΑΣ <|endoftext|> it's \x00", "é"),
     ]
 
 

@@ -76,7 +76,7 @@ def test_exact_complements_beat_best_fit_and_the_plan_does_not_grow():
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer, encoder = Tokenizer.from_str(definition), SubwordEncoder(definition)
-    awkward = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "́", "'s", "Σ", "<|endoftext|>", "ab"])
+    awkward = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", "\u0301", "'s", "Σ", "<|endoftext|>", "ab"])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(awkward | st.text(max_size=3)).map("".join), min_size=1))

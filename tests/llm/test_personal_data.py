@@ -54,7 +54,7 @@ def test_counts_and_digests_equal_their_definitions(spark, tables):
 
 
 def test_random_collisions_of_fragments_match_the_plain_patterns(spark):
-    fragments = ["a@b.c", "_d", "@", ".", "-", " ", "😀", "+4", "(0)", "255", "256", "007", "1.2.3.4", "4111" + "1" * 12]
+    fragments = ["a@b.c", "_d", "@", ".", "-", " ", "😀", "+4", "(0)", "255", "256", "007", "1.2.3.4", "4" + "1" * 15]
     draw = random.Random(0)
     texts = ["".join(draw.choices(fragments, k=draw.randint(1, 25))) for _ in range(2_000)]
     for text, spans in zip(texts, spans_in(spark, texts)):
@@ -94,7 +94,7 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     cases = {
-        "﻿😀 a@b.cc﻿, 10.0.0.1": "﻿😀 [EMAIL]﻿, [IP]",
+        "\ufeff😀 a@b.cc\ufeff, 10.0.0.1": "\ufeff😀 [EMAIL]\ufeff, [IP]",
         "x@10.0.0.1.example and +44 20 7946 0958!": "[EMAIL] and [PHONE]!",
         "4111111111111111": "[CARD]",
     }

@@ -12,7 +12,7 @@ from tests.support import table_rows
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tables):
     good = {row["doc_id"] for row in table_rows(tables, "labels") if row["quality"]}
     rows = [(row["doc_id"], row["text"], row["source"]) for row in table_rows(tables, "documents")]
-    original, text, _ = max((row for row in rows if row[0] in good and len(row[1]) < 5_000), key=lambda row: len(row[1]))
+    original, text, _ = next(row for row in rows if row[0] in good and len(row[1]) > 4_000)
     reversed_words = " ".join(reversed(text.split(" ")))
     # Made-up junk, copies and an address.
     junk, copy, near_copy, private = 5_001, 5_002, 5_003, 5_004
