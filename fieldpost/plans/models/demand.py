@@ -12,13 +12,20 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.functions.arrays import literal
 from fieldpost.operators.filters import filter_present
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines
 from fieldpost.storage import materialize
 
-HISTORY_WEEKS = 104
-SHARE_HALF_LIFE_WEEKS = 26
+HALF_LIFE_WEEKS = 26
+
+# What is usual is judged by the last weeks. A week then loses weight with its distance from the fit, so neither a
+# spike nor the stray weeks that mistyped dates put before the business began can move the forecast far.
+_USUAL_HALF_LIFE_WEEKS = 6
+_SPREADS_TOLERATED = 3
+_LEAST_RELATIVE_SPREAD = 0.05
+_REFITS = 3
 
 # Requests are entered late, so the week of the run and the one before are too incomplete to compare with.
 _UNSETTLED_WEEKS = 1
@@ -45,13 +52,16 @@ def forecast_demand(lines: DataFrame, first_week: date, weeks: int) -> DataFrame
         .groupBy("item_code", F.floor(F.date_diff("request_date", F.lit(first_week)) / 7).cast("int").alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
-    by_week = dict(weekly.where(week.between(-HISTORY_WEEKS, -1)).groupBy(week).agg(F.sum(units)).take(HISTORY_WEEKS))
-    totals = np.array([by_week.get(offset, 0) for offset in range(-HISTORY_WEEKS, 0)], dtype=float)
-
-    # Whole-number weights keep the sums exact, so they do not depend on the order of addition.
-    weights = np.ceil(1000 * 0.5 ** (np.arange(HISTORY_WEEKS)[::-1] / SHARE_HALF_LIFE_WEEKS)).astype(int)
-    per_weighted_unit = forecast_total(totals, weeks) / max(weights @ totals, 1)
-    weight = F.get(F.lit(weights.tolist()), week + HISTORY_WEEKS)
+    # One number per week is collected, so the calendar bounds their count.
+    by_week = dict(weekly.where(week < 0).groupBy(week).agg(F.sum(units)).collect())
+    history = np.arange(min(by_week, default=-1), 0)
+    totals = np.array([by_week.get(offset, 0) for offset in history], dtype=float)
+    forecast, trust = _robust_fit(totals, weeks)
+
+    # Whole-number weights keep the sums exact, so they do not depend on the order of addition. None is zero.
+    weights = np.ceil(10_000 * trust).astype(np.int64).clip(1)
+    per_weighted_unit = forecast / max(weights @ totals, 1)
+    weight = F.get(literal(weights.tolist(), "array<decimal(5, 0)>"), week + len(history))
     items = weekly.groupBy("item_code").agg(
         F.min(week).alias("first_seen"),
         F.coalesce(F.sum(units * weight), F.lit(0)).alias("weighted_units"),
@@ -67,23 +77,45 @@ def forecast_demand(lines: DataFrame, first_week: date, weeks: int) -> DataFrame
 
 
 def forecast_total(totals: np.ndarray, weeks: int) -> np.ndarray:
-    """Continue a weekly series by a level, a trend, or a trend with one cycle: whichever has the best BIC."""
-    if not totals.any():
-        return np.zeros(weeks)
-    # Mistyped dates scatter a few units over the weeks before the business began.
-    typical = (totals**2).sum() / totals.sum()
-    series = totals[np.argmax(totals >= typical / 2) :]
-    n = len(series)
-    time = np.arange(n + weeks)
+    """Continue a weekly series by a level, a trend, or a trend with one cycle: whichever has the best BIC.
+
+    Every week takes part, weighted by its age and by how well it agrees with the others.
+    """
+    return _robust_fit(totals, weeks)[0]
+
+
+def _robust_fit(totals: np.ndarray, weeks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The forecast, and each past week's weight in it, by reweighted least squares."""
+    n, ages = len(totals), np.arange(len(totals))[::-1]
+    recency = 0.5 ** (ages / _USUAL_HALF_LIFE_WEEKS)
+
+    def usual(values: np.ndarray) -> float:
+        return np.quantile(values, 0.5, weights=recency, method="inverted_cdf")
+
+    fitted = np.full(n + weeks, usual(totals))
+    # Where most weeks are empty, the others are the demand and not outliers.
+    least_spread = _LEAST_RELATIVE_SPREAD * fitted[0] or max(totals.max(), 1)
+    for _ in range(_REFITS):
+        errors = np.abs(totals - fitted[:n])
+        tolerated = _SPREADS_TOLERATED * max(1.48 * usual(errors), least_spread)
+        weights = 0.5 ** (ages / HALF_LIFE_WEEKS) * np.exp(-((errors / tolerated) ** 2))
+        fitted = _best_fit(totals, weights, weeks)
+    return np.maximum(fitted[n:], 0), weights
+
+
+def _best_fit(totals: np.ndarray, weights: np.ndarray, weeks: int) -> np.ndarray:
+    n, worth = len(totals), weights.sum() ** 2 / (weights**2).sum()
+    time = np.arange(-n, weeks)
     designs = [[np.ones(n + weeks)]]
-    if n >= 2 * _CYCLE_WEEKS.start:
+    if worth >= 2 * _CYCLE_WEEKS.start:
         designs.append([*designs[0], time])
-    for cycle in (cycle for cycle in _CYCLE_WEEKS if n >= 2 * cycle + 4):
+    for cycle in (cycle for cycle in _CYCLE_WEEKS if worth >= 2 * cycle + 4):
         designs.append([*designs[1], np.sin(2 * np.pi * time / cycle), np.cos(2 * np.pi * time / cycle)])
 
     def scored_fit(columns: list[np.ndarray]) -> tuple[float, np.ndarray]:
-        design = np.column_stack(columns)
-        fitted = design @ np.linalg.lstsq(design[:n], series)[0]
-        return n * np.log(np.mean((fitted[:n] - series) ** 2) + 1e-9) + len(columns) * np.log(n), fitted[n:]
+        design, roots = np.column_stack(columns), np.sqrt(weights)
+        fitted = design @ np.linalg.lstsq(design[:n] * roots[:, None], totals * roots)[0]
+        error = np.average((fitted[:n] - totals) ** 2, weights=weights)
+        return worth * np.log(error + 1e-9) + len(columns) * np.log(worth), fitted
 
-    return np.maximum(min(map(scored_fit, designs), key=lambda fit: fit[0])[1], 0)
+    return min(map(scored_fit, designs), key=lambda fit: fit[0])[1]

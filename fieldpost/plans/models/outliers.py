@@ -11,7 +11,7 @@ from fieldpost.operators.ordering import order_groups
 from fieldpost.operators.quantiles import histogram_percentiles
 from fieldpost.operators.reshape import fan_out
 from fieldpost.operators.skew import broadcast_if_small
-from fieldpost.sources.tables import read_lines
+from fieldpost.sources.tables import read_lines, read_table
 from fieldpost.storage import materialize
 
 UNUSUAL_SCORE = 3.5
@@ -37,6 +37,15 @@ def unusual_rep_activity(spark: SparkSession, tables: str) -> DataFrame:
     return rank_reps(read_lines(spark, tables))
 
 
+def unusual_phone_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank reps by the requests that they placed by phone, which no report shows, against each division's norm.
+
+    ``reported_score`` is the same rep's score in the master table. It is low for those who stand out only by phone.
+    """
+    reported = rank_reps(read_lines(spark, tables)).select(*_REP, F.col("score").alias("reported_score"))
+    return rank_reps(read_table(spark, tables, "phone_request_lines")).join(reported, _REP, "left")
+
+
 def rank_reps(lines: DataFrame) -> DataFrame:
     """One row per division and rep, with a robust z-score per signal.
 

@@ -134,6 +134,23 @@ def test_the_total_forecast_finds_a_trend_and_a_cycle_after_stray_early_weeks():
     assert forecast_total(np.concatenate([[0, 3, 0], series[:46]]), 4) == pytest.approx(series[46:])
 
 
+@pytest.mark.parametrize("spike_at", [10, 44, 45])
+def test_one_spike_week_leaves_the_forecast_near_the_usual_level(spike_at):
+    totals = np.random.default_rng(0).normal(1000, 30, 46)
+    totals[spike_at] = 10_000
+    assert forecast_total(totals, 4) == pytest.approx([1000] * 4, rel=0.05)
+
+
+def test_even_a_week_of_years_ago_informs_the_forecast(spark, tmp_path):
+    assert forecast_total(np.array([1020.0] + [1000] * 150), 1) != forecast_total(np.array([980.0] + [1000] * 150), 1)
+    days = [date(2024, 12, 16) - timedelta(weeks=back) for back in range(160)]
+    lines = [{"item_code": "new", "request_date": str(day), "quantity": 9} for day in days]
+    lines[-1]["item_code"] = "old"
+    forecast = models.item_demand_forecast(spark, write_tables(tmp_path, request_lines=numbered(lines)))
+    units = dict(rows_of(forecast, "item_code", "forecast_units"))
+    assert 0 < units["old"] < 0.1 and units["old"] + units["new"] == pytest.approx(9)
+
+
 def test_planted_outliers_rank_first_for_the_right_reason(spark):
     draw = random.Random(2)
 
@@ -153,3 +170,11 @@ def test_planted_outliers_rank_first_for_the_right_reason(spark):
     assert rows_of(unusual, "rep_code", "main_signal") == [(1, "volume"), (2, "concentration"), (3, "returns")]
     assert rows_of(unusual, "position") == [(1,), (2,), (3,)]
     assert ranked.count() == 49
+
+
+def test_a_few_reps_stand_out_by_phone_alone(spark, large_tables):
+    reps = models.unusual_phone_activity(spark, large_tables).collect()
+    assert len({(rep.division_code, rep.rep_code) for rep in reps}) == len(reps)
+    only_by_phone = [rep for rep in reps if rep.is_unusual and (rep.reported_score or 0) < 3.5]
+    assert 0 < len(only_by_phone) < 0.05 * len(reps)
+    assert {rep.main_signal for rep in only_by_phone} == {"volume", "concentration", "returns"}
