@@ -16,11 +16,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpost.operators.skew import broadcast_if_small, shuffle_tasks
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, shuffle_tasks
 from fieldpost.storage import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 4
+_TILED_ABOVE = 2_000
 
 
 def similar_pairs(texts: DataFrame, group: str, item: str, text: str, crowded_above: int = 40) -> DataFrame:
@@ -113,13 +114,23 @@ def _common_prefix(first: Column, last: Column) -> Column:
 
 
 def _meet(entries: DataFrame, group: str) -> DataFrame:
-    """Compare the whole texts of the indexed and probing entries in each bucket."""
-    indexed = entries.where("indexed").select("bucket", group, "item", "text")
+    """Compare the whole texts of the indexed and probing entries in each bucket.
+
+    No cut can part equal texts. So a bucket with many rows becomes a grid of tiles, which are dealt out to all tasks.
+    """
+    keys = ["bucket", group]
+    indexed = entries.where("indexed").select(*keys, "item", "text")
     probes = entries.where(~F.col("indexed")).select(
-        "bucket", group, "extra", F.col("item").alias("probe"), F.col("text").alias("probe_text")
+        *keys, "extra", F.col("item").alias("probe"), F.col("text").alias("probe_text")
     )
+    if hot := HotGroups(entries, ["bucket"], _TILED_ABOVE):
+        keys, side = [*keys, "across", "down"], hot.ways()
+        every = F.explode(F.sequence(F.lit(0), side - 1))
+        indexed = indexed.withColumn("across", F.pmod(F.hash("item"), side)).withColumn("down", every)
+        probes = probes.withColumn("down", F.pmod(F.hash("probe"), side)).withColumn("across", every)
+        indexed, probes = (df.repartition(shuffle_tasks(df.sparkSession), *keys) for df in (indexed, probes))
     return (
-        indexed.join(probes, ["bucket", group])
+        indexed.join(probes, keys)
         .where((F.col("extra") > 0) | (F.col("item") < F.col("probe")))
         .withColumn("distance", F.levenshtein("text", "probe_text", MAX_EDITS))
         .where(F.col("distance") >= 0)

@@ -4,6 +4,7 @@ from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldpost.operators import similarity
 from fieldpost.operators.similarity import similar_pairs
@@ -68,3 +69,12 @@ def test_similar_doctors_equal_comparing_all_pairs(spark, any_tables):
     ]
     assert expected
     assert rows_of(similar_doctor_names(spark, any_tables)) == expected
+
+
+def test_the_pairs_of_many_equal_names_come_from_several_tasks(spark, monkeypatch):
+    met, meet = [], similarity._meet
+    monkeypatch.setattr(similarity, "_meet", lambda *given: met.append(meet(*given)) or met[-1])
+    names = frame(spark, "rep bigint, id bigint, name string", [(1, n, "unknown") for n in range(2_000)])
+    assert similar_pairs(names, "rep", "id", "name").count() == 1_999_000
+    [pairs] = met
+    assert max(size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()) < 800_000
