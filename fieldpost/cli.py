@@ -9,8 +9,9 @@ from datetime import date
 
 from fieldpost.functions.dates import DATE_FORMATS
 from fieldpost.jobs import JOBS
+from fieldpost.plans.reports.custom import AUDIENCES
 from fieldpost.plans.reports.pilot import LISTED_COLUMNS
-from fieldpost.schema import FIELD_STAFF, REPORTS
+from fieldpost.schema import REPORTS
 from fieldpost.session import build_session
 from fieldpost.settings import Run
 from fieldpost.storage import own_scratch, publish_table
@@ -21,11 +22,14 @@ _OPTIONS = {
     "tables": {"help": "folder of input tables, each named <table>.parquet"},
     "extracts": {"help": "folder of delivered extracts"},
     "directories": {"help": "folder of directory workbooks"},
-    "multi_line": {"help": "values may hold line breaks, so files cannot be split", "action": "store_true"},
-    "reports": {"help": "the reports concerned", "nargs": "+", "choices": REPORTS},
+    "export": {"help": "a CSV file with all request lines"},
+    "outbox": {"help": "an existing outbox; its workbooks lie beside it"},
+    "master": {"help": "the table of request lines, if not the one in --tables"},
+    "feed": {"help": "the table of status updates, if not the one in --tables"},
+    "reports": {"help": f"the reports concerned, such as {' '.join(REPORTS)}", "nargs": "+"},
     "list_name": {"help": "the allow-list to use", "choices": LISTED_COLUMNS},
     "page": {"help": "path of the HTML template"},
-    "audience": {"help": "who gets the report", "choices": FIELD_STAFF},
+    "audience": {"help": "who gets the report", "choices": AUDIENCES},
     "per_division": {"help": "requests to draw from each division", "type": int},
     "seed": {"help": "another seed gives another sample", "type": int},
     "export_age_days": {"help": "days from the export of the master table to the run date", "type": int},
@@ -54,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date; today by default")
     common.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="accepted spellings of a date")
     common.add_argument("--sheet-rows", type=int, default=Run.sheet_rows, help="lines per workbook")
-    common.add_argument("--message-rows", type=int, default=Run.message_rows, help="table rows per message")
+    common.add_argument("--message-rows", type=int, help="send longer tables in parts of this many rows")
     common.add_argument("--every", help="keep a stream running, with a batch this often, such as '1 minute'")
     common.add_argument("--show", type=int, default=20, help="result rows to print")
 

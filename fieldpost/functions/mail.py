@@ -16,8 +16,13 @@ NO_ADDRESS = "0"
 ATTACHMENT_FOLDERS = {"area": "ABM_files", "division": "MARKETING_files", "zone": "ZBM_files"}
 ATTACHMENT_TITLE = "Sample Request Raised"
 
-# File systems allow 255 bytes per name; this leaves room for the title, key and book number.
-_LABEL_LENGTH = 190
+# What file systems allow for one name.
+MAX_NAME_BYTES = 255
+
+# A mail address in the usual form of the standard, alone or in angle brackets after a name.
+_ATOM = r'[^\x00-\x20\x7F-\xA0\u2028\u2029()<>\[\]:;@\\,."]++'
+_DOTTED = rf"{_ATOM}(?:\.{_ATOM})*+"
+_ADDRESS = rf"\A(?:[^<>]*+<(?=.*>\z)|(?!.*>\z))({_DOTTED}@{_DOTTED})>?\z"
 
 
 def is_usable_address(address: ColumnOrName) -> Column:
@@ -40,6 +45,12 @@ def mailbox_of(address: ColumnOrName) -> Column:
     return optional_address(F.nullif(comparable_address(address), F.lit("")))
 
 
+def listed_addresses(recipients: ColumnOrName) -> Column:
+    """The mail addresses in a list that is joined by semicolons, in order and with repeats. Other entries go."""
+    entries = F.split(F.translate(fill_placeholder(recipients, ""), "\r\n", ""), ";")
+    return F.array_remove(F.transform(entries, lambda entry: F.regexp_extract(F.trim(entry), _ADDRESS, 1)), "")
+
+
 def subject_line(title: str, as_of: date, prefix: ColumnOrName | None = None) -> Column:
     """``<title> <run date>``, after ``<prefix>: `` if there is a prefix."""
     dated = F.lit(f"{title} {as_of.isoformat()}")
@@ -61,8 +72,7 @@ def attachment_folder(report: str, as_of: date) -> str:
 def attachment_name(label: ColumnOrName, key: ColumnOrName) -> Column:
     """A safe workbook name. It ends in the key, so groups that share a label never share a file."""
     safe = F.regexp_replace(fill_placeholder(label, ""), "[^A-Za-z0-9 -]", "_")
-    stem = F.concat(F.left(safe, F.lit(_LABEL_LENGTH)), F.lit("_"), key_to_text(key))
-    return F.concat(F.lit(f"{ATTACHMENT_TITLE} - "), stem, F.lit(".xlsx"))
+    return F.concat(F.lit(f"{ATTACHMENT_TITLE} - "), safe, F.lit("_"), key_to_text(key), F.lit(".xlsx"))
 
 
 def attachment_path(report: str, as_of: date, label: ColumnOrName, key: ColumnOrName) -> Column:

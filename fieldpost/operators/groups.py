@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpost.functions.text import ColumnOrName, as_column, html_row
+from fieldpost.guards import refuse
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.ordering import page_count, page_rows
-from fieldpost.operators.skew import HotGroups, max_group_rows
+from fieldpost.operators.ordering import RANGE_ROWS, order_range, page_count, page_rows
+from fieldpost.operators.skew import DEFAULT_MAX_GROUP_ROWS, HotGroups, broadcast_if_small, max_group_rows
+from fieldpost.storage import materialize
 
 ADDRESS_SEPARATOR = "; "
 
-# Building a part takes about fifteen times its size in memory, so a group that must be cut is cut small.
-MAX_PART_ROWS = 25_000
+# A Spark row ends at 2 GiB. This leaves room for the text around a table and for a message's other columns.
+MAX_TEXT_BYTES = 2_000_000_000
 
 
 def first_row_per_group(df: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: str) -> DataFrame:
@@ -60,52 +63,104 @@ def recipient_list(directory: DataFrame, keys: Sequence[str], column: str, order
 
 
 def collect_group_rows(
-    df: DataFrame, keys: Sequence[str], row: ColumnOrName, order_by: Sequence[str], max_rows: int
+    df: DataFrame, keys: Sequence[str], row: ColumnOrName, order_by: Sequence[str], max_rows: int | None = None
 ) -> DataFrame:
-    """Per non-null key, the array ``rows`` of the values of ``row``, in order.
+    """Per non-null key, the array ``rows`` of the values of ``row``, in order, and its size ``n_rows``.
 
-    No array is longer than ``max_rows``. A larger group is cut into several result rows of at most
-    ``MAX_PART_ROWS`` values, numbered by ``part_no`` and built by separate tasks.
+    Only with ``max_rows`` is a group cut, after exactly that many, into several rows that ``part_no`` numbers.
     """
-    keyed = filter_present(df, *keys)
-    hot_above = min(max_rows, max_group_rows(df.sparkSession))
-    hot = HotGroups(keyed, keys, hot_above)
-    part = [*keys, "part_no"] if hot.largest > max_rows else keys
-    entry = [F.struct(*order_by).alias("_order"), as_column(row).alias("_row")]
-    # A list does not shrink when it is built in pieces, so single rows are shuffled. Their values are
-    # computed where the tasks are more even: before the shuffle if a group is hot, and otherwise after.
-    if hot:
-        values = keyed.select(*keys, *entry)
-        paged = page_rows(values, hot, ["_order"], min(max_rows, MAX_PART_ROWS), "part_no", whole_up_to=max_rows)
-        entries = paged.repartition(hot.tasks(max(hot_above, MAX_PART_ROWS)), *part)
-    else:
-        entries = keyed.repartition(*part).select(*keys, *entry, F.lit(1).alias("part_no"))
-    ordered = F.sort_array(F.collect_list(F.struct("_order", "_row")))
-    return entries.groupBy(*keys, "part_no").agg(F.count("*").alias("n_rows"), ordered["_row"].alias("rows"))
-
-
-def join_parts(groups: DataFrame, parts: DataFrame, key: str, size: str, max_rows: int) -> DataFrame:
-    """Give each part of a group that group's columns, and ``n_parts``. ``size`` is the group's row count.
+    groups, hot = _sized(df, keys, None, max_rows)
+    lists = _gather(df, groups, hot, {"rows": F.array(row)}, F.flatten, order_by, max_rows)
+    return lists.select(*keys, "part_no", "n_rows", "rows")
+
+
+def concat_group_texts(
+    df: DataFrame,
+    keys: Sequence[str],
+    texts: Mapping[str, Column],
+    order_by: Sequence[str],
+    max_rows: int | None = None,
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Per non-null key, each of ``texts`` joined over the rows in order, with ``part_no``, ``n_parts`` and ``n_rows``.
 
-    The join is on key and part, so the parts stay in the tasks that built them.
+    A group has one part unless it has more than ``max_rows`` rows. A caller that has counted the groups passes them
+    as ``groups``, with ``n_rows``; their other columns come with every part. If a whole group's text could not be
+    one Spark string, this raises at once and names the keys.
     """
-    n_parts = F.when(F.col(size) > max_rows, page_count(size, min(max_rows, MAX_PART_ROWS))).otherwise(1)
-    expected = groups.select("*", n_parts.alias("n_parts"), F.explode(F.sequence(F.lit(1), n_parts)).alias("part_no"))
-    return parts.join(expected.drop(size), [key, "part_no"])
+    groups, hot = _sized(df, keys, groups, max_rows)
+    if hot and not max_rows:
+        size = F.sum(F.octet_length(F.concat_ws("", *texts.values())))
+        sizes = hot.split(filter_present(df, *keys))[1].groupBy(*keys).agg(size.alias("size"))
+        too_long = sizes.where(F.col("size") > MAX_TEXT_BYTES).select(*keys)
+        refuse(too_long, f"set message_rows, since one text would be over {MAX_TEXT_BYTES} bytes for {'/'.join(keys)}")
+    return _gather(df, groups, hot, texts, partial(F.concat_ws, ""), order_by, max_rows)
 
 
 def render_html_rows(
-    df: DataFrame, keys: Sequence[str], cells: Sequence[ColumnOrName], order_by: Sequence[str], max_rows: int
+    df: DataFrame,
+    keys: Sequence[str],
+    cells: Sequence[ColumnOrName],
+    order_by: Sequence[str],
+    max_rows: int | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Per key and part, the text ``html`` with one escaped ``<tr>`` element per row."""
-    parts = collect_group_rows(df, keys, html_row(cells), order_by, max_rows)
-    return parts.select(*keys, "part_no", "n_rows", F.array_join("rows", "").alias("html"))
+    """``concat_group_texts`` for the text ``html``, with one escaped ``<tr>`` element per row."""
+    return concat_group_texts(df, keys, {"html": html_row(cells)}, order_by, max_rows, groups)
 
 
 def render_html_table(
-    df: DataFrame, keys: Sequence[str], columns: Mapping[str, ColumnOrName], order_by: Sequence[str], max_rows: int
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Mapping[str, ColumnOrName],
+    order_by: Sequence[str],
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Per key and part, a whole ``<table>`` in ``html``. ``columns`` maps headings to values."""
     headings = html_row([F.lit(heading) for heading in columns], tag="th")
     table = F.concat(F.lit('<table border="1">'), headings, F.col("html"), F.lit("</table>"))
-    return render_html_rows(df, keys, list(columns.values()), order_by, max_rows).withColumn("html", table)
+    rows = render_html_rows(df, keys, list(columns.values()), order_by, max_rows)
+    return rows.select(*keys, "part_no", "n_rows", table.alias("html"))
+
+
+def _sized(
+    df: DataFrame, keys: Sequence[str], groups: DataFrame | None, max_rows: int | None
+) -> tuple[DataFrame, HotGroups]:
+    """The groups with their ``n_rows``, stored, and those among them that one task should not build alone."""
+    groups = materialize(groups or filter_present(df, *keys).groupBy(*keys).agg(F.count("*").alias("n_rows")))
+    limit = max_group_rows(df.sparkSession)
+    return groups, HotGroups(groups, keys, min(max_rows or limit, limit), size="n_rows")
+
+
+def _gather(
+    df: DataFrame,
+    groups: DataFrame,
+    hot: HotGroups,
+    values: Mapping[str, Column],
+    concatenate: Callable[[Column], Column],
+    order_by: Sequence[str],
+    max_rows: int | None,
+) -> DataFrame:
+    """Concatenate each of ``values`` in order. A hot group is built in chunks by many tasks, which are joined last."""
+    keys = hot.keys
+    owners = groups.withColumn("n_parts", page_count("n_rows", max_rows) if max_rows else F.lit(1)).drop("n_rows")
+    named = (value.alias(name) for name, value in values.items())
+    piece = [F.struct(*order_by).alias("_order"), F.lit(1).alias("n_rows"), *named]
+
+    def joined(pieces: DataFrame, *by: str) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct("_order", *values))).alias("_pieces")
+        whole = [concatenate(F.col("_pieces")[name]).alias(name) for name in values]
+        grouped = pieces.groupBy(*keys, *by).agg(F.sum("n_rows").alias("n_rows"), ordered)
+        return grouped.select(*keys, *by, "n_rows", F.col("_pieces")[0]["_order"].alias("_order"), *whole)
+
+    # A list does not shrink when it is built in pieces, so single rows are shuffled, and rendered afterwards.
+    ordinary, oversized = hot.split(filter_present(df, *keys))
+    parts = joined(ordinary.repartition(*keys).select(*keys, *piece)).withColumn("part_no", F.lit(1)).join(owners, keys)
+    if hot:
+        paged = page_rows(oversized, hot, order_by, max_rows or hot.largest, "part_no")
+        ranged = paged.withColumn("_range", order_range(oversized, keys, order_by))
+        dealt = ranged.repartition(hot.tasks(RANGE_ROWS), *keys, "_range")
+        chunks = joined(dealt.select(*keys, "part_no", "_range", *piece), "part_no", "_range")
+        long_parts = joined(chunks.repartition(hot.tasks(DEFAULT_MAX_GROUP_ROWS), *keys, "part_no"), "part_no")
+        parts = parts.unionByName(long_parts.join(broadcast_if_small(hot.split(owners)[1]), keys))
+    return parts.drop("_order")

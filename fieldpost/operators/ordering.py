@@ -10,11 +10,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from fieldpost.functions.arrays import count_below
 from fieldpost.functions.text import ColumnOrName, as_column
-from fieldpost.operators.skew import HotGroups, broadcast_if_small
+from fieldpost.operators.skew import HotGroups, broadcast_if_small, max_group_rows
 from fieldpost.storage import checkpoint, materialize
 
+RANGE_ROWS = 25_000
+_MAX_RANGES = 100_000
+_SAMPLED_PER_RANGE = 8
+
 
 def sequence_rows(
     df: DataFrame,
@@ -43,19 +49,15 @@ def order_groups(groups: DataFrame, within: Sequence[str], order_by: Sequence[st
     return sequence_rows(groups, HotGroups(groups, within), order_by)
 
 
-def page_rows(
-    df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int, name: str, whole_up_to: int = 0
-) -> DataFrame:
+def page_rows(df: DataFrame, hot: HotGroups, order_by: Sequence[str], size: int, name: str) -> DataFrame:
     """Add the column ``name``: the row's page, from 1, when its group is cut after every ``size`` rows.
 
-    A group of at most ``whole_up_to`` rows stays on one page. ``hot`` must hold all groups that are
-    cut. Only those are sorted; the rest pass through.
+    ``hot`` must hold all groups that are cut. Only those are sorted; the rest pass through.
     """
-    if hot.largest <= max(size, whole_up_to):
+    if hot.largest <= size:
         return df.withColumn(name, F.lit(1))
     short, long = hot.split(df)
-    page = F.when(F.col("group_size") > whole_up_to, page_count("position", size)).otherwise(1)
-    paged = number_across_tasks(long, hot.keys, order_by).select(*df.columns, page.alias(name))
+    paged = number_by_ranges(long, hot.keys, order_by).select(*df.columns, page_count("position", size).alias(name))
     return short.withColumn(name, F.lit(1)).unionByName(paged)
 
 
@@ -69,6 +71,34 @@ def page_numbers(n_rows: ColumnOrName, size: int) -> Column:
     return F.sequence(F.lit(1), page_count(n_rows, size))
 
 
+def order_range(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    """Which range of the sort order a row of ``df`` lies in. A range is small enough for one task to hold in memory.
+
+    The bounds come from a sample of the key columns and enter the plan as a constant, so no row moves for this.
+    """
+    place = F.struct(*dict.fromkeys([*keys, *order_by]))
+    places = df.select(place.alias("place"))
+    rows = max(min(RANGE_ROWS, max_group_rows(df.sparkSession)), places.count() // _MAX_RANGES)
+    sample = places.where(F.pmod(F.xxhash64("place"), F.lit(max(rows // _SAMPLED_PER_RANGE, 1))) == 0)
+    bounds = F.filter(F.sort_array(F.collect_set("place")), lambda _, at: at % min(rows, _SAMPLED_PER_RANGE) == 0)
+    text, size = sample.agg(bounds.alias("bounds")).select(F.to_json("bounds"), F.size("bounds")).first()
+    return count_below(F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema[0].dataType))), size, place)
+
+
+def number_by_ranges(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``position`` within groups of any size, for a stored table whose key columns are cheap to scan again.
+
+    Those columns give the number of rows in each range of the order. Whole rows are then shuffled once, numbered
+    within their range and shifted, and are never stored in between.
+    """
+    rows = df.withColumns({"_group": F.struct(*keys), "_range": order_range(df, keys, order_by)})
+    before = F.sum("count").over(Window.partitionBy("_group").orderBy("_range")) - F.col("count")
+    shifts = rows.groupBy("_group", "_range").count().select("_group", "_range", before.alias("_shift"))
+    within = rows.withColumn("_within", F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order_by)))
+    position = F.col("_shift") + F.col("_within")
+    return within.join(shifts, ["_group", "_range"]).select(*df.columns, position.alias("position"))
+
+
 def number_slices(df: DataFrame, keys: Sequence[str], slice_id: Column, serial: Column) -> DataFrame:
     """Add ``position`` and ``group_size`` to rows that already lie in order, without shuffling them.
 

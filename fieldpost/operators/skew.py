@@ -17,6 +17,7 @@ MAX_LISTED_GROUPS = 10_000
 
 MAX_BROADCAST_BYTES = 64 << 20
 _OVERHEAD_PER_VALUE = 16
+_FILTER_WORD_BITS = 21
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -103,6 +104,34 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Measuring computes the table, so it should be a stored one or cheap to derive.
     """
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a stored table by broadcast if it is small. Only otherwise are the facts searched for hot keys."""
+    if _is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, HotGroups(facts, on), spread_by, how)
+
+
+def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` that match a row of ``keys``, and a few others, without shuffling ``df``.
+
+    The keys set bits in a Bloom filter of at most 2 ** 21 words. So what is broadcast has a fixed bound however
+    many they are; beyond some tens of millions, more of the other rows get through.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns))
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return df.join(F.broadcast(words), passes, "left_semi")
+
+
+def _is_small(lookup: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _OVERHEAD_PER_VALUE * len(lookup.columns)
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

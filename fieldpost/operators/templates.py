@@ -8,20 +8,23 @@
 
 Expressions are Spark SQL, limited to the names and functions below. Inside a loop, ``row.<column>``
 is the row's value. Outside, ``first.<column>`` is the value on the recipient's first row, and
-``row.<column>`` may stand in a total such as ``sum(row.quantity)``.
+``row.<column>`` may stand in a total such as ``sum(row.quantity)``. Values keep their types until they are
+printed, so dates compare as days. A null prints nothing, and fails every comparison.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldpost.functions.dates import format_date
 from fieldpost.functions.text import escape_html
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.groups import collect_group_rows, join_parts
+from fieldpost.operators.groups import concat_group_texts
 
 KEYWORDS = frozenset("and between distinct false in is like not null or true".split())
 FUNCTIONS = frozenset(
@@ -30,7 +33,8 @@ FUNCTIONS = frozenset(
 
 _TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
 _LOOP = re.compile(r"row\s+in\s+rows(?:\s+if\s+(.+))?", re.DOTALL)
-_TOKEN = re.compile(r"""'[^'\\]*'|"[^"\\]*"|(?P<name>[A-Za-z_][\w.]*)|(?P<stray>--|/\*|[^\d\s.,()=!<>+*/%-])""")
+_TOKEN = re.compile(r"""(?P<text>'[^']*'|"[^"]*")|(?P<name>[A-Za-z_][\w.]*)|--|/\*|[^\d\s.,()=!<>+*/%-]""")
+_UNCLOSED = re.compile(r"\{[{%].{0,20}", re.DOTALL)
 
 
 class TemplateError(ValueError):
@@ -42,30 +46,42 @@ def render_template(
     key: str,
     order_by: str,
     template: str,
-    max_rows: int,
+    max_rows: int | None = None,
     snippets: Mapping[str, str] | None = None,
-    also: Sequence[Column] = (),
+    values: Mapping[str, Column] | None = None,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Per non-null key: the filled-in template ``html``, ``n_rows`` and the aggregates in ``also``.
+    """Per non-null key: the filled-in template ``html``, ``n_rows`` and the columns of ``groups``, if given.
 
-    A group of more than ``max_rows`` rows gets several parts (``part_no`` of ``n_parts``). Their loops
-    share out the rows, while totals always cover the whole group.
+    ``values`` are names that the template can use anywhere; each must be the same on all rows of a group. A group of
+    more than ``max_rows`` rows gets several parts (``part_no`` of ``n_parts``). Their loops share out the rows, while
+    totals always cover the whole group. A faulty template raises before any work is done.
     """
-    page = _Page(template, df.columns, order_by, snippets or {})
-    totals = F.struct(*page.totals or [F.lit("")]).alias("_totals")
-    groups = filter_present(df, key).groupBy(key).agg(F.count("*").alias("_size"), totals, *also)
-    loops = collect_group_rows(df, [key], F.struct(*page.loops or [F.lit("")]), [order_by], max_rows)
-    return join_parts(groups, loops, key, "_size", max_rows).withColumn("html", page.html).drop("_totals", "rows")
+    rows = filter_present(df, key).withColumns(values or {})
+    page = _Page(template, rows, set(df.columns), order_by, snippets or {}, set(values or ()))
+    totals = rows.groupBy(key).agg(F.count("*").alias("n_rows"), F.struct(*page.totals or [F.lit("")]).alias("_totals"))
+    owners = totals.join(groups, key) if groups else totals
+    loops = concat_group_texts(rows, [key], page.loops, [order_by], max_rows, owners)
+    return loops.withColumn("html", page.html).drop("_totals", *page.loops)
 
 
 class _Page:
     """A template as aggregates (``totals``), per-row texts (``loops``) and the ``html`` that joins both."""
 
-    def __init__(self, template: str, columns: Sequence[str], order_by: str, snippets: Mapping[str, str]):
+    def __init__(
+        self,
+        template: str,
+        rows: DataFrame,
+        fields: Set[str],
+        order_by: str,
+        snippets: Mapping[str, str],
+        values: Set[str],
+    ):
         self._pieces = iter(_TAG.split(template))
-        self._columns, self._order_by, self._snippets = columns, order_by, snippets
+        self._rows, self._fields, self._order_by = rows, fields, order_by
+        self._snippets, self._values = snippets, values
         self.totals: list[Column] = []
-        self.loops: list[Column] = []
+        self.loops: dict[str, Column] = {}
         self.html, _, _ = self._block(in_loop=False)
 
     def _block(self, in_loop: bool, until: Sequence[str] = ()) -> tuple[Column, str, str]:
@@ -73,9 +89,12 @@ class _Page:
         texts = []
         for piece in self._pieces:
             if not _TAG.fullmatch(piece):
+                if unclosed := _UNCLOSED.search(piece):
+                    raise TemplateError(f"the tag that begins {unclosed.group()!r} is not closed")
                 texts.append(F.lit(piece))
             elif piece.startswith("{{"):
-                texts.append(escape_html(self._value(piece[2:-2], in_loop)))
+                value, kind = self._value(piece[2:-2], in_loop)
+                texts.append(escape_html(format_date(value) if kind == "date" else value))
             else:
                 word, argument = re.fullmatch(r"\s*(\S*)\s*(.*?)\s*", piece[2:-2], re.DOTALL).groups()
                 if word in until:
@@ -95,7 +114,7 @@ class _Page:
         raise TemplateError(f"{{% {word} {argument} %}} cannot be used here")
 
     def _choice(self, test: str, in_loop: bool) -> Column:
-        condition = self._value(test, in_loop)
+        condition = self._test(test, in_loop)
         text, ending, argument = self._block(in_loop, until=("elif", "else", "endif"))
         chosen = F.when(condition, text)
         if ending == "elif":
@@ -103,26 +122,44 @@ class _Page:
         return chosen.otherwise(self._block(in_loop, until=("endif",))[0]) if ending == "else" else chosen
 
     def _loop(self, test: str) -> Column:
-        name = f"loop_{len(self.loops)}"
-        condition = self._value(test, in_loop=True)
-        self.loops.append(F.when(condition, self._block(in_loop=True, until=("endfor",))[0]).alias(name))
-        return F.array_join(F.col("rows")[name], "")
-
-    def _value(self, expression: str, in_loop: bool) -> Column:
-        value = F.expr(_TOKEN.sub(lambda token: self._as_sql(token, in_loop), expression))
+        name = f"_loop_{len(self.loops)}"
+        condition = self._test(test, in_loop=True)
+        self.loops[name] = F.when(condition, self._block(in_loop=True, until=("endfor",))[0])
+        return F.col(name)
+
+    def _test(self, expression: str, in_loop: bool) -> Column:
+        value, kind = self._value(expression, in_loop)
+        if kind != "boolean":
+            raise TemplateError(f"{expression!r} is not a test")
+        return value
+
+    def _value(self, expression: str, in_loop: bool) -> tuple[Column, str]:
+        """An expression and its type. Spark checks that it is a row's value in a loop, and a total outside."""
+        sql = _TOKEN.sub(lambda token: self._as_sql(token, in_loop), expression)
+        try:
+            value = F.expr(sql)
+            trial = self._rows.select(value, self._order_by) if in_loop else self._rows.agg(value)
+            kind = trial.dtypes[0][1]
+        except AnalysisException as error:
+            place = "inside" if in_loop else "outside"
+            raise TemplateError(f"{expression.strip()!r} has no value {place} a loop") from error
         if in_loop:
-            return value
+            return value, kind
         name = f"total_{len(self.totals)}"
         self.totals.append(value.alias(name))
-        return F.col("_totals")[name]
+        return F.col("_totals")[name], kind
 
     def _as_sql(self, token: re.Match[str], in_loop: bool) -> str:
         name = token["name"]
-        if not token["stray"] and (not name or name.lower() in KEYWORDS | FUNCTIONS):
-            return token.group()
+        if token["text"]:
+            return f" r{token['text']}"
+        if name and name.lower() in KEYWORDS | FUNCTIONS:
+            return name
+        if name in self._values:
+            return f"`{name}`" if in_loop else f"first(`{name}`)"
         scope, _, column = (name or "").partition(".")
-        if column in self._columns and scope == "row":
+        if column in self._fields and scope == "row":
             return f"`{column}`"
-        if column in self._columns and scope == "first" and not in_loop:
+        if column in self._fields and scope == "first" and not in_loop:
             return f"min_by(`{column}`, `{self._order_by}`)"
         raise TemplateError(f"{token.group()!r} is not a field or function that can be used here")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldpost.functions.dates import month_of
 from fieldpost.operators.counts import MEMBER_KEY, contribution, find_members
 from fieldpost.operators.filters import filter_present
+from fieldpost.operators.skew import sift
 from fieldpost.operators.subtotals import subtotals
 from fieldpost.plans.measures import MEASURE_NAMES, status_measures
 from fieldpost.settings import Run
@@ -75,8 +76,11 @@ class RunningSummary:
         return summaries.select(F.col("batch").cast("int").alias("load_no"), "division_code", *MEASURE_NAMES)
 
     def _uncounted(self, members: DataFrame) -> DataFrame:
-        """A load's members, with the bits of only those measures that have not counted them yet."""
-        stored = self._loads.read().where(F.col("part") == _MEMBERS)
+        """A load's members, with the bits of only those measures that have not counted them yet.
+
+        Stored members that the load does not mention are dropped in the scan, so the shuffle follows the load.
+        """
+        stored = sift(self._loads.read().where(F.col("part") == _MEMBERS), members.select(*_MEMBER))
         return (
             members.selectExpr(*_MEMBER, "flags AS offered", "0 AS counted")
             .union(stored.selectExpr(*_MEMBER, "0", "flags"))

@@ -2,46 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
+from fieldpost.functions.mail import listed_addresses
+from fieldpost.guards import refuse
+from fieldpost.operators.routing import NO_RECIPIENT
 from fieldpost.plans.reports.area import area_packet
 from fieldpost.plans.reports.division import division_packet
 from fieldpost.plans.reports.rep import rep_digest
-from fieldpost.schema import AREA, DIVISION, REP
+from fieldpost.schema import AREA, DIVISION, REP, REPORTS
 from fieldpost.settings import Run
-from fieldpost.sinks.mail_files import read_mail_files, write_mail_files
-from fieldpost.sinks.outbox import outbox_path, read_run
+from fieldpost.sinks.mail_files import missing_attachments, read_mail_files, write_mail_files
+from fieldpost.sinks.outbox import HOLD, outbox_path, read_run, run_path
+from fieldpost.storage import Folder, publish_table
+
+RESULT_COLUMNS = (
+    "report group_key file_name sender to_addrs cc_addrs bcc_addrs subject html_body is_draft n_attachments "
+    "n_attached_rows"
+).split()
+
+
+def export_run_as_mail(
+    spark: SparkSession, outbox: str, run: Run = Run(), reports: Sequence[str] = REPORTS
+) -> DataFrame:
+    """Hand the stored runs of any reports to a mail tool as mail files, and return what a mail reader finds in them.
+
+    Nothing is rebuilt, and the outbox and the workbooks beside it stay as they are. Held messages and those without
+    a valid address to send to get no file; the table ``mail_skipped`` lists them with the reason.
+    """
+    run, workbooks = run.placed(spark), str(Folder(spark, outbox).parent)
+    stored = {report: read_run(spark, outbox, report, run.as_of).withColumn("reason", _why_not()) for report in reports}
+    unheld = reduce(DataFrame.unionByName, stored.values()).where(F.col("reason").isNull())
+    refuse(missing_attachments(unheld, workbooks), f"attachments are missing from {workbooks}", FileNotFoundError)
+
+    def export(report: str) -> DataFrame:
+        skipped = stored[report].where(F.col("reason").isNotNull()).select("group_key", "part_no", "to_addr", "reason")
+        publish_table(skipped, run_path(f"{run.out}/mail_skipped", report, run.as_of))
+        write_mail_files(stored[report].where(F.col("reason").isNull()), workbooks, _folder(report, run))
+        return read_mail_files(spark, _folder(report, run)).withColumn("report", F.lit(report))
+
+    exported = side_by_side(spark, *(partial(export, report) for report in stored))
+    return reduce(DataFrame.unionByName, exported).select(*RESULT_COLUMNS)
 
 
 def area_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
-    """Write each area message as a mail file with its workbook attached, and return what the files hold."""
+    """Write each area message as a mail file with its workbooks attached, and return what the files hold.
+
+    Every manager gets a file. If their address is not a valid one, it opens for editing.
+    """
     run = run.placed(spark)
     area_packet(spark, tables, run)
-    return _export_and_read_back(spark, AREA, "area_mgr_code", run).drop("bcc_addr")
+    write_mail_files(read_run(spark, outbox_path(run.out), AREA, run.as_of), run.out, _folder(AREA, run))
+    return read_mail_files(spark, _folder(AREA, run)).select(
+        _code("area_mgr_code"),
+        *("file_name", "sender", "to_addr", "cc_addr", "subject", "html_body", "n_attachments"),
+        F.col("n_attached_rows").alias("n_rows"),
+    )
 
 
 def rep_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
-    """Write each rep digest that is not held as a mail file, and return what the files hold."""
+    """Write each rep digest that can be sent as a mail file, and return what the files hold."""
     run = run.placed(spark)
     rep_digest(spark, tables, run)
-    return _export_and_read_back(spark, REP, "rep_code", run).drop("cc_addr", "bcc_addr", "n_attachments", "n_rows")
+    mails = export_run_as_mail(spark, outbox_path(run.out), run, [REP])
+    return mails.select(_code("rep_code"), "file_name", "sender", "to_addrs", "subject", "html_body")
 
 
 def division_mail_files(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Write each division draft as a mail file that opens for editing, and return what the files hold."""
     run = run.placed(spark)
     division_packet(spark, tables, run)
-    return _export_and_read_back(spark, DIVISION, "division_code", run)
+    mails = export_run_as_mail(spark, outbox_path(run.out), run, [DIVISION])
+    return mails.select(_code("division_code"), "*").drop("report", "group_key")
+
+
+def _why_not() -> Column:
+    held = F.when(F.col("disposition") == HOLD, F.coalesce("hold_reason", "disposition"))
+    return held.when(F.size(listed_addresses("to_addr")) == 0, NO_RECIPIENT)
 
 
-def export_run_as_mail(spark: SparkSession, report: str, run: Run) -> str:
-    """Write the mail files of any report's run that is in the outbox of ``run.out``; return their folder."""
-    folder = f"{run.out}/mail/{report}_{run.as_of.isoformat()}"
-    write_mail_files(read_run(spark, outbox_path(run.out), report, run.as_of), run.out, folder)
-    return folder
+def _folder(report: str, run: Run) -> str:
+    return f"{run.out}/mail/{report}_{run.as_of.isoformat()}"
 
 
-def _export_and_read_back(spark: SparkSession, report: str, key: str, run: Run) -> DataFrame:
-    mails = read_mail_files(spark, export_run_as_mail(spark, report, run))
-    return mails.select(F.col("group_key").cast("bigint").alias(key), "*").drop("group_key")
+def _code(name: str) -> Column:
+    return F.col("group_key").cast("bigint").alias(name)

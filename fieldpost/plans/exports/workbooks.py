@@ -10,7 +10,8 @@ from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import page_rows
 from fieldpost.operators.skew import HotGroups
 from fieldpost.plans.reports.area import area_workbooks
-from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET, DIVISION_DETAIL, Detail
+from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET, Detail
+from fieldpost.plans.reports.division import division_attachments
 from fieldpost.plans.reports.messages import Attachments
 from fieldpost.plans.reports.recipients import area_lines, reported_divisions
 from fieldpost.schema import AREA, DIVISION, INTEGER_COLUMNS, require_report_columns
@@ -35,13 +36,14 @@ def division_workbooks(lines: DataFrame, run: Run) -> Attachments:
     """The reported divisions, named by their codes alone, and the lines that their workbooks show."""
     require_report_columns(lines, DIVISION)
     divisions = materialize(reported_divisions(lines)).withColumn("label", F.lit("Division"))
-    return Attachments(divisions, "division_code", lines, DIVISION_DETAIL)
+    return division_attachments(lines, divisions)
 
 
 def publish_workbooks(workbooks: Attachments, report: str, run: Run) -> DataFrame:
     """Replace a dated folder of workbooks, and return the ``file_name`` and ``n_rows`` of each."""
+    write = workbooks.writer(run)
     with publishing(workbooks.lines.sparkSession, _folder(report, run)) as staged:
-        return workbooks.write(staged, run)
+        return write(staged)
 
 
 def _folder(report: str, run: Run) -> str:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.mail import optional_address
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.groups import join_parts, last_row_per_group, render_html_rows
+from fieldpost.operators.groups import last_row_per_group, render_html_rows
 from fieldpost.operators.skew import HotGroups, salted_join
-from fieldpost.plans.reports.messages import Template, compose, publish_messages
+from fieldpost.plans.reports.messages import Template, compose, publish_messages, usual_sender
 from fieldpost.plans.reports.recipients import send_or_hold
 from fieldpost.schema import LINE_KEY, REP, SENT, UPDATE_ORDER
 from fieldpost.settings import Run
@@ -24,10 +24,11 @@ def rep_change_digest(spark: SparkSession, tables: str, run: Run = Run()) -> Dat
     """Put one message per rep, listing what changed since their last digest, in the outbox; return the changes."""
     last_sent = last_sent_digests(read_table(spark, tables, "send_log"))
     changes = materialize(changes_since(read_table(spark, tables, "status_updates"), last_sent))
-    reps = send_or_hold(changes.groupBy("rep_code").count().join(last_sent, "rep_code", "left"))
-    rendered = render_html_rows(changes, ["rep_code"], list(_TABLE), LINE_KEY, run.message_rows)
-    template = Template.plain("Changes to your sample requests up to", "These lines have changed.", _TABLE.values())
-    parts = join_parts(reps, rendered, "rep_code", "count", run.message_rows)
+    counts = changes.groupBy("rep_code").agg(F.count("*").alias("n_rows"))
+    reps = send_or_hold(counts.join(last_sent, "rep_code", "left"))
+    parts = render_html_rows(changes, ["rep_code"], list(_TABLE), LINE_KEY, run.message_rows, reps)
+    title, intro = "Changes to your sample requests up to", "These lines have changed."
+    template = Template.plain(title, intro, _TABLE.values(), usual_sender(spark, tables, REP))
     publish_messages(compose(parts, "rep_code", template, run), REP_CHANGES, run)
     return changes
 

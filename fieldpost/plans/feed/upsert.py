@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.lines import DELIVERED, IN_TRANSIT, has_status
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
+from fieldpost.operators.skew import lookup_join
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines, read_table
@@ -33,13 +34,17 @@ def upsert_status_updates(spark: SparkSession, tables: str, run: Run = Run(), ex
     return table.select("row_id", *LINE_KEY, *_ON_INSERT, *_REPLACED, *_FILLED, "action")
 
 
-def apply_updates(master: DataFrame, updates: DataFrame, since: date) -> DataFrame:
-    """The dated ``master`` after each line's latest update from ``since`` on, with the ``action`` taken."""
+def apply_updates(
+    master: DataFrame, updates: DataFrame, since: date, spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """The dated ``master`` after each line's latest update from ``since`` on, with the ``action`` taken.
+
+    ``spread_by`` are columns that tell the master's lines apart.
+    """
     winners = materialize(_winning_updates(updates, since))
-    hot = HotGroups(master, LINE_KEY)
     update = F.col("update")
     new_values = winners.select(*LINE_KEY, F.struct(*_REPLACED, *_FILLED).alias("update"))
-    matched = salted_join(master, broadcast_if_small(new_values), hot, ["row_id"])
+    matched = lookup_join(master, new_values, LINE_KEY, spread_by)
     existing = matched.withColumns(
         {
             **{name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in _REPLACED},

@@ -1,7 +1,12 @@
 """Jobs that load, check, compare and merge delivered extracts."""
 
 from fieldpost.plans.ingest.headers import extract_header_check
-from fieldpost.plans.ingest.loading import import_master_csv, ingest_request_csv, ingest_request_workbooks
+from fieldpost.plans.ingest.loading import (
+    import_master_csv,
+    ingest_large_csv,
+    ingest_request_csv,
+    ingest_request_workbooks,
+)
 from fieldpost.plans.ingest.merging import merge_extract_into_master
 from fieldpost.plans.ingest.reconciliation import extract_reconciliation
 
@@ -9,6 +14,7 @@ __all__ = [
     "extract_header_check",
     "extract_reconciliation",
     "import_master_csv",
+    "ingest_large_csv",
     "ingest_request_csv",
     "ingest_request_workbooks",
     "merge_extract_into_master",

@@ -12,7 +12,7 @@ from fieldpost.sources.csv_files import csv_header
 from fieldpost.sources.extracts import HEADER_SEPARATOR
 from fieldpost.sources.files import content_digest
 from fieldpost.sources.tables import read_file_table
-from fieldpost.sources.workbooks import sheet_cells
+from fieldpost.sources.workbooks import workbook_header
 from fieldpost.storage import materialize
 
 
@@ -32,11 +32,8 @@ def check_headers(csv_files: DataFrame, workbooks: DataFrame) -> DataFrame:
         csv_header(F.col("content")).alias("header"),
         content_digest(),
     )
-    workbook_headers = (
-        sheet_cells(workbooks, fields=())
-        .join(workbooks.select("file_id", content_digest()), "file_id")
-        .select(F.lit("workbook"), "file_id", F.col("fault").isNull(), "cells", "digest")
-    )
+    opened = workbooks.select("file_id", workbook_header(F.col("content")).alias("header"), content_digest())
+    workbook_headers = opened.select(F.lit("workbook"), "file_id", F.col("header").isNotNull(), "header", "digest")
     files = materialize(csv_headers.union(workbook_headers))
     originals = files.groupBy("source", "digest").agg(F.min("file_id").alias("original"))
 

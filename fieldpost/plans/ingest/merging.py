@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join
+from fieldpost.operators.skew import HotGroups, lookup_join, salted_join
 from fieldpost.schema import DIVISION, LINE_KEY, REQUEST_COLUMNS, REQUEST_FIELDS, fields_needed_by
 from fieldpost.settings import Run
 from fieldpost.sources.csv_files import csv_records
@@ -26,14 +26,19 @@ def merge_extract_into_master(spark: SparkSession, tables: str, run: Run = Run()
     out = run.placed(spark).out
     files = read_file_table(spark, tables, "request_csv_files")
     extract = Extracts.store(csv_records(files, REQUEST_FIELDS, fields_needed_by(DIVISION)), REQUEST_FIELDS)
+    publish_table(skipped_by_merge(extract), f"{out}/merge_quarantine")
+    merged = merge_lines(read_lines(spark, tables), extract.lines())
+    return publish_table(merged, f"{out}/merged_lines").select(*RESULT_COLUMNS)
+
+
+def skipped_by_merge(extract: Extracts) -> DataFrame:
+    """The rejected files, the malformed records and the lines without a request or an item, each with its reason."""
     keyless = (
         extract.lines("file_name")
         .where(F.col("request_id").isNull() | F.col("item_code").isNull())
         .select("file_id", "file_name", "record_no", F.lit(MISSING_KEY).alias("reason"))
     )
-    publish_table(extract.quarantine().unionByName(keyless, allowMissingColumns=True), f"{out}/merge_quarantine")
-    merged = merge_lines(read_lines(spark, tables), extract.lines())
-    return publish_table(merged, f"{out}/merged_lines").select(*RESULT_COLUMNS)
+    return extract.quarantine().unionByName(keyless, allowMissingColumns=True)
 
 
 def merge_lines(master: DataFrame, extract: DataFrame) -> DataFrame:
@@ -43,15 +48,15 @@ def merge_lines(master: DataFrame, extract: DataFrame) -> DataFrame:
     """
     keyed = filter_present(extract, *LINE_KEY)
     restated = materialize(keyed.groupBy(*LINE_KEY).agg(F.max("file_id").alias("last_file")))
-    restated_keys, hot = broadcast_if_small(restated.select(*LINE_KEY)), HotGroups(master, LINE_KEY)
-    kept = salted_join(master, restated_keys, hot, ["row_id"], "left_anti").select(
+    marked = lookup_join(master, restated, LINE_KEY, ["row_id"])
+    kept = marked.where(F.col("last_file").isNull()).select(
         F.lit("master").alias("origin"),
         F.col("row_id").alias("origin_id"),
         F.lit(0).cast("bigint").alias("record_no"),
         F.lit("kept").alias("action"),
         *REQUEST_COLUMNS,
     )
-    replaced = salted_join(master, restated_keys, hot, ["row_id"], "left_semi").select(*LINE_KEY).distinct()
+    replaced = filter_present(marked, "last_file").select(*LINE_KEY).distinct()
     pairs = restated.join(replaced.withColumn("action", F.lit("replaced")), LINE_KEY, "left")
     incoming = (
         salted_join(keyed, pairs, HotGroups(keyed, LINE_KEY), ["file_id", "record_no"], "inner")

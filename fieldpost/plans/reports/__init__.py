@@ -1,7 +1,7 @@
 """The status reports, and the jobs that run, resume and try them."""
 
 from fieldpost.plans.reports.area import area_packet, area_packet_from_workbooks
-from fieldpost.plans.reports.custom import custom_template_reports
+from fieldpost.plans.reports.custom import custom_template_reports, page_template_reports
 from fieldpost.plans.reports.dispatch import message_send_order, resume_unsent_messages
 from fieldpost.plans.reports.division import division_packet, division_packet_from_csv
 from fieldpost.plans.reports.overdue import overdue_escalation_digest
@@ -20,6 +20,7 @@ __all__ = [
     "division_summary",
     "message_send_order",
     "overdue_escalation_digest",
+    "page_template_reports",
     "pilot_report",
     "pilot_run",
     "rep_digest",

@@ -1,55 +1,124 @@
-"""Reports whose wording, fields, loops and conditions all live in an HTML template."""
+"""Reports whose wording, fields, loops and conditions all live in an HTML page that business users edit."""
 
 from __future__ import annotations
 
 import html
 from dataclasses import replace
+from functools import cached_property, reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.functions.mail import optional_address
-from fieldpost.operators.templates import render_template
-from fieldpost.plans.reports.details import REP_DETAIL
-from fieldpost.plans.reports.messages import Template, compose, publish_messages
-from fieldpost.plans.reports.recipients import send_or_hold
-from fieldpost.plans.reports.rep import RESULT_COLUMNS
-from fieldpost.schema import FIELD_STAFF, REP
+from fieldpost.functions.text import key_to_text
+from fieldpost.operators.groups import first_row_per_group
+from fieldpost.operators.templates import TemplateError, render_template
+from fieldpost.plans.reports.area import area_workbooks
+from fieldpost.plans.reports.division import division_attachments
+from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_messages, publish_packets
+from fieldpost.plans.reports.recipients import area_lines, division_recipients, send_or_hold
+from fieldpost.plans.reports.summary import summarise_divisions
+from fieldpost.schema import AREA, DIVISION, FIELD_STAFF, REP, REPORTS, ZONE
 from fieldpost.settings import Run
-from fieldpost.sources.tables import read_lines, read_table
+from fieldpost.sinks.outbox import MESSAGE_COLUMNS, SHOWN_COLUMNS
+from fieldpost.sources.tables import read_dated_lines, read_table
+from fieldpost.storage import materialize, publish_table
+
+AUDIENCES = (*REPORTS, ZONE)
 
 
 def custom_template_reports(
     spark: SparkSession, tables: str, run: Run = Run(), page: str | None = None, audience: str = REP
 ) -> DataFrame:
-    """Render each recipient's lines through an editable HTML template, and put the messages in the outbox.
+    """Render each recipient's rows through an editable HTML page, and put the messages in the outbox.
 
-    ``page`` is the path of the template, whose tags ``fieldpost.operators.templates`` describes.
-    Without one, the follow-up letter that comes with the package is used.
+    ``page`` is the path of the page, whose tags ``fieldpost.operators.templates`` describes. Without one, a letter
+    that comes with the package is used. Messages to area managers and divisions carry their workbooks.
     """
     if page is None:
-        text = resources.files(__package__).joinpath("follow_up.html").read_text(encoding="utf-8")
+        name = "division_letter.html" if audience == DIVISION else "follow_up.html"
+        text = resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
     else:
         text = spark.read.text(page, wholetext=True).first()[0]
-    template = Template.load(read_table(spark, tables, "report_templates"), REP)
-    messages = custom_messages(read_lines(spark, tables), text, audience, template, run)
-    return publish_messages(messages, f"custom_{audience}", run).select(*RESULT_COLUMNS)
+    return PagePublisher(spark, tables, run).publish(f"custom_{audience}", audience, text).select(*SHOWN_COLUMNS)
+
+
+def page_template_reports(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
+    """Make a report of every page in the table ``page_templates``; return the messages, and the faulty pages.
+
+    Page 7 becomes the report ``page_7``. A faulty page stops no other and leaves its earlier run in the outbox. It
+    is recorded in the table ``faulty_pages``, and returned as one row with its ``fault``.
+    """
+    run = run.placed(spark)
+    publisher, reports, faults = PagePublisher(spark, tables, run), [], []
+    for page in read_table(spark, tables, "page_templates").orderBy("page_id").toLocalIterator():
+        try:
+            if page.audience not in REPORTS:
+                raise TemplateError(f"the audience must be one of {', '.join(REPORTS)}, not {page.audience!r}")
+            messages = publisher.publish(f"page_{page.page_id}".replace("-", "_"), page.audience, page.html, page.title)
+            reports.append(messages.withColumns({"page_id": F.lit(page.page_id), "audience": F.lit(page.audience)}))
+        except TemplateError as fault:
+            faults.append((page.page_id, page.audience, str(fault)))
+    listed = spark.createDataFrame(faults, "page_id bigint, audience string, fault string").coalesce(1)
+    faulty = publish_table(listed, f"{run.out}/faulty_pages/as_of={run.as_of.isoformat()}")
+    shown = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_COLUMNS.items() if name in SHOWN_COLUMNS}
+    parts = [faulty.withColumns(shown), *(report.withColumn("fault", F.lit(None)) for report in reports)]
+    return reduce(DataFrame.union, (part.select("page_id", "audience", "fault", *shown) for part in parts))
 
 
-def custom_messages(lines: DataFrame, page: str, audience: str, template: Template, run: Run) -> DataFrame:
-    """One message per person of ``audience``, addressed by their first line, with ``page`` filled in as its body.
+class PagePublisher:
+    """Fills in pages for the recipients of the standard reports.
 
-    The page sees every column of ``lines``, and can include ``html_head``, ``html_tail``, ``title`` and ``as_of``.
+    A page for field staff sees their request lines, with real dates, and one for a division sees its summary rows.
+    It can use ``as_of`` and ``group_key``, and include its audience's ``html_head``, ``html_tail`` and ``title``.
     """
-    key, address = FIELD_STAFF[audience]
-    snippets = {
-        "html_head": template.html_head,
-        "html_tail": template.html_tail,
-        "title": html.escape(template.title),
-        "as_of": run.as_of.isoformat(),
-    }
-    shown = lines.select(*REP_DETAIL.shown(lines, lines.columns, run.date_formats))
-    to_addr = optional_address(F.min_by(address, "row_id")).alias("to_addr")
-    pages = render_template(shown, key, "row_id", page, run.message_rows, snippets, also=[to_addr])
-    return compose(send_or_hold(pages), key, replace(template, html_head="", html_tail=""), run)
+
+    def __init__(self, spark: SparkSession, tables: str, run: Run):
+        self._spark, self._tables, self._run = spark, tables, run
+        self._lines = read_dated_lines(spark, tables, run)
+
+    def publish(self, report: str, audience: str, page: str, title: str | None = None) -> DataFrame:
+        """Replace the run of ``report`` by this page's messages, and return them read back."""
+        templates = read_table(self._spark, self._tables, "report_templates")
+        usual = Template.load(templates, AREA if audience == ZONE else audience)
+        template = replace(usual, title=usual.title if title is None else title, html_head="", html_tail="")
+        key, rows, recipients, workbooks = self._audience(audience)
+        bodies = render_template(
+            rows,
+            key,
+            "row_id",
+            page,
+            self._run.message_rows,
+            snippets={"html_head": usual.html_head, "html_tail": usual.html_tail, "title": html.escape(template.title)},
+            values={"as_of": F.lit(self._run.as_of), "group_key": key_to_text(key)},
+            groups=recipients.withColumnRenamed("n_rows", "n_lines"),
+        )
+        messages = compose(bodies, key, template, self._run, "label" if audience == DIVISION else None)
+        if workbooks is None:
+            return publish_messages(messages, report, self._run)
+        return publish_packets(messages.withColumn("n_rows", F.col("n_lines")), workbooks, report, self._run)
+
+    def _audience(self, audience: str) -> tuple[str, DataFrame, DataFrame, Attachments | None]:
+        """The key of an audience, the rows that its pages see, its recipients and their workbooks."""
+        if audience == AREA:
+            return self._areas.key, area_lines(self._lines), self._areas.owners, self._areas
+        if audience == DIVISION:
+            return self._divisions.key, self._summary, self._divisions.owners, self._divisions
+        key, address = FIELD_STAFF[audience]
+        firsts = first_row_per_group(self._lines, [key], [address], "row_id")
+        return key, self._lines, send_or_hold(firsts.withColumn("to_addr", optional_address(address))), None
+
+    @cached_property
+    def _areas(self) -> Attachments:
+        return area_workbooks(self._lines, self._run)
+
+    @cached_property
+    def _divisions(self) -> Attachments:
+        routing = (read_table(self._spark, self._tables, name) for name in ("division_directory", "cc_rules"))
+        return division_attachments(self._lines, materialize(division_recipients(self._lines, *routing)))
+
+    @cached_property
+    def _summary(self) -> DataFrame:
+        order = F.struct("affiliate", "division_name")
+        return materialize(summarise_divisions(self._lines)).withColumn("row_id", order)

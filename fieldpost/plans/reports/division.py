@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fieldpost.concurrency import side_by_side
 from fieldpost.functions.text import html_row
 from fieldpost.operators.groups import joined_in_order
+from fieldpost.operators.skew import sift
 from fieldpost.plans.reports.details import DIVISION_DETAIL
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets, publish_quarantine
-from fieldpost.plans.reports.recipients import division_recipients
+from fieldpost.plans.reports.recipients import address_divisions
 from fieldpost.plans.reports.summary import project_summary, summarise_divisions
 from fieldpost.schema import (
     DIRECTORY_FIELDS,
@@ -23,24 +24,20 @@ from fieldpost.schema import (
     require_report_columns,
 )
 from fieldpost.settings import Run
+from fieldpost.sinks.outbox import SHOWN_COLUMNS
 from fieldpost.sources.csv_files import scan_csv_extracts
 from fieldpost.sources.extracts import Extracts
 from fieldpost.sources.tables import read_lines, read_table
 from fieldpost.sources.workbooks import scan_workbooks
 from fieldpost.storage import materialize
 
-RESULT_COLUMNS = (
-    "report as_of group_key to_addr cc_addr bcc_addr sender subject html_body attachment_path n_rows disposition "
-    "hold_reason"
-).split()
-
 
 def division_packet(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Draft one message per division of the master table, with its status summary and a workbook of its lines."""
     template = Template.load(read_table(spark, tables, "report_templates"), DIVISION)
     directory, cc_rules = read_table(spark, tables, "division_directory"), read_table(spark, tables, "cc_rules")
     messages = publish_division_packet(read_lines(spark, tables), directory, cc_rules, template, run)
-    return messages.select(*RESULT_COLUMNS)
+    return messages.select(*SHOWN_COLUMNS)
 
 
 def division_packet_from_csv(
@@ -57,7 +54,7 @@ def division_packet_from_csv(
     publish_quarantine(delivered.quarantine().unionByName(editions.quarantine()), DIVISION, run)
     directory, cc_rules = newest_directory(editions), read_table(spark, tables, "cc_rules")
     messages = publish_division_packet(delivered.ordered_lines(), directory, cc_rules, template, run)
-    return messages.select(*RESULT_COLUMNS)
+    return messages.select(*SHOWN_COLUMNS)
 
 
 def newest_directory(editions: Extracts) -> DataFrame:
@@ -81,14 +78,20 @@ def publish_division_packet(
     """
     require_report_columns(lines, DIVISION)
     require_routing_columns(directory, cc_rules)
-    divisions = materialize(division_recipients(lines, directory, cc_rules))
-    with_summary = divisions.join(_summary_html(lines), "division_code")
-    messages = compose(with_summary, "division_code", template, run, subject_prefix="label")
-    return publish_packets(messages, Attachments(divisions, "division_code", lines, DIVISION_DETAIL), DIVISION, run)
+    divisions = materialize(address_divisions(_summarised_divisions(lines), directory, cc_rules))
+    messages = compose(divisions, "division_code", template, run, subject_prefix="label")
+    return publish_packets(messages, division_attachments(lines, divisions), DIVISION, run)
+
 
+def division_attachments(lines: DataFrame, divisions: DataFrame) -> Attachments:
+    """The workbooks of these divisions. The lines of other divisions are dropped before they are shuffled."""
+    return Attachments(divisions, "division_code", sift(lines, divisions.select("division_code")), DIVISION_DETAIL)
 
-def _summary_html(lines: DataFrame) -> DataFrame:
-    """Each division's summary rows. It has one per spelling of its name and affiliate, however many lines."""
-    summary = project_summary(summarise_divisions(lines))
-    rows = joined_in_order(html_row(summary.columns), ["affiliate", "division_name"])
-    return summary.groupBy("division_code").agg(rows.alias("html"))
+
+def _summarised_divisions(lines: DataFrame) -> DataFrame:
+    """The reported divisions with their summary rows as ``html``: one per spelling of the name and the affiliate."""
+    summary = summarise_divisions(lines, row_count="n_rows")
+    rows = joined_in_order(html_row(project_summary(summary).columns), ["affiliate", "division_name"])
+    return summary.groupBy("division_code").agg(
+        F.min("affiliate").alias("affiliate"), F.max("n_rows").alias("n_rows"), rows.alias("html")
+    )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import html
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpost.concurrency import side_by_side
 from fieldpost.functions.mail import (
+    MAX_NAME_BYTES,
     attachment_folder,
     attachment_name,
     attachment_path,
@@ -19,12 +20,14 @@ from fieldpost.functions.mail import (
     subject_line,
 )
 from fieldpost.functions.text import key_to_text
-from fieldpost.operators.ordering import page_numbers
+from fieldpost.guards import refuse
+from fieldpost.operators.ordering import page_count, page_numbers
 from fieldpost.plans.reports.details import Detail
 from fieldpost.settings import Run
-from fieldpost.sinks.outbox import outbox_path, read_run, run_path, staged_run, write_outbox
+from fieldpost.sinks.outbox import outbox_path, run_path, write_outbox
 from fieldpost.sinks.workbooks import export_workbooks
-from fieldpost.storage import publish_table, publishing
+from fieldpost.sources.tables import read_table, table_path
+from fieldpost.storage import Folder, publish_table
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,13 @@ class Attachments:
     lines: DataFrame
     detail: Detail
 
+    def writer(self, run: Run) -> Callable[[str], DataFrame]:
+        """A function that writes the workbooks to a folder. If a label is too long for a file name, this raises."""
+        longest = continued_name(attachment_name("label", self.key), page_count("n_rows", run.sheet_rows))
+        unnameable = self.owners.where(F.length(longest) > MAX_NAME_BYTES).select(self.key)
+        refuse(unnameable, f"a workbook's name would be over {MAX_NAME_BYTES} bytes for {self.key}")
+        return partial(self.write, run=run)
+
     def write(self, folder: str, run: Run) -> DataFrame:
         named = self.owners.withColumn("file_name", attachment_name("label", self.key))
         shown = self.lines.select(*dict.fromkeys(["row_id", self.key, *self.detail.headings]))
@@ -69,6 +79,13 @@ class Attachments:
         return export_workbooks(shown, named, self.key, cells, "row_id", folder, run.sheet_rows)
 
 
+def usual_sender(spark: SparkSession, tables: str, report: str) -> str | None:
+    """The sender of a standard report, for other messages to the same people. Without templates there is none."""
+    if not Folder(spark, table_path(tables, "report_templates")).exists():
+        return None
+    return Template.load(read_table(spark, tables, "report_templates"), report).sender
+
+
 def compose(groups: DataFrame, key: str, template: Template, run: Run, subject_prefix: str | None = None) -> DataFrame:
     """Turn one row per recipient, or per part of a long message, into messages.
 
@@ -96,22 +113,14 @@ def publish_messages(messages: DataFrame, report: str, run: Run) -> DataFrame:
 
 
 def publish_packets(messages: DataFrame, attachments: Attachments, report: str, run: Run) -> DataFrame:
-    """Replace this report's workbooks and messages, and return the messages read back.
-
-    Both are staged before either is published, and the workbooks go first. So a failure leaves the
-    earlier run as it was, and no message is seen before its workbooks are complete.
-    """
-    spark = messages.sparkSession
-    run = run.placed(spark)
+    """Replace this report's workbooks and messages as one, and return the messages read back."""
+    run = run.placed(messages.sparkSession)
+    write_workbooks = attachments.writer(run)
     first = attachment_path(report, run.as_of, "label", attachments.key)
     books = F.transform(page_numbers("n_rows", run.sheet_rows), lambda book_no: continued_name(first, book_no))
     with_paths = messages.withColumns({"attachment_path": first, "attachments": books})
-    with (
-        staged_run(spark, outbox_path(run.out), report, run.as_of) as stage_messages,
-        publishing(spark, f"{run.out}/{attachment_folder(report, run.as_of)}") as folder,
-    ):
-        side_by_side(spark, lambda: attachments.write(folder, run), lambda: stage_messages(with_paths))
-    return read_run(spark, outbox_path(run.out), report, run.as_of)
+    folder = f"{run.out}/{attachment_folder(report, run.as_of)}"
+    return write_outbox(with_paths, outbox_path(run.out), report, run.as_of, {folder: write_workbooks})
 
 
 def publish_quarantine(quarantine: DataFrame, report: str, run: Run) -> None:

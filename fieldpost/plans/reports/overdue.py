@@ -11,8 +11,9 @@ from fieldpost.functions.lines import OPEN
 from fieldpost.functions.text import html_row
 from fieldpost.operators.filters import filter_in, filter_present
 from fieldpost.operators.groups import joined_in_order, top_rows_per_group
-from fieldpost.plans.reports.messages import Template, compose, publish_messages
+from fieldpost.plans.reports.messages import Template, compose, publish_messages, usual_sender
 from fieldpost.plans.reports.recipients import area_lines, area_recipients, send_or_hold
+from fieldpost.schema import AREA
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines
 from fieldpost.storage import materialize
@@ -27,7 +28,8 @@ def overdue_escalation_digest(spark: SparkSession, tables: str, run: Run = Run()
     listed = oldest.groupBy("area_mgr_code", "to_addr").agg(
         joined_in_order(html_row(_TABLE), ["position"]).alias("html"), F.count("*").alias("n_rows")
     )
-    template = Template.plain("Overdue sample requests on", "These requests have waited longest.", _TABLE.values())
+    title, intro = "Overdue sample requests on", "These requests have waited longest."
+    template = Template.plain(title, intro, _TABLE.values(), usual_sender(spark, tables, AREA))
     publish_messages(compose(send_or_hold(listed), "area_mgr_code", template, run), OVERDUE, run)
     return oldest
 

@@ -64,14 +64,18 @@ def reported_divisions(lines: DataFrame) -> DataFrame:
 
 
 def division_recipients(lines: DataFrame, directory: DataFrame, cc_rules: DataFrame) -> DataFrame:
-    """One row per reported division, addressed and labelled from the directory. Its code is the fallback label."""
-    routed = route_by_directory(reported_divisions(lines), directory, "division_code")
+    """One row per reported division, addressed and labelled."""
+    return address_divisions(reported_divisions(lines), directory, cc_rules)
+
+
+def address_divisions(divisions: DataFrame, directory: DataFrame, cc_rules: DataFrame) -> DataFrame:
+    """Address and label divisions from the directory, with copies by ``affiliate``. The code is the fallback label."""
+    routed = route_by_directory(divisions, directory, "division_code")
     return route_cc_rules(routed, cc_rules, "affiliate").select(
-        "division_code",
+        *divisions.drop("affiliate").columns,
         "to_addr",
         "cc_addr",
         F.coalesce("directory_name", key_to_text("division_code")).alias("label"),
-        "n_rows",
         F.when(F.col("hold_reason").isNull(), DRAFT).otherwise(HOLD).alias("disposition"),
         "hold_reason",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldpost.operators.groups import join_parts, render_html_rows
+from fieldpost.operators.groups import render_html_rows
 from fieldpost.plans.reports.details import REP_DETAIL, REP_TABLE
 from fieldpost.plans.reports.messages import Template, compose, publish_messages, publish_quarantine
 from fieldpost.plans.reports.recipients import rep_recipients
@@ -37,9 +37,8 @@ def publish_rep_digest(lines: DataFrame, template: Template, run: Run) -> DataFr
 
 
 def rep_messages(lines: DataFrame, template: Template, run: Run) -> DataFrame:
-    """The rep messages. A rep with more than ``run.message_rows`` lines gets them in several parts."""
+    """One message per rep, however many lines they have, unless ``run.message_rows`` asks for parts."""
     require_report_columns(lines, REP)
     cells = REP_DETAIL.shown(lines, REP_TABLE, run.date_formats)
-    rendered = render_html_rows(lines, ["rep_code"], cells, ["row_id"], run.message_rows)
-    parts = join_parts(rep_recipients(lines), rendered, "rep_code", "n_rows", run.message_rows)
+    parts = render_html_rows(lines, ["rep_code"], cells, ["row_id"], run.message_rows, rep_recipients(lines))
     return compose(parts, "rep_code", template, run)

@@ -38,32 +38,36 @@ def run_all_reports(spark: SparkSession, tables: str, run: Run = Run(), reports:
         raise ValueError(f"choose one or more of {', '.join(REPORTS)}, not {reports}")
     run = run.placed(spark)
     snapshots = {report: _snapshot(spark, tables, report, run) for report in reports}
-    publishers = _checked_publishers(spark, tables, reports)
-    steps = [partial(_run_once, spark, report, publishers[report], snapshots[report], run) for report in reports]
+    lines, publishers = read_lines(spark, tables), report_publishers(spark, tables, reports)
+    require_report_columns(lines, *reports)
+    steps = [
+        partial(_run_once, spark, report, partial(publishers[report], lines), snapshots[report], run)
+        for report in reports
+    ]
     return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
 
 
 def control_totals(messages: DataFrame) -> DataFrame:
     """Messages, lines and workbooks per disposition, for one run in the outbox."""
     return messages.groupBy("disposition").agg(
-        F.count_if(F.col("part_no") == 1).alias("n_messages"),
+        F.count("*").alias("n_messages"),
         F.sum("n_rows").alias("n_lines"),
         F.sum(F.size("attachments")).alias("n_workbooks"),
     )
 
 
-def _checked_publishers(
-    spark: SparkSession, tables: str, reports: Sequence[str]
-) -> dict[str, Callable[[Run], DataFrame]]:
-    """Open and check the inputs of all chosen reports, so that a bad input stops the run before it writes."""
-    lines, templates = read_lines(spark, tables), read_table(spark, tables, "report_templates")
-    require_report_columns(lines, *reports)
-    publishers = {REP: partial(publish_rep_digest, lines), AREA: partial(publish_area_packet, lines)}
+def report_publishers(spark: SparkSession, tables: str, reports: Sequence[str]) -> dict[str, Callable[..., DataFrame]]:
+    """For each report, a function of ``lines`` and ``run`` that publishes it.
+
+    The settings in ``tables`` are opened and checked here, so that a bad one stops a run before it writes.
+    """
+    templates = read_table(spark, tables, "report_templates")
+    publishers = {REP: publish_rep_digest, AREA: publish_area_packet}
     if DIVISION in reports:
         directory, cc_rules = read_table(spark, tables, "division_directory"), read_table(spark, tables, "cc_rules")
         require_routing_columns(directory, cc_rules)
-        publishers[DIVISION] = partial(publish_division_packet, lines, directory, cc_rules)
-    return {report: partial(publishers[report], Template.load(templates, report)) for report in reports}
+        publishers[DIVISION] = partial(publish_division_packet, directory=directory, cc_rules=cc_rules)
+    return {report: partial(publishers[report], template=Template.load(templates, report)) for report in reports}
 
 
 def _snapshot(spark: SparkSession, tables: str, report: str, run: Run) -> str:
@@ -72,11 +76,11 @@ def _snapshot(spark: SparkSession, tables: str, report: str, run: Run) -> str:
 
 
 def _run_once(
-    spark: SparkSession, report: str, publish: Callable[[Run], DataFrame], snapshot: str, run: Run
+    spark: SparkSession, report: str, publish: Callable[..., DataFrame], snapshot: str, run: Run
 ) -> DataFrame:
     record = run_path(f"{run.out}/runs", report, run.as_of)
     if not _is_finished(spark, record, snapshot):
-        publish_table(control_totals(publish(run)).withColumn("snapshot", F.lit(snapshot)), record)
+        publish_table(control_totals(publish(run=run)).withColumn("snapshot", F.lit(snapshot)), record)
     return read_published(spark, record, _RECORD_SCHEMA).drop("snapshot").select(F.lit(report).alias("report"), "*")
 
 

@@ -20,14 +20,15 @@ def division_summary(spark: SparkSession, tables: str) -> DataFrame:
     return project_summary(with_ordered_subtotals(summarise_divisions(read_lines(spark, tables))))
 
 
-def summarise_divisions(lines: DataFrame) -> DataFrame:
+def summarise_divisions(lines: DataFrame, row_count: str | None = None) -> DataFrame:
     """The twelve measures for each affiliate, division code and division name.
 
     Reps, doctors and raised requests are counted on the row's own lines. The nine other measures
-    belong to the division code as a whole, so a code with two names shows them on both rows.
+    belong to the division code as a whole, so a code with two names shows them on both rows. The same
+    holds for the number of lines, which is added under the name ``row_count`` if one is given.
     """
     participation = distinct_counts(lines, SUMMARY_KEYS, PARTICIPATION)
-    by_class = conditional_distinct_counts(lines, ["division_code"], "request_id", request_classes())
+    by_class = conditional_distinct_counts(lines, ["division_code"], "request_id", request_classes(), row_count)
     return attach_measures(participation, by_class, ["division_code"])
 
 

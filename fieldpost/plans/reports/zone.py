@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldpost.functions.text import key_or_none
 from fieldpost.operators.counts import count_measures
 from fieldpost.operators.filters import filter_present, filter_valid_recipient
-from fieldpost.operators.groups import first_row_per_group, join_parts, render_html_rows
+from fieldpost.operators.groups import first_row_per_group, render_html_rows
 from fieldpost.plans.measures import MEASURE_HEADINGS, MEASURE_NAMES, status_measures
 from fieldpost.plans.reports.details import AREA_DETAIL, AREA_SHEET
 from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets
@@ -38,8 +38,9 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     zones = materialize(_zone_recipients(kept, areas))
 
     template = Template.plain(area_template.title, _INTRO, _TABLE.values(), area_template.sender)
-    rendered = render_html_rows(areas, [_KEY], list(_TABLE), ["area_mgr_code"], run.message_rows).drop("n_rows")
-    messages = compose(join_parts(zones, rendered, _KEY, "n_areas", run.message_rows), _KEY, template, run)
+    by_areas = zones.withColumns({"n_lines": F.col("n_rows"), "n_rows": F.col("n_areas")})
+    rendered = render_html_rows(areas, [_KEY], list(_TABLE), ["area_mgr_code"], run.message_rows, by_areas)
+    messages = compose(rendered.withColumn("n_rows", F.col("n_lines")), _KEY, template, run)
     publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL), ZONE, run)
     return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", "n_rows", *MEASURE_NAMES)
 

@@ -93,6 +93,8 @@ class MissingColumnsError(ValueError):
 
 def fields_needed_by(*reports: str) -> tuple[Field, ...]:
     """The request fields without which one of ``reports`` cannot be made."""
+    if unknown := set(reports) - set(REPORTS):
+        raise ValueError(f"choose among {', '.join(REPORTS)}, not {', '.join(sorted(unknown))}")
     return tuple(field for field in REQUEST_FIELDS if set(field.needed_by) & set(reports))
 
 

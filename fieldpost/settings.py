@@ -22,7 +22,7 @@ class Run:
     out: the folder that receives tables and files; by default a new one in the shared folder.
     date_formats: the accepted spellings of a date, as Spark datetime patterns. The first that fits wins.
     sheet_rows: lines per workbook. A longer attachment continues in further workbooks.
-    message_rows: the most table rows in one message body. A longer table is sent in several small parts.
+    message_rows: if given, a longer table is sent in several messages of exactly that many rows, and a last one.
     every: how often a stream looks for new input, such as ``"1 minute"``. Without it, it catches up and stops.
     """
 
@@ -30,13 +30,13 @@ class Run:
     out: str | None = None
     date_formats: tuple[str, ...] = DATE_FORMATS
     sheet_rows: int = SHEET_ROWS
-    message_rows: int = SHEET_ROWS
+    message_rows: int | None = None
     every: str | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.sheet_rows <= SHEET_ROWS:
             raise ValueError(f"sheet_rows must be between 1 and {SHEET_ROWS}, not {self.sheet_rows}")
-        if self.message_rows < 1:
+        if self.message_rows is not None and self.message_rows < 1:
             raise ValueError(f"message_rows must be positive, not {self.message_rows}")
 
     def placed(self, spark: SparkSession) -> Run:

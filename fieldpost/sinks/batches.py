@@ -8,13 +8,17 @@ therefore computes the same rows on every attempt.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fieldpost.operators.groups import last_row_per_group
-from fieldpost.storage import Folder, publishing, read_published
+from fieldpost.operators.skew import sift
+from fieldpost.storage import Folder, materialize, publishing, read_published
+
+_FOLDED = "folded_"
 
 
 class BatchTable:
@@ -62,16 +66,18 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key.
 
-    A batch writes only the rows that it changes, so its cost follows the batch and not the table.
-    Every ``snapshot_every`` batches the changes are folded into a snapshot, which keeps reads short.
+    A batch writes only the rows that it changes. Every ``fold_every`` batches those files are folded into one sorted
+    segment, every ``fold_every`` such segments into a larger one, and so on. So a row is rewritten only a logarithmic
+    number of times, a read opens few segments, and it skips the row groups outside the range of keys that it wants.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 8):
+        if fold_every < 2:
+            raise ValueError(f"fold_every must be at least 2, not {fold_every}")
         columns = StructType.fromDDL(schema)
-        self._keys, self._columns, self._snapshot_every = list(keys), columns.fieldNames(), snapshot_every
-        change = StructType([*columns, StructField("removed", BooleanType())])
-        self._changes = BatchTable(spark, f"{path}/changes", change)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", columns)
+        self._spark, self._path, self._fold_every = spark, path, fold_every
+        self._keys, self._columns = list(keys), columns.fieldNames()
+        self._change = StructType([*columns, StructField("removed", BooleanType())])
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Store the new row of each changed key, and return the changes read back.
@@ -81,25 +87,49 @@ class KeyedTable:
         changes = rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
         if replacing is not None:
             changes = changes.join(replacing.select(*self._keys), self._keys, "full").fillna(True, ["removed"])
-        written = self._changes.write(batch, changes)
-        if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.write(batch, self._merge(batch + 1, self._last_snapshot(batch), None))
+        written, level = self._level(0).write(batch, changes), 0
+        while (batch + 1) % self._fold_every ** (level + 1) == 0:
+            level += 1
+        if level:
+            earlier = self._segments(batch)
+            folded = [versions for own, versions in earlier.items() if own < level]
+            latest = self._latest(reduce(DataFrame.unionByName, folded, written.withColumn("batch", F.lit(batch))))
+            # A withdrawal must be remembered for as long as an older segment may hold the key.
+            kept = latest if len(folded) < len(earlier) else latest.where(~F.col("removed"))
+            self._level(level).write(batch, kept.orderBy(*self._keys))
         return written
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``only`` holds key columns and narrows the read to them."""
-        return self._merge(before, self._last_snapshot(before), only)
-
-    def _last_snapshot(self, before: int | None) -> int:
-        return max(self._snapshots.batches(before), default=-1)
+        """The current rows, or those before a batch.
 
-    def _merge(self, before: int | None, snapshot: int, only: DataFrame | None) -> DataFrame:
-        versions = self._changes.read(before, after=snapshot)
-        if snapshot >= 0:
-            folded = self._snapshots.read_batch(snapshot)
-            versions = versions.unionByName(folded.withColumns({"removed": F.lit(False), "batch": F.lit(snapshot)}))
+        ``only`` holds the first key column, or several, and narrows the read to them. The other rows are dropped in
+        the scan, so what is shuffled follows ``only`` and not the table.
+        """
+        segments = list(self._segments(before).values())
+        if not segments:
+            return self._level(0).read(before).select(*self._columns)
+        versions = reduce(DataFrame.unionByName, segments)
         if only is not None:
-            versions = versions.join(only, only.columns, "left_semi")
+            only, first = materialize(only.distinct()), self._keys[0]
+            versions = sift(versions.where(F.col(first).between(*only.agg(F.min(first), F.max(first)).first())), only)
+        current = self._latest(versions).where(~F.col("removed"))
+        return (current if only is None else current.join(only, only.columns, "left_semi")).select(*self._columns)
+
+    def _level(self, level: int) -> BatchTable:
+        name = f"{_FOLDED}{level}" if level else "changes"
+        return BatchTable(self._spark, f"{self._path}/{name}", self._change)
+
+    def _segments(self, before: int | None) -> dict[int, DataFrame]:
+        """By level, the rows of the fewest segments that cover all batches before a number."""
+        names = Folder(self._spark, self._path).child_names()
+        levels = [int(name.removeprefix(_FOLDED)) for name in names if name.startswith(_FOLDED)]
+        segments, covered = {}, -1
+        for level in sorted([0, *levels], reverse=True):
+            table = self._level(level)
+            if (last := max(table.batches(before), default=-1)) > covered:
+                segments[level], covered = table.read(before, after=covered), last
+        return segments
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self._keys]
-        latest = last_row_per_group(versions, self._keys, values, ["batch"])
-        return latest.where(~F.col("removed")).select(*self._columns)
+        return last_row_per_group(versions, self._keys, values, ["batch"])

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import io
 import posixpath
-from email.header import Header, decode_header, make_header
+from collections.abc import Iterator
+from email import policy
 from email.parser import HeaderParser
 from functools import partial
+from itertools import batched, takewhile
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,16 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldpost.operators.ordering import page_numbers
+from fieldpost.functions.mail import listed_addresses
 from fieldpost.operators.skew import shuffle_tasks
-from fieldpost.sinks.outbox import DRAFT, HOLD
+from fieldpost.sinks.outbox import DRAFT
 from fieldpost.sinks.task_files import TaskFolder, readable_by_tasks, writable_by_tasks
 from fieldpost.sinks.xlsx import WORKBOOK_MEDIA_TYPE, count_data_rows
 from fieldpost.sources.files import Batches, scan_files
 from fieldpost.storage import publishing
 
-_ADDRESS_HEADERS = {"sender": "From", "to_addr": "To", "cc_addr": "Cc", "bcc_addr": "Bcc"}
-_PLAIN_HEADERS = {**_ADDRESS_HEADERS, "group_key": "X-Report-Key"}
+_RECIPIENT_HEADERS = {"to_addr": "To", "cc_addr": "Cc", "bcc_addr": "Bcc"}
+
+# Where a stored list is not what its standard header says, these keep it as it was. Blind copies are never repeated.
+_AS_LISTED_HEADERS = {"to_addr": "X-Listed-To", "cc_addr": "X-Listed-Cc"}
 
 # Every part is in base64, which has no underscore, so this boundary cannot occur inside one.
 _BOUNDARY = "=_next_part"
@@ -31,50 +36,69 @@ _BOUNDARY = "=_next_part"
 # A multiple of 57, the number of bytes on one line of base64.
 _CHUNK_BYTES = 57 * 16_384
 
+# So many characters of any script fit into one encoded word of a header.
+_WORD_CHARACTERS = 10
+
 _DECODED_MAIL = pa.schema(
     [
-        *((name, pa.string()) for name in ("file_name", *_PLAIN_HEADERS, "subject", "html_body")),
+        *((name, pa.string()) for name in ("file_name", "group_key", "sender", *_AS_LISTED_HEADERS)),
+        *((name, pa.string()) for name in ("to_addrs", "cc_addrs", "bcc_addrs", "subject", "html_body")),
+        ("is_draft", pa.bool_()),
         ("n_attachments", pa.int64()),
-        ("n_rows", pa.int64()),
+        ("n_attached_rows", pa.int64()),
     ]
 )
 
 
-def write_mail_files(messages: DataFrame, out: str, folder: str, max_attachments: int = 8) -> int:
-    """Replace ``folder`` by one file per outbox message that is not held, and return how many there are.
+def write_mail_files(messages: DataFrame, out: str, folder: str) -> int:
+    """Replace ``folder`` by one file for each of these outbox messages, and return how many there are.
 
-    ``out`` is the folder that the messages' attachment paths start from. Attachments are streamed
-    from there into the mail file, and never pass through a shuffle. A message with more than
-    ``max_attachments`` is repeated in further files that carry the rest.
+    ``out`` is the folder that the messages' attachment paths start from. Attachments, however many, are streamed
+    from there into the mail file and never pass through a shuffle. Drafts, and messages without a recipient, are
+    marked so that a mail client opens them for editing.
     """
     spark = messages.sparkSession
-    file_no = F.col("file_no")
-    file_numbers = page_numbers(F.greatest(F.size("attachments"), F.lit(1)), max_attachments)
-    files = messages.where(F.col("disposition") != HOLD).withColumn("file_no", F.explode(file_numbers))
-    name = F.concat_ws("-", "report", F.url_encode("group_key"), "part_no", F.when(file_no > 1, file_no))
-    ready = files.select(
+    name = F.concat_ws("-", "report", F.url_encode("group_key"), "part_no")
+    ready = messages.select(
         F.concat(name, F.lit(".eml")).alias("file_name"),
-        *(_one_line(column).alias(column) for column in _PLAIN_HEADERS),
+        *(F.trim(_one_line(column)).alias(column) for column in ("group_key", "sender", *_AS_LISTED_HEADERS)),
+        *(listed_addresses(column).alias(header) for column, header in _RECIPIENT_HEADERS.items()),
         F.date_format("as_of", "EEE, dd MMM yyyy '00:00:00 -0000'").alias("date"),
         (F.col("disposition") == DRAFT).alias("is_draft"),
-        "subject",
-        "html_body",
-        F.slice("attachments", (file_no - 1) * max_attachments + 1, max_attachments).alias("attachments"),
+        _one_line("subject").alias("subject"),
+        F.col("html_body").cast("binary"),
+        "attachments",
     )
     with publishing(spark, folder) as staged, writable_by_tasks(spark, staged) as target:
         write = partial(_write_files, source=readable_by_tasks(spark, out), target=target)
         return ready.repartition(shuffle_tasks(spark), "file_name").mapInArrow(write, "file_name string").count()
 
 
+def missing_attachments(messages: DataFrame, out: str) -> DataFrame:
+    """The ``path`` of each attachment of these messages that is not in ``out``."""
+    source = readable_by_tasks(messages.sparkSession, out)
+
+    def keep_missing(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(pa.array(source.lacks(batch["path"].to_pylist()), pa.bool_()))
+
+    return messages.select(F.explode("attachments").alias("path")).mapInArrow(keep_missing, "path string")
+
+
 def read_mail_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the mail files written to a folder, counting the attached workbooks and the data rows in them."""
-    files = scan_files(spark, folder, "eml").select("file_name", "content").coalesce(shuffle_tasks(spark))
-    return files.mapInArrow(_decode_files, from_arrow_schema(_DECODED_MAIL))
+    """Decode the mail files written to a folder, counting the attached workbooks and the data rows in them.
+
+    ``to_addrs``, ``cc_addrs`` and ``bcc_addrs`` are the addresses that the standard parser finds, joined by commas.
+    ``to_addr`` and ``cc_addr`` are the lists as they were stored. A task holds one attachment at a time.
+    """
+    names = scan_files(spark, folder, "eml").select("file_name").coalesce(shuffle_tasks(spark))
+    decode = partial(_decode_files, source=readable_by_tasks(spark, folder))
+    return names.mapInArrow(decode, from_arrow_schema(_DECODED_MAIL))
 
 
 def _one_line(column: str) -> Column:
     """A line break in a header value would start a header of the data's choosing."""
-    return F.trim(F.translate(column, "\r\n", ""))
+    return F.translate(column, "\r\n", "")
 
 
 def _write_files(batches: Batches, source: TaskFolder, target: TaskFolder) -> Batches:
@@ -86,51 +110,80 @@ def _write_files(batches: Batches, source: TaskFolder, target: TaskFolder) -> Ba
 
 
 def _write_message(stream: BinaryIO, message: dict, source: TaskFolder) -> None:
-    headers = {header: message[column] for column, header in _PLAIN_HEADERS.items()}
-    headers["Subject"] = Header(message["subject"] or "", "utf-8", header_name="Subject").encode(linesep="\r\n")
-    headers["Date"] = message["date"]
-    headers["X-Unsent"] = "1" if message["is_draft"] else None
-    headers["MIME-Version"] = "1.0"
-    headers["Content-Type"] = f'multipart/mixed; boundary="{_BOUNDARY}"'
-    _write_lines(stream, *(f"{name}: {value}" for name, value in headers.items() if value is not None), "")
-
-    _start_part(stream, 'Content-Type: text/html; charset="utf-8"')
-    stream.write(_base64((message["html_body"] or "").encode()))
+    _write_lines(stream, *(f"{name}: {value}" for name, value in _headers(message).items() if value is not None), "")
+    _write_part(stream, io.BytesIO(message["html_body"] or b""), 'Content-Type: text/html; charset="utf-8"')
     for path in message["attachments"]:
         disposition = f'Content-Disposition: attachment; filename="{posixpath.basename(path)}"'
-        _start_part(stream, f"Content-Type: {WORKBOOK_MEDIA_TYPE}", disposition)
         with source.open(path) as workbook:
-            while chunk := workbook.read(_CHUNK_BYTES):
-                stream.write(_base64(chunk))
+            _write_part(stream, workbook, f"Content-Type: {WORKBOOK_MEDIA_TYPE}", disposition)
     _write_lines(stream, f"--{_BOUNDARY}--")
 
 
-def _start_part(stream: BinaryIO, *headers: str) -> None:
+def _headers(message: dict) -> dict[str, str | None]:
+    headers = {"From": message["sender"]}
+    for column, header in _RECIPIENT_HEADERS.items():
+        headers[header] = ",\r\n ".join(message[header]) or None
+        if column in _AS_LISTED_HEADERS and message[column] != (",".join(message[header]) or None):
+            headers[_AS_LISTED_HEADERS[column]] = _encoded_words(message[column])
+    return {
+        **headers,
+        "Subject": _encoded_words(message["subject"] or ""),
+        "Date": message["date"],
+        "X-Report-Key": message["group_key"],
+        "X-Unsent": "1" if message["is_draft"] or not message["To"] else None,
+        "MIME-Version": "1.0",
+        "Content-Type": f'multipart/mixed; boundary="{_BOUNDARY}"',
+    }
+
+
+def _encoded_words(text: str) -> str:
+    """Any text as a folded header value that readers decode to exactly that text."""
+    words = (base64.b64encode("".join(word).encode()).decode() for word in batched(text, _WORD_CHARACTERS))
+    return "\r\n ".join(f"=?utf-8?b?{word}?=" for word in words)
+
+
+def _write_part(stream: BinaryIO, content: BinaryIO, *headers: str) -> None:
     _write_lines(stream, f"--{_BOUNDARY}", *headers, "Content-Transfer-Encoding: base64", "")
+    while chunk := content.read(_CHUNK_BYTES):
+        stream.write(base64.encodebytes(chunk).replace(b"\n", b"\r\n"))
 
 
 def _write_lines(stream: BinaryIO, *lines: str) -> None:
     stream.write("".join(f"{line}\r\n" for line in lines).encode())
 
 
-def _base64(data: bytes) -> bytes:
-    return base64.encodebytes(data).replace(b"\n", b"\r\n")
-
-
-def _decode_files(batches: Batches) -> Batches:
+def _decode_files(batches: Batches, source: TaskFolder) -> Batches:
     for batch in batches:
-        decoded = [{"file_name": name.as_py(), **_decode(content.as_py())} for name, content in zip(*batch.columns)]
-        yield pa.RecordBatch.from_pylist(decoded, _DECODED_MAIL)
+        for name in batch["file_name"].to_pylist():
+            with io.BufferedReader(source.open(name)) as file:
+                yield pa.RecordBatch.from_pylist([{"file_name": name, **_decode(file)}], _DECODED_MAIL)
 
 
-def _decode(content: bytes) -> dict:
-    head, *parts, _ = content.split(f"\r\n--{_BOUNDARY}".encode())
-    message = HeaderParser().parsestr(head.decode())
-    body, *workbooks = (base64.b64decode(part.partition(b"\r\n\r\n")[2]) for part in parts)
+def _decode(file: BinaryIO) -> dict:
+    message = HeaderParser(policy=policy.default).parsestr(_up_to_boundary(file).decode())
+    found = {
+        column: ",".join(address.addr_spec for address in message[header].addresses) if header in message else None
+        for column, header in _RECIPIENT_HEADERS.items()
+    }
+    parts = _parts(file)
+    body, row_counts = next(parts).decode(), list(map(count_data_rows, parts))
     return {
-        **{column: message[header] for column, header in _PLAIN_HEADERS.items()},
-        "subject": str(make_header(decode_header(message["Subject"]))),
-        "html_body": body.decode(),
-        "n_attachments": len(workbooks),
-        "n_rows": sum(map(count_data_rows, workbooks)),
+        "group_key": message["X-Report-Key"],
+        "sender": message["From"],
+        **{column: message.get(header, found[column]) for column, header in _AS_LISTED_HEADERS.items()},
+        **{f"{column}s": addresses for column, addresses in found.items()},
+        "subject": message["Subject"],
+        "html_body": body,
+        "is_draft": "X-Unsent" in message,
+        "n_attachments": len(row_counts),
+        "n_attached_rows": sum(row_counts),
     }
+
+
+def _parts(file: BinaryIO) -> Iterator[bytes]:
+    while part := _up_to_boundary(file):
+        yield base64.b64decode(part.partition(b"\r\n\r\n")[2])
+
+
+def _up_to_boundary(file: BinaryIO) -> bytes:
+    return b"".join(takewhile(lambda line: not line.startswith(b"--"), file))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.commits import committing, finish_commits
+from fieldpost.concurrency import side_by_side
 from fieldpost.schema import require_columns
-from fieldpost.storage import publishing, read_published
 
 SEND, DRAFT, HOLD = "send", "draft", "hold"
 
@@ -30,6 +31,7 @@ MESSAGE_COLUMNS = {
     "disposition": "string",
     "hold_reason": "string",
 }
+SHOWN_COLUMNS = ["report", "as_of", *(name for name in MESSAGE_COLUMNS if name not in ("part_no", "attachments"))]
 
 _REQUIRED = ("group_key", "to_addr", "n_rows", "disposition")
 _DEFAULTS = {"part_no": 1, "attachments": []}
@@ -58,28 +60,36 @@ def run_path(table: str, report: str, as_of: date) -> str:
     return f"{table}/report={report}/as_of={as_of.isoformat()}"
 
 
-def write_outbox(messages: DataFrame, outbox: str, report: str, as_of: date) -> DataFrame:
-    """Replace the messages of one report and run date, even by none, and return them read back."""
-    with staged_run(messages.sparkSession, outbox, report, as_of) as stage:
-        stage(messages)
-    return read_run(messages.sparkSession, outbox, report, as_of)
+def write_outbox(
+    messages: DataFrame,
+    outbox: str,
+    report: str,
+    as_of: date,
+    attachments: Mapping[str, Callable[[str], object]] | None = None,
+) -> DataFrame:
+    """Replace the messages of one report and run date, even by none, and return them read back.
 
-
-@contextmanager
-def staged_run(spark: SparkSession, outbox: str, report: str, as_of: date) -> Iterator[Callable[[DataFrame], None]]:
-    """Yield a function that stages messages. They replace the run only when the block has succeeded."""
-    with publishing(spark, run_path(outbox, report, as_of)) as staged:
-        yield lambda messages: _stored_form(messages).write.mode("append").options(**_PARQUET_OPTIONS).parquet(staged)
+    ``attachments`` maps each folder that belongs to the run to a function that fills a staging folder for it. All
+    are committed together with the messages. After a stop at any step, the readers below find one whole run, and a
+    tool that only lists the outbox never sees a message without its attachments.
+    """
+    spark, stored = messages.sparkSession, _stored_form(messages).write.mode("append").options(**_PARQUET_OPTIONS)
+    writers = {run_path(outbox, report, as_of): stored.parquet, **(attachments or {})}
+    with committing(spark, outbox, list(writers)) as staged:
+        side_by_side(spark, *map(partial, writers.values(), staged))
+    return read_run(spark, outbox, report, as_of)
 
 
 def read_run(spark: SparkSession, outbox: str, report: str, as_of: date) -> DataFrame:
     """The messages of one report and run date."""
-    messages = read_published(spark, run_path(outbox, report, as_of), _FILE_SCHEMA)
+    finish_commits(spark, outbox)
+    messages = spark.read.schema(_FILE_SCHEMA).parquet(run_path(outbox, report, as_of))
     return messages.select(F.lit(report).alias("report"), F.lit(as_of).alias("as_of"), "*")
 
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """The messages of all runs. A filter on ``report`` or ``as_of`` skips the other runs' folders."""
+    finish_commits(spark, outbox)
     messages = spark.read.schema(f"{_FILE_SCHEMA}, report string, as_of date").parquet(outbox)
     return messages.select("report", "as_of", *MESSAGE_COLUMNS)
 

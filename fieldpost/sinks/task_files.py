@@ -1,10 +1,10 @@
-"""Files that tasks write themselves, for formats that Spark has no writer for."""
+"""Files that tasks open themselves, for formats that Spark cannot write or cannot split."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -41,6 +41,10 @@ class TaskFolder:
         system, root = self._location
         return system.open_input_file(f"{root}/{name}")
 
+    def lacks(self, names: Sequence[str]) -> list[bool]:
+        system, root = self._location
+        return [not entry.is_file for entry in system.get_file_info([f"{root}/{name}" for name in names])]
+
     @cached_property
     def _location(self) -> tuple[FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(self.uri).groups("")

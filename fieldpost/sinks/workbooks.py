@@ -22,7 +22,7 @@ from fieldpost.functions.mail import continued_name
 from fieldpost.functions.text import ColumnOrName, as_column
 from fieldpost.operators.filters import filter_present
 from fieldpost.operators.layout import numeric_columns
-from fieldpost.operators.ordering import number_across_tasks, page_count, page_numbers
+from fieldpost.operators.ordering import number_by_ranges, page_count, page_numbers
 from fieldpost.operators.skew import HotGroups, max_group_rows
 from fieldpost.schema import Field
 from fieldpost.sinks.task_files import TaskFolder, writable_by_tasks
@@ -93,7 +93,7 @@ def _place_rows(rows: DataFrame, hot: HotGroups, order_by: str, max_rows: int) -
         "book_no": page_count("position", max_rows),
         "sheet_row": (F.col("position") - 1) % max_rows + FIRST_DATA_ROW,
     }
-    numbered = number_across_tasks(oversized, hot.keys, [order_by])
+    numbered = number_by_ranges(oversized, hot.keys, [order_by])
     return placed.unionByName(numbered.withColumns(places).select(*placed.columns))
 
 

@@ -1,18 +1,22 @@
-"""A folder of delivered files as a table: ``file_id``, ``file_name``, ``modificationTime``, ``length``, ``content``.
+"""A folder of delivered files as a table with a row for each file, empty ones included.
 
+The columns are ``file_id``, ``file_name``, ``path``, ``modificationTime``, ``length`` and ``content``.
 ``file_id`` gives the order of delivery. A file named ``<number>__<anything>`` has that number. Any
-other file is numbered by the second it was written and a checksum of its name. Spark does not list
-files of zero bytes, so these count as not yet delivered.
+other file is numbered by the second it was written and a checksum of its name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.functions.arrays import literal
+from fieldpost.storage import Folder
+
 # What the functions that open or write files inside tasks take and yield.
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,10 +27,30 @@ DEFAULT_LARGE_FILE_BYTES = 2 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def scan_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files in ``folder`` that have this extension, in either case."""
+def scan_files(spark: SparkSession, folder: str, extension: str | None = None) -> DataFrame:
+    """The files in ``folder`` that have any bytes; with ``extension``, only those that have it, in either case."""
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _deliveries(reader.load(folder, pathGlobFilter=_any_case(extension)))
+    return _deliveries(reader.load(folder, pathGlobFilter=_any_case(extension) if extension else "*"))
+
+
+def scan_deliveries(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """All files in ``folder`` that have this extension, so that an empty one is rejected and not overlooked."""
+    return scan_files(spark, folder, extension).unionByName(empty_files(spark, folder, extension))
+
+
+def empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The files of zero bytes, from the folder's listing. Spark's scans and streams pass over them."""
+    visible = f"[!._]{_any_case(extension)}"
+    listed = [
+        {"path": path, "written": written}
+        for path, written in Folder(spark, folder).empty_files().items()
+        if fnmatchcase(path.rpartition("/")[2], visible)
+    ]
+    files = spark.range(0, int(bool(listed)), numPartitions=1).select(
+        F.inline(literal(listed, "array<struct<path: string, written: bigint>>"))
+    )
+    columns = {"modificationTime": F.timestamp_millis("written"), "length": F.lit(0), "content": F.lit(b"")}
+    return _deliveries(files.withColumns(columns))
 
 
 def stream_files(spark: SparkSession, folder: str, extension: str, files_per_batch: int) -> DataFrame:
@@ -61,4 +85,4 @@ def _deliveries(files: DataFrame) -> DataFrame:
     given = F.regexp_extract(name, rf"\A(-?\d+){NUMBER_SEPARATOR}", 1).try_cast("bigint")
     by_arrival = F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftright(F.crc32(name), 1)
     file_id = F.coalesce(given, by_arrival).alias("file_id")
-    return files.select(file_id, name.alias("file_name"), "modificationTime", "length", "content")
+    return files.select(file_id, name.alias("file_name"), "path", "modificationTime", "length", "content")

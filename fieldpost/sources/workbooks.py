@@ -7,15 +7,16 @@ from functools import partial
 from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldpost.operators.skew import shuffle_tasks
+from fieldpost.operators.skew import broadcast_if_small, shuffle_tasks
 from fieldpost.schema import DATE, Field
 from fieldpost.sources.extracts import FILE_RECORD_NO, Extracts, build_records
-from fieldpost.sources.files import Batches, large_file_bytes, scan_files, split_by_size
+from fieldpost.sources.files import Batches, large_file_bytes, scan_deliveries, split_by_size
 from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook
+from fieldpost.storage import materialize
 
 _BATCH_ROWS = 5_000
 _TYPICAL_COMPRESSION = 4
@@ -26,7 +27,7 @@ _SHEET_ROW = pa.schema({**_FILE, "record_no": pa.int64(), "cells": pa.list_(pa.s
 
 def scan_workbooks(spark: SparkSession, folder: str, fields: Sequence[Field], required: Sequence[Field]) -> Extracts:
     """Read the first sheet of every workbook in a folder. A line's ``record_no`` is its row in the sheet."""
-    return Extracts.store(workbook_records(scan_files(spark, folder, "xlsx"), fields, required), fields)
+    return Extracts.store(workbook_records(scan_deliveries(spark, folder, "xlsx"), fields, required), fields)
 
 
 def workbook_records(files: DataFrame, fields: Sequence[Field], required: Sequence[Field]) -> DataFrame:
@@ -39,18 +40,46 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
     """Each sheet row's untyped ``cells``, in the order of ``fields``.
 
     Every file also gives one row with ``record_no`` 0: its whole header, or the ``fault`` that made it
-    unreadable. That is all for a file that lacks a required header, or when no fields are asked for.
-    Faulty XML deep inside an intact large file costs one piece, which gives a ``fault`` without a number.
+    unreadable. That is all for a file that lacks a required header.
+    Damage anywhere in a file makes all of it unreadable, whatever its size.
     """
     unpack = partial(_unpack, fields=tuple(fields), required={field.header for field in required})
-    small, large = split_by_size(files) if fields else (files, None)
-    pieces = small.select(*_FILE, F.lit(0).alias("piece"), "content")
-    if large is not None:
-        cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
-        pieces = pieces.union(large.select(*_FILE, "content").mapInArrow(cut, from_arrow_schema(_PIECE)))
-    # Parsing a workbook takes far longer than moving it, so an even load is worth this shuffle.
-    dealt = pieces.repartition(shuffle_tasks(files.sparkSession), "file_id", "piece")
-    return dealt.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
+
+    def parsed(pieces: DataFrame) -> DataFrame:
+        # Parsing a workbook takes far longer than moving it, so an even load is worth this shuffle.
+        dealt = pieces.repartition(shuffle_tasks(files.sparkSession), "file_id", "piece")
+        return dealt.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
+
+    small, large = split_by_size(files)
+    rows = parsed(small.select(*_FILE, F.lit(0).alias("piece"), "content"))
+    if large is None:
+        return rows
+    cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
+    pieces = large.select(*_FILE, "content").mapInArrow(cut, from_arrow_schema(_PIECE))
+    return rows.unionByName(_whole_or_nothing(materialize(parsed(pieces))))
+
+
+def workbook_header(content: Column) -> Column:
+    """The headers of a workbook's first sheet, or null if it cannot be read. The file's bytes are not shuffled."""
+
+    def header_of(workbook: pa.Scalar) -> list[str] | None:
+        try:
+            return list(FirstSheet(workbook.as_py()).header().values())
+        except DAMAGE:
+            return None
+
+    @F.arrow_udf("array<string>")
+    def headers(workbooks: pa.Array) -> pa.Array:
+        return pa.array(map(header_of, workbooks), pa.list_(pa.string()))
+
+    return headers(content)
+
+
+def _whole_or_nothing(rows: DataFrame) -> DataFrame:
+    """Put one note in place of all rows of each file that has a faulty piece."""
+    damaged = rows.where(F.col("fault").isNotNull()).groupBy(*_FILE).agg(F.min("fault").alias("fault"))
+    intact = rows.join(broadcast_if_small(damaged.select(*_FILE)), list(_FILE), "left_anti")
+    return intact.unionByName(damaged.withColumn("record_no", F.lit(FILE_RECORD_NO)), allowMissingColumns=True)
 
 
 def _cut(batches: Batches, piece_bytes: int) -> Batches:
@@ -68,8 +97,7 @@ def _unpack(batches: Batches, fields: Sequence[Field], required: set[str]) -> Ba
                 rows = islice(_sheet_rows(content, fields, required), 1 if piece else 0, None)
                 unpacked = [_as_batch(file, chunk) for chunk in batched(rows, _BATCH_ROWS)]
             except DAMAGE as error:
-                record_no = None if piece else FILE_RECORD_NO
-                unpacked = [_as_batch(file, [(record_no, None)], f"{type(error).__name__}: {error}")]
+                unpacked = [_as_batch(file, [(FILE_RECORD_NO, None)], f"{type(error).__name__}: {error}")]
             yield from unpacked
 
 
@@ -78,7 +106,7 @@ def _sheet_rows(content: bytes, fields: Sequence[Field], required: set[str]) ->
     header = sheet.header()
     yield FILE_RECORD_NO, list(header.values())
     column_of = {text: column for column, text in reversed(header.items())}
-    if fields and required <= column_of.keys():
+    if required <= column_of.keys():
         columns = [column_of.get(field.header) for field in fields]
         date_columns = {column for column, field in zip(columns, fields) if field.kind == DATE}
         for number, cells in sheet.data_rows(date_columns):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,19 @@ class Folder:
     def child_names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def empty_files(self) -> dict[str, int]:
+        """The paths of the files of zero bytes in this folder, with the millisecond at which each was written."""
+        entries = (entry for entry in self._fs.listStatus(self._path) if not entry.getLen() and entry.isFile())
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in entries}
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def fingerprint(self) -> str:
         """Text that changes when the file or folder is rewritten. No content is read."""
         content = self._fs.getContentSummary(self._path)

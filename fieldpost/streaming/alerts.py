@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from fieldpost.functions.lines import RETURNED
 from fieldpost.functions.mail import optional_address
 from fieldpost.operators.filters import filter_in
-from fieldpost.operators.skew import HotGroups, salted_join
+from fieldpost.operators.skew import HotGroups
 from fieldpost.operators.versions import Versions
 from fieldpost.plans.reports.recipients import send_or_hold
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
-from fieldpost.sinks.batches import BatchTable, KeyedTable
+from fieldpost.sinks.batches import KeyedTable
 from fieldpost.sources.tables import read_roster
-from fieldpost.streaming.job import FEED_SCHEMA, StreamJob, stream_feed
+from fieldpost.storage import materialize
+from fieldpost.streaming.job import StreamJob, stream_feed
 
+_RETURN = [*UPDATE_ORDER, "rep_code", "rto_reason", "docket_no"]
+_RETURN_SCHEMA = (
+    "request_id string, item_code string, changed_at timestamp_ntz, update_id bigint, rep_code bigint, "
+    "rto_reason string, docket_no string"
+)
 _SCHEMA = (
     "request_id string, returned_at timestamp_ntz, rep_code bigint, rto_reason string, docket_no string, "
     "n_items bigint, to_addr string, disposition string"
@@ -29,24 +35,25 @@ def stream_return_alerts(spark: SparkSession, tables: str, run: Run = Run()) ->
 
 
 class ReturnAlertStream(StreamJob):
-    """Stores the returns, and restates the alert of each request that a batch brings one for."""
+    """Stores the earliest return of each line, and restates the alert of each request that a batch brings one for."""
 
     name = "return_alerts"
 
     def __init__(self, spark: SparkSession, run: Run, roster: Versions):
         super().__init__(spark, run)
         self._roster = roster
-        self._returns = BatchTable(spark, f"{self.folder}/returns", FEED_SCHEMA)
+        self._returns = KeyedTable(spark, f"{self.folder}/returns", _RETURN_SCHEMA, LINE_KEY)
         self._alerts = KeyedTable(spark, f"{self.folder}/alerts", _SCHEMA, ["request_id"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return filter_in(source, "status", [RETURNED])
+        earliest = F.min(F.struct(*_RETURN)).alias("earliest")
+        returns = filter_in(source, "status", [RETURNED]).groupBy(*LINE_KEY).agg(earliest)
+        return returns.select(*LINE_KEY, "earliest.*")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._returns.write(batch, rows)
-        stored, touched = self._returns.read(before=batch).drop("batch"), arrived.select("request_id").distinct()
-        earlier = salted_join(stored, touched, HotGroups(stored, ["request_id"]), ["update_id"], "left_semi")
-        self._alerts.write(batch, return_alerts(arrived.unionByName(earlier), self._roster))
+        touched = self._returns.write(batch, rows).select("request_id")
+        returns = materialize(self._returns.read(before=batch + 1, only=touched))
+        self._alerts.write(batch, return_alerts(returns, self._roster))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -54,7 +61,7 @@ class ReturnAlertStream(StreamJob):
 
 def return_alerts(returns: DataFrame, roster: Versions) -> DataFrame:
     """One alert per request, from its earliest return, addressed as the roster had its rep on that day."""
-    first = F.struct(*UPDATE_ORDER, "rep_code", "rto_reason", "docket_no")
+    first = F.struct(*_RETURN)
     requests = (
         returns.groupBy(*LINE_KEY)
         .agg(F.min(first).alias("first"))

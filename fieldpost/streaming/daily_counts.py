@@ -12,6 +12,7 @@ from fieldpost.operators.filters import filter_present
 from fieldpost.operators.reshape import fan_out
 from fieldpost.settings import Run
 from fieldpost.sinks.batches import KeyedTable
+from fieldpost.storage import materialize
 from fieldpost.streaming.job import StreamJob, stream_feed
 
 LATE_AFTER = timedelta(hours=24)
@@ -62,9 +63,10 @@ class DailyCountsStream(StreamJob):
             "n_updates": F.col("kind") == "update", "n_requests": F.col("kind") == "request", "n_late": "is_late"
         }
         counts = F.struct(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-        added = rows.where("is_new").groupBy(*_KEYS).agg(counts.alias("added"))
+        added = materialize(rows.where("is_new").groupBy(*_KEYS).agg(counts.alias("added")))
+        stored = self._counts.read(before=batch, only=added.select(*_KEYS))
         totals = {name: F.coalesce(name, F.lit(0)) + F.col("added")[name] for name in conditions}
-        self._counts.write(batch, added.join(self._counts.read(before=batch), _KEYS, "left").withColumns(totals))
+        self._counts.write(batch, added.join(stored, _KEYS, "left").withColumns(totals))
 
     def result(self) -> DataFrame:
         return self._counts.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +14,18 @@ from fieldpost.settings import Run
 from fieldpost.sinks.batches import BatchTable
 from fieldpost.sources.csv_files import csv_records
 from fieldpost.sources.extracts import MALFORMED, Extracts, dated_record_schema
-from fieldpost.sources.files import content_digest, stream_files
+from fieldpost.sources.files import content_digest, empty_files, stream_files
 from fieldpost.sources.tables import with_dates
 from fieldpost.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
 _DELIVERY_SCHEMA = "file_id bigint, file_name string, digest string"
+_EMPTY_DIGEST = hashlib.sha256().hexdigest()
 
 
 def stream_extract_ingest(spark: SparkSession, extracts: str, run: Run = Run()) -> DataFrame:
     """Load each new CSV extract in a folder once, even if it comes again under another name; return the totals."""
-    return ExtractStream(spark, run).catch_up(stream_files(spark, extracts, "csv", FILES_PER_BATCH))
+    return ExtractStream(spark, run, extracts).catch_up(stream_files(spark, extracts, "csv", FILES_PER_BATCH))
 
 
 class ExtractStream(StreamJob):
@@ -30,13 +33,17 @@ class ExtractStream(StreamJob):
 
     name = "extracts"
 
-    def __init__(self, spark: SparkSession, run: Run):
+    def __init__(self, spark: SparkSession, run: Run, extracts: str):
         super().__init__(spark, run)
-        self._date_formats = run.date_formats
+        self._extracts, self._date_formats = extracts, run.date_formats
         self._deliveries = BatchTable(spark, f"{self.folder}/deliveries", _DELIVERY_SCHEMA)
         self._records = BatchTable(spark, f"{self.folder}/records", dated_record_schema(REQUEST_FIELDS), ["kind"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        # An empty file starts a batch but gives it no row, so those that are not on record yet are added here.
+        empty = empty_files(rows.sparkSession, self._extracts, "csv")
+        recorded = self._deliveries.read(before=batch).where(F.col("digest") == _EMPTY_DIGEST)
+        rows = rows.unionByName(empty.join(recorded, "file_name", "left_anti"))
         delivered = self._deliveries.write(batch, rows.select("file_id", "file_name", content_digest()))
         firsts = delivered.groupBy("digest").agg(F.min_by("file_name", "file_id").alias("file_name"))
         unseen = firsts.join(self._deliveries.read(before=batch).select("digest").distinct(), "digest", "left_anti")

@@ -19,6 +19,9 @@ FEED_SCHEMA = (
 )
 FILES_PER_BATCH = 1_000
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_feed(spark: SparkSession, tables: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table ``status_updates`` as a stream, whether it is one file or a folder that receives new ones."""
@@ -53,7 +56,11 @@ class StreamJob(ABC):
         """The job's table as it stands."""
 
     def start(self, source: DataFrame) -> StreamingQuery:
-        """Start from the checkpoint, in the background."""
+        """Start from the checkpoint, in the background.
+
+        State is kept for ever, so it goes to RocksDB and not to the heap, unless the session has chosen a store.
+        """
+        self.spark.conf.set(STATE_STORE_SETTING, self.spark.conf.get(STATE_STORE_SETTING, _ROCKSDB))
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self.apply)
         triggered = writer.trigger(processingTime=self._every) if self._every else writer.trigger(availableNow=True)
         return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -13,6 +13,7 @@ from fieldpost.operators.skew import HotGroups, salted_join
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
 from fieldpost.sinks.batches import BatchTable, KeyedTable
+from fieldpost.storage import materialize
 from fieldpost.streaming.job import StreamJob, stream_feed
 
 TIME_ALLOWED = timedelta(days=10)
@@ -20,6 +21,7 @@ TIME_ALLOWED = timedelta(days=10)
 _LINE = "request_id string, item_code string"
 _PARCEL = "docket_no string, transporter string"
 _EVENT_SCHEMA = f"{_LINE}, changed_at timestamp_ntz, update_id bigint, status string, {_PARCEL}"
+_DISPATCH_SCHEMA = f"changed_at timestamp_ntz, {_LINE}"
 _SCHEMA = f"{_LINE}, dispatched_at timestamp_ntz, {_PARCEL}, closed_at timestamp_ntz"
 
 
@@ -39,27 +41,31 @@ class StalledShipmentStream(StreamJob):
 
     def __init__(self, spark: SparkSession, run: Run):
         super().__init__(spark, run)
-        self._events = BatchTable(spark, f"{self.folder}/events", _EVENT_SCHEMA)
+        self._events = KeyedTable(spark, f"{self.folder}/events", _EVENT_SCHEMA, [*LINE_KEY, "update_id"])
+        # Sorted by time, so that the dispatches whose deadline has just passed lie together.
+        self._dispatches = KeyedTable(spark, f"{self.folder}/dispatches", _DISPATCH_SCHEMA, ["changed_at", *LINE_KEY])
         self._clock = BatchTable(spark, f"{self.folder}/clock", "changed_at timestamp_ntz")
         self._stalled = KeyedTable(spark, f"{self.folder}/stalled", _SCHEMA, LINE_KEY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = self._events.write(batch, filter_in(rows, "status", [IN_TRANSIT, DELIVERED, RETURNED]))
-        self._clock.write(batch, rows.agg(F.max("changed_at").alias("changed_at")))
+        self._dispatches.write(batch, filter_in(arrived, "status", [IN_TRANSIT]))
+        times = rows.select("changed_at").union(self._clock.read_last(before=batch))
+        self._clock.write(batch, times.agg(F.max("changed_at").alias("changed_at")))
         then, now = self._time(before=batch), self._time(before=batch + 1)
 
-        earlier, deadline = self._events.read(before=batch).drop("batch"), F.col("changed_at") + TIME_ALLOWED
-        just_due = filter_in(earlier, "status", [IN_TRANSIT]).where((deadline >= then) & (deadline < now))
-        affected = arrived.unionByName(just_due).select(*LINE_KEY).distinct()
-        hot = HotGroups(arrived.unionByName(earlier), LINE_KEY)
-        events = arrived.unionByName(salted_join(earlier, affected, hot, ["update_id"], "left_semi"))
-        self._stalled.write(batch, stalled_lines(events, now, hot), replacing=self._stalled.read(batch, only=affected))
+        was_due = F.col("changed_at").between(then - TIME_ALLOWED, now - TIME_ALLOWED)
+        just_due = self._dispatches.read(before=batch).where(was_due)
+        affected = arrived.select(*LINE_KEY).union(just_due.select(*LINE_KEY))
+        events = materialize(self._events.read(before=batch + 1, only=affected))
+        stalled_before = self._stalled.read(before=batch, only=events.select(*LINE_KEY))
+        self._stalled.write(batch, stalled_lines(events, now, HotGroups(events, LINE_KEY)), replacing=stalled_before)
 
     def result(self) -> DataFrame:
         return self._stalled.read()
 
     def _time(self, before: int) -> Column:
-        latest = self._clock.read(before).agg(F.max("changed_at").cast("string")).first()[0]
+        latest = self._clock.read_last(before).agg(F.max("changed_at").cast("string")).first()[0]
         return F.lit(latest).cast("timestamp_ntz")
 
 

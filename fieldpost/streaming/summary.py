@@ -13,6 +13,7 @@ from fieldpost.plans.measures import status_measures
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
 from fieldpost.sinks.batches import BatchTable, KeyedTable
+from fieldpost.storage import materialize
 from fieldpost.streaming.job import StreamJob, stream_feed
 
 _STATE = ["division_code", "rep_code", "status", "rto_reason"]
@@ -53,7 +54,7 @@ class DivisionSummaryStream(StreamJob):
         now = self._lines.write(batch, rows)
         earlier = self._lines.read(before=batch, only=now.select(*LINE_KEY))
         support = self._support(now, 1).union(self._support(earlier, -1))
-        moves = support.groupBy(*_MEMBER).agg(F.sum("move").alias("move")).where(F.col("move") != 0)
+        moves = materialize(support.groupBy(*_MEMBER).agg(F.sum("move").alias("move")).where(F.col("move") != 0))
         members = self._members.write(batch, self._moved_members(moves, batch))
         self._summaries.write(batch, self._moved_summary(members, batch))
 

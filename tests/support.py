@@ -122,6 +122,20 @@ def assert_matches_sql(df, tables, sql):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def stages_of(spark, action):
+    """Run ``action``, and return the stages that it ran, from the session's own record in memory."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def shuffled_rows(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
 def _sorted_rows(table):
     return in_order(tuple(row.values()) for row in table.to_pylist())
 

@@ -9,14 +9,12 @@ from pyspark import TaskContext
 
 from fieldpost.definitions import sql_definition
 from fieldpost.plans import exports, reports
-from fieldpost.plans.exports.mail import export_run_as_mail
 from fieldpost.plans.reports.details import AREA_SHEET
 from fieldpost.settings import SHEET_ROWS
-from fieldpost.sinks.mail_files import read_mail_files, write_mail_files
-from fieldpost.sinks.outbox import read_outbox
+from fieldpost.sinks.outbox import write_outbox
 from tests.awkward import HOSTILE_TEXTS
 from tests.delivered_files import HEADERS, csv_grid, workbook_grid
-from tests.support import assert_matches_sql, numbered, rows_of, table_rows, write_tables
+from tests.support import assert_matches_sql, frame, numbered, rows_of, table_rows, write_tables
 
 MANAGED = {"area_mgr_code": 5, "area_mgr_email": "m@example.com"}
 
@@ -96,17 +94,62 @@ def test_a_standard_parser_reads_a_mail_file_and_an_address_cannot_add_headers(s
     assert len(workbook_grid(attachment.get_content())[1]) == 2
 
 
-def test_many_workbooks_are_shared_out_over_several_mail_files(spark, tmp_path, run):
-    tables = write_tables(tmp_path / "in", request_lines=numbered([MANAGED] * 9))
-    reports.area_packet(spark, tables, replace(run, sheet_rows=2))
-    assert write_mail_files(read_outbox(spark, f"{run.out}/outbox"), run.out, f"{run.out}/mail", max_attachments=3) == 2
-    mails = rows_of(read_mail_files(spark, f"{run.out}/mail"), "n_attachments", "n_rows", "file_name")
-    assert mails == [(2, 3, "area-5-1-2.eml"), (3, 6, "area-5-1.eml")]
+def test_any_number_of_workbooks_goes_into_one_mail_file(spark, tmp_path, run, out):
+    tables = write_tables(tmp_path / "in", request_lines=numbered([MANAGED] * 17))
+    mails = exports.area_mail_files(spark, tables, replace(run, sheet_rows=2))
+    assert rows_of(mails, "area_mgr_code", "n_attachments", "n_rows") == [(5, 9, 17)]
+    [path] = out.glob("mail/area_2025-01-31/*")
+    assert len(list(email.message_from_bytes(path.read_bytes(), policy=email.policy.strict).iter_attachments())) == 9
+
+
+def test_a_standard_parser_finds_every_recipient_and_the_exact_subject(spark, tmp_path, run, out):
+    many = [f"Head.{number}@example.com" for number in range(80)]
+    subject = " Cœur\u2028\x0b =?utf-8?q?x?=  😀: " + "long " * 40
+    columns = "group_key string, to_addr string, cc_addr string, bcc_addr string, subject string, disposition string"
+    rows = [
+        ("1", "; ".join(["0", *many, " a@exam\nple.com ", many[0]]), "Cy <c@example.com>;;n/a", "b@x.org;d@x.org"),
+        ("2", "0; nobody", "c@example.com", None),
+    ]
+    rows = [(*row, f"{subject}\r\n", "send") for row in rows] + [("3", "a@example.com", None, None, None, "hold")]
+    stored = frame(spark, f"{columns}, n_rows bigint", rows)
+    write_outbox(stored, str(tmp_path / "outbox"), "news", run.as_of)
+
+    [decoded] = exports.export_run_as_mail(spark, str(tmp_path / "outbox"), run, ["news"]).collect()
+    [path] = out.glob("mail/news_2025-01-31/*")
+    message = email.message_from_bytes(path.read_bytes(), policy=email.policy.strict)
+    found = [[address.addr_spec for address in message[header].addresses] for header in ("To", "Cc", "Bcc")]
+    assert found == [[*many, "a@example.com", many[0]], ["c@example.com"], ["b@x.org", "d@x.org"]]
+    assert [decoded.to_addrs, decoded.cc_addrs, decoded.bcc_addrs] == list(map(",".join, found))
+    assert message["Subject"] == decoded.subject == subject
+    assert max(map(len, path.read_bytes().splitlines())) <= 78
+    skipped = spark.read.parquet(f"{out}/mail_skipped")
+    assert rows_of(skipped, "group_key", "reason") == [("2", "no_recipient"), ("3", "hold")]
+
+
+def test_all_missing_attachments_are_named_before_any_file_is_written(spark, tmp_path, run, out):
+    lines = numbered({**MANAGED, "area_mgr_code": code} for code in (1, 2, 3))
+    reports.area_packet(spark, write_tables(tmp_path / "in", request_lines=lines), run)
+    for path in out.glob("ABM_files_2025-01-31/*_[13].xlsx"):
+        path.unlink()
+    with pytest.raises(FileNotFoundError, match=r": ABM[^,]*_1\.xlsx, ABM[^,]*_3\.xlsx$"):
+        exports.export_run_as_mail(spark, f"{out}/outbox", run, ["area"])
+    assert not list(out.glob("mail*"))
+
+
+def test_the_planned_widths_are_those_of_the_written_sheets(spark, awkward_tables, run, out):
+    exports.area_workbook_export(spark, awkward_tables, run)
+    written = []
+    for path in out.glob("exports/ABM_files_2025-01-31/*"):
+        with zipfile.ZipFile(path) as archive:
+            columns = ElementTree.fromstring(archive.read("xl/worksheets/sheet1.xml")).find("{*}cols")
+        written += [(int(path.stem.rpartition("_")[2]), int(own.get("min")), int(own.get("width"))) for own in columns]
+    planned = exports.workbook_sheet_layout(spark, awkward_tables)
+    assert rows_of(planned, "area_mgr_code", "column_no", "width") == sorted(written)
 
 
 def test_drafts_are_marked_unsent_and_held_messages_get_no_file(spark, awkward_tables, run, out):
     drafts = reports.division_packet(spark, awkward_tables, run).where("disposition = 'draft'")
-    export_run_as_mail(spark, "division", run)
+    exports.export_run_as_mail(spark, f"{out}/outbox", run, ["division"])
     files = [email.message_from_bytes(path.read_bytes()) for path in out.glob("mail/division_2025-01-31/*")]
     assert sorted((file["X-Report-Key"],) for file in files) == rows_of(drafts, "group_key")
     assert {file["X-Unsent"] for file in files} == {"1"}

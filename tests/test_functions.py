@@ -104,9 +104,7 @@ def test_a_label_cannot_leave_the_folder(spark):
     assert paths == [f"ABM_files_2025-01-31/Sample Request Raised - {label}_7.xlsx" for label in ("___N_1", "__", "")]
 
 
-def test_the_longest_name_fits_a_file_system_and_still_tells_key_and_book(spark):
+def test_a_long_label_stays_whole_and_the_name_still_tells_key_and_book(spark):
     name = continued_name(attachment_name(F.lit("x (9) " * 500), F.lit(-(2**63))), F.col("value").cast("int"))
-    found = evaluate(
-        spark, F.struct(F.length(name) <= 255, key_in_name(name), book_in_name(name)), 1, 10**6, kind="bigint"
-    )
-    assert found == [(True, -(2**63), 1), (True, -(2**63), 10**6)]
+    read_back = F.struct(name.contains("x _9_ " * 500), key_in_name(name), book_in_name(name))
+    assert evaluate(spark, read_back, 1, 10**6, kind="bigint") == [(True, -(2**63), 1), (True, -(2**63), 10**6)]

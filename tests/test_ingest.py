@@ -8,9 +8,10 @@ import pytest
 
 from fieldpost.definitions import sql_definition
 from fieldpost.functions.dates import DAY_FIRST
-from fieldpost.plans import ingest, reports
+from fieldpost.plans import feed, ingest, reports
 from fieldpost.plans.ingest.merging import RESULT_COLUMNS
-from fieldpost.schema import DIRECTORY_FIELDS, REPORTS, REQUEST_COLUMNS, fields_needed_by
+from fieldpost.schema import DIRECTORY_FIELDS, REPORTS, REQUEST_COLUMNS, MissingColumnsError, fields_needed_by
+from fieldpost.sources.files import LARGE_FILE_SETTING
 from fieldpost.sources.tables import read_lines
 from tests.delivered_files import (
     HEADERS,
@@ -23,7 +24,7 @@ from tests.delivered_files import (
     with_read_dates,
     workbook,
 )
-from tests.support import assert_matches_sql, in_order, numbered, rows_of, table_rows, write_tables
+from tests.support import assert_matches_sql, in_order, numbered, query, rows_of, table_rows, write_tables
 
 
 def keyed_lines(tables, name):
@@ -136,7 +137,8 @@ def test_merge(spark, any_tables, run):
 
 
 def test_a_large_export_becomes_a_master_table_in_source_order(spark, tmp_path, run, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", 20_000)
+    set_conf(LARGE_FILE_SETTING, 500)
+    set_conf("spark.sql.shuffle.partitions", 8)
     (tmp_path / "export.csv").write_text("\ufeff" + csv_text([HEADERS, *([number] * 29 for number in range(1, 1001))]))
     ingest.import_master_csv(spark, str(tmp_path / "export.csv"), run)
     master = read_lines(spark, f"{run.out}/tables")
@@ -144,6 +146,49 @@ def test_a_large_export_becomes_a_master_table_in_source_order(spark, tmp_path,
     assert rows_of(master, "row_id", "quantity", "affiliate") == [(n, n, str(n)) for n in range(1, 1001)]
 
 
+def test_malformed_records_of_a_large_export_are_quarantined_and_a_rerun_replaces_them(spark, tmp_path, run, set_conf):
+    # The faults in this export are made up for the test.
+    set_conf(LARGE_FILE_SETTING, 100)
+    export, good = tmp_path / "export.csv", csv_text([['two\n"lines"', *range(28)]]).encode()
+    export.write_bytes(csv_text([HEADERS]).encode() + good * 50 + b"short,1\n" + good.replace(b"w", b"\xff") + good)
+    outcomes = rows_of(ingest.ingest_large_csv(spark, str(export), run), "record_no", "outcome", "affiliate")
+    loaded = [(number, "loaded", 'two\n"lines"') for number in range(1, 54)]
+    assert outcomes == [*loaded[:50], (51, "malformed", None), (52, "malformed", None), loaded[52]]
+    quarantine = f"{run.out}/tables/request_lines_quarantine.parquet"
+    assert rows_of(spark.read.parquet(quarantine), "record_no", "reason", "detail")[0] == (51, "malformed", "short,1")
+
+    export.write_text(csv_text([HEADERS[2:]]))
+    with pytest.raises(MissingColumnsError, match="AFFILIATE, TBM Division"):
+        ingest.ingest_large_csv(spark, str(export), run)
+    export.write_bytes(csv_text([HEADERS, [""] * 29]).encode() + good)
+    assert rows_of(ingest.ingest_large_csv(spark, str(export), run), "record_no", "outcome") == [(2, "loaded")]
+
+
+def test_the_recurring_job_reports_on_the_merged_and_updated_lines(spark, any_tables, tmp_path, run):
+    extract = keyed_lines(any_tables, "request_csv_files")
+    last_file = {key: line["file_id"] for key, line in extract}
+    master = sorted(table_rows(any_tables, "request_lines"), key=lambda line: line["row_id"])
+    merged = [line for line in master if pair(line) not in last_file]
+    merged += [line for key, line in extract if line["file_id"] == last_file[key]]
+    merged = numbered({name: line[name] for name in REQUEST_COLUMNS} for line in merged)
+    others = ("status_updates", "report_templates", "cc_rules", "division_directory")
+    others = {name: table_rows(any_tables, name) for name in others}
+    before = write_tables(tmp_path / "merged", request_lines=merged, **others)
+    updated = query(before, sql_definition("upsert_status_updates")).to_pylist()
+    lines = []
+    for line in sorted(updated, key=lambda line: (line["row_id"] is None, line["row_id"], pair(line))):
+        days = {name: line[name] and line[name].isoformat() for name in ("dispatch_date", "delivery_date")}
+        lines.append((merged[line["row_id"] - 1] if line["row_id"] else {}) | line | days | {"row_id": len(lines)})
+    expected = write_tables(tmp_path / "refreshed", request_lines=lines, **others)
+
+    extracts = land(table_rows(any_tables, "request_csv_files"), tmp_path / "in")
+    messages = feed.refresh_and_report(spark, extracts, any_tables, run)
+    for report, name in {"rep": "rep_digest", "area": "area_packet", "division": "division_packet"}.items():
+        columns = query(expected, sql_definition(name)).schema.names
+        assert_matches_sql(messages.where(messages.report == report).select(columns), expected, sql_definition(name))
+    assert read_lines(spark, f"{run.out}/refreshed").dtypes == read_lines(spark, any_tables).dtypes
+
+
 def test_date_cells_stay_readable_when_typed_dates_are_day_first(spark, tmp_path, run):
     row = '<row r="2"><c r="O2" s="1"><v>45540</v></c><c r="X2" t="inlineStr"><is><t>6/9/2024</t></is></c></row>'
     folder = land([{"file_id": 1, "content": workbook(sheet_xml([HEADERS]) + row)}], tmp_path / "in")

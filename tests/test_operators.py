@@ -13,7 +13,7 @@ from fieldpost.operators import groups, skew
 from fieldpost.operators.components import connected_components
 from fieldpost.operators.counts import Measure, count_measures
 from fieldpost.operators.filters import filter_in, filter_not_in
-from fieldpost.operators.groups import collect_group_rows, first_row_per_group, join_parts, recipient_list
+from fieldpost.operators.groups import collect_group_rows, first_row_per_group, recipient_list
 from fieldpost.operators.hierarchy import Hierarchy
 from fieldpost.operators.layout import sheet_layout
 from fieldpost.operators.ordering import sequence_rows
@@ -84,12 +84,28 @@ def test_long_groups_continue_in_full_parts(skewed):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_group_that_fits_stays_whole_and_one_that_does_not_is_cut_small(spark, monkeypatch):
-    monkeypatch.setattr("fieldpost.operators.groups.MAX_PART_ROWS", 20)
-    df = frame(spark, "key bigint, id bigint", [(size, n) for size in (50, 51) for n in range(size)])
-    parts = join_parts(df.groupBy("key").count(), collect_group_rows(df, ["key"], "id", ["id"], 50), "key", "count", 50)
-    sizes = rows_of(parts, "key", "part_no", "n_parts", "n_rows")
-    assert sizes == [(50, 1, 1, 50), (51, 1, 3, 20), (51, 2, 3, 20), (51, 3, 3, 11)]
+def test_a_hot_group_is_one_list_in_order_unless_parts_are_asked_for(skewed):
+    rows, df = skewed
+    lists = rows_of(collect_group_rows(df, ["key"], "id", ["id"]))
+    assert len(lists) == len({key for key, _ in rows} - {None})
+    assert [(key, id) for key, _, _, ids in lists for id in ids] == sorted(row for row in rows if row[0] is not None)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_that_no_string_can_hold_are_refused_by_key(spark, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_TEXT_BYTES", 50)
+    df = frame(spark, "key bigint, id bigint", [(size, n) for size in (50, 51, 52) for n in range(size)])
+    with pytest.raises(ValueError, match="for key: 51, 52$"):
+        groups.concat_group_texts(df, ["key"], {"text": F.lit("x")}, ["id"])
+    parts = groups.concat_group_texts(df, ["key"], {"text": F.lit("x")}, ["id"], max_rows=50)
+    assert rows_of(parts.where("key < 52"), "key", "part_no", "n_parts", F.length("text")) == [
+        (50, 1, 1, 50), (51, 1, 2, 50), (51, 2, 2, 1)
+    ]
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    kept = skew.sift(spark.range(100_000), spark.range(0, 100_000, 100).select(F.col("id").cast("int")))
+    assert kept.where("id % 100 = 0").count() == 1_000 and kept.count() < 1_010
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -6,7 +6,9 @@ import pytest
 
 from fieldpost.jobs import JOBS
 from fieldpost.plans import reports
-from tests.support import numbered, write_tables
+from fieldpost.plans.analytics.incremental import RunningSummary
+from fieldpost.sources.tables import read_lines
+from tests.support import lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
 
 
 @pytest.fixture
@@ -52,3 +54,22 @@ def test_the_number_of_spark_jobs_does_not_grow_with_the_recipients(spark, tmp_p
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_managers} managers"))
 
     assert 0 < jobs_for(200) <= jobs_for(2) + 1
+
+
+@pytest.mark.parametrize(("name", "scans"), [("rep_digest", 2), ("area_packet", 2), ("division_packet", 3)])
+def test_a_report_scans_the_lines_only_so_often(spark, tables, run, name, scans):
+    read = sum(stage.inputRecords() for stage in stages_of(spark, lambda: JOBS[name](spark, tables, run)))
+    assert read // read_lines(spark, tables).count() == scans
+
+
+def test_a_small_load_shuffles_no_more_after_ten_times_the_history(spark, out):
+    summary = RunningSummary(spark, str(out))
+
+    def load(load_no, requests):
+        summary.apply(load_no, lines_frame(spark, *({"division_code": 1, "request_id": str(n)} for n in requests)))
+
+    load(1, range(1_000))
+    early = shuffled_rows(spark, lambda: load(2, range(990, 1_010)))
+    load(3, range(10_000))
+    assert 0 < shuffled_rows(spark, lambda: load(4, range(9_990, 10_010))) <= 1.3 * early
+    assert rows_of(summary.history(), "n_raised") == [(1_000,), (1_010,), (10_000,), (10_010,)]

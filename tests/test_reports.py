@@ -3,16 +3,19 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from fieldpost.plans import reports
+from fieldpost.plans import feed, reports
 from fieldpost.plans.reports import runs
-from fieldpost.plans.reports.messages import Attachments
+from fieldpost.plans.reports.messages import Attachments, Template
+from fieldpost.plans.reports.rep import publish_rep_digest
 from fieldpost.plans.reports.summary import summarise_divisions, with_ordered_subtotals
 from fieldpost.schema import MissingColumnsError
 from fieldpost.sinks.outbox import read_outbox
 from fieldpost.sources.tables import read_lines
+from fieldpost.storage import Folder, materialize
 from tests.delivered_files import workbook_grid
-from tests.support import lines_frame, numbered, rows_of, write_tables
+from tests.support import lines_frame, numbered, rows_of, stages_of, write_tables
 
 NORTH = {"affiliate": "A", "division_code": 8, "division_name": "North"}
 MANAGED = {"area_mgr_code": 5, "area_mgr_email": "m@example.com", "area_code": "N/1"}
@@ -26,7 +29,7 @@ def outbox(spark, run):
     return read_outbox(spark, f"{run.out}/outbox")
 
 
-def fail(*_):
+def fail(*_, **__):
     raise ConnectionError("the cluster went away")
 
 
@@ -85,6 +88,65 @@ def test_a_long_digest_comes_in_parts_that_lose_nothing(spark, awkward_tables, r
     assert ({part.to_addr for part in parts}, sum(part.n_rows for part in parts)) == ({whole.to_addr}, whole.n_rows)
 
 
+def test_a_rep_with_over_a_million_lines_gets_one_message_built_by_several_tasks(spark, run):
+    n_lines = 1_100_000
+    values = {name: F.lit(None).cast(kind) for name, kind in lines_frame(spark).dtypes}
+    scrambled = F.col("id") * 7_919 % n_lines
+    values |= {"rep_code": F.lit(1), "row_id": scrambled, "quantity": scrambled}
+    lines = materialize(spark.range(n_lines).withColumns(values))
+    stages = stages_of(spark, lambda: publish_rep_digest(lines, Template("Lines on"), run))
+    [message] = pq.read_table(f"{run.out}/outbox").to_pylist()
+    assert (message["subject"], message["n_rows"]) == ("Lines on 2025-01-31", n_lines)
+    row = "<tr>" + "<td></td>" * 8 + "<td>{}</td>" + "<td>-</td>" * 4 + "<td></td><td>-</td></tr>"
+    is_whole = message["html_body"] == "".join(map(row.format, range(n_lines)))
+    assert is_whole
+    [chunking] = [stage for stage in stages if stage.shuffleReadRecords() == n_lines]
+    assert chunking.numCompleteTasks() > 20 and chunking.shuffleWriteRecords() > 20
+
+
+def test_a_long_label_is_whole_on_disk_and_an_impossible_one_is_refused_by_key(spark, tmp_path, run, out):
+    [message] = reports.area_packet(spark, tables_with(tmp_path, {**MANAGED, "area_code": "x" * 200}), run).collect()
+    assert message.attachment_path.endswith(f" - {'x' * 200}_5.xlsx") and (out / message.attachment_path).is_file()
+    before = set(out.rglob("*"))
+    impossible = [{**MANAGED, "area_mgr_code": code, "area_code": "x" * 225} for code in (6, 7)]
+    with pytest.raises(ValueError, match="area_mgr_code: 6, 7$"):
+        reports.area_packet(spark, tables_with(tmp_path, MANAGED, *impossible), run)
+    assert set(out.rglob("*")) == before
+
+
+def test_a_stop_at_any_rename_leaves_one_whole_run_with_its_workbooks(spark, tmp_path, run, out, monkeypatch):
+    def publish(code):
+        reports.area_packet(spark, tables_with(tmp_path, {**MANAGED, "area_mgr_code": code}), run)
+
+    def stop_after(allowed):
+        renames, move = iter(range(allowed)), Folder.move_to
+
+        def move_or_stop(folder, target):
+            if next(renames, None) is None:
+                raise KeyboardInterrupt
+            move(folder, target)
+
+        return move_or_stop
+
+    publish(0)
+    for renames in range(6):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Folder, "move_to", stop_after(renames))
+            publish(renames or 99)
+        listed = [row for path in out.glob("outbox/report=area/as_of=*") for row in pq.read_table(path).to_pylist()]
+        assert all((out / row["attachment_path"]).is_file() for row in listed)
+        [message] = outbox(spark, run).collect()
+        assert message.group_key == str(renames)
+        assert list(out.glob("ABM_files_*/*")) == [out / message.attachment_path]
+
+
+def test_the_other_digests_come_from_the_usual_sender(spark, awkward_tables, run):
+    reports.overdue_escalation_digest(spark, awkward_tables, run)
+    feed.rep_change_digest(spark, awkward_tables, run)
+    senders = set(rows_of(outbox(spark, run), "report", "sender"))
+    assert senders == {("overdue", "desk@example.com"), ("rep_changes", "desk@example.com")}
+
+
 def test_unaddressable_lines_are_dropped_before_the_first_is_chosen(spark, tmp_path, run, out):
     skipped = {**MANAGED, "area_mgr_email": "0", "zone_mgr_email": "z@example.com", "affiliate": "skipped"}
     tables = tables_with(tmp_path, skipped, {**MANAGED, "zone_mgr_email": "0", "affiliate": "kept"})

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -127,7 +128,7 @@ def test_a_bad_workbook_gives_no_lines_and_stops_no_other(spark, tmp_path):
 
 def test_large_files_are_parsed_by_many_tasks_with_the_same_result(spark, tmp_path, set_conf):
     set_conf(LARGE_FILE_SETTING, 1000)
-    rows = [HEADER.split(","), *([f"<row r=\"{n}\">", n, "x"] for n in range(500))]
+    rows = [HEADER.split(","), *([f"<row r=\"{n}\">", n, "x"] for n in range(3000))]
     for read, content, first in [
         (scan_workbooks, workbook(sheet_xml(rows)), 2), (scan_csv_extracts, csv_text(rows), 1)
     ]:
@@ -137,10 +138,36 @@ def test_large_files_are_parsed_by_many_tasks_with_the_same_result(spark, tmp_pa
         assert rows_of(found.files(), "reason") == [(None,)]
 
 
-def test_damage_in_a_large_workbook_is_quarantined(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("large_above", [1000, 10**9])
+def test_damage_anywhere_rejects_a_whole_workbook_of_any_size(spark, tmp_path, set_conf, large_above):
     # The damaged files are made up for this test.
-    set_conf(LARGE_FILE_SETTING, 1000)
+    set_conf(LARGE_FILE_SETTING, large_above)
     many = sheet_xml([HEADER.split(","), *[["a", 1]] * 500])
-    found = scan(scan_workbooks, spark, tmp_path, workbook(many).replace(b'"A400"', b'"B400"'), workbook(many + "<c>"))
-    assert rows_of(found.quarantine(), "file_id", "reason") == [(1, "unreadable"), (2, "malformed")]
-    assert set(rows_of(found.lines(), "file_id")) == {(2,)}
+    files = [workbook(many).replace(b'"A400"', b'"B400"'), workbook(many + "<c>"), workbook(many), b""]
+    found = scan(scan_workbooks, spark, tmp_path, *files)
+    assert rows_of(found.quarantine(), "file_id", "record_no", "reason") == [(n, 0, "unreadable") for n in (1, 2, 4)]
+    assert rows_of(found.files().where("reason IS NULL"), "file_id") == [(3,)]
+    assert rows_of(found.lines().groupBy("file_id").count()) == [(3, 500)]
+
+
+@pytest.mark.parametrize("large_above", [1, 10**9])
+def test_empty_and_undecodable_csv_files_are_rejected_at_any_size(spark, tmp_path, set_conf, large_above):
+    set_conf(LARGE_FILE_SETTING, large_above)
+    for number, content in enumerate([b"", b"\n\n\n", b"Units\n1\n", HEADER.encode() + b"\na,1,\n\xe9,2,\n"], 1):
+        (tmp_path / f"{number}__x.csv").write_bytes(content)
+    (tmp_path / "_hidden.csv").touch()
+    found = scan_csv_extracts(spark, str(tmp_path), FIELDS, FIELDS)
+    reasons = ["missing_headers"] * 3 + ["unreadable"]
+    assert rows_of(found.quarantine(), "file_id", "reason") == list(enumerate(reasons, 1))
+    assert found.lines().isEmpty()
+
+
+def test_byte_ranges_cut_arbitrary_text_as_pythons_csv_module_cuts_it(spark, tmp_path, set_conf):
+    set_conf(LARGE_FILE_SETTING, 1)
+    draw = random.Random(0)
+    starts = [f"{HEADER}\n", f"\ufeff{HEADER}\r\n", "\n" * 20 + f"{HEADER}\n"]
+    bodies = ("".join(draw.choices('a1 ,,,""\n\n\r\\é', k=draw.randrange(150))) for _ in range(200))
+    texts = [draw.choice(starts) + body for body in bodies]
+    found = scan(scan_csv_extracts, spark, tmp_path, *texts)
+    files = [{"file_id": number, "content": text} for number, text in enumerate(texts, 1)]
+    assert rows_of(found.lines()) == [tuple(line.values()) for line in delivered_lines(files, FIELDS, FIELDS)]

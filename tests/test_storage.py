@@ -104,9 +104,9 @@ def test_a_batch_written_twice_counts_once(spark, out):
     assert rows_of(table.read_last()) == [(10,)]
 
 
-def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, out):
+def test_a_keyed_table_follows_changes_and_removals_across_folds(spark, out):
     schema = "key string, value bigint"
-    table = KeyedTable(spark, str(out), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(out), schema, ["key"], fold_every=2)
     table.write(0, frame(spark, schema, [("a", 1), ("b", 1), ("c", 1)]))
     for _ in range(2):
         table.write(1, frame(spark, schema, [("a", None)]), replacing=table.read(before=1).where("key != 'c'"))
@@ -115,3 +115,15 @@ def test_a_keyed_table_follows_changes_and_removals_across_snapshots(spark, out)
     assert rows_of(table.read(before=2)) == [("a", None), ("c", 1)]
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("c", 1)]
     assert rows_of(table.read(only=frame(spark, "key string", [("c",)]))) == [("c", 1)]
+
+
+def test_a_keyed_table_reads_few_segments_and_remembers_old_withdrawals(spark, out):
+    schema, expected = "key bigint, value bigint", {}
+    table = KeyedTable(spark, str(out), schema, ["key"], fold_every=2)
+    for batch in range(7):
+        table.write(batch, frame(spark, schema, [(batch, batch)]), replacing=frame(spark, "key bigint", [(batch - 4,)]))
+        expected[batch] = batch
+        expected.pop(batch - 4, None)
+    assert dict(rows_of(table.read())) == expected
+    segments = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert segments == {"folded_2/batch=3", "folded_1/batch=5", "changes/batch=6"}

@@ -17,7 +17,7 @@ from fieldpost.schema import fields_needed_by
 from fieldpost.streaming.job import FEED_SCHEMA, StreamJob, stream_feed
 from fieldpost.streaming.line_status import LineStatusStream
 from tests.delivered_files import csv_grid, delivered_lines, land
-from tests.support import arrow_table, assert_matches_sql, rows_of, table_rows
+from tests.support import arrow_table, assert_matches_sql, rows_of, shuffled_rows, table_rows
 
 FEED_JOBS = [name for name in streaming.__all__ if name != "stream_extract_ingest"]
 START = datetime(2025, 1, 1)
@@ -118,8 +118,7 @@ def test_a_late_update_joins_two_bundles(spark, feed, run):
 
 
 def test_each_extract_loads_once_whatever_its_name_and_arrival(spark, any_tables, tmp_path, run, monkeypatch):
-    files = [file for file in table_rows(any_tables, "request_csv_files") if file["content"]]
-    files.sort(key=lambda file: -file["file_id"])
+    files = sorted(table_rows(any_tables, "request_csv_files"), key=lambda file: -file["file_id"])
     required, deliveries = fields_needed_by("division"), Counter(file["content"] for file in files)
     expected = []
     for content, file in {file["content"]: file for file in files}.items():
@@ -135,3 +134,30 @@ def test_each_extract_loads_once_whatever_its_name_and_arrival(spark, any_tables
     load(files[:3])
     stop_before_the_commit(monkeypatch, lambda: load(files[3:6]))
     assert rows_of(load(files[6:])) == sorted(expected)
+
+
+def test_an_empty_file_that_arrives_alone_is_recorded_as_rejected(spark, tmp_path, run):
+    for file_id in (1, 2):
+        folder = land([{"file_id": file_id, "content": ""}], tmp_path / "in")
+        assert rows_of(streaming.stream_extract_ingest(spark, folder, run)) == [(1, file_id, False, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_a_small_batch_shuffles_no_more_after_ten_times_the_history(spark, awkward_tables, feed, run, set_conf, name):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    shutil.copy(f"{awkward_tables}/staff_roster.parquet", feed.tables)
+
+    def process(ids, minutes=0):
+        statuses = ["Dispatched & In Transit", "Return"]
+        updates = (update(id, minutes, statuses[id % 2], f"R{id % 10}-{id}", id % 3) for id in ids)
+        getattr(streaming, name)(spark, feed.receive(*updates), run)
+
+    process(range(1_000))
+    early = shuffled_rows(spark, lambda: process(range(20_000, 20_010), minutes=500))
+    process(range(1_000, 10_000))
+    assert 0 < shuffled_rows(spark, lambda: process(range(20_010, 20_020), minutes=1_000)) <= 1.3 * early
+
+
+def test_state_is_kept_off_the_heap(spark, feed, run, out):
+    streaming.stream_latest_line_status(spark, feed.receive(update(1, 0, "Delivered")), run)
+    assert "RocksDBStateStoreProvider" in (out / "streams/line_status/checkpoint/offsets/0").read_text()

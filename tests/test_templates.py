@@ -3,9 +3,9 @@ import re
 import pytest
 
 from fieldpost.operators.templates import TemplateError, render_template
-from fieldpost.plans.reports import custom_template_reports, rep_digest
-from fieldpost.plans.reports.details import REP_TABLE
-from tests.support import frame, query, rows_of
+from fieldpost.plans.reports import custom_template_reports, division_packet, page_template_reports, rep_digest
+from fieldpost.plans.reports.details import REP_DASHED, REP_TABLE
+from tests.support import TEMPLATES, frame, numbered, query, rows_of, write_tables
 
 
 @pytest.fixture
@@ -55,6 +55,11 @@ def test_totals_cover_the_whole_group_in_every_part(render):
         ("{% for row in rows %}{{ row.nmae }}{% endfor %}", "row.nmae"),
         ("{% for row in rows %}", "endfor"),
         ("{% endif %}", "endif"),
+        ("a {{ count(row.id) } b", "not closed"),
+        ("{{ row.name }}", "outside a loop"),
+        ("{% for row in rows %}{{ sum(row.units) }}{% endfor %}", "inside a loop"),
+        ("{% if max(row.name) %}{% endif %}", "not a test"),
+        ("{% if 1 > 2 %}{{ max(row.other) }}{% endif %}", "row.other"),
         ("{% include other %}", "other"),
         ("{% for row in rows %}{% for row in rows %}{% endfor %}{% endfor %}", "for row in rows"),
         ("{{ reflect('java.lang.System', 'getenv') }}", "reflect"),
@@ -68,18 +73,62 @@ def test_a_faulty_template_is_refused_with_the_culprit(render, template, culprit
 
 
 def test_a_template_can_reproduce_the_rep_digest(spark, any_tables, tmp_path, run):
-    cells = "".join("<td>{{ row.%s }}</td>" % name for name in REP_TABLE)
+    dash = "{% if row.X is null %}-{% endif %}"
+    values = (("{{ row.X }}" + dash * (name in REP_DASHED)).replace("X", name) for name in REP_TABLE)
+    cells = "".join(f"<td>{value}</td>" for value in values)
     page = tmp_path / "page.html"
     page.write_text(
         "{% include html_head %}{% for row in rows %}<tr>" + cells + "</tr>{% endfor %}{% include html_tail %}"
     )
     custom = custom_template_reports(spark, any_tables, run, str(page))
-    assert rows_of(custom.drop("report")) == rows_of(rep_digest(spark, any_tables, run).drop("report"))
+    digest = rep_digest(spark, any_tables, run).drop("report")
+    assert rows_of(custom, *digest.columns) == rows_of(digest)
 
 
 def test_the_follow_up_letter_lists_each_managers_returns(spark, tables, run):
     letters = custom_template_reports(spark, tables, run, audience="area").collect()
-    sql = "SELECT area_mgr_code::TEXT AS code, count(*) FILTER (status = 'Return') AS n FROM request_lines GROUP BY ALL"
+    sql = """SELECT area_mgr_code::TEXT AS code, count(*) FILTER (status = 'Return') AS n
+             FROM request_lines WHERE area_mgr_email <> '0' GROUP BY ALL"""
     returns = {row["code"]: row["n"] for row in query(tables, sql).to_pylist() if row["code"]}
-    assert {letter.group_key: letter.html_body.count('<td colspan="15">') for letter in letters} == returns
+    assert {letter.group_key: letter.html_body.count("<li>") for letter in letters} == returns
     assert all(("Nothing came back" in letter.html_body) == (returns[letter.group_key] == 0) for letter in letters)
+
+
+def test_dates_are_compared_as_days_and_each_audience_has_its_own_subject(spark, tmp_path, run):
+    staff = {"rep_code": 1, "rep_email": "r@example.com", "area_mgr_code": 1, "area_mgr_email": "m@example.com"}
+    lines = [{**staff, "request_date": "2024-03-31"}, {**staff, "request_date": "1/5/2025", "sku_name": "a\\n"}]
+    templates = [{**template, "title": template["report"]} for template in TEMPLATES]
+    tables = write_tables(tmp_path / "in", request_lines=numbered(lines), report_templates=templates)
+    page = tmp_path / "page.html"
+    page.write_text(
+        "{{ group_key }} {{ as_of }} {{ max(row.request_date) }} {{ count_if(row.dispatch_date is null) }} "
+        "{% for row in rows if row.request_date >= '2025-01-01' %}{{ row.request_date }} {{ group_key }}{% endfor %}"
+        "{% for row in rows %}{% if row.sku_name != 'a\\n' %}never{% endif %}{% endfor %}"
+    )
+    for audience in ("rep", "area"):
+        letters = rows_of(custom_template_reports(spark, tables, run, str(page), audience), "subject", "html_body")
+        assert letters == [(f"{audience} 2025-01-31", "1 31-Jan-2025 05-Jan-2025 2 05-Jan-2025 1")]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_page_over_summary_rows_is_addressed_like_the_packet_and_has_its_workbook(spark, awkward_tables, run, out):
+    letters = custom_template_reports(spark, awkward_tables, run, audience="division")
+    same = ["group_key", "to_addr", "cc_addr", "bcc_addr", "subject", "n_rows", "disposition", "hold_reason"]
+    packets = division_packet(spark, awkward_tables, run)
+    assert rows_of(letters, *same) == rows_of(packets, *same)
+    summary_rows = {packet.group_key: packet.html_body.count("<tr>") for packet in packets.collect()}
+    for letter in letters.collect():
+        assert letter.html_body.count("reps raised") == summary_rows[letter.group_key]
+        assert (out / letter.attachment_path).is_file()
+
+
+def test_every_sound_page_of_the_table_is_published_and_the_faulty_ones_are_named(spark, tables, run, out):
+    result = page_template_reports(spark, tables, run)
+    faults = dict(rows_of(result.where("fault IS NOT NULL"), "page_id", "fault"))
+    assert faults.keys() == {2, 7} and "endfor" in faults[2] and "row.doctor_name" in faults[7]
+    assert {path.name for path in out.glob("outbox/report=*")} == {f"report=page_{page}" for page in (1, 4, 5)}
+    sql = """SELECT rep_code::TEXT, coalesce(sum(quantity)::TEXT, '')
+             FROM request_lines WHERE rep_code IS NOT NULL GROUP BY ALL"""
+    bodies = rows_of(result.where("page_id = 1"), "group_key", "html_body")
+    units = {key: re.search(r"Units in all: (.*?)\.", body)[1] for key, body in bodies}
+    assert units == dict(map(dict.values, query(tables, sql).to_pylist()))
