@@ -1,16 +1,8 @@
-import os
-
 import pytest
 
 from fieldpost import Run, build_session
 from tests.awkward import write_awkward_tables
-from tests.support import CLUSTER_LIKE
-
-
-def sample_tables(scale):
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from tests.support import CLUSTER_LIKE, sample_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fieldpost.operators.skew import MAX_GROUP_ROWS_SETTING
 from fieldpost.schema import INTEGER, REQUEST_FIELDS
@@ -57,6 +59,12 @@ TEMPLATES = [
 ]
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts that may leave columns out."""
     fields = [(name, _TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
@@ -96,8 +104,8 @@ def table_rows(tables, name):
 def query(tables, sql):
     """Run SQL in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
+        for path in Path(tables).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
