@@ -44,12 +44,14 @@ def search_shards(
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     whole = all(isinstance(df.schema["embedding"].dataType.elementType, IntegralType) for df in (rows, queries))
-    rows = _usable(rows).toDF("vec_id", "vector")
+    # The input partition enters the hash so that copies of one row are spread too. It is stored, because both
+    # passes must see the same shards.
+    spread = F.xxhash64("vec_id", F.spark_partition_id())
+    rows = materialize(_usable(rows).toDF("vec_id", "vector").withColumn("shard", spread))
     queries = _usable(queries).toDF("query_id", "query").distinct()
     queries = materialize(queries.withColumn("variant", F.xxhash64("query")))
     shards, n_queries = max(math.ceil(rows.count() / shard_rows), 1), queries.count()
-    # The input partition enters the hash so that copies of one row are spread too.
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(shards)))
+    sharded = rows.withColumn("shard", F.pmod("shard", F.lit(shards)))
 
     def search(sent: DataFrame, per_shard: float) -> DataFrame:
         blocks = max(math.ceil(per_shard / block_queries), 1)
