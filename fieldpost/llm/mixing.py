@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldpost.llm.rows import RunningTotals, carried, draw, literal
+from fieldpost.functions.arrays import literal
+from fieldpost.llm.rows import RunningTotals, carried, draw
 from fieldpost.operators.ordering import order_groups
 from fieldpost.operators.skew import broadcast_if_small
 from fieldpost.storage import materialize

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,11 +27,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
-def literal(value: Sequence, data_type: str) -> Column:
-    """A nested constant. ``F.lit`` would make one call to the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def draw(*identity: Column | str) -> Column:
     """A pseudo-random whole number that depends on nothing but the given values, so that reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*identity), 64 - _DRAW_BITS).alias("draw")

@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fieldpost.llm.rows import carried, literal
+from fieldpost.functions.arrays import count_below, literal
+from fieldpost.llm.rows import carried
 from fieldpost.operators.skew import shuffle_tasks
 from fieldpost.storage import materialize, publish_table
 
@@ -99,7 +100,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, key: Column | None = None, tole
         starts.append({"shard": shard, "slot": splitter.rows_below - shard_starts[shard]})
     start = literal(starts, "array<struct<shard: int, slot: bigint>>")[F.col("range")]
     slot = start["slot"] + F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
-    ranged = rows.withColumn("range", _splitters_below(splitters))
+    cuts = literal([(splitter.key, splitter.tie, splitter.side) for splitter in splitters], "array<array<bigint>>")
+    ranged = rows.withColumn("range", count_below(cuts, len(splitters), F.array("key", "tie", F.lit(0))))
     return ranged.select("row.*", "size", start["shard"].alias("shard"), slot.alias("slot"))
 
 
@@ -171,13 +173,3 @@ def _prefix(key: Column, tie: Column, bits: int) -> Column:
     """``(key, tie)`` without its last ``bits`` bits."""
     halves = ((key, max(bits - 64, 0)), (tie, bits))
     return F.array(*(F.shiftright(half, shift) if shift < 64 else F.lit(0).cast("bigint") for half, shift in halves))
-
-
-def _splitters_below(splitters: Sequence[_Splitter]) -> Column:
-    """The number of splitters below a row, by binary search."""
-    cuts = literal([(splitter.key, splitter.tie, splitter.side) for splitter in splitters], "array<array<bigint>>")
-    own = F.array("key", "tie", F.lit(0))
-    steps = literal([1 << power for power in reversed(range(len(splitters).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(cuts, below + step - 1) < own, below + step).otherwise(below)
-    )

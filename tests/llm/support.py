@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 
 DOCUMENT = pa.schema(
@@ -47,9 +46,3 @@ def with_clashing_columns(spark, table):
 def documents(spark, rows):
     """A documents table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with extra columns that clash."""
     return with_clashing_columns(spark, document_table(rows))
-
-
-def run_sql(tables, table, sql):
-    with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{tables}/{table}.parquet'")
-        return sorted(connection.sql(sql).fetchall())

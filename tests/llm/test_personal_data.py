@@ -10,8 +10,8 @@ import pytest
 from fieldpost.definitions import sql_definition
 from fieldpost.llm.personal_data import find_personal_data, redact_personal_data
 from fieldpost.llm.queries import COUNTED_KINDS, personal_data_spans
-from tests.llm.support import documents, odd_rows, run_sql
-from tests.support import rows_of, table_rows
+from tests.llm.support import documents, odd_rows
+from tests.support import assert_matches_sql, rows_of, table_rows
 
 
 def luhn(digits):
@@ -43,8 +43,8 @@ def spans_in(spark, texts):
 def test_counts_and_digests_equal_their_definitions(spark, tables):
     result = personal_data_spans(spark, tables)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
-    counts = rows_of(result, "doc_id", *(f"n_{kind}" for kind in COUNTED_KINDS))
-    assert counts == run_sql(tables, "documents", sql_definition("personal_data_counts"))
+    counts = result.select("doc_id", *(f"n_{kind}" for kind in COUNTED_KINDS))
+    assert_matches_sql(counts, tables, sql_definition("personal_data_counts"))
     listed = {
         row["doc_id"]: ",".join(":".join(map(str, span)) for span in plain_spans(row["text"]))
         for row in table_rows(tables, "documents")

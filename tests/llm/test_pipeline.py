@@ -2,11 +2,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 import corpus_pipeline
 from fieldpost.storage import materialize
 from tests.llm.support import document_table, documents, odd_rows
-from tests.support import table_rows
+from tests.support import rows_of, sample_tables, table_rows
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tables):
@@ -32,10 +33,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tables):
     assert ids["personal_data"] == ids["near_duplicates"]
     assert next(row.text for row in after["personal_data"] if row.doc_id == private).startswith("[EMAIL] ")
     assert all(row.n_chars == len(row.text) for row in after["personal_data"] if row.text is not None)
-    assert set(ids["mixing"].values()) == {1, 2} and ids["mixing"].keys() < ids["personal_data"].keys()
+    assert set(Counter((row.doc_id, row.text) for row in after["mixing"]).values()) == {1, 2}
+    assert ids["mixing"].keys() < ids["personal_data"].keys()
     assert Counter(row.doc_id for row in after["packing"] if row.piece == 0) == ids["mixing"]
 
 
+def test_tasks_that_die_midway_and_run_again_change_nothing(spark, monkeypatch):
+    tables, frame_class = sample_tables("sf0.001"), type(spark.range(0))
+    expected, map_in_arrow = rows_of(corpus_pipeline.run(spark, tables)), frame_class.mapInArrow
+
+    def map_and_die_once(df, function, schema):
+        def dying(batches):
+            for batch in function(batches):
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    raise RuntimeError("the executor was lost")
+
+        return map_in_arrow(df, dying, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_and_die_once)
+    assert rows_of(corpus_pipeline.run(spark, tables)) == expected
+
+
 def test_empty_tables(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     pq.write_table(pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table(), tmp_path / "labels.parquet")

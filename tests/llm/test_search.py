@@ -11,8 +11,8 @@ from fieldpost.llm.search.kd_tree import KdTree
 from fieldpost.llm.search.traversal import Best, walk_best_first
 from fieldpost.llm.search.vp_tree import VantagePointTree
 from fieldpost.sources.tables import read_table
-from tests.llm.support import run_sql, with_clashing_columns
-from tests.support import rows_of
+from tests.llm.support import with_clashing_columns
+from tests.support import assert_matches_sql, rows_of
 
 SMALL_TILES = {"leaf_size": 8, "shard_rows": 250, "block_queries": 16}
 
@@ -37,7 +37,7 @@ def unrelaxed(rows, queries, k, **sizes):
 
 
 def test_exact_neighbours_equal_their_definition(spark, tables):
-    assert rows_of(exact_neighbours(spark, tables)) == run_sql(tables, "embeddings", sql_definition("exact_neighbours"))
+    assert_matches_sql(exact_neighbours(spark, tables), tables, sql_definition("exact_neighbours"))
 
 
 def test_approximate_neighbours_reach_the_promised_recall(spark, large_tables):
