@@ -14,6 +14,7 @@ from fieldpost.llm.html.dom import Forest
 from fieldpost.llm.html.features import marked_as_boilerplate, marked_as_header
 from fieldpost.llm.html.tree_model import TreeModel, fit_tree_model
 from fieldpost.llm.rows import carried, text_or_empty
+from fieldpost.llm.tasks import prefer_small_batches
 
 MAX_TRAINING_PAGE_BYTES = 64 << 10
 
@@ -75,6 +76,7 @@ def _with_text(pages: DataFrame, choose: Callable[[Forest], np.ndarray]) -> Data
             texts.append(pa.array(forest.page_texts(choose(forest)), pa.string()))
         return pa.concat_arrays(texts)
 
+    prefer_small_batches(pages.sparkSession)
     # Marked as non-deterministic only so that a filter on the text does not compute it a second time.
     text = chosen_text.asNondeterministic()(text_or_empty("html"))
     return pages.select(carried(pages, ["text"]), text.alias("text")).select("row.*", "text")

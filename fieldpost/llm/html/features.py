@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from fieldpost.llm.html.dom import CONTAINER, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TEXT, Forest
+from fieldpost.llm.html.dom import CONTAINER, HEADING, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TEXT, Forest
 
 VALUES_PER_FEATURE = 128
 N_FEATURES = 14
@@ -25,14 +25,20 @@ def node_features(forest: Forest) -> np.ndarray:
     own_prose = forest.chars - forest.link_chars
     chars, prose = forest.total_below(forest.chars), forest.total_below(own_prose)
     link_share = np.digitize(1 - prose / np.maximum(chars, 1), (0.01, 0.25, 0.5, 0.8))
-    is_h1, marked = forest.has_tag("h1"), marked_as_boilerplate(forest)
-    aside = forest.within(marked & (forest.total_below(is_h1 | forest.has_tag("main")) == 0))
-
-    # The likeliest headline, and the container with the most prose that lies in no container further down.
-    merit = is_h1 * (1 + (prose > 0) + ~aside + ~forest.within(marked_as_header(forest)))
-    headline = _best_of_page(forest, merit + 2 * (is_h1 & forest.within(forest.has_tag("article", "main"))))
-    near_headline = np.where(is_h1[headline], _relation(forest, headline), 6)
-    own_bulk = np.bincount(_nearest(forest, kind == CONTAINER), own_prose * np.where(aside, 0.01, 1), len(page))
+    marked = marked_as_boilerplate(forest)
+    aside = forest.within(marked & (forest.total_below(forest.has_tag("h1", "main")) == 0))
+
+    articles = forest.has_tag("article") & ~aside
+    headline = _headline(forest, aside, prose)
+    has_headline = forest.kind[headline] == HEADING
+    near_headline = np.where(has_headline, _relation(forest, headline), 6)
+    # Where one article holds the headline, the others are teasers or comments.
+    titled = articles & (near_headline == 1)
+    articles &= titled | (forest.total_below(titled)[root] == 0)
+
+    # The bulk is the container with the most prose that lies in no container further down.
+    unlikely = aside | ((forest.total_below(titled)[root] > 0) & ~forest.within(titled))
+    own_bulk = np.bincount(_nearest(forest, kind == CONTAINER), own_prose * np.where(unlikely, 0.01, 1), len(page))
     near_bulk = _relation(forest, _best_of_page(forest, own_bulk))
 
     def landmark(elements: np.ndarray) -> np.ndarray:
@@ -41,7 +47,7 @@ def node_features(forest: Forest) -> np.ndarray:
         return (below[root] > 0) * np.where(forest.within(elements & ~aside), 3, 1 + (below > 0))
 
     central = np.isin(near_headline, (1, 2)) + np.isin(near_bulk, (1, 2)).astype(int)
-    article, named = landmark(forest.has_tag("article")), landmark(forest.hint == SAYS_CONTENT)
+    article, named = landmark(articles), landmark(forest.hint == SAYS_CONTENT)
     has_controls = forest.total_below(forest.controls) > 0
     suspect = marked | has_controls | (link_share > 2)
     features = [
@@ -63,6 +69,14 @@ def node_features(forest: Forest) -> np.ndarray:
     return np.array(features) + VALUES_PER_FEATURE * np.arange(N_FEATURES)[:, None]
 
 
+def _headline(forest: Forest, aside: np.ndarray, prose: np.ndarray) -> np.ndarray:
+    """For each node, the likeliest headline of its page, or the root. A heading in the site's own header is none."""
+    in_content = forest.within(forest.has_tag("article", "main") | (forest.hint & SAYS_CONTENT > 0))
+    in_masthead = forest.within(marked_as_header(forest)) & ~in_content
+    merit = 1 + (prose > 0) + 2 * in_content + 3 * forest.has_tag("h1")
+    return _best_of_page(forest, merit * (forest.has_tag("h1", "h2") & ~aside & ~in_masthead))
+
+
 def _best_of_page(forest: Forest, merit: np.ndarray) -> np.ndarray:
     """For each node, the first node of its page with the highest merit."""
     is_best = merit == np.maximum.reduceat(merit, forest.roots)[forest.page]

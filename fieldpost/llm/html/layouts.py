@@ -22,11 +22,12 @@ _PARTS = {
     "menu": (("nav",), ("menu", "nav", "main-nav", "breadcrumbs")),
     "sidebar": (("aside",), ("sidebar", "widget-area", "rail")),
     "related": (("aside", "nav", "footer"), ("related", "share", "tags", "related-post")),
+    "teasers": (("section", "div"), ("related", "more-stories", "teaser-list", "recommended")),
     "advert": (("aside", "div"), ("ad", "advert", "sponsored", "promo", "article-ad")),
     "notice": (("div",), ("cookie-notice", "consent", "alert", "banner")),
     "form": (("form",), ("newsletter", "search", "login")),
     "comments": (("section", "div"), ("comments", "discussion", "replies", "post-comments")),
-    "comment": (("article", "div", "li"), ("comment", "reply", "item", "post")),
+    "comment": (("article", "article", "div", "li"), ("comment", "reply", "item", "post")),
     "footer": (("footer",), ("footer", "site-footer", "legal")),
 }
 _SEMANTIC, _NAMED, _BOTH, _OPAQUE = range(4)
@@ -42,11 +43,13 @@ class _Page:
     def __init__(self, draw: random.Random):
         self._draw, self._lines = draw, []
         self._style = draw.choice((_SEMANTIC, _NAMED, _BOTH, _OPAQUE))
+        self._has_classes = self._chance(0.6)
 
     def labelled(self) -> tuple[str, str]:
         top = self._some({self._notice: 0.4, self._header: 0.7, self._menu: 0.6, self._advert: 0.4})
         column = self._some({self._menu: 0.2, self._advert: 0.15}) + self._article()
-        column += self._some({self._related: 0.3, self._advert: 0.2, self._comments: 0.5, self._form: 0.2})
+        column += self._some({self._related: 0.3, self._teasers: 0.2, self._advert: 0.2})
+        column += self._some({self._comments: 0.5, self._form: 0.2})
         columns = [self._maybe_in("main", column, 0.5), self._some({self._sidebar: 0.6}), self._some({self._menu: 0.1})]
         self._draw.shuffle(columns)
         as_table = self._style in (_NAMED, _OPAQUE) and self._chance(0.2)
@@ -55,13 +58,13 @@ class _Page:
         return self._maybe_in("wrapper", top + middle + bottom, 0.3), "\n".join(self._lines)
 
     def _article(self) -> str:
-        heading = self._draw.choice(("h1", "h1", "h1", "h1", "h2", None))
+        heading = self._draw.choice(("h1", "h1", "h1", "h1", "h2", "h2", None))
         title = self._maybe_in("title", self._line(heading, 1, 10), 0.2) if heading else ""
-        paragraph = "div" if self._chance(0.12) else "p"
+        paragraph = "div" if self._chance(0.2) else "p"
         sections = [self._section(paragraph) for _ in range(self._draw.choice((1, 1, 1, 2, 3)))]
-        if len(sections) > 1 and self._chance(0.5):
-            tag = self._draw.choice(("section", "div"))
-            sections = [f"<{tag}>{section}</{tag}>" for section in sections]
+        if self._chance(0.35):
+            tag, depth = self._draw.choice(("section", "div")), self._draw.choice((1, 1, 1, 2, 8))
+            sections = [f"<{tag}>" * depth + section + f"</{tag}>" * depth for section in sections]
         closing = self._some({self._related: 0.2, self._form: 0.05})
         if self._style != _OPAQUE:
             closing += self._some({self._comments: 0.15, self._footer: 0.1, self._notice: 0.05, self._sidebar: 0.05})
@@ -104,6 +107,11 @@ class _Page:
     def _related(self) -> str:
         return self._part("related", self._heading() + self._links(9))
 
+    def _teasers(self) -> str:
+        frame = self._part("comment", "<h3><a>{}</a></h3><p>{}</p>")
+        teasers = (frame.format(self._words(3, 9), self._words(8, 40)) for _ in range(self._draw.randint(2, 4)))
+        return self._part("teasers", "".join(teasers))
+
     def _sidebar(self) -> str:
         boxes = self._some({self._prose: 0.5, self._advert: 0.3, self._form: 0.2, lambda: self._links(8): 0.8})
         return self._part("sidebar", self._heading() + boxes)
@@ -124,14 +132,16 @@ class _Page:
     def _comments(self) -> str:
         author = self._draw.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", "<p><a>{}</a></p>", ""))
         frame, longest = self._part("comment", "{}"), self._draw.choice((20, 60, 150))
-        bodies = [f"<p>{self._words(3, longest)}</p>" for _ in range(self._draw.randint(1, 4))]
+        bodies = [f"<p>{self._words(3, longest)}</p>" for _ in range(self._draw.choice((1, 2, 3, 4, 12)))]
         comments = "".join(frame.format(author.format(self._words(1, 3)) + body) for body in bodies)
         return self._part("comments", self._heading() + comments + self._some({self._form: 0.3}))
 
     def _part(self, part: str, inner: str) -> str:
         tags, names = _PARTS[part]
-        tag = self._draw.choice(tags) if self._style in (_SEMANTIC, _BOTH) and self._chance(0.85) else "div"
-        if self._style == _SEMANTIC and tag not in ("div", "section"):
+        semantic = 0.85 if self._style in (_SEMANTIC, _BOTH) else 0.4 * (part == "article")
+        tag = self._draw.choice(tags) if self._chance(semantic) else "div"
+        speaks_for_itself = self._style == _SEMANTIC and (tag not in ("div", "section") or inner.count("<article>") > 1)
+        if speaks_for_itself or (self._style == _OPAQUE and not self._has_classes):
             return f"<{tag}>{inner}</{tag}>"
         name = f"c{self._draw.randrange(999)}" if self._style == _OPAQUE else self._draw.choice(names)
         return f'<{tag} class="{name}">{inner}</{tag}>'
@@ -140,6 +150,8 @@ class _Page:
         """A block of the main text."""
         plain, link = self._words(fewest, most), f" {self._words(1, 6)}" * self._chance(linked)
         self._lines.append(plain + link)
+        if self._chance(0.2 if tag in ("h1", "h2", "h3") else 0.01):
+            plain, link = "", plain + link
         return f"<{tag}>{plain}<a>{link}</a></{tag}>"
 
     def _links(self, most_words: int) -> str:

@@ -18,6 +18,7 @@ FRAME, CONTENT, BOILERPLATE = range(3)
 _STATES = 3
 _WEIGHT_ROWS = N_FEATURES * VALUES_PER_FEATURE
 _KINDS = CONTAINER + 1
+_ALONE_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,10 @@ class TreeModel:
         """The probability that each node is content."""
         return self.marginals(forest, node_features(forest))[0][:, CONTENT]
 
+    def evidence(self, features: np.ndarray) -> np.ndarray:
+        """Each node's log potential for each state, from its own features alone."""
+        return sum(self.own.take(values, axis=0) for values in features)
+
     def marginals(self, forest: Forest, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distribution of each node's state, and of its parent's state together with its own.
 
@@ -38,7 +43,7 @@ class TreeModel:
         """
         by_depth = np.argsort(forest.depth, kind="stable")
         roots, *levels = np.split(by_depth, np.cumsum(np.bincount(forest.depth))[:-1])
-        evidence = sum(self.own.take(values, axis=0) for values in features)
+        evidence = self.evidence(features)
         potentials = np.exp(self.with_parent)
         joint = np.zeros((len(evidence), _STATES, _STATES))
         for nodes in reversed(levels):
@@ -55,8 +60,12 @@ class TreeModel:
         return single, joint
 
 
-def fit_tree_model(forest: Forest, is_content: np.ndarray, steps: int = 80, penalty: float = 0.1) -> TreeModel:
-    """Maximise the likelihood of the states that the content text nodes imply, less an L2 ``penalty``, with Adam."""
+def fit_tree_model(forest: Forest, is_content: np.ndarray, steps: int = 120, penalty: float = 0.1) -> TreeModel:
+    """Maximise the likelihood of the states that the content text nodes imply, less an L2 ``penalty``, with Adam.
+
+    Each node's own evidence must also predict its state alone. Otherwise small errors, which the parent overrules in
+    training, add up in a subtree that is much larger than any seen there.
+    """
     values = np.zeros((_WEIGHT_ROWS + _KINDS * _STATES, _STATES))
     model = TreeModel(values[:_WEIGHT_ROWS], values[_WEIGHT_ROWS:].reshape(_KINDS, _STATES, _STATES))
     features, observed = node_features(forest), np.eye(_STATES)[_states(forest, is_content)]
@@ -66,7 +75,7 @@ def fit_tree_model(forest: Forest, is_content: np.ndarray, steps: int = 80, pena
     mean, mean_square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         single, joint = model.marginals(forest, features)
-        errors = (single - observed).T
+        errors = (single - observed + _ALONE_WEIGHT * (_softmax(model.evidence(features)) - observed)).T
         own = [sum(np.bincount(places, error, _WEIGHT_ROWS) for places in features) for error in errors.copy()]
         pairs = of_kind @ (joint - observed_pairs).reshape(len(joint), -1)
         gradient = np.vstack([np.transpose(own), pairs.reshape(-1, _STATES)]) + penalty * values

@@ -28,6 +28,9 @@ LAYOUTS = [
     "<div class=x5>Printed by the Daily</div>",
     f"<table><tr><td>{LINKS}<td><div>{BODY}</div></table><form><p>Get our letter<input><button>Go</button></form>",
     f"<body>{BODY}</body>",
+    f"<div>{LINKS}</div><div>Boots, half price</div><div>{BODY}</div><div>Printed by the Daily</div>",
+    f"<main><article>{BODY}</article><section>{f'<article><p>{REMARK}</article>' * 40}</section></main>",
+    f"<article>{BODY}</article><div>{'<article><h3><a>Drought</a></h3><p>No rain for weeks.</article>' * 3}</div>",
     f"<form id=page><div class=nav>{LINKS}</div><div class=content>{BODY}</div><div class=footer>Imprint</div></form>",
     f"<nav>{LINKS}</nav><main>{BODY}<form><label>Your name</label><input></form></main><aside><p>{REMARK}</aside>",
     f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{LINKS}</td></tr><tr><td>Printed by the Daily</table>",
