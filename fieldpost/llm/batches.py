@@ -13,7 +13,10 @@ import pyarrow.compute as pc
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int, max_rows: int = 1 << 16
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most ``max_bytes`` in each. A larger row comes whole and alone."""
+    """Cut batches so that ``column`` holds at most ``max_bytes`` in each. A larger row comes whole and alone.
+
+    Arrow keeps freed memory for itself, and workers outlive their tasks, so it is handed back after every batch.
+    """
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
         start = 0
@@ -22,6 +25,7 @@ def bounded_slices(
             rows = min(max(fitting, 1), max_rows)
             yield batch.slice(start, rows)
             start += rows
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,6 +58,14 @@ def from_binary(column: pa.Array, dtype: str | type) -> tuple[np.ndarray, np.nda
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def places_in(few: pa.Array, many: pa.Array) -> np.ndarray:
+    """Where each of some distinct values is among many distinct ones, or -1. Only the few go into a hash table."""
+    matches = pc.index_in(many, few).fill_null(-1).to_numpy()
+    places = np.full(len(few), -1)
+    places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+    return places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit numbers: the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,14 +21,14 @@ from tokenizers import Tokenizer
 from fieldpost.llm.attention import Architecture, Network
 from fieldpost.llm.batches import bounded_slices, from_binary, offsets_of, owners_of, places_in_runs
 from fieldpost.llm.subwords import word_end_mark
+from fieldpost.llm.tasks import sum_over_partitions
 
 # Each phase's end, in sixteenths of the corpus, and its learning rate. Early phases are short, so that the tasks
 # agree on what their parameters mean before they run apart for long.
 PHASES = ((1, 0.02), (3, 0.01), (8, 0.006), (16, 0.002))
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _WINDOWS_PER_STEP = 128
-_ARRAYS_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,10 @@ class LanguageModel:
     def padding(self) -> int:
         return len(self.rows) - 1
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.padding)
+
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's ids, followed by its end."""
         network, totals = Network(self.architecture, self.values), np.zeros(len(offsets) - 1)
@@ -75,24 +79,29 @@ class LanguageModel:
             yield texts[chosen], self.rows.take(spans[:, :-1]), spans[:, -stride:]
 
 
+def stored_id_type(tokenizer: Tokenizer) -> np.dtype:
+    """The narrowest unsigned type for a tokenizer's ids and the model's two."""
+    return np.min_scalar_type(max(tokenizer.get_vocab().values()) + 2)
+
+
 def train_language_model(
-    encoded: DataFrame, tokenizer: str, architecture: Architecture = Architecture()
+    encoded: DataFrame, tokenizer: Tokenizer, architecture: Architecture = Architecture()
 ) -> LanguageModel:
-    """Learn from every row of ``encoded``, whose ``ids`` are the unsigned 32-bit ids of that tokenizer definition.
+    """Learn from every row of ``encoded``, whose binary ``ids`` are that tokenizer's, in its ``stored_id_type``.
 
     The table is read once for each phase, so it should be a stored one. With no rows, all ids are equally likely.
     """
-    spellings = Tokenizer.from_str(tokenizer).get_vocab()
+    spellings, id_type = tokenizer.get_vocab(), stored_id_type(tokenizer)
     end = max(spellings.values()) + 1
 
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_ids(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(end + 1)
         for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
-            counts += np.append(np.bincount(from_binary(batch["ids"], np.uint32)[0], minlength=end), batch.num_rows)
-        yield _as_batch(counts)
+            counts += np.append(np.bincount(from_binary(batch["ids"], id_type)[0], minlength=end), batch.num_rows)
+        return counts
 
-    counts = _add_up(encoded.select("ids").mapInArrow(count_ids, "values binary"), end + 1)
-    model = _untrained(counts + 1, spellings, word_end_mark(tokenizer) or "", architecture)
+    counts = sum_over_partitions(encoded.select("ids"), count_ids, end + 1)
+    model = _untrained(counts + 1, spellings, word_end_mark(tokenizer), architecture)
     sixteenth, first = F.pmod(F.xxhash64("ids"), F.lit(16)), 0
     for last, rate in PHASES:
         model = _trained_on(encoded.where(sixteenth.between(first, last - 1)), model, rate)
@@ -106,7 +115,7 @@ def log10_probability(ids: Column | str, model: LanguageModel) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = bounded_slices([pa.record_batch({"ids": texts})], "ids", _SLICE_BYTES)
-        scores = (model.log10_probabilities(*from_binary(part["ids"], np.uint32)) for part in parts)
+        scores = (model.log10_probabilities(*from_binary(part["ids"], model.id_type)) for part in parts)
         return pa.array(np.concatenate([[], *scores]))
 
     return score(ids)
@@ -135,33 +144,14 @@ def _untrained(
 def _trained_on(encoded: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
     """Every task starts from ``model``. Their results are averaged by the number of tokens that each has read."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         network, shuffle, tokens = Network(model.architecture, model.values.copy()), np.random.default_rng(0), 0
         for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
-            for _, inputs, targets in model.windows(*from_binary(batch["ids"], np.uint32), shuffle):
+            for _, inputs, targets in model.windows(*from_binary(batch["ids"], model.id_type), shuffle):
                 real = targets != model.padding
                 network.learn(inputs, model.classes.take(targets), real.astype(np.float32), rate)
                 tokens += np.count_nonzero(real)
-        if tokens:
-            yield _as_batch(np.append(network.values.astype(np.float64), 1) * tokens)
+        return np.append(network.values.astype(np.float64), 1) * tokens
 
-    weighted = _add_up(encoded.select("ids").mapInArrow(learn, "values binary"), len(model.values) + 1)
+    weighted = sum_over_partitions(encoded.select("ids"), learn, len(model.values) + 1)
     return replace(model, values=(weighted[:-1] / weighted[-1]).astype(np.float32)) if weighted[-1] else model
-
-
-def _add_up(arrays: DataFrame, size: int) -> np.ndarray:
-    """The sum of at most one array per partition. It is taken in a tree, so that no more than 32 are collected."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = (from_binary(batch["values"], np.float64)[0].reshape(-1, size).sum(axis=0) for batch in batches)
-        yield _as_batch(sum(sums, np.zeros(size)))
-
-    partitions = arrays.rdd.getNumPartitions()
-    while partitions > _ARRAYS_PER_TASK:
-        partitions = math.ceil(partitions / _ARRAYS_PER_TASK)
-        arrays = arrays.repartition(partitions).mapInArrow(add, "values binary")
-    return sum((np.frombuffer(row["values"]) for row in arrays.collect()), np.zeros(size))
-
-
-def _as_batch(values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"values": [values.tobytes()]})

@@ -11,15 +11,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fieldpost.llm.attention import Architecture
-from fieldpost.llm.batches import Words, bounded_slices, from_binary, owners_of, to_binary
-from fieldpost.llm.language_model import log10_probability, train_language_model
+from fieldpost.llm.batches import Words, bounded_slices, from_binary, owners_of, places_in, to_binary
+from fieldpost.llm.language_model import log10_probability, stored_id_type, train_language_model
 from fieldpost.llm.rows import text_or_empty
 from fieldpost.llm.subwords import SubwordEncoder, read_tokenizer
+from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.storage import materialize
 
-_SLICE_BYTES = 8 << 20
+# Large enough to take a small Arrow batch in one piece, since each distinct word is handled once per slice.
+_SLICE_BYTES = 9 << 20
 _MAX_COMMON_WORD_BYTES = 32
 
 
@@ -45,12 +48,13 @@ def score_documents(
     false. Other columns are ignored. Without training rows every subword is equally likely and ``base_score`` is 0.
     An empty table gives no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     tokenizer = read_tokenizer(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), text_or_empty())
     training = texts.where(~F.col("held_out"))
     counts, ends = materialize(_count_words(training)), training.count()
     encoded = materialize(_encode(texts, _common_words(counts, tokenizer, max_common_words), tokenizer))
-    model = train_language_model(encoded.where(~F.col("held_out")), tokenizer, architecture)
+    model = train_language_model(encoded.where(~F.col("held_out")), Tokenizer.from_str(tokenizer), architecture)
 
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     denominator = words + ends + distinct + (ends > 0) + 1
@@ -102,6 +106,7 @@ def _common_words(counts: DataFrame, tokenizer: str, most: int) -> pa.Table:
 def _encode(texts: DataFrame, common_words: pa.Table, tokenizer: str) -> DataFrame:
     """Each text's subword ids, the baseline's sums over its common words, and a list of its other words."""
     shared = texts.sparkSession.sparkContext.broadcast(common_words)
+    id_type = stored_id_type(Tokenizer.from_str(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, encoder = shared.value, None
@@ -110,7 +115,7 @@ def _encode(texts: DataFrame, common_words: pa.Table, tokenizer: str) -> DataFra
             lowered = pc.ascii_lower(batch["text"])
             words = Words.of(lowered)
             ids, offsets = encoder.encode(lowered, words)
-            counts = common["count"].take(pc.index_in(words.vocabulary, common["word"])).fill_null(0).to_numpy()
+            counts = np.append(common["count"].to_numpy(), 0)[places_in(words.vocabulary, common["word"])]
             logs = np.log1p(counts)[words.codes]
             rare = np.flatnonzero(logs == 0)
             rare_offsets = np.searchsorted(rare, words.offsets)
@@ -123,7 +128,7 @@ def _encode(texts: DataFrame, common_words: pa.Table, tokenizer: str) -> DataFra
                     "common_logs": np.bincount(owners_of(words.offsets), logs, batch.num_rows).astype(np.float64),
                     "rare_words": pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[rare])),
                     "n_subwords": np.diff(offsets) + 1,
-                    "ids": to_binary(ids, offsets),
+                    "ids": to_binary(ids.astype(id_type), offsets),
                 }
             )
 

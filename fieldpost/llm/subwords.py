@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import os
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fieldpost.llm.batches import Words, offsets_of
+from fieldpost.llm.batches import Words, offsets_of, places_in
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -26,9 +24,9 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
-def word_end_mark(definition: str) -> str | None:
-    """What a tokenizer appends to the last subword of a word. One that has such a mark drops white space."""
-    return json.loads(definition)["model"].get("end_of_word_suffix") or None
+def word_end_mark(tokenizer: Tokenizer) -> str:
+    """What a tokenizer appends to the last subword of a word, if anything. One with such a mark drops white space."""
+    return getattr(tokenizer.model, "end_of_word_suffix", None) or ""
 
 
 class SubwordEncoder:
@@ -42,7 +40,7 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = word_end_mark(definition) is not None
+        self._by_word = bool(word_end_mark(self._tokenizer))
         self._known_words = pa.array([], pa.string()) if known is None else known["word"].combine_chunks()
         self._known_ids = pa.array([], _IDS) if known is None else known["ids"].combine_chunks()
 
@@ -67,7 +65,7 @@ class SubwordEncoder:
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), values)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        places = pc.index_in(vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
+        places = places_in(vocabulary, self._known_words)
         new_words = vocabulary.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self._known_ids, self.encode_words(new_words)])
