@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import json
 import posixpath
+import threading
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from fieldpost.storage import Folder
 
 _PENDING, _FINISHED, _MOVES = "_commits/pending", "_commits/finished", "moves.json"
 
+_finishing = threading.Lock()
+
 
 @contextmanager
 def committing(spark: SparkSession, home: str, paths: Sequence[str]) -> Iterator[list[str]]:
@@ -26,29 +31,51 @@ def committing(spark: SparkSession, home: str, paths: Sequence[str]) -> Iterator
     keeps the record, and readers call ``finish_commits`` on it. Old content is kept under ``_replaced``.
     """
     root = Folder(spark, home)
-    finish_commits(spark, home)
+    finish_commits(spark, home, paths[0])
     with root.temporary_child("_staging") as staged:
         parts = [staged / str(number) for number in range(len(paths))]
         for part in parts:
             part.create()
         yield list(map(str, parts))
 
-        name = staged.name.removeprefix("_staging-")
+        name = staged.name.removeprefix("_staging-") + _mark(spark, home, paths[0])
         commit, targets = root / f"{_PENDING}/{name}", [Folder(spark, path) for path in paths]
         leaving = [(old, old.parent / f"_replaced/{old.name}/until-{name}") for old in targets if old.exists()]
         arriving = [(commit / part.name, target) for part, target in zip(parts, targets)]
         moves = [[posixpath.relpath(str(end), str(root)) for end in move] for move in leaving + arriving[::-1]]
         (staged / _MOVES).write_text(json.dumps(moves))
         staged.move_to(commit)
-    finish_commits(spark, home)
+    finish_commits(spark, home, paths[0])
 
 
-def finish_commits(spark: SparkSession, home: str) -> None:
-    """Make the renames that are still owed. Those that have been made are recognised, so this can be stopped too."""
-    root = Folder(spark, home)
-    for name in sorted((root / _PENDING).child_names()):
-        moves = json.loads((root / f"{_PENDING}/{name}/{_MOVES}").read_text())
-        for ends in [*moves, (f"{_PENDING}/{name}", f"{_FINISHED}/{name}")]:
-            source, target = (root / end for end in ends)
-            if source.exists() and not target.exists():
-                source.move_to(target)
+def finish_commits(spark: SparkSession, home: str, path: str | None = None) -> None:
+    """Make the renames that are still owed; with ``path``, only for the commits that had it as their first path.
+
+    Those that have been made are recognised, so this can be stopped too.
+    """
+    root, mark = Folder(spark, home), _mark(spark, home, path) if path else ""
+    with _finishing:
+        for name in sorted(name for name in (root / _PENDING).child_names() if name.endswith(mark)):
+            commit, moves = root / f"{_PENDING}/{name}", []
+            with _unless_done_elsewhere(root / f"{_FINISHED}/{name}"):
+                moves = json.loads((commit / _MOVES).read_text())
+            for ends in [*moves, (f"{_PENDING}/{name}", f"{_FINISHED}/{name}")]:
+                source, target = (root / end for end in ends)
+                if source.exists():
+                    with _unless_done_elsewhere(target):
+                        source.move_to(target)
+
+
+@contextmanager
+def _unless_done_elsewhere(result: Folder) -> Iterator[None]:
+    """A step may fail because an earlier or another job has taken it. That is no error if its result is there."""
+    try:
+        yield
+    except (OSError, Py4JJavaError):
+        if not result.exists():
+            raise
+
+
+def _mark(spark: SparkSession, home: str, path: str) -> str:
+    relative = posixpath.relpath(str(Folder(spark, path)), str(Folder(spark, home)))
+    return f"-{zlib.crc32(relative.encode()):08x}"

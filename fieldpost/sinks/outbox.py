@@ -82,7 +82,7 @@ def write_outbox(
 
 def read_run(spark: SparkSession, outbox: str, report: str, as_of: date) -> DataFrame:
     """The messages of one report and run date."""
-    finish_commits(spark, outbox)
+    finish_commits(spark, outbox, run_path(outbox, report, as_of))
     messages = spark.read.schema(_FILE_SCHEMA).parquet(run_path(outbox, report, as_of))
     return messages.select(F.lit(report).alias("report"), F.lit(as_of).alias("as_of"), "*")
 

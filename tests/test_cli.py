@@ -20,7 +20,7 @@ def test_a_run_writes_the_chosen_reports_for_the_given_date(spark, awkward_table
     main(
         ["run_all_reports", "--tables", awkward_tables, "--out", str(out), "--as-of", "2025-02-07", "--reports", "area"]
     )
-    assert [path.relative_to(out).as_posix() for path in out.glob("outbox/*/*")] == [
+    assert [path.relative_to(out).as_posix() for path in out.glob("outbox/[!_]*/*")] == [
         "outbox/report=area/as_of=2025-02-07"
     ]
     [totals] = spark.read.parquet(f"{out}/results/run_all_reports").collect()

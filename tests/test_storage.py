@@ -1,9 +1,13 @@
+from contextlib import nullcontext
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fieldpost import commits
+from fieldpost.concurrency import side_by_side
 from fieldpost.schema import MissingColumnsError
 from fieldpost.sinks.batches import BatchTable, KeyedTable
 from fieldpost.sinks.outbox import read_outbox, write_outbox
@@ -72,6 +76,20 @@ def test_a_rerun_replaces_only_its_own_messages_even_with_none(spark, out):
     assert rows_of(outbox, "report", "as_of", "group_key") == [("rep", LAST_WEEK, "1"), ("rep", THIS_WEEK, "2")]
 
 
+@pytest.mark.parametrize("one_process", [True, False])
+def test_jobs_that_finish_each_others_commits_lose_no_run(spark, out, monkeypatch, one_process):
+    if not one_process:
+        monkeypatch.setattr(commits, "_finishing", nullcontext())
+
+    def write_often(name):
+        for version in range(10):
+            with commits.committing(spark, str(out), [f"{out}/{name}"]) as [staged]:
+                Folder(spark, f"{staged}/version").write_text(str(version))
+
+    side_by_side(spark, *(partial(write_often, name) for name in "abc"))
+    assert [(out / name / "version").read_text() for name in "abc"] == ["9"] * 3
+
+
 def test_a_failed_write_leaves_the_earlier_run_and_no_debris(spark, out):
     write_outbox(messages(spark, "1"), str(out), "rep", THIS_WEEK)
     with pytest.raises(SparkRuntimeException, match="broken"):
