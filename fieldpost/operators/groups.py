@@ -127,8 +127,9 @@ def _sized(
     df: DataFrame, keys: Sequence[str], groups: DataFrame | None, max_rows: int | None
 ) -> tuple[DataFrame, HotGroups]:
     """The groups with their ``n_rows``, stored, and those among them that one task should not build alone."""
-    groups = materialize(groups or filter_present(df, *keys).groupBy(*keys).agg(F.count("*").alias("n_rows")))
-    limit = max_group_rows(df.sparkSession)
+    if groups is None:
+        groups = filter_present(df, *keys).groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    groups, limit = materialize(groups), max_group_rows(df.sparkSession)
     return groups, HotGroups(groups, keys, min(max_rows or limit, limit), size="n_rows")
 
 

@@ -60,7 +60,7 @@ def render_template(
     rows = filter_present(df, key).withColumns(values or {})
     page = _Page(template, rows, set(df.columns), order_by, snippets or {}, set(values or ()))
     totals = rows.groupBy(key).agg(F.count("*").alias("n_rows"), F.struct(*page.totals or [F.lit("")]).alias("_totals"))
-    owners = totals.join(groups, key) if groups else totals
+    owners = totals if groups is None else totals.join(groups, key)
     loops = concat_group_texts(rows, [key], page.loops, [order_by], max_rows, owners)
     return loops.withColumn("html", page.html).drop("_totals", *page.loops)
 

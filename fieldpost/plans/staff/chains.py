@@ -83,6 +83,6 @@ def nearest_addresses(lines: DataFrame, roster: Versions, as_of: date) -> DataFr
     parents = staff.select("emp_code", F.when(F.col("to_addr").isNull(), F.col("manager_code"))).toDF("node", "parent")
     addressable = filter_present(staff, "to_addr").select(F.col("emp_code").alias("recipient_code"), "to_addr")
     tops = Hierarchy(parents).places().select("node", "top", "depth").toDF("rep_code", "recipient_code", "hops")
-    nearest = tops.join(addressable, "recipient_code")
+    nearest = salted_join(tops, addressable, HotGroups(tops, ["recipient_code"]), ["rep_code"], "inner")
     held = rep_recipients(lines).where(F.col("to_addr").isNull()).select("rep_code", "n_rows")
     return held.join(nearest, "rep_code", "left").select("rep_code", "n_rows", "recipient_code", "to_addr", "hops")

@@ -6,13 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCRATCH_SETTING = "spark.fieldpost.scratchFolder"
+
+_scratch_name = ContextVar("scratch_name", default="fieldpost")
 
 
 class Folder:
@@ -45,11 +47,11 @@ class Folder:
         self._fs.mkdirs(self._path)
 
     def child_names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
+        return [entry.getPath().getName() for entry in self._entries()]
 
     def empty_files(self) -> dict[str, int]:
         """The paths of the files of zero bytes in this folder, with the millisecond at which each was written."""
-        entries = (entry for entry in self._fs.listStatus(self._path) if not entry.getLen() and entry.isFile())
+        entries = (entry for entry in self._entries() if not entry.getLen() and entry.isFile())
         return {entry.getPath().toString(): entry.getModificationTime() for entry in entries}
 
     def write_text(self, text: str) -> None:
@@ -81,6 +83,9 @@ class Folder:
         finally:
             self._fs.delete(child._path, True)
 
+    def _entries(self) -> Sequence:
+        return self._fs.listStatus(self._path) if self.exists() else []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for data that must outlive an executor."""
@@ -96,19 +101,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    scratch = spark.conf.get(_SCRATCH_SETTING, "fieldpost")
-    return f"{shared_folder(spark).rstrip('/')}/{scratch}/{_unique_name(purpose)}"
+    return f"{shared_folder(spark).rstrip('/')}/{_scratch_name.get()}/{_unique_name(purpose)}"
 
 
 @contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables of a block in a new folder, and remove it at the end. Store results before then."""
     with Folder(spark, shared_folder(spark)).temporary_child("fieldpost") as scratch:
-        spark.conf.set(_SCRATCH_SETTING, scratch.name)
+        outer = _scratch_name.set(scratch.name)
         try:
             yield
         finally:
-            spark.conf.unset(_SCRATCH_SETTING)
+            _scratch_name.reset(outer)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

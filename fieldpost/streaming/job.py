@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldpost.settings import Run
 from fieldpost.sources.tables import table_path
+from fieldpost.storage import own_scratch
 
 FEED_SCHEMA = (
     "update_id bigint, request_id string, item_code string, rep_code bigint, division_code bigint, status string, "
@@ -61,7 +62,7 @@ class StreamJob(ABC):
         State is kept for ever, so it goes to RocksDB and not to the heap, unless the session has chosen a store.
         """
         self.spark.conf.set(STATE_STORE_SETTING, self.spark.conf.get(STATE_STORE_SETTING, _ROCKSDB))
-        writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(self._apply_and_tidy)
         triggered = writer.trigger(processingTime=self._every) if self._every else writer.trigger(availableNow=True)
         return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -69,3 +70,8 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, and return the result. With ``Run.every``, keep going."""
         self.start(source).awaitTermination()
         return self.result()
+
+    def _apply_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        """A stream can run for months, so each batch removes its own scratch tables."""
+        with own_scratch(self.spark):
+            self.apply(rows, batch)
