@@ -7,7 +7,7 @@ import numpy as np
 from fieldpost.llm.html.dom import CONTAINER, HEADING, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TEXT, Forest
 
 VALUES_PER_FEATURE = 128
-N_FEATURES = 14
+N_FEATURES = 17
 
 
 def marked_as_boilerplate(forest: Forest) -> np.ndarray:
@@ -50,6 +50,10 @@ def node_features(forest: Forest) -> np.ndarray:
     article, named = landmark(articles), landmark(forest.hint == SAYS_CONTENT)
     has_controls = forest.total_below(forest.controls) > 0
     suspect = marked | has_controls | (link_share > 2)
+    # The story is the smallest container around the headline that also has some prose below it.
+    beyond_headline = (kind == CONTAINER) & (near_headline == 1) & (prose > prose[headline])
+    near_story = np.where(has_headline, _relation(forest, _best_of_page(forest, beyond_headline * forest.depth)), 6)
+    repeated = (kind == CONTAINER) & (forest.twins > 1) & (forest.total_below(kind == TEXT) > 1)
     features = [
         forest.tag,
         (forest.hint * 3 + central) * 2 + (kind == CONTAINER),
@@ -65,6 +69,9 @@ def node_features(forest: Forest) -> np.ndarray:
         (article * 2 + suspect) * 2 + marked_as_header(forest),
         (named * 2 + suspect) * 2 + marked_as_header(forest),
         ((np.maximum(article, named) * 2 + suspect) * 2 + aside) * 5 + kind,
+        (near_story * 2 + suspect) * 5 + kind,
+        (near_story * 6 + near_bulk) * 2 + aside,
+        (near_story * 2 + forest.within(repeated)) * 3 + np.minimum(forest.total_below(repeated), 2),
     ]
     return np.array(features) + VALUES_PER_FEATURE * np.arange(N_FEATURES)[:, None]
 
