@@ -2,12 +2,53 @@
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from itertools import accumulate
 
-from fieldpost.llm.html.dom import CONTAINER, HEADING, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TEXT, Forest
+import numpy as np
 
-VALUES_PER_FEATURE = 128
-N_FEATURES = 17
+from fieldpost.llm.html.dom import CONTAINER, HEADING, SAYS_BOILERPLATE, SAYS_CONTENT, SAYS_HEADER, TAGS, TEXT, Forest
+
+# The signs that are read off a node, with the number of values of each. Those not listed are true or false.
+_VALUES = {
+    "tag": len(TAGS),
+    "kind": 5,
+    "hint": 8,
+    "links": 5,
+    "length": 6,
+    "blocks": 4,
+    "central": 3,
+    "prose_share": 7,
+    "twin_links": 20,
+    "repeats_below": 3,
+    "by_headline": 7,
+    "by_story": 7,
+    "by_bulk": 6,
+    **dict.fromkeys(["by_article", "by_main", "by_name", "by_content"], 4),
+}
+
+# A feature has a weight for every combination of the values of its signs.
+_FEATURES = (
+    ("tag",),
+    ("hint", "central", "is_container"),
+    ("is_marked", "is_core"),
+    ("kind", "links"),
+    ("kind", "length"),
+    ("prose_share",),
+    ("kind", "blocks"),
+    ("by_headline", "by_bulk", "is_container"),
+    ("has_controls", "central"),
+    ("twin_links",),
+    ("by_article", "by_main"),
+    ("by_article", "is_suspect", "is_header"),
+    ("by_name", "is_suspect", "is_header"),
+    ("by_content", "is_suspect", "is_aside", "kind"),
+    ("by_story", "is_suspect", "kind"),
+    ("by_story", "by_bulk", "is_aside"),
+    ("by_story", "is_repeated", "repeats_below"),
+)
+_SHAPES = [[_VALUES.get(sign, 2) for sign in feature] for feature in _FEATURES]
+*_FIRST_WEIGHTS, N_WEIGHTS = accumulate(map(math.prod, _SHAPES), initial=0)
 
 
 def marked_as_boilerplate(forest: Forest) -> np.ndarray:
@@ -21,6 +62,12 @@ def marked_as_header(forest: Forest) -> np.ndarray:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row per feature and a column per node, holding the place of the feature's value in the table of weights."""
+    signs = _signs(forest)
+    places = [np.ravel_multi_index([signs[sign] for sign in own], shape) for own, shape in zip(_FEATURES, _SHAPES)]
+    return np.array(places) + np.array(_FIRST_WEIGHTS)[:, None]
+
+
+def _signs(forest: Forest) -> dict[str, np.ndarray]:
     kind, page, root = forest.kind, forest.page, forest.roots[forest.page]
     own_prose = forest.chars - forest.link_chars
     chars, prose = forest.total_below(forest.chars), forest.total_below(own_prose)
@@ -54,26 +101,34 @@ def node_features(forest: Forest) -> np.ndarray:
     beyond_headline = (kind == CONTAINER) & (near_headline == 1) & (prose > prose[headline])
     near_story = np.where(has_headline, _relation(forest, _best_of_page(forest, beyond_headline * forest.depth)), 6)
     repeated = (kind == CONTAINER) & (forest.twins > 1) & (forest.total_below(kind == TEXT) > 1)
-    features = [
-        forest.tag,
-        (forest.hint * 3 + central) * 2 + (kind == CONTAINER),
-        marked * 2 + (central == 2),
-        kind * 5 + link_share,
-        kind * 6 + np.digitize(chars, (1, 25, 80, 250, 1000)),
-        (kind == CONTAINER) * (1 + np.digitize(prose / np.maximum(prose[root], 1), (0.05, 0.2, 0.5, 0.8, 0.999))),
-        kind * 4 + np.digitize(forest.total_below(kind == TEXT), (2, 3, 6)),
-        (near_headline * 6 + near_bulk) * 2 + (kind == CONTAINER),
-        has_controls * 3 + central,
-        (kind == CONTAINER) * (np.minimum(forest.twins, 3) * 5 + link_share),
-        article * 4 + landmark(forest.has_tag("main")),
-        (article * 2 + suspect) * 2 + marked_as_header(forest),
-        (named * 2 + suspect) * 2 + marked_as_header(forest),
-        ((np.maximum(article, named) * 2 + suspect) * 2 + aside) * 5 + kind,
-        (near_story * 2 + suspect) * 5 + kind,
-        (near_story * 6 + near_bulk) * 2 + aside,
-        (near_story * 2 + forest.within(repeated)) * 3 + np.minimum(forest.total_below(repeated), 2),
-    ]
-    return np.array(features) + VALUES_PER_FEATURE * np.arange(N_FEATURES)[:, None]
+    prose_share = 1 + np.digitize(prose / np.maximum(prose[root], 1), (0.05, 0.2, 0.5, 0.8, 0.999))
+    return {
+        "tag": forest.tag,
+        "kind": kind,
+        "hint": forest.hint,
+        "links": link_share,
+        "length": np.digitize(chars, (1, 25, 80, 250, 1000)),
+        "blocks": np.digitize(forest.total_below(kind == TEXT), (2, 3, 6)),
+        "central": central,
+        "prose_share": (kind == CONTAINER) * prose_share,
+        "twin_links": (kind == CONTAINER) * (np.minimum(forest.twins, 3) * 5 + link_share),
+        "repeats_below": np.minimum(forest.total_below(repeated), 2),
+        "by_headline": near_headline,
+        "by_story": near_story,
+        "by_bulk": near_bulk,
+        "by_article": article,
+        "by_main": landmark(forest.has_tag("main")),
+        "by_name": named,
+        "by_content": np.maximum(article, named),
+        "has_controls": has_controls,
+        "is_aside": aside,
+        "is_container": kind == CONTAINER,
+        "is_core": central == 2,
+        "is_header": marked_as_header(forest),
+        "is_marked": marked,
+        "is_repeated": forest.within(repeated),
+        "is_suspect": suspect,
+    }
 
 
 def _headline(forest: Forest, aside: np.ndarray, prose: np.ndarray) -> np.ndarray:

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from fieldpost.llm.html.dom import CONTAINER, TEXT, Forest
-from fieldpost.llm.html.features import N_FEATURES, VALUES_PER_FEATURE, node_features
+from fieldpost.llm.html.features import N_WEIGHTS, node_features
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 _STATES = 3
-_WEIGHT_ROWS = N_FEATURES * VALUES_PER_FEATURE
 _KINDS = CONTAINER + 1
 _ALONE_WEIGHT = 0.1
 
@@ -66,8 +65,8 @@ def fit_tree_model(forest: Forest, is_content: np.ndarray, steps: int = 120, pen
     Each node's own evidence must also predict its state alone. Otherwise small errors, which the parent overrules in
     training, add up in a subtree that is much larger than any seen there.
     """
-    values = np.zeros((_WEIGHT_ROWS + _KINDS * _STATES, _STATES))
-    model = TreeModel(values[:_WEIGHT_ROWS], values[_WEIGHT_ROWS:].reshape(_KINDS, _STATES, _STATES))
+    values = np.zeros((N_WEIGHTS + _KINDS * _STATES, _STATES))
+    model = TreeModel(values[:N_WEIGHTS], values[N_WEIGHTS:].reshape(_KINDS, _STATES, _STATES))
     features, observed = node_features(forest), np.eye(_STATES)[_states(forest, is_content)]
     observed_pairs = observed[forest.parent][:, :, None] * observed[:, None, :]
     of_kind = (np.arange(_KINDS)[:, None] == forest.kind) * (forest.parent >= 0).astype(float)
@@ -76,7 +75,7 @@ def fit_tree_model(forest: Forest, is_content: np.ndarray, steps: int = 120, pen
     for step in range(1, steps + 1):
         single, joint = model.marginals(forest, features)
         errors = (single - observed + _ALONE_WEIGHT * (_softmax(model.evidence(features)) - observed)).T
-        own = [sum(np.bincount(places, error, _WEIGHT_ROWS) for places in features) for error in errors.copy()]
+        own = [sum(np.bincount(places, error, N_WEIGHTS) for places in features) for error in errors.copy()]
         pairs = of_kind @ (joint - observed_pairs).reshape(len(joint), -1)
         gradient = np.vstack([np.transpose(own), pairs.reshape(-1, _STATES)]) + penalty * values
         mean += (gradient - mean) / min(step, 5)
