@@ -19,9 +19,10 @@ from fieldpost.llm.batches import bounded_slices, offsets_of, owners_of, places_
 from fieldpost.llm.packing_plan import Pattern, plan_sequences
 from fieldpost.llm.rows import RunningTotals, carried, draw, text_or_empty
 from fieldpost.llm.subwords import SubwordEncoder, read_tokenizer
+from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.storage import materialize
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 5 << 20
 _ADDED = ("sequence_id", "offset")
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -35,6 +36,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

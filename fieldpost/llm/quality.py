@@ -7,6 +7,7 @@ text is compared with all of them, exactly, a block at a time. Scoring needs no
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fieldpost.llm.batches import Words, bounded_slices, equal_runs, from_binary, owners_of, scramble, to_binary
 from fieldpost.llm.rows import carried, text_or_empty
+from fieldpost.llm.tasks import prefer_small_batches, sum_over_partitions
+from fieldpost.storage import materialize
 
 _TRIGRAM_BITS = 9
 _BINS = 24
@@ -25,6 +28,7 @@ N_TERMS = 2 * (1 << _TRIGRAM_BITS) + 3 * _BINS
 
 _SLICE_BYTES = 1 << 20
 _BLOCK_ROWS = 256
+_LABELLED_PER_TASK = 4_096
 _PRIOR_WEIGHT = 1e-3
 
 # A text's shape keeps its punctuation and white space, and one sign each for small letters, capitals and digits.
@@ -58,30 +62,34 @@ def fit_quality_model(
     """Learn from the texts of ``docs`` to which ``labels`` gives a ``quality`` of 0 or 1.
 
     max_labelled: the most labelled texts to keep, drawn by a hash of ``doc_id``. It bounds what is collected
-        (about 2 kB a text) and broadcast (4 bytes a text and dimension).
+        and broadcast: 4 bytes for each text and dimension.
 
     Labels with a null id or value are ignored. Several labels of one id count as their mean, and of several texts
     with one id, one is used.
     """
+    prefer_small_batches(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
     means = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     drawn = means.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE_BYTES, _BLOCK_ROWS):
-            shares = term_shares(batch["text"]).astype(np.float16)
-            terms = to_binary(shares.ravel(), np.arange(batch.num_rows + 1) * N_TERMS)
+            terms = _as_rows(term_shares(batch["text"]).astype(np.float16))
             yield batch.drop_columns("text").append_column("terms", terms)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).join(F.broadcast(drawn), "doc_id")
     counted = texts.mapInArrow(count_terms, "doc_id bigint, label double, terms binary")
-    sample = counted.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow().sort_by("doc_id")
-    terms = np.frombuffer(b"".join(sample["terms"].to_pylist()), np.float16).reshape(-1, N_TERMS).astype(np.float32)
+    sample = materialize(counted.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")))
+    sample = sample.coalesce(math.ceil(max_labelled / _LABELLED_PER_TASK))
+    projection = _latent_projection(sample, dimensions)
 
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    _, directions = np.linalg.eigh((terms.T @ terms) * np.outer(rarity, rarity))
-    projection = (rarity[:, None] * directions[:, -dimensions:]).astype(np.float32)
-    return QualityModel(projection, _unit_rows(terms @ projection), sample["label"].to_numpy().astype(np.float32))
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("terms").append_column("vector", _as_rows(_unit_rows(_terms(batch) @ projection)))
+
+    voters = sample.mapInArrow(project, "doc_id bigint, label double, vector binary").toArrow().sort_by("doc_id")
+    vectors = from_binary(voters["vector"].combine_chunks(), np.float32)[0].reshape(-1, projection.shape[1])
+    return QualityModel(projection, vectors, voters["label"].to_numpy().astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 9) -> DataFrame:
@@ -91,6 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 9) ->
     near nothing and gets the mean of all labels; a model without labels gives every text 0.5. Repeated rows stay
     repeated, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     parts = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
@@ -138,6 +147,37 @@ def term_shares(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _latent_projection(sample: DataFrame, dimensions: int) -> np.ndarray:
+    """Tasks add up the products of the terms, and how many texts have each. Only that fixed square is decomposed."""
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((N_TERMS + 1, N_TERMS))
+        for terms in map(_terms, batches):
+            sums[:-1] += terms.T @ terms
+            sums[-1] += np.count_nonzero(terms, axis=0)
+        return sums
+
+    sums = sum_over_partitions(sample, sum_products, (N_TERMS + 1) * N_TERMS).reshape(-1, N_TERMS).astype(np.float32)
+    rarity = 1 + np.log((1 + sample.count()) / (1 + sums[-1]))
+    return rarity[:, None] * _leading_directions(sums[:-1] * rarity * rarity[:, None], dimensions)
+
+
+def _leading_directions(products: np.ndarray, dimensions: int) -> np.ndarray:
+    """The eigenvectors of the largest eigenvalues, by subspace iteration (Halko, Martinsson and Tropp, 2011)."""
+    basis = np.random.default_rng(0).standard_normal((len(products), 2 * dimensions), np.float32)
+    for _ in range(8):
+        basis = np.linalg.qr(products @ basis).Q
+    return basis @ np.linalg.eigh(basis.T @ products @ basis).eigenvectors[:, -dimensions:]
+
+
+def _terms(batch: pa.RecordBatch) -> np.ndarray:
+    return from_binary(batch["terms"], np.float16)[0].reshape(-1, N_TERMS).astype(np.float32)
+
+
+def _as_rows(matrix: np.ndarray) -> pa.Array:
+    return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def _hashed_trigrams(content: np.ndarray) -> np.ndarray:
     wide = content.astype(np.uint32)
     return (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * np.uint32(0x9E3779B1) >> (32 - _TRIGRAM_BITS)
