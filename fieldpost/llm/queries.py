@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.llm.html import extract_main_text, fit_extractor, label_by_markup, labelled_layouts
 from fieldpost.llm.lm_scoring import score_documents
-from fieldpost.llm.mixing import cycled_schedules, mix_by_curriculum
+from fieldpost.llm.mixing import cycled_schedules, mix_by_curriculum, word_count
 from fieldpost.llm.near_duplicates import near_duplicate_classes
 from fieldpost.llm.packing import cut_into_pieces, place_pieces
 from fieldpost.llm.personal_data import find_personal_data
@@ -17,6 +17,7 @@ from fieldpost.llm.search import approximate_top_k, exact_top_k
 from fieldpost.llm.search.tiles import is_finite
 from fieldpost.llm.sharding import shard_by_bytes
 from fieldpost.sources.tables import read_table
+from fieldpost.storage import materialize
 
 # Sources take turns at fading out, holding steady and coming in late. The mean weights are 5, 2 and 1.
 CURRICULUM = ((8.0, 5.0, 2.0), (2.0, 2.0), (0.25, 0.75, 2.25))
@@ -27,10 +28,10 @@ MIN_QUALITY = 0.5
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
-def training_mix(docs: DataFrame, keep_unused: bool = False) -> DataFrame:
+def training_mix(docs: DataFrame, size: Column | None = None, keep_unused: bool = False) -> DataFrame:
     """One and a half times the words of ``docs`` in curriculum order, with no document more than twice."""
     schedules = cycled_schedules(docs, CURRICULUM)
-    return mix_by_curriculum(docs, schedules, budget=1.5, max_epochs=2, keep_unused=keep_unused)
+    return mix_by_curriculum(docs, schedules, budget=1.5, max_epochs=2, size=size, keep_unused=keep_unused)
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def quality_model(spark: SparkSession, tables: str) -> QualityModel:
 
 def curriculum_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes from each document, in the order in which training first meets them."""
-    mix = training_mix(read_table(spark, tables, "documents"), keep_unused=True)
+    sizes = read_table(spark, tables, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mix = training_mix(materialize(sizes), F.col("size"), keep_unused=True)
     first_uses = mix.where(F.coalesce("epoch", F.lit(0)) == 0)
     taken = F.col("size") * F.col("copies")
     return first_uses.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "position")
