@@ -17,7 +17,7 @@ from fieldpost.llm.attention import Architecture
 from fieldpost.llm.batches import Words, bounded_slices, from_binary, owners_of, places_in, to_binary
 from fieldpost.llm.language_model import log10_probability, stored_id_type, train_language_model
 from fieldpost.llm.rows import text_or_empty
-from fieldpost.llm.subwords import SubwordEncoder, read_tokenizer
+from fieldpost.llm.subwords import SubwordEncoder, encoder_of_worker, read_tokenizer
 from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.storage import materialize
 
@@ -89,12 +89,11 @@ def _common_words(counts: DataFrame, tokenizer: str, most: int) -> pa.Table:
     bands = short.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("words"))
     bands = sorted(bands.collect(), key=lambda band: -band.least)
     fitting = [band.least for band, total in zip(bands, accumulate(band.words for band in bands)) if total <= most]
+    encoder = encoder_of_worker(counts.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or SubwordEncoder(tokenizer)
-            ids = encoder.encode_words(batch["word"])
+            ids = encoder().encode_words(batch["word"])
             yield batch.append_column("ids", to_binary(ids.values.to_numpy(), ids.offsets.to_numpy()))
 
     common = short.where(F.col("count") >= min(fitting, default=math.inf))

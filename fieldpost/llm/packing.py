@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldpost.llm.batches import bounded_slices, offsets_of, owners_of, places_in_runs, to_binary
 from fieldpost.llm.packing_plan import Pattern, plan_sequences
 from fieldpost.llm.rows import RunningTotals, carried, draw, text_or_empty
-from fieldpost.llm.subwords import SubwordEncoder, read_tokenizer
+from fieldpost.llm.subwords import encoder_of_worker, read_tokenizer
 from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.storage import materialize
 
@@ -37,13 +37,11 @@ def cut_into_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
     prefer_small_batches(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encoder = encoder_of_worker(docs.sparkSession, read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-            encoder = encoder or SubwordEncoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             lengths = np.diff(offsets) + 1
             pieces = offsets_of(-(-lengths // capacity))
             doc, piece = owners_of(pieces), places_in_runs(pieces)

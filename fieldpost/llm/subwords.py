@@ -1,13 +1,15 @@
-"""Subword ids from a published tokenizer file, with each distinct word encoded once per task."""
+"""Subword ids from a published tokenizer file, with each distinct word encoded once per worker."""
 
 from __future__ import annotations
 
 import os
-from itertools import chain
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fieldpost.llm.batches import Words, offsets_of, places_in
@@ -15,7 +17,7 @@ from fieldpost.llm.batches import Words, offsets_of, places_in
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 _IDS = pa.list_(pa.uint32())
 
 
@@ -40,7 +42,9 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = bool(word_end_mark(self._tokenizer))
+        mark, spellings = word_end_mark(self._tokenizer), self._tokenizer.get_vocab()
+        self._by_word, self._ends_word = bool(mark), np.zeros(max(spellings.values()) + 1, bool)
+        self._ends_word[[own for spelling, own in spellings.items() if mark and spelling.endswith(mark)]] = True
         self._known_words = pa.array([], pa.string()) if known is None else known["word"].combine_chunks()
         self._known_ids = pa.array([], _IDS) if known is None else known["ids"].combine_chunks()
 
@@ -55,20 +59,55 @@ class SubwordEncoder:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """A list of ids for each word."""
-        ids, lengths = [], [np.zeros(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        values = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), values)
+        only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        lists = [pa.array([], _IDS)]
+        for chosen, encode in ((only_letters, self._encode_joined), (~only_letters, self._encode_apart)):
+            alike = words.filter(chosen)
+            for start in range(0, len(alike), _WORDS_PER_CALL):
+                lists.append(encode(alike.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()))
+        return _in_place(lists, ~only_letters)
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """Twice as fast, as no offsets are tracked. It is right if there are just as many word ends as words."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_apart(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.uint32))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         places = places_in(vocabulary, self._known_words)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self.encode_words(new_words)])
+        is_new = places < 0
+        new_words = vocabulary.filter(is_new)
+        known_ids, new_ids = self._known_ids.take(places[~is_new]), self.encode_words(new_words)
         if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return _in_place([known_ids, new_ids], is_new)
+
+
+def encoder_of_worker(spark: SparkSession, definition: str) -> Callable[[], SubwordEncoder]:
+    """A function that gives a task its worker's encoder, with the words that earlier tasks have remembered.
+
+    A worker keeps the value of a broadcast for as long as its tasks use it, so the encoder is kept there.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> SubwordEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = SubwordEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def _in_place(parts: list[pa.Array], moved_back: np.ndarray) -> pa.Array:
+    """Join the results for values of which some were moved to the back, in the order that the values had before."""
+    places = np.where(moved_back, np.cumsum(moved_back) + np.count_nonzero(~moved_back), np.cumsum(~moved_back)) - 1
+    return pa.concat_arrays(parts).take(places)
