@@ -69,8 +69,7 @@ def collect_group_rows(
 
     Only with ``max_rows`` is a group cut, after exactly that many, into several rows that ``part_no`` numbers.
     """
-    groups, hot = _sized(df, keys, None, max_rows)
-    lists = _gather(df, groups, hot, {"rows": F.array(row)}, F.flatten, order_by, max_rows)
+    lists = _gather(df, _hot_groups(df, keys, max_rows), {"rows": F.array(row)}, F.flatten, order_by, max_rows)
     return lists.select(*keys, "part_no", "n_rows", "rows")
 
 
@@ -80,21 +79,21 @@ def concat_group_texts(
     texts: Mapping[str, Column],
     order_by: Sequence[str],
     max_rows: int | None = None,
-    groups: DataFrame | None = None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Per non-null key, each of ``texts`` joined over the rows in order, with ``part_no``, ``n_parts`` and ``n_rows``.
 
-    A group has one part unless it has more than ``max_rows`` rows. A caller that has counted the groups passes them
-    as ``groups``, with ``n_rows``; their other columns come with every part. If a whole group's text could not be
-    one Spark string, this raises at once and names the keys.
+    A group has one part unless it has more than ``max_rows`` rows. The aggregates in ``also`` cover the whole group
+    and come with every part. If a whole group's text could not be one Spark string, this raises at once and names
+    the keys.
     """
-    groups, hot = _sized(df, keys, groups, max_rows)
+    hot = _hot_groups(df, keys, max_rows)
     if hot and not max_rows:
         size = F.sum(F.octet_length(F.concat_ws("", *texts.values())))
         sizes = hot.split(filter_present(df, *keys))[1].groupBy(*keys).agg(size.alias("size"))
         too_long = sizes.where(F.col("size") > MAX_TEXT_BYTES).select(*keys)
         refuse(too_long, f"set message_rows, since one text would be over {MAX_TEXT_BYTES} bytes for {'/'.join(keys)}")
-    return _gather(df, groups, hot, texts, partial(F.concat_ws, ""), order_by, max_rows)
+    return _gather(df, hot, texts, partial(F.concat_ws, ""), order_by, max_rows, also)
 
 
 def render_html_rows(
@@ -103,10 +102,10 @@ def render_html_rows(
     cells: Sequence[ColumnOrName],
     order_by: Sequence[str],
     max_rows: int | None = None,
-    groups: DataFrame | None = None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """``concat_group_texts`` for the text ``html``, with one escaped ``<tr>`` element per row."""
-    return concat_group_texts(df, keys, {"html": html_row(cells)}, order_by, max_rows, groups)
+    return concat_group_texts(df, keys, {"html": html_row(cells)}, order_by, max_rows, also)
 
 
 def render_html_table(
@@ -123,45 +122,43 @@ def render_html_table(
     return rows.select(*keys, "part_no", "n_rows", table.alias("html"))
 
 
-def _sized(
-    df: DataFrame, keys: Sequence[str], groups: DataFrame | None, max_rows: int | None
-) -> tuple[DataFrame, HotGroups]:
-    """The groups with their ``n_rows``, stored, and those among them that one task should not build alone."""
-    if groups is None:
-        groups = filter_present(df, *keys).groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    groups, limit = materialize(groups), max_group_rows(df.sparkSession)
-    return groups, HotGroups(groups, keys, min(max_rows or limit, limit), size="n_rows")
+def _hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int | None) -> HotGroups:
+    """The groups that one task should not build alone. Only the key columns are read."""
+    limit = max_group_rows(df.sparkSession)
+    return HotGroups(filter_present(df, *keys), keys, min(max_rows or limit, limit))
 
 
 def _gather(
     df: DataFrame,
-    groups: DataFrame,
     hot: HotGroups,
     values: Mapping[str, Column],
     concatenate: Callable[[Column], Column],
     order_by: Sequence[str],
     max_rows: int | None,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Concatenate each of ``values`` in order. A hot group is built in chunks by many tasks, which are joined last."""
-    keys = hot.keys
-    owners = groups.withColumn("n_parts", page_count("n_rows", max_rows) if max_rows else F.lit(1)).drop("n_rows")
+    keys, pieces = hot.keys, F.col("_pieces")
     named = (value.alias(name) for name, value in values.items())
-    piece = [F.struct(*order_by).alias("_order"), F.lit(1).alias("n_rows"), *named]
+    of_one_row = {"_piece": F.struct(F.struct(*order_by).alias("_order"), *named), "_size": F.lit(1)}
+    of_many = F.struct(pieces[0]["_order"].alias("_order"), *(concatenate(pieces[name]).alias(name) for name in values))
 
-    def joined(pieces: DataFrame, *by: str) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(F.struct("_order", *values))).alias("_pieces")
-        whole = [concatenate(F.col("_pieces")[name]).alias(name) for name in values]
-        grouped = pieces.groupBy(*keys, *by).agg(F.sum("n_rows").alias("n_rows"), ordered)
-        return grouped.select(*keys, *by, "n_rows", F.col("_pieces")[0]["_order"].alias("_order"), *whole)
+    def joined(rows: DataFrame, by: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+        ordered = F.sort_array(F.collect_list("_piece")).alias("_pieces")
+        grouped = rows.groupBy(*keys, *by).agg(F.sum("_size").alias("_size"), ordered, *also)
+        return grouped.withColumn("_piece", of_many).drop("_pieces")
 
     # A list does not shrink when it is built in pieces, so single rows are shuffled, and rendered afterwards.
     ordinary, oversized = hot.split(filter_present(df, *keys))
-    parts = joined(ordinary.repartition(*keys).select(*keys, *piece)).withColumn("part_no", F.lit(1)).join(owners, keys)
+    parts = joined(ordinary.repartition(*keys).withColumns(of_one_row), [], also)
+    parts = parts.withColumns({"part_no": F.lit(1), "n_parts": F.lit(1)})
     if hot:
         paged = page_rows(oversized, hot, order_by, max_rows or hot.largest, "part_no")
         ranged = paged.withColumn("_range", order_range(oversized, keys, order_by))
         dealt = ranged.repartition(hot.tasks(RANGE_ROWS), *keys, "_range")
-        chunks = joined(dealt.select(*keys, "part_no", "_range", *piece), "part_no", "_range")
-        long_parts = joined(chunks.repartition(hot.tasks(DEFAULT_MAX_GROUP_ROWS), *keys, "part_no"), "part_no")
-        parts = parts.unionByName(long_parts.join(broadcast_if_small(hot.split(owners)[1]), keys))
-    return parts.drop("_order")
+        chunks = joined(dealt.withColumns(of_one_row), ["part_no", "_range"])
+        long_parts = joined(chunks.repartition(hot.tasks(DEFAULT_MAX_GROUP_ROWS), *keys, "part_no"), ["part_no"])
+        n_parts = page_count(F.count("*"), max_rows or hot.largest).alias("n_parts")
+        wholes = materialize(oversized.groupBy(*keys).agg(n_parts, *also))
+        parts = parts.unionByName(long_parts.join(broadcast_if_small(wholes), keys))
+    return parts.select("*", "_piece.*", F.col("_size").alias("n_rows")).drop("_piece", "_order", "_size")

@@ -49,9 +49,8 @@ def render_template(
     max_rows: int | None = None,
     snippets: Mapping[str, str] | None = None,
     values: Mapping[str, Column] | None = None,
-    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Per non-null key: the filled-in template ``html``, ``n_rows`` and the columns of ``groups``, if given.
+    """Per non-null key: the filled-in template ``html`` and ``n_rows``.
 
     ``values`` are names that the template can use anywhere; each must be the same on all rows of a group. A group of
     more than ``max_rows`` rows gets several parts (``part_no`` of ``n_parts``). Their loops share out the rows, while
@@ -59,9 +58,8 @@ def render_template(
     """
     rows = filter_present(df, key).withColumns(values or {})
     page = _Page(template, rows, set(df.columns), order_by, snippets or {}, set(values or ()))
-    totals = rows.groupBy(key).agg(F.count("*").alias("n_rows"), F.struct(*page.totals or [F.lit("")]).alias("_totals"))
-    owners = totals if groups is None else totals.join(groups, key)
-    loops = concat_group_texts(rows, [key], page.loops, [order_by], max_rows, owners)
+    totals = F.struct(*page.totals or [F.lit("")]).alias("_totals")
+    loops = concat_group_texts(rows, [key], page.loops, [order_by], max_rows, also=[totals])
     return loops.withColumn("html", page.html).drop("_totals", *page.loops)
 
 

@@ -24,9 +24,8 @@ def rep_change_digest(spark: SparkSession, tables: str, run: Run = Run()) -> Dat
     """Put one message per rep, listing what changed since their last digest, in the outbox; return the changes."""
     last_sent = last_sent_digests(read_table(spark, tables, "send_log"))
     changes = materialize(changes_since(read_table(spark, tables, "status_updates"), last_sent))
-    counts = changes.groupBy("rep_code").agg(F.count("*").alias("n_rows"))
-    reps = send_or_hold(counts.join(last_sent, "rep_code", "left"))
-    parts = render_html_rows(changes, ["rep_code"], list(_TABLE), LINE_KEY, run.message_rows, reps)
+    rendered = render_html_rows(changes, ["rep_code"], list(_TABLE), LINE_KEY, run.message_rows)
+    parts = send_or_hold(rendered.join(last_sent, "rep_code", "left"))
     title, intro = "Changes to your sample requests up to", "These lines have changed."
     template = Template.plain(title, intro, _TABLE.values(), usual_sender(spark, tables, REP))
     publish_messages(compose(parts, "rep_code", template, run), REP_CHANGES, run)

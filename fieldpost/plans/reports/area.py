@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldpost.plans.reports.details import AREA_DETAIL
-from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets, publish_quarantine
+from fieldpost.plans.reports.messages import (
+    Attachments,
+    Template,
+    compose,
+    open_report,
+    publish_packets,
+    publish_quarantine,
+)
 from fieldpost.plans.reports.recipients import area_lines, area_recipients
 from fieldpost.schema import AREA, REQUEST_FIELDS, fields_needed_by, require_report_columns
 from fieldpost.settings import Run
-from fieldpost.sources.tables import read_lines, read_table
+from fieldpost.sources.tables import read_table
 from fieldpost.sources.workbooks import scan_workbooks
 from fieldpost.storage import materialize
 
@@ -20,8 +27,8 @@ RESULT_COLUMNS = (
 
 def area_packet(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Write a workbook of each area manager's lines of the master table, and put its message in the outbox."""
-    template = Template.load(read_table(spark, tables, "report_templates"), AREA)
-    return publish_area_packet(read_lines(spark, tables), template, run).select(*RESULT_COLUMNS)
+    template, lines = open_report(spark, tables, AREA)
+    return publish_area_packet(lines, template, run).select(*RESULT_COLUMNS)
 
 
 def area_packet_from_workbooks(spark: SparkSession, extracts: str, tables: str, run: Run = Run()) -> DataFrame:

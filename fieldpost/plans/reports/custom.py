@@ -92,8 +92,7 @@ class PagePublisher:
             self._run.message_rows,
             snippets={"html_head": usual.html_head, "html_tail": usual.html_tail, "title": html.escape(template.title)},
             values={"as_of": F.lit(self._run.as_of), "group_key": key_to_text(key)},
-            groups=recipients.withColumnRenamed("n_rows", "n_lines"),
-        )
+        ).join(recipients.withColumnRenamed("n_rows", "n_lines"), key)
         messages = compose(bodies, key, template, self._run, "label" if audience == DIVISION else None)
         if workbooks is None:
             return publish_messages(messages, report, self._run)

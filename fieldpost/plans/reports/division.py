@@ -12,7 +12,14 @@ from fieldpost.functions.text import html_row
 from fieldpost.operators.groups import joined_in_order
 from fieldpost.operators.skew import sift
 from fieldpost.plans.reports.details import DIVISION_DETAIL
-from fieldpost.plans.reports.messages import Attachments, Template, compose, publish_packets, publish_quarantine
+from fieldpost.plans.reports.messages import (
+    Attachments,
+    Template,
+    compose,
+    open_report,
+    publish_packets,
+    publish_quarantine,
+)
 from fieldpost.plans.reports.recipients import address_divisions
 from fieldpost.plans.reports.summary import project_summary, summarise_divisions
 from fieldpost.schema import (
@@ -27,17 +34,15 @@ from fieldpost.settings import Run
 from fieldpost.sinks.outbox import SHOWN_COLUMNS
 from fieldpost.sources.csv_files import scan_csv_extracts
 from fieldpost.sources.extracts import Extracts
-from fieldpost.sources.tables import read_lines, read_table
+from fieldpost.sources.tables import read_table
 from fieldpost.sources.workbooks import scan_workbooks
 from fieldpost.storage import materialize
 
 
 def division_packet(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Draft one message per division of the master table, with its status summary and a workbook of its lines."""
-    template = Template.load(read_table(spark, tables, "report_templates"), DIVISION)
-    directory, cc_rules = read_table(spark, tables, "division_directory"), read_table(spark, tables, "cc_rules")
-    messages = publish_division_packet(read_lines(spark, tables), directory, cc_rules, template, run)
-    return messages.select(*SHOWN_COLUMNS)
+    template, lines, directory, cc_rules = open_report(spark, tables, DIVISION, "division_directory", "cc_rules")
+    return publish_division_packet(lines, directory, cc_rules, template, run).select(*SHOWN_COLUMNS)
 
 
 def division_packet_from_csv(

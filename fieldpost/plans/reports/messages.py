@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.concurrency import side_by_side
 from fieldpost.functions.mail import (
     MAX_NAME_BYTES,
     attachment_folder,
@@ -79,6 +80,15 @@ class Attachments:
         return export_workbooks(shown, named, self.key, cells, "row_id", folder, run.sheet_rows)
 
 
+def open_report(spark: SparkSession, tables: str, report: str, *others: str) -> list:
+    """A report's template, the request lines and any other tables. Each takes a small job, so all go at once."""
+    return side_by_side(
+        spark,
+        lambda: Template.load(read_table(spark, tables, "report_templates"), report),
+        *(partial(read_table, spark, tables, name) for name in ("request_lines", *others)),
+    )
+
+
 def usual_sender(spark: SparkSession, tables: str, report: str) -> str | None:
     """The sender of a standard report, for other messages to the same people. Without templates there is none."""
     if not Folder(spark, table_path(tables, "report_templates")).exists():

@@ -24,10 +24,15 @@ def send_or_hold(addressed: DataFrame) -> DataFrame:
     )
 
 
+def rep_address() -> Column:
+    """Aggregate: a rep's ``to_addr``. The first line decides it, even if it has none and later ones do."""
+    return optional_address(F.min_by("rep_email", "row_id")).alias("to_addr")
+
+
 def rep_recipients(lines: DataFrame) -> DataFrame:
-    """One row per rep. The first line decides the address, even if it has none and later ones do."""
-    firsts = first_row_per_group(lines, ["rep_code"], ["rep_email"], "row_id")
-    return send_or_hold(firsts.select("rep_code", optional_address("rep_email").alias("to_addr"), "n_rows"))
+    """One row per rep, with their address and number of lines."""
+    reps = filter_present(lines, "rep_code").groupBy("rep_code")
+    return send_or_hold(reps.agg(rep_address(), F.count("*").alias("n_rows")))
 
 
 def area_lines(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldpost.operators.groups import render_html_rows
 from fieldpost.plans.reports.details import REP_DETAIL, REP_TABLE
-from fieldpost.plans.reports.messages import Template, compose, publish_messages, publish_quarantine
-from fieldpost.plans.reports.recipients import rep_recipients
+from fieldpost.plans.reports.messages import Template, compose, open_report, publish_messages, publish_quarantine
+from fieldpost.plans.reports.recipients import rep_address, send_or_hold
 from fieldpost.schema import REP, REQUEST_FIELDS, fields_needed_by, require_report_columns
 from fieldpost.settings import Run
-from fieldpost.sources.tables import read_lines, read_table
+from fieldpost.sources.tables import read_table
 from fieldpost.sources.workbooks import scan_workbooks
 
 RESULT_COLUMNS = "report as_of group_key to_addr sender subject html_body n_rows disposition hold_reason".split()
@@ -18,8 +18,8 @@ RESULT_COLUMNS = "report as_of group_key to_addr sender subject html_body n_rows
 
 def rep_digest(spark: SparkSession, tables: str, run: Run = Run()) -> DataFrame:
     """Put one message per rep, listing their lines of the master table, in the outbox."""
-    template = Template.load(read_table(spark, tables, "report_templates"), REP)
-    return publish_rep_digest(read_lines(spark, tables), template, run).select(*RESULT_COLUMNS)
+    template, lines = open_report(spark, tables, REP)
+    return publish_rep_digest(lines, template, run).select(*RESULT_COLUMNS)
 
 
 def rep_digest_from_workbooks(spark: SparkSession, extracts: str, tables: str, run: Run = Run()) -> DataFrame:
@@ -40,5 +40,5 @@ def rep_messages(lines: DataFrame, template: Template, run: Run) -> DataFrame:
     """One message per rep, however many lines they have, unless ``run.message_rows`` asks for parts."""
     require_report_columns(lines, REP)
     cells = REP_DETAIL.shown(lines, REP_TABLE, run.date_formats)
-    parts = render_html_rows(lines, ["rep_code"], cells, ["row_id"], run.message_rows, rep_recipients(lines))
-    return compose(parts, "rep_code", template, run)
+    parts = render_html_rows(lines, ["rep_code"], cells, ["row_id"], run.message_rows, also=[rep_address()])
+    return compose(send_or_hold(parts), "rep_code", template, run)

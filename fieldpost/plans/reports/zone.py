@@ -35,23 +35,21 @@ def publish_zone_packet(lines: DataFrame, area_template: Template, run: Run) ->
     kept = filter_valid_recipient(filter_present(lines, _KEY), "zone_mgr_email")
     counts = count_measures(kept, [_KEY, "area_mgr_code"], status_measures(), row_count="n_rows")
     areas = materialize(counts.withColumn("area_key", key_or_none("area_mgr_code")))
-    zones = materialize(_zone_recipients(kept, areas))
+    zones = materialize(_zone_recipients(kept))
 
     template = Template.plain(area_template.title, _INTRO, _TABLE.values(), area_template.sender)
-    by_areas = zones.withColumns({"n_lines": F.col("n_rows"), "n_rows": F.col("n_areas")})
-    rendered = render_html_rows(areas, [_KEY], list(_TABLE), ["area_mgr_code"], run.message_rows, by_areas)
-    messages = compose(rendered.withColumn("n_rows", F.col("n_lines")), _KEY, template, run)
+    rendered = render_html_rows(areas, [_KEY], list(_TABLE), ["area_mgr_code"], run.message_rows).drop("n_rows")
+    messages = compose(rendered.join(zones, _KEY), _KEY, template, run)
     publish_packets(messages, Attachments(zones, _KEY, kept, AREA_DETAIL), ZONE, run)
     return areas.join(zones.select(_KEY, "to_addr"), _KEY).select(_KEY, "area_key", "to_addr", "n_rows", *MEASURE_NAMES)
 
 
-def _zone_recipients(kept: DataFrame, areas: DataFrame) -> DataFrame:
+def _zone_recipients(kept: DataFrame) -> DataFrame:
     firsts = first_row_per_group(kept, [_KEY], ["zone_mgr_email"], "row_id")
-    return firsts.join(areas.groupBy(_KEY).agg(F.count("*").alias("n_areas")), _KEY).select(
+    return firsts.select(
         _KEY,
         F.col("zone_mgr_email").alias("to_addr"),
         F.lit("Zone").alias("label"),
         "n_rows",
-        "n_areas",
         F.lit(SEND).alias("disposition"),
     )

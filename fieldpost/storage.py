@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from copy import copy
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ class Folder:
     """A path on any file system that Spark itself can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -30,7 +31,7 @@ class Folder:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> Folder:
-        return Folder(self._spark, f"{self}/{child}")
+        return self._at(self._path_class(f"{self}/{child}"))
 
     @property
     def name(self) -> str:
@@ -38,7 +39,7 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        return Folder(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -83,6 +84,12 @@ class Folder:
         finally:
             self._fs.delete(child._path, True)
 
+    def _at(self, path: object) -> Folder:
+        """Another path of the same file system."""
+        other = copy(self)
+        other._path = path
+        return other
+
     def _entries(self) -> Sequence:
         return self._fs.listStatus(self._path) if self.exists() else []
 
