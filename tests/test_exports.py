@@ -151,7 +151,8 @@ def test_drafts_are_marked_unsent_and_held_messages_get_no_file(spark, awkward_t
     drafts = reports.division_packet(spark, awkward_tables, run).where("disposition = 'draft'")
     exports.export_run_as_mail(spark, f"{out}/outbox", run, ["division"])
     files = [email.message_from_bytes(path.read_bytes()) for path in out.glob("mail/division_2025-01-31/*")]
-    assert sorted((file["X-Report-Key"],) for file in files) == rows_of(drafts, "group_key")
+    assert sorted((file["X-Report-Key"],) for file in files) == rows_of(drafts.where("to_addr != ''"), "group_key")
+    assert ("-1", "no_recipient") in rows_of(spark.read.parquet(f"{out}/mail_skipped"), "group_key", "reason")
     assert {file["X-Unsent"] for file in files} == {"1"}
 
 
