@@ -15,6 +15,7 @@ import numpy as np
 
 # Scores are kept within this range in place of subtracting each row's maximum, which is slow for short rows.
 _MAX_SCORE = 25
+_LOG2_E = math.log2(math.e)
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,7 @@ class Network:
         s.own = s.seen[:, self._overlap :].reshape(-1, self.architecture.width)
         s.queries = (s.own @ p.query_key).reshape(len(inputs), self.architecture.stride, -1)
         s.keys = np.ascontiguousarray(s.seen.mT)
-        s.attention = _exponentials(s.queries @ s.keys)
+        s.attention = _powers_of_two((s.queries * _LOG2_E) @ s.keys)
         s.attention *= np.exp(p.distance_bias)[self._distances] * self._visible
         s.attention *= 1 / _row_sums(s.attention).reshape(len(inputs), -1, 1)
         s.context = (s.attention @ s.seen).reshape(s.own.shape)
@@ -134,12 +135,13 @@ class Network:
         s.hidden.clip(0, np.inf, out=s.hidden)
         # The last hidden unit is constant, which gives the output its bias.
         s.hidden[:, -1] = 1
-        s.odds = _exponentials(s.hidden @ p.output)
+        s.odds = _powers_of_two(s.hidden @ (p.output * _LOG2_E))
         return s
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+def _powers_of_two(scores: np.ndarray) -> np.ndarray:
+    """NumPy computes these faster than powers of e, so the scores arrive in bits."""
+    return np.exp2(scores.clip(-_MAX_SCORE * _LOG2_E, _MAX_SCORE * _LOG2_E, out=scores), out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ def bounded_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``max_bytes`` in each. A larger row comes whole and alone.
 
-    Allocators keep freed memory, and workers outlive their tasks, so it is handed back after every batch.
+    Allocators keep freed memory, and workers outlive their tasks, so it is handed back along the way.
     """
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).to_numpy())
@@ -26,7 +26,7 @@ def bounded_slices(
             yield batch.slice(start, rows)
             start += rows
         pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -104,16 +104,17 @@ def _common_words(counts: DataFrame, tokenizer: str, most: int) -> pa.Table:
 
 def _encode(texts: DataFrame, common_words: pa.Table, tokenizer: str) -> DataFrame:
     """Each text's subword ids, the baseline's sums over its common words, and a list of its other words."""
-    shared = texts.sparkSession.sparkContext.broadcast(common_words)
+    shared = texts.sparkSession.sparkContext.broadcast({"words": common_words})
     id_type = stored_id_type(Tokenizer.from_str(tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, encoder = shared.value, None
+        common = shared.value["words"]
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-            encoder = encoder or SubwordEncoder(tokenizer, common)
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = SubwordEncoder(tokenizer, common)
             lowered = pc.ascii_lower(batch["text"])
             words = Words.of(lowered)
-            ids, offsets = encoder.encode(lowered, words)
+            ids, offsets = shared.value["encoder"].encode(lowered, words)
             counts = np.append(common["count"].to_numpy(), 0)[places_in(words.vocabulary, common["word"])]
             logs = np.log1p(counts)[words.codes]
             rare = np.flatnonzero(logs == 0)
