@@ -108,12 +108,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a stored table by broadcast if it is small. Only otherwise are the facts searched for hot keys."""
+    """Join a stored table by broadcast if it is small. Only otherwise are the facts searched for hot keys.
+
+    ``fact_keys`` is searched in their place: a table with the same keys as often, which is cheaper to read.
+    """
     if _is_small(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, HotGroups(facts, on), spread_by, how)
+    return salted_join(facts, lookup, HotGroups(facts if fact_keys is None else fact_keys, on), spread_by, how)
 
 
 def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
