@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldpost.functions.arrays import literal
 from fieldpost.llm.rows import RunningTotals, carried, draw
 from fieldpost.operators.ordering import order_groups
-from fieldpost.operators.skew import broadcast_if_small
+from fieldpost.operators.skew import lookup_join
 from fieldpost.storage import materialize
 
 _ADDED = ("size", "source_size", "target", "copies", "epoch", "position")
@@ -66,8 +66,8 @@ def mix_by_curriculum(
     rows = docs.select(carried(docs, _ADDED), "doc_id", "source", tokens.alias("size"), draw("doc_id", F.lit(seed)))
     supply = RunningTotals(rows, "source", F.col("size"))
     targets = _targets(supply.totals("source_size"), schedules, budget, max_epochs)
-    queued = supply.amounts_before("before", ["doc_id", "size"]).withColumn("key", F.struct("source"))
-    planned = queued.join(broadcast_if_small(targets), "key")
+    queued = supply.amounts_before("before", ["doc_id", "size"]).select("*", _source_key())
+    planned = lookup_join(queued, targets, ["key"], ["before"], "inner", docs.select(_source_key()))
 
     middle = F.col("before") + F.col("size") / 2
     passes = F.ceil((F.col("target") - middle) / F.col("source_size"))
@@ -79,9 +79,14 @@ def mix_by_curriculum(
     return placed.orderBy(F.asc_nulls_last("position"), "source", "before").select("row.*", *_ADDED)
 
 
+def _source_key() -> Column:
+    """The source in a form in which null joins with null."""
+    return F.struct("source").alias("key")
+
+
 def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's schedule, the areas under it, and the tokens that it is to supply."""
-    key = F.struct("source").alias("key")
+    key = _source_key()
     given = schedules.groupBy(key).agg(F.max(F.col("weights").cast("array<double>")).alias("weights"))
     integrated = sizes.select(key, "source_size").join(given, "key", "left").withColumn("areas", _areas())
     weight = F.coalesce(F.element_at("areas", -1) / (F.size("areas") - 1), F.lit(0.0))

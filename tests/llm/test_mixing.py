@@ -5,6 +5,7 @@ import pytest
 
 from fieldpost.llm.mixing import cycled_schedules, mix_by_curriculum
 from fieldpost.llm.queries import curriculum_mix, training_mix
+from fieldpost.operators import skew
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import rows_of, table_rows
 
@@ -64,6 +65,15 @@ def test_the_mix_does_not_depend_on_partitions(three_sources, set_conf):
     assert rows_of(mix_by_curriculum(docs.repartition(5), schedules), "doc_id", "epoch", "position") == first
 
 
+def test_hot_sources_are_salted_when_the_targets_may_not_be_broadcast(three_sources, set_conf, monkeypatch):
+    expected = rows_of(mix_by_curriculum(*three_sources), "doc_id", "epoch", "position")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    set_conf(skew.MAX_GROUP_ROWS_SETTING, 100)
+    mix = mix_by_curriculum(*three_sources)
+    assert "_salt" in mix._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(mix, "doc_id", "epoch", "position") == expected
+
+
 def test_a_budget_beyond_the_supply_stops_at_the_cap_and_skips_unscheduled_sources(three_sources):
     docs, schedules = three_sources
     mix = mix_by_curriculum(docs, schedules.where("source != 'late'"), budget=10, max_epochs=3)
