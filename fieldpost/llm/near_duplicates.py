@@ -24,7 +24,7 @@ from fieldpost.llm.order_minhash import fingerprints, shingle_texts, sketch, spa
 from fieldpost.llm.rows import carried, text_or_empty
 from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.operators.components import connected_components
-from fieldpost.operators.skew import HotGroups, broadcast_if_small, salted_join, shuffle_tasks
+from fieldpost.operators.skew import HotGroups, lookup_join, salted_join, shuffle_tasks
 from fieldpost.storage import materialize
 
 _SLICE_BYTES = 1 << 20
@@ -61,11 +61,12 @@ def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHas
 
 def drop_near_duplicates(docs: DataFrame, settings: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_classes``: that of ``class_id``."""
-    copies = _Search(docs, settings).classes().where(F.col("class_size") > 1)
+    search = _Search(docs, settings)
+    copies = search.classes().where(F.col("class_size") > 1)
     verdicts = materialize(copies.select("identity", (F.col("identity") == F.col("keeper")).alias("stays")).distinct())
     rows = docs.select(carried(docs), _identity())
-    single = rows.join(broadcast_if_small(verdicts), "identity", "left_anti")
-    keepers = rows.join(broadcast_if_small(verdicts.where("stays")), "identity", "left_semi")
+    single = search.join_documents(rows, verdicts, "left_anti")
+    keepers = search.join_documents(rows, verdicts.where("stays"), "left_semi")
     return single.unionByName(keepers.dropDuplicates(["identity"])).select("row.*")
 
 
@@ -103,6 +104,10 @@ class _Search:
         rows = self._sketches.select("identity.doc_id", "identity", "fingerprint")
         return salted_join(rows, classed, HotGroups(rooted, ["fingerprint"], size="copies"), ["identity"])
 
+    def join_documents(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join a row per document on ``identity``. The copies of a much repeated row are spread over tasks."""
+        return lookup_join(rows, lookup, ["identity"], [], how, fact_keys=self._sketches)
+
     def _sketched(self) -> DataFrame:
         settings = self._settings
 
@@ -130,7 +135,8 @@ class _Search:
         shared = buckets.where(F.col("texts") > 1).withColumn("blocks", self._blocks_for("texts", "shingles"))
         # Crowded buckets all stay: each is cut into other blocks, and that is what links the blocks of a huge group.
         alike = shared.groupBy("membership", "texts", "blocks", F.when(F.col("blocks") > 1, F.col("key")))
-        return entries.join(alike.agg(F.min("key").alias("key")).select("key", "blocks"), "key")
+        kept = materialize(alike.agg(F.min("key").alias("key")).select("key", "blocks", "texts"))
+        return salted_join(entries, kept.drop("texts"), HotGroups(kept, ["key"], size="texts"), ["node"], "inner")
 
     def _join_across_blocks(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
         """Add the links that run between the blocks of crowded buckets."""
@@ -150,14 +156,14 @@ class _Search:
 
         # Blocks of texts outside the largest class come first. Each meets all others; the rest need not meet.
         is_inner, block, outer = F.col("root") == F.col("largest"), F.col("block"), F.col("outer")
-        blocked = members.join(broadcast_if_small(unsettled), "key").withColumn(
+        blocked = lookup_join(members, unsettled, ["key"], ["node"], "inner").withColumn(
             "block", F.when(is_inner, outer + _block("inner")).otherwise(_block("outer"))
         )
         partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + F.col("inner")) - 1)
         met = blocked.withColumn("partner", F.explode(F.array_remove(partners, block)))
         tile = F.xxhash64("key", F.least(block, "partner"), F.greatest(block, "partner"))
         merged = connected_components(self._links(met.select("node", "root", tile.alias("tile"))))
-        moved = roots.join(broadcast_if_small(merged.toDF("root", "new_root")), "root", "left")
+        moved = lookup_join(roots, merged.toDF("root", "new_root"), ["root"], ["node"])
         return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
 
     def _loners(self, members: DataFrame) -> DataFrame:
@@ -208,7 +214,7 @@ class _Search:
     def _texts_of(self, nodes: DataFrame) -> DataFrame:
         """The text of each of these nodes, once."""
         wanted = materialize(self._texts.join(nodes.select("node"), "node", "left_semi").select("node", "identity"))
-        return self._docs.join(broadcast_if_small(wanted), "identity").select("node", "text").dropDuplicates(["node"])
+        return self.join_documents(self._docs, wanted, "inner").select("node", "text").dropDuplicates(["node"])
 
     def _blocks_for(self, texts: Column | str, shingles: Column | str) -> Column:
         by_texts = F.try_divide(texts, F.lit(self._settings.block_texts))

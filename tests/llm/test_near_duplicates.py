@@ -13,6 +13,7 @@ from fieldpost.llm import order_minhash
 from fieldpost.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from fieldpost.llm.order_minhash import aligns, shingle_texts, sketch, spanning_links
 from fieldpost.llm.queries import near_duplicates
+from fieldpost.operators import skew
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import in_order, rows_of, table_rows
 
@@ -97,6 +98,18 @@ def test_large_groups_chains_and_shared_passages(spark, search):
     assert found == [(doc_id, class_id, sizes[class_id]) for doc_id, class_id in expected.items()]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_repeated_rows_and_crowded_buckets_are_salted_when_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    chain = [prose("chain", 100)]
+    for step in range(12):
+        chain.append(edited(chain[-1], 1, f"c{step}"))
+    docs = documents(spark, [*enumerate(chain), (50, prose("alone", 100)), *[(None, None)] * 30])
+    kept = drop_near_duplicates(docs, OrderMinHash(bands=8, sampled=1, block_texts=2))
+    assert "_salt" in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(kept, "doc_id") == [(None,), (0,), (50,)]
+
+
 def test_odd_rows(spark):
     more = [(1, "Two  words"), (2, "two\nWORDS "), (3, "words two"), (4, edited(prose("long", 30_000), 300, 0))]
     docs = documents(spark, odd_rows() + more)
