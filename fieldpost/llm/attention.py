@@ -16,6 +16,8 @@ import numpy as np
 # Scores are kept within this range in place of subtracting each row's maximum, which is slow for short rows.
 _MAX_SCORE = 25
 _LOG2_E = math.log2(math.e)
+_CACHE_LINE_BYTES = 64
+_STACKS = 8
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,7 @@ class Architecture:
             "embedding": (self.embeddings, self.width),
             "query_key": (self.width, self.width),
             "distance_bias": (self.window,),
-            "from_own": (self.width, self.hidden),
-            "from_context": (self.width, self.hidden),
+            "to_hidden": (2 * self.width, self.hidden),
             "output": (self.hidden, self.classes),
         }
 
@@ -66,44 +67,51 @@ class Network:
     """``inputs`` are embedding rows, a row of ``window`` per window; ``targets`` are classes, a row of ``stride``."""
 
     def __init__(self, architecture: Architecture, values: np.ndarray):
-        self.architecture, self.values = architecture, values
-        self._parts = architecture.parts(values)
+        self.architecture = architecture
+        self.values, self._gradient, self._mean_square, self._change = (
+            _aligned_zeros(values.shape, values.dtype) for _ in range(4)
+        )
+        self.values[:] = values
+        self._parts, self._gradient_parts = architecture.parts(self.values), architecture.parts(self._gradient)
         self._overlap = architecture.window - architecture.stride
         distances = np.arange(self._overlap, architecture.window)[:, None] - np.arange(architecture.window)
         self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
-        self._gradient, self._mean_square, self._steps = np.zeros_like(values), np.zeros_like(values), 0
-        self._gradient_parts = architecture.parts(self._gradient)
+        self._layers, self._steps = _Layers(architecture, 0, values.dtype), 0
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability."""
         odds = self._forward(inputs).odds
-        return np.log(odds.ravel()[_flat_places(odds, targets)] / _row_sums(odds)).reshape(targets.shape)
+        return np.log(odds.take(_flat_places(odds, targets)).reshape(targets.shape) / _row_sums(odds))
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The gradient of minus the weighted sum of ``log_probabilities``. The next call overwrites it."""
+        """The gradient of minus the weighted sum of ``log_probabilities``. The next call overwrites it.
+
+        Each layer's gradient takes the place of a layer that is no longer needed, which keeps a step in the cache.
+        """
         p, d, s = self._parts, self._gradient_parts, self._forward(inputs)
-        d_logits = s.odds
-        d_logits *= (weights.ravel() / _row_sums(s.odds))[:, None]
+        d_logits = np.multiply(s.odds, (weights / _row_sums(s.odds))[..., None], out=s.odds)
         d_logits.ravel()[_flat_places(d_logits, targets)] -= weights.ravel()
-        d.output[:] = s.hidden.T @ d_logits
-        d_hidden = d_logits @ p.output.T.copy()
-        d_hidden *= s.hidden > 0
-        d_hidden[:, -1] = 0
-        d.from_own[:], d.from_context[:] = s.own.T @ d_hidden, s.context.T @ d_hidden
-
-        d_context = (d_hidden @ p.from_context.T.copy()).reshape(s.queries.shape)
-        d_scores = d_context @ s.keys
-        d_scores -= _row_sums(d_context.reshape(s.own.shape) * s.context).reshape(len(inputs), -1, 1)
+        d.output[:] = _outer_sum(s.hidden, d_logits)
+        active = s.hidden > 0
+        d_hidden = _project(d_logits, p.output.T.copy(), out=s.hidden)
+        d_hidden *= active
+        d_hidden[..., -1] = 0
+        d.to_hidden[:] = _outer_sum(s.joined, d_hidden)
+
+        to_own, to_context = (half.T.copy() for half in p.to_hidden.reshape(2, self.architecture.width, -1))
+        d_context = _project(d_hidden, to_context, out=s.by_target)
+        d_scores = np.matmul(d_context, s.keys, out=s.by_pair)
+        d_scores -= np.einsum("wtd,wtd->wt", d_context, s.context)[..., None]
         d_scores *= s.attention
         d.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ s.seen).reshape(s.own.shape)
-        d.query_key[:] = s.own.T @ d_queries
-
-        d_seen = s.attention.mT @ d_context
-        d_seen += d_scores.mT @ s.queries
-        d_own = d_hidden @ p.from_own.T.copy()
-        d_own += d_queries @ p.query_key.T.copy()
-        d_seen[:, self._overlap :] += d_own.reshape(s.queries.shape)
+        d_seen = np.matmul(s.attention.mT, d_context, out=s.keys.reshape(s.seen.shape))
+        d_queries = np.matmul(d_scores, s.seen, out=s.by_target)
+        d.query_key[:] = _outer_sum(s.own, d_queries)
+
+        d_seen += np.matmul(d_scores.mT, s.queries, out=s.seen)
+        d_own = _project(d_queries, p.query_key.T.copy(), out=s.queries)
+        d_own += _project(d_hidden, to_own, out=s.by_target)
+        d_seen[:, self._overlap :] += d_own
         _sum_by_row(d_seen.reshape(inputs.size, -1), inputs.ravel(), out=d.embedding)
         return self._gradient
 
@@ -111,7 +119,7 @@ class Network:
         """One step of RMSProp."""
         gradient = self.gradient(inputs, targets, weights)
         self._steps += 1
-        change = np.square(gradient)
+        change = np.square(gradient, out=self._change)
         change += 1e-3
         change -= self._mean_square
         change *= 1 / min(self._steps, 50)
@@ -120,32 +128,72 @@ class Network:
         gradient *= rate
         self.values -= gradient
 
-    def _forward(self, inputs: np.ndarray) -> SimpleNamespace:
-        p, s = self._parts, SimpleNamespace()
-        s.seen = p.embedding.take(inputs, axis=0)
-        s.own = s.seen[:, self._overlap :].reshape(-1, self.architecture.width)
-        s.queries = (s.own @ p.query_key).reshape(len(inputs), self.architecture.stride, -1)
-        s.keys = np.ascontiguousarray(s.seen.mT)
-        s.attention = _powers_of_two((s.queries * _LOG2_E) @ s.keys)
+    def _forward(self, inputs: np.ndarray) -> _Layers:
+        if len(self._layers.seen) != len(inputs):
+            self._layers = _Layers(self.architecture, len(inputs), self.values.dtype)
+        p, s = self._parts, self._layers
+        p.embedding.take(inputs, axis=0, out=s.seen, mode="clip")
+        s.own[:], s.keys[:] = s.seen[:, self._overlap :], s.seen.mT
+        _project(s.own, p.query_key, out=s.queries)
+        _raise_two_to(np.matmul(np.multiply(s.queries, _LOG2_E, out=s.by_target), s.keys, out=s.attention))
         s.attention *= np.exp(p.distance_bias)[self._distances] * self._visible
-        s.attention *= 1 / _row_sums(s.attention).reshape(len(inputs), -1, 1)
-        s.context = (s.attention @ s.seen).reshape(s.own.shape)
-        s.hidden = s.own @ p.from_own
-        s.hidden += s.context @ p.from_context
-        s.hidden.clip(0, np.inf, out=s.hidden)
+        s.attention *= 1 / _row_sums(s.attention)[..., None]
+        np.matmul(s.attention, s.seen, out=s.context)
+        _project(s.joined, p.to_hidden, out=s.hidden).clip(0, np.inf, out=s.hidden)
         # The last hidden unit is constant, which gives the output its bias.
-        s.hidden[:, -1] = 1
-        s.odds = _powers_of_two(s.hidden @ (p.output * _LOG2_E))
+        s.hidden[..., -1] = 1
+        _raise_two_to(_project(s.hidden, p.output * _LOG2_E, out=s.odds))
         return s
 
 
-def _powers_of_two(scores: np.ndarray) -> np.ndarray:
-    """NumPy computes these faster than powers of e, so the scores arrive in bits."""
-    return np.exp2(scores.clip(-_MAX_SCORE * _LOG2_E, _MAX_SCORE * _LOG2_E, out=scores), out=scores)
+class _Layers:
+    """The arrays of one step, which the next step of as many windows fills again.
+
+    ``joined`` holds each predicting place's ``own`` embedding beside its ``context``. The last two are spare.
+    """
+
+    def __init__(self, sizes: Architecture, windows: int, dtype: np.dtype):
+        def per_window(rows: int, columns: int) -> np.ndarray:
+            return _aligned_zeros((windows, rows, columns), dtype)
+
+        self.seen, self.keys = per_window(sizes.window, sizes.width), per_window(sizes.width, sizes.window)
+        self.queries, self.attention = per_window(sizes.stride, sizes.width), per_window(sizes.stride, sizes.window)
+        self.joined = per_window(sizes.stride, 2 * sizes.width)
+        self.own, self.context = np.split(self.joined, 2, axis=-1)
+        self.hidden, self.odds = per_window(sizes.stride, sizes.hidden), per_window(sizes.stride, sizes.classes)
+        self.by_target, self.by_pair = per_window(sizes.stride, sizes.width), per_window(sizes.stride, sizes.window)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """NumPy's own arrays start anywhere in a cache line, so that most wide loads and stores touch two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + size].view(dtype).reshape(shape)
+
+
+def _stacked(layer: np.ndarray) -> np.ndarray:
+    """A layer's rows as a few matrices, each small enough for BLAS to multiply without copying it first."""
+    return layer.reshape(math.gcd(len(layer), _STACKS), -1, layer.shape[-1])
+
+
+def _project(layer: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.matmul(_stacked(layer), weights, out=_stacked(out))
+    return out
+
+
+def _outer_sum(layer: np.ndarray, d_next: np.ndarray) -> np.ndarray:
+    return (_stacked(layer).mT @ _stacked(d_next)).sum(axis=0)
+
+
+def _raise_two_to(scores: np.ndarray) -> None:
+    """In place. NumPy computes these faster than powers of e, so the scores arrive in bits."""
+    np.exp2(scores.clip(-_MAX_SCORE * _LOG2_E, _MAX_SCORE * _LOG2_E, out=scores), out=scores)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    *rows, columns = values.shape
+    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(rows)
 
 
 def _sum_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
@@ -157,4 +205,4 @@ def _sum_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
 
 
 def _flat_places(by_class: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.arange(0, by_class.size, by_class.shape[1]) + targets.ravel()
+    return np.arange(0, by_class.size, by_class.shape[-1]) + targets.ravel()

@@ -145,7 +145,7 @@ def _trained_on(encoded: DataFrame, model: LanguageModel, rate: float) -> Langua
     """Every task starts from ``model``. Their results are averaged by the number of tokens that each has read."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        network, shuffle, tokens = Network(model.architecture, model.values.copy()), np.random.default_rng(0), 0
+        network, shuffle, tokens = Network(model.architecture, model.values), np.random.default_rng(0), 0
         for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
             for _, inputs, targets in model.windows(*from_binary(batch["ids"], model.id_type), shuffle):
                 real = targets != model.padding

@@ -47,6 +47,14 @@ def test_the_gradient_equals_finite_differences():
     assert network.gradient(inputs, targets, weights) == pytest.approx(expected, abs=1e-6)
 
 
+def test_steps_of_any_size_in_turn_give_the_sum_of_their_windows_gradients():
+    network, draw = random_network(), np.random.default_rng(2)
+    for size in (16, 16, 6, 1, 16):
+        step = draw.integers(0, 8, (size, 6)), draw.integers(0, 3, (size, 4)), draw.random((size, 4))
+        singly = sum(random_network().gradient(*(part[[window]] for part in step)) for window in range(size))
+        assert network.gradient(*step) == pytest.approx(singly)
+
+
 def test_a_prediction_depends_on_earlier_places_only_and_sums_to_one():
     network, inputs = random_network(), np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 7, 6]])
     chances = np.exp([network.log_probabilities(inputs, np.full((2, 4), target)) for target in range(3)])
