@@ -1,7 +1,8 @@
 """Approximate top-k search with a vantage-point tree for each shard.
 
-The inner product is no distance. One extra component puts a shard's vectors on a sphere, where the nearest point to
-a query is the one with the largest product (Bachrach et al., 2014), and there the triangle inequality holds.
+The inner product is no distance, but the product of two lengths and a cosine. A tree first parts its vectors into
+narrow bands of length, and then searches each band by direction, on the unit sphere, where the triangle inequality
+holds. A branch is bounded by its own lengths, so a long vector elsewhere changes no distance.
 """
 
 from __future__ import annotations
@@ -17,23 +18,28 @@ from fieldpost.llm.search.traversal import Tree
 
 # A distance near zero is the root of a rounded number, and is only good to about this much.
 _DISTANCE_ERROR = 1e-6
+# A band's longest vector is at most this many times as long as its shortest.
+_BAND_RATIO = 1.25
 
 
 class VantagePointTree(Tree):
-    """Each node is cut at the median distance from one of its outermost points.
+    """A node of unlike lengths is cut by length, and any other at the median distance from an outermost direction.
 
-    A child keeps the shell, from its least to its greatest distance, in which its points lie.
+    A child keeps its least and greatest length and, within a band, the shell of distances in which its directions lie.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int, relaxation: float):
-        lengths = np.linalg.norm(points, axis=1)
-        self._longest, self._relaxation = lengths.max(), relaxation
+        self._lengths, self._relaxation = _lengths(points), relaxation
         self._vantages: dict[int, np.ndarray] = {}
         self._shells: dict[int, np.ndarray] = {}
-        lift = np.sqrt(1 - (lengths / self._longest) ** 2)
-        super().__init__(np.column_stack([points / self._longest, lift]), leaf_size)
+        super().__init__(points / self._lengths[:, None], leaf_size)
+        self._spans = np.array([(self._lengths[rows].min(), self._lengths[rows].max()) for rows in self.rows])
 
     def split(self, node: int, rows: np.ndarray) -> list[np.ndarray]:
+        logs = np.log(self._lengths[rows])
+        if np.ptp(logs) > np.log(_BAND_RATIO):
+            longer = logs >= (logs.min() + logs.max()) / 2
+            return [rows[longer], rows[~longer]]
         inside, half = self.points[rows], len(rows) // 2
         self._vantages[node] = inside[np.argmin(inside @ inside.mean(axis=0))].copy()
         distances = _chord(inside @ self._vantages[node])
@@ -42,17 +48,26 @@ class VantagePointTree(Tree):
         return [rows[part] for part in halves]
 
     def bounds_for(self, queries: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-        """The score of a point that is ``relaxation`` times as far as the triangle inequality demands."""
-        lengths = np.linalg.norm(queries, axis=1)
+        """The best score in a direction that is ``relaxation`` times as far as the triangle inequality demands.
+
+        A query beyond both shells is about as far from the node's best point as from its worst, so that a factor would
+        drop them all alike. Its bounds stay exact.
+        """
+        lengths = _lengths(queries)
         directions = queries / lengths[:, None]
 
-        def nearest_in_shells(node: int, active: np.ndarray) -> np.ndarray:
-            distance = _chord(directions[active] @ self._vantages[node][:-1])
+        def best_cosines(node: int, active: np.ndarray) -> np.ndarray:
+            distance = _chord(directions[active] @ self._vantages[node])
             inner, outer = self._shells[node].T[:, :, None]
             gap = np.maximum(np.maximum(inner - distance, distance - outer) - _DISTANCE_ERROR, 0)
-            return lengths[active] * self._longest * (1 - (self._relaxation * gap) ** 2 / 2)
+            return 1 - (np.where(distance > outer.max(), 1, self._relaxation) * gap) ** 2 / 2
+
+        def best_scores(node: int, active: np.ndarray) -> np.ndarray:
+            cosines = best_cosines(node, active) if node in self._vantages else 1
+            shortest, longest = self._spans[list(self.children[node])].T[:, :, None]
+            return lengths[active] * np.maximum(shortest * cosines, longest * cosines)
 
-        return nearest_in_shells
+        return best_scores
 
 
 def approximate_top_k(
@@ -66,8 +81,9 @@ def approximate_top_k(
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product that the search finds for each query. Every row is indexed.
 
-    relaxation: a branch is skipped unless it can hold a point this many times nearer than the kth so far. At 1 the
-        search is exact; more is faster and misses more. Check a setting with ``recall`` and ``brute_force_top_k``.
+    relaxation: a branch may be skipped unless it can hold a direction this many times nearer than its lengths need to
+        reach the kth score so far. At 1 the search is exact; more is faster and misses more. Check a setting with
+        ``recall`` and ``brute_force_top_k``.
 
     Scores are exact products of the given vectors. Zero vectors have no direction and take no part. ``search_shards``
     states the columns, and the results for nulls, ties, repeated rows and empty tables.
@@ -80,6 +96,11 @@ def approximate_top_k(
     )
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Nothing is squared, so a tiny vector keeps a length to be divided by."""
+    return np.hypot.reduce(vectors, axis=1, initial=0)
+
+
 def _chord(cosines: np.ndarray) -> np.ndarray:
     """The distance between two points of the unit sphere."""
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -46,6 +46,24 @@ def test_approximate_neighbours_reach_the_promised_recall(spark, large_tables):
     assert recall(approximate_neighbours(spark, large_tables), truth) >= 0.9
 
 
+@pytest.mark.parametrize("shards", [1, 3])
+@pytest.mark.parametrize("lengths", ["one long", "heavy tail", "long cluster"])
+def test_the_promised_recall_holds_for_unequal_lengths(spark, lengths, shards):
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(12_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    if lengths == "one long":
+        points[1] *= 3
+    elif lengths == "heavy tail":
+        points *= 1 + draw.pareto(3, (len(points), 1))
+    else:
+        points[1::2] = 10 * points[1] + points[1::2]
+    rows = list(enumerate(points.tolist()))
+    table, queries = vectors(spark, rows), vectors(spark, rows[::200])
+    found = approximate_top_k(table, queries, 20, shard_rows=len(rows) // shards)
+    assert recall(found, brute_force_top_k(table, queries, 20)) >= 0.9
+
+
 @pytest.mark.parametrize("search", [exact_top_k, unrelaxed])
 @pytest.mark.parametrize("dimensions", [1, 3, 40])
 def test_exact_across_shards_with_a_third_of_the_rows_equal(spark, search, dimensions):
