@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldpost.llm.batches import bounded_slices, owners_of, to_binary
-from fieldpost.llm.order_minhash import fingerprints, shingle_texts, sketch, spanning_links
+from fieldpost.llm.order_minhash import bucket_keys, fingerprints, shingle_texts, spanning_links
 from fieldpost.llm.rows import carried, text_or_empty
 from fieldpost.llm.tasks import prefer_small_batches
 from fieldpost.operators.components import connected_components
@@ -35,9 +36,12 @@ class OrderMinHash:
     """What counts as a near copy, and how hard to look for one.
 
     shingle_words, similarity: near copies have that share of matches when their shingles are aligned.
-    bands, sampled: texts of similarity s meet with a chance of about ``1 - (1 - s ** sampled) ** bands``. With the
-        defaults that is 99.96% at 0.8.
+    bands, sampled: long texts of similarity s meet with a chance of about ``1 - (1 - s ** sampled) ** bands``. With
+        the defaults that is 99.96% at 0.8.
     block_texts, block_shingles: the size of a block. A task holds two at most. They do not change the result.
+    short_tiers: further bands for short texts, as ``(most shingles, bands, sampled)``. A band draws without
+        replacement, so the fewer the shingles, the surer it is to draw one that differs. The defaults keep the
+        99.96% at every length.
     """
 
     shingle_words: int = 5
@@ -46,6 +50,7 @@ class OrderMinHash:
     sampled: int = 5
     block_texts: int = 1_000
     block_shingles: int = 500_000
+    short_tiers: tuple[tuple[int, int, int], ...] = ((256, 4, 5), (16, 10, 2))
 
 
 def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -110,17 +115,17 @@ class _Search:
 
     def _sketched(self) -> DataFrame:
         settings = self._settings
+        tiers = [(math.inf, settings.bands, settings.sampled), *settings.short_tiers]
 
         def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_slices(batches, "text", _SLICE_BYTES):
                 shingles, offsets = shingle_texts(batch["text"], settings.shingle_words)
-                keys = sketch(shingles, offsets, settings.bands, settings.sampled)
                 yield pa.record_batch(
                     {
                         "identity": batch["identity"],
                         "fingerprint": fingerprints(shingles, offsets),
                         "n_shingles": np.diff(offsets),
-                        "keys": pa.ListArray.from_arrays(np.arange(len(keys) + 1) * settings.bands, keys.ravel()),
+                        "keys": bucket_keys(shingles, offsets, tiers),
                     }
                 )
 

@@ -41,7 +41,7 @@ def fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets)], pa.binary())
 
 
-def sketch(shingles: np.ndarray, offsets: np.ndarray, bands: int, sampled: int) -> np.ndarray:
+def sketch(shingles: np.ndarray, offsets: np.ndarray, bands: int, sampled: int, first_band: int = 0) -> np.ndarray:
     """A key for each text and band: a hash of its ``sampled`` smallest labelled shingles, in their order in the text.
 
     Each band has its own order of smallness. A text with fewer shingles uses all that it has.
@@ -50,7 +50,7 @@ def sketch(shingles: np.ndarray, offsets: np.ndarray, bands: int, sampled: int)
     places = np.arange(len(labelled), dtype=np.uint64)
     nowhere = np.uint64((1 << len(labelled).bit_length()) - 1)
     keys = np.empty((len(offsets) - 1, bands), np.uint64)
-    for band, multiplier in enumerate(scramble(np.arange(1, bands + 1, dtype=np.uint64)) | 1):
+    for band, multiplier in enumerate(scramble(np.arange(1, bands + 1, dtype=np.uint64) + first_band) | 1):
         ranked = labelled * multiplier & ~nowhere | places
         chosen = np.empty((sampled, len(keys)), np.uint64)
         for smallest in chosen:
@@ -63,6 +63,20 @@ def sketch(shingles: np.ndarray, offsets: np.ndarray, bands: int, sampled: int)
     return keys.view(np.int64)
 
 
+def bucket_keys(shingles: np.ndarray, offsets: np.ndarray, tiers: Sequence[tuple[float, int, int]]) -> pa.Array:
+    """A list of keys for each text: its ``sketch`` in every tier ``(most shingles, bands, sampled)`` that it fits."""
+    lengths, first = np.diff(offsets), 0
+    keys = np.empty((len(lengths), sum(bands for _, bands, _ in tiers)), np.int64)
+    filled = np.zeros(keys.shape, bool)
+    for most, bands, sampled in tiers:
+        if (fits := lengths <= most).any():
+            cells = fits, slice(first, first + bands)
+            keys[cells] = sketch(shingles[np.repeat(fits, lengths)], offsets_of(lengths[fits]), bands, sampled, first)
+            filled[cells] = True
+        first += bands
+    return pa.ListArray.from_arrays(offsets_of(filled.sum(axis=1)), keys[filled])
+
+
 def aligns(first: np.ndarray, second: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sequences have an alignment with that share of matching columns.
 

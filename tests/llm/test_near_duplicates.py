@@ -72,6 +72,17 @@ def test_a_loose_bound_loses_no_link(monkeypatch):
     assert spanning_links(texts, [7, 8, 9, 10], 0.8) == {(8, 7), (9, 7)}
 
 
+def test_short_near_copies_meet_and_the_alignment_decides(spark):
+    texts, expected = [], []
+    for fewer, more, similar in [(8, 9, True), (9, 10, True), (12, 14, True), (7, 8, False), (8, 10, False)]:
+        for pair in range(200):
+            words = prose(f"{fewer} {more} {pair}", more).split()
+            expected += [len(texts), len(texts) if similar else len(texts) + 1]
+            texts += [" ".join(words), " ".join(words[:fewer] if pair % 2 else words[-fewer:])]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, tables):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(tables, "documents")]
     assert dict(rows_of(near_duplicates(spark, tables), "doc_id", "class_id")) == plain_classes(rows)
