@@ -3,11 +3,13 @@
 It reads windows of subwords and predicts the class of each next one: an embedding, one attention head with a learnt
 bias for each distance, a rectified hidden layer and a softmax. Windows overlap, and each predicts only its last
 ``stride`` places, so every subword is predicted once, from at least ``window - stride + 1`` before it.
+A short summary of the hidden layer goes to ``subword_trees``, which chooses the subword within its class.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -19,6 +21,9 @@ _LOG2_E = math.log2(math.e)
 _CACHE_LINE_BYTES = 64
 _STACKS = 8
 
+# Takes a step's summaries, and returns the gradient by them of a further loss.
+SummaryLoss = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -30,12 +35,15 @@ class Architecture:
     width: int = 16
     hidden: int = 32
     classes: int = 32
+    summary: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError(f"stride must be between 1 and the window, {self.window}, not {self.stride}")
         if self.width % 2:
             raise ValueError(f"width must be even, not {self.width}")
+        if self.summary % 2:
+            raise ValueError(f"summary must be even, not {self.summary}")
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -45,6 +53,7 @@ class Architecture:
             "distance_bias": (self.window,),
             "to_hidden": (2 * self.width, self.hidden),
             "output": (self.hidden, self.classes),
+            "to_summary": (self.hidden, self.summary),
         }
 
     def parts(self, values: np.ndarray) -> SimpleNamespace:
@@ -83,8 +92,15 @@ class Network:
         odds = self._forward(inputs).odds
         return np.log(odds.take(_flat_places(odds, targets)).reshape(targets.shape) / _row_sums(odds))
 
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The gradient of minus the weighted sum of ``log_probabilities``. The next call overwrites it.
+    @property
+    def summaries(self) -> np.ndarray:
+        """The hidden layer of the last call, projected to a few numbers for each target. The last is always one."""
+        return self._layers.summaries
+
+    def gradient(
+        self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, further: SummaryLoss = np.zeros_like
+    ) -> np.ndarray:
+        """The gradient of a ``further`` loss minus the weighted ``log_probabilities``. The next call overwrites it.
 
         Each layer's gradient takes the place of a layer that is no longer needed, which keeps a step in the cache.
         """
@@ -92,8 +108,12 @@ class Network:
         d_logits = np.multiply(s.odds, (weights / _row_sums(s.odds))[..., None], out=s.odds)
         d_logits.ravel()[_flat_places(d_logits, targets)] -= weights.ravel()
         d.output[:] = _outer_sum(s.hidden, d_logits)
+        d_summaries = further(s.summaries)
+        d_summaries[..., -1] = 0
+        d.to_summary[:] = _outer_sum(s.hidden, d_summaries)
         active = s.hidden > 0
         d_hidden = _project(d_logits, p.output.T.copy(), out=s.hidden)
+        d_hidden += _project(d_summaries, p.to_summary.T.copy(), out=s.by_unit)
         d_hidden *= active
         d_hidden[..., -1] = 0
         d.to_hidden[:] = _outer_sum(s.joined, d_hidden)
@@ -112,12 +132,20 @@ class Network:
         d_own = _project(d_queries, p.query_key.T.copy(), out=s.queries)
         d_own += _project(d_hidden, to_own, out=s.by_target)
         d_seen[:, self._overlap :] += d_own
-        _sum_by_row(d_seen.reshape(inputs.size, -1), inputs.ravel(), out=d.embedding)
+        d.embedding[:] = 0
+        add_by_row(d_seen.reshape(inputs.size, -1), inputs.ravel(), out=d.embedding)
         return self._gradient
 
-    def learn(self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, rate: float) -> None:
+    def learn(
+        self,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        weights: np.ndarray,
+        rate: float,
+        further: SummaryLoss = np.zeros_like,
+    ) -> None:
         """One step of RMSProp."""
-        gradient = self.gradient(inputs, targets, weights)
+        gradient = self.gradient(inputs, targets, weights, further)
         self._steps += 1
         change = np.square(gradient, out=self._change)
         change += 1e-3
@@ -143,13 +171,14 @@ class Network:
         # The last hidden unit is constant, which gives the output its bias.
         s.hidden[..., -1] = 1
         _raise_two_to(_project(s.hidden, p.output * _LOG2_E, out=s.odds))
+        _project(s.hidden, p.to_summary, out=s.summaries)[..., -1] = 1
         return s
 
 
 class _Layers:
     """The arrays of one step, which the next step of as many windows fills again.
 
-    ``joined`` holds each predicting place's ``own`` embedding beside its ``context``. The last two are spare.
+    ``joined`` holds each predicting place's ``own`` embedding beside its ``context``. The last three are spare.
     """
 
     def __init__(self, sizes: Architecture, windows: int, dtype: np.dtype):
@@ -161,6 +190,7 @@ class _Layers:
         self.joined = per_window(sizes.stride, 2 * sizes.width)
         self.own, self.context = np.split(self.joined, 2, axis=-1)
         self.hidden, self.odds = per_window(sizes.stride, sizes.hidden), per_window(sizes.stride, sizes.classes)
+        self.summaries, self.by_unit = per_window(sizes.stride, sizes.summary), per_window(sizes.stride, sizes.hidden)
         self.by_target, self.by_pair = per_window(sizes.stride, sizes.width), per_window(sizes.stride, sizes.window)
 
 
@@ -196,10 +226,9 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(rows)
 
 
-def _sum_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
+def add_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
     """Read as complex numbers, two columns are added in each of NumPy's slow scattered passes."""
     pairs = np.result_type(values, np.complex64)
-    out[:] = 0
     for column, changes in zip(out.view(pairs).T, values.view(pairs).T):
         np.add.at(column, rows, changes)
 

@@ -1,8 +1,9 @@
 """Training the attention model on a whole corpus of subword ids, and scoring texts with it.
 
-A subword's probability is that of its class, from the network, times its share of that class in the corpus
-(Goodman, "Classes for fast maximum entropy training", 2001). Training reads every token once, in a few phases: each
-task learns from its own part, and Spark averages the tasks' parameters. A lost task is simply run again.
+A subword's probability is that of its class, from the network, times that of the subword within the class, from
+the trees (Goodman, "Classes for fast maximum entropy training", 2001). Both depend on the context and are learnt
+together. Training reads every token once, in a few phases: each task learns from its own part, and Spark averages
+the tasks' parameters. A lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tokenizers import Tokenizer
 
 from fieldpost.llm.attention import Architecture, Network
 from fieldpost.llm.batches import bounded_slices, from_binary, offsets_of, owners_of, places_in_runs
+from fieldpost.llm.subword_trees import SubwordTrees, TreeLearner
 from fieldpost.llm.subwords import word_end_mark
 from fieldpost.llm.tasks import sum_over_partitions
 
@@ -33,7 +36,7 @@ _WINDOWS_PER_STEP = 128
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's parameters, and for each id its embedding row, its class and the log of its share in that class.
+    """The network's parameters, each id's embedding row and class, and the trees that choose within a class.
 
     After the tokenizer's own ids come one for the end of a text and one for padding, which is never predicted.
     """
@@ -42,7 +45,7 @@ class LanguageModel:
     values: np.ndarray
     rows: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    trees: SubwordTrees
 
     @property
     def padding(self) -> int:
@@ -56,7 +59,8 @@ class LanguageModel:
         """The log10 probability of each text's ids, followed by its end."""
         network, totals = Network(self.architecture, self.values), np.zeros(len(offsets) - 1)
         for texts, inputs, targets in self.windows(ids, offsets):
-            logs = network.log_probabilities(inputs, self.classes.take(targets)) + self.log_shares.take(targets)
+            logs = network.log_probabilities(inputs, self.classes.take(targets))
+            logs = logs + self.trees.log_probabilities(network.summaries, targets)
             np.add.at(totals, texts, (logs * (targets != self.padding)).sum(axis=1))
         return totals / math.log(10)
 
@@ -137,21 +141,29 @@ def _untrained(
 
     ranks, own = np.argsort(np.argsort(-counts, kind="stable")) + 1, architecture.embeddings * 7 // 8
     rows = np.where(ranks < own, ranks, own + ranks % (architecture.embeddings - own))
-    tables = (np.append(table, 0) for table in (rows, classes, np.log(counts / class_counts[classes])))
-    return LanguageModel(architecture, architecture.initial_values(class_counts / counts.sum()), *tables)
+    tables = (np.append(table, 0) for table in (rows, classes))
+    trees = SubwordTrees.of_counts(counts, classes, architecture.summary)
+    return LanguageModel(architecture, architecture.initial_values(class_counts / counts.sum()), *tables, trees)
 
 
 def _trained_on(encoded: DataFrame, model: LanguageModel, rate: float) -> LanguageModel:
-    """Every task starts from ``model``. Their results are averaged by the number of tokens that each has read."""
+    """Every task starts from ``model``. Their changes are averaged by the number of tokens that each has read.
+
+    A fork that a task never reached has a change of zero, which the shuffle compresses away.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         network, shuffle, tokens = Network(model.architecture, model.values), np.random.default_rng(0), 0
+        learner = TreeLearner(model.trees, rate)
         for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
             for _, inputs, targets in model.windows(*from_binary(batch["ids"], model.id_type), shuffle):
-                real = targets != model.padding
-                network.learn(inputs, model.classes.take(targets), real.astype(np.float32), rate)
+                real, within_class = targets != model.padding, partial(learner.learn, ids=targets)
+                network.learn(inputs, model.classes.take(targets), real.astype(np.float32), rate, within_class)
                 tokens += np.count_nonzero(real)
-        return np.append(network.values.astype(np.float64), 1) * tokens
+        changes = network.values - model.values, (learner.trees.values - model.trees.values).ravel()
+        return np.concatenate([*changes, [1]], dtype=np.float64) * tokens
 
-    weighted = sum_over_partitions(encoded.select("ids"), learn, len(model.values) + 1)
-    return replace(model, values=(weighted[:-1] / weighted[-1]).astype(np.float32)) if weighted[-1] else model
+    weighted = sum_over_partitions(encoded.select("ids"), learn, len(model.values) + model.trees.values.size + 1)
+    of_network, of_trees = np.split((weighted[:-1] / max(weighted[-1], 1)).astype(np.float32), [len(model.values)])
+    trees = replace(model.trees, values=model.trees.values + of_trees.reshape(model.trees.values.shape))
+    return replace(model, values=model.values + of_network, trees=trees)

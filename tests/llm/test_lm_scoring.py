@@ -12,6 +12,7 @@ from fieldpost.llm.attention import Architecture, Network
 from fieldpost.llm.language_model import LanguageModel
 from fieldpost.llm.lm_scoring import score_documents
 from fieldpost.llm.queries import language_model_scores
+from fieldpost.llm.subword_trees import SubwordTrees, TreeLearner
 from fieldpost.llm.subwords import read_tokenizer
 from tests.llm.support import documents, odd_rows
 from tests.support import in_order, table_rows
@@ -47,6 +48,23 @@ def test_the_gradient_equals_finite_differences():
     assert network.gradient(inputs, targets, weights) == pytest.approx(expected, abs=1e-6)
 
 
+def test_subwords_sum_to_one_and_their_gradient_reaches_the_network():
+    draw, classes = np.random.default_rng(3), np.array([0, 0, 0, 0, 1, 1, 2])
+    trees = SubwordTrees.of_counts(np.arange(1.0, 8), classes, TINY.summary)
+    trees = SubwordTrees(trees.turns, trees.offsets, draw.normal(0, 0.3, trees.values.shape))
+    inputs, ids, network = draw.integers(0, 8, (5, 6)), draw.integers(0, 7, (5, 4)), random_network()
+
+    def logs(values, ids):
+        own = Network(TINY, values)
+        return own.log_probabilities(inputs, classes[ids]) + trees.log_probabilities(own.summaries, ids)
+
+    assert sum(np.exp(logs(network.values, np.full_like(ids, one))) for one in range(7)) == pytest.approx(1)
+    steps, learner = np.eye(len(network.values)) * 1e-6, TreeLearner(trees, 0.01)
+    expected = [(logs(network.values - step, ids) - logs(network.values + step, ids)).sum() / 2e-6 for step in steps]
+    gradient = network.gradient(inputs, classes[ids], np.ones((5, 4)), lambda summaries: learner.learn(summaries, ids))
+    assert gradient == pytest.approx(expected, abs=1e-6)
+
+
 def test_steps_of_any_size_in_turn_give_the_sum_of_their_windows_gradients():
     network, draw = random_network(), np.random.default_rng(2)
     for size in (16, 16, 6, 1, 16):
@@ -85,6 +103,17 @@ def test_attention_learns_what_only_the_context_tells(spark):
     assert usual.score > crossed.score + 40 and usual.score > usual.base_score
 
 
+def test_the_context_chooses_between_subwords_of_one_class(spark):
+    """Of two classes, one is the end of a text, so all subwords share the other."""
+    phrases, draw = ["red cat", "blue dog"], random.Random(0)
+    rows = [(n, " ".join(draw.choices(phrases, k=300))) for n in range(1_000)]
+    rows += [(-1, "red cat blue dog " * 20 + "red cat"), (-2, "red dog blue cat " * 20 + "red cat")]
+    docs = documents(spark, rows).coalesce(2)
+    scores = score_documents(docs, F.col("doc_id") < 0, architecture=Architecture(classes=2))
+    crossed, usual = scores.where("held_out").orderBy("doc_id").collect()
+    assert usual.score > crossed.score + 40
+
+
 def test_the_sample_corpus(spark, tables):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 7 == 2
