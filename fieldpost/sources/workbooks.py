@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, islice
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldpost.operators.skew import broadcast_if_small, shuffle_tasks
 from fieldpost.schema import DATE, Field
+from fieldpost.sinks.task_files import can_open, open_file
 from fieldpost.sources.extracts import FILE_RECORD_NO, Extracts, build_records
 from fieldpost.sources.files import Batches, large_file_bytes, scan_deliveries, split_by_size
 from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook
@@ -42,6 +44,7 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
     Every file also gives one row with ``record_no`` 0: its whole header, or the ``fault`` that made it
     unreadable. That is all for a file that lacks a required header.
     Damage anywhere in a file makes all of it unreadable, whatever its size.
+    A large file is streamed from its ``path`` if tasks can open that, and its ``content`` is then never loaded.
     """
     unpack = partial(_unpack, fields=tuple(fields), required={field.header for field in required})
 
@@ -55,7 +58,8 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
     if large is None:
         return rows
     cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
-    pieces = large.select(*_FILE, "content").mapInArrow(cut, from_arrow_schema(_PIECE))
+    source = "path" if "path" in large.columns and can_open(large.agg(F.min("path")).first()[0]) else "content"
+    pieces = large.select(*_FILE, source).mapInArrow(cut, from_arrow_schema(_PIECE))
     return rows.unionByName(_whole_or_nothing(materialize(parsed(pieces))))
 
 
@@ -82,23 +86,27 @@ def _whole_or_nothing(rows: DataFrame) -> DataFrame:
     return intact.unionByName(damaged.withColumn("record_no", F.lit(FILE_RECORD_NO)), allowMissingColumns=True)
 
 
+def _one_by_one(batches: Batches) -> Iterator[dict]:
+    """Rows that hold whole files, without copying more than one of them at a time."""
+    return (row for batch in batches for index in range(len(batch)) for row in batch.slice(index, 1).to_pylist())
+
+
 def _cut(batches: Batches, piece_bytes: int) -> Batches:
-    for batch in batches:
-        for file in batch.to_pylist():
-            for piece, content in enumerate(cut_workbook(file["content"], piece_bytes)):
+    for file in _one_by_one(batches):
+        with open_file(file["path"]) if "path" in file else io.BytesIO(file["content"]) as stream:
+            for piece, content in enumerate(cut_workbook(stream, piece_bytes)):
                 yield pa.RecordBatch.from_pylist([{**file, "piece": piece, "content": content}], _PIECE)
 
 
 def _unpack(batches: Batches, fields: Sequence[Field], required: set[str]) -> Batches:
-    for batch in batches:
-        for *file, piece, content in map(dict.values, batch.to_pylist()):
-            # Rows are held back until all are read, so that a damaged file gives no lines.
-            try:
-                rows = islice(_sheet_rows(content, fields, required), 1 if piece else 0, None)
-                unpacked = [_as_batch(file, chunk) for chunk in batched(rows, _BATCH_ROWS)]
-            except DAMAGE as error:
-                unpacked = [_as_batch(file, [(FILE_RECORD_NO, None)], f"{type(error).__name__}: {error}")]
-            yield from unpacked
+    for *file, piece, content in map(dict.values, _one_by_one(batches)):
+        # Rows are held back until all are read, so that a damaged file gives no lines.
+        try:
+            rows = islice(_sheet_rows(content, fields, required), 1 if piece else 0, None)
+            unpacked = [_as_batch(file, chunk) for chunk in batched(rows, _BATCH_ROWS)]
+        except DAMAGE as error:
+            unpacked = [_as_batch(file, [(FILE_RECORD_NO, None)], f"{type(error).__name__}: {error}")]
+        yield from unpacked
 
 
 def _sheet_rows(content: bytes, fields: Sequence[Field], required: set[str]) -> Iterator[tuple[int, list]]:

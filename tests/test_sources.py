@@ -10,8 +10,8 @@ from fieldpost.schema import DATE, INTEGER, Field, MissingColumnsError
 from fieldpost.sources.conform import conform_columns
 from fieldpost.sources.csv_files import csv_records, scan_csv, scan_csv_extracts
 from fieldpost.sources.extracts import Extracts
-from fieldpost.sources.files import LARGE_FILE_SETTING
-from fieldpost.sources.workbooks import scan_workbooks
+from fieldpost.sources.files import LARGE_FILE_SETTING, scan_files
+from fieldpost.sources.workbooks import scan_workbooks, sheet_cells
 from tests.delivered_files import csv_text, delivered_lines, land, sheet_xml, workbook
 from tests.support import SCHEMAS, frame, rows_of
 
@@ -171,3 +171,13 @@ def test_byte_ranges_cut_arbitrary_text_as_pythons_csv_module_cuts_it(spark, tmp
     found = scan(scan_csv_extracts, spark, tmp_path, *texts)
     files = [{"file_id": number, "content": text} for number, text in enumerate(texts, 1)]
     assert rows_of(found.lines()) == [tuple(line.values()) for line in delivered_lines(files, FIELDS, FIELDS)]
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_a_large_workbook_is_loaded_whole_only_if_tasks_cannot_open_it(spark, tmp_path, set_conf, reachable):
+    set_conf(LARGE_FILE_SETTING, 1000)
+    content = workbook(sheet_xml([HEADER.split(","), *(["a", n] for n in range(500))]))
+    (tmp_path / "50% of 1+1.xlsx").write_bytes(content)
+    withheld = {"content": F.lit(b"")} if reachable else {"path": F.lit("other://store/a.xlsx")}
+    cells = sheet_cells(scan_files(spark, str(tmp_path)).withColumns(withheld), FIELDS[:2])
+    assert rows_of(cells.where("record_no > 0"), "record_no", "cells") == [(n + 2, ["a", str(n)]) for n in range(500)]
