@@ -1,14 +1,14 @@
 """One styled workbook per group.
 
 One stage orders and formats the rows and compresses them into blocks, with the rows of a hot group
-spread over many tasks. A second stage only strings each book's blocks together into its file.
+spread over many tasks. A second stage streams each book's blocks into its file, and never holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,13 +26,17 @@ from fieldpost.operators.ordering import number_by_ranges, page_count, page_numb
 from fieldpost.operators.skew import HotGroups, max_group_rows
 from fieldpost.schema import Field
 from fieldpost.sinks.task_files import TaskFolder, writable_by_tasks
-from fieldpost.sinks.xlsx import FIRST_DATA_ROW, Block, SheetWriter
+from fieldpost.sinks.xlsx import FIRST_DATA_ROW, Outline, SheetWriter
 from fieldpost.sources.extracts import FILE_RECORD_NO
 from fieldpost.sources.files import Batches, scan_files
 from fieldpost.sources.workbooks import sheet_cells
 from fieldpost.storage import materialize
 
-_BLOCK_SCHEMA = "first_row bigint, n_rows bigint, longest array<int>, size bigint, checksum bigint, data binary"
+_OUTLINE = "first_row bigint, n_rows bigint, longest array<int>, size bigint, checksum bigint, stored_size bigint"
+_BLOCK_SCHEMA = f"first_row bigint, offset int, outline struct<{_OUTLINE}>, chunk binary"
+
+# Tasks are handed thousands of rows at a time, so the bytes of a block travel in rows of at most this size.
+_CHUNK_BYTES = 1 << 10
 
 
 def export_workbooks(
@@ -59,11 +63,12 @@ def export_workbooks(
     blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
     names = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
     names = names.withColumn("file_name", continued_name("file_name", "book_no"))
-    # Each book's name travels as one more row that sorts before its blocks, so no book is ever one value.
+    # A book arrives as its name, then its blocks' outlines, then their chunks, so no book is ever one value.
     books = (
         blocks.unionByName(names, allowMissingColumns=True)
         .repartition(hot.tasks(max_rows), *book)
-        .sortWithinPartitions(*book, F.asc_nulls_first("first_row"))
+        .sortWithinPartitions(*book, F.isnotnull("chunk"), F.asc_nulls_first("first_row"), "offset")
+        .select(*book, "file_name", "outline", "chunk")
     )
     with writable_by_tasks(rows.sparkSession, folder) as target:
         write = partial(_write_books, book=book, folder=target, writer=writer)
@@ -102,9 +107,11 @@ def _make_blocks(batches: Batches, writer: SheetWriter, schema: pa.Schema) -> Ba
     for batch in batches:
         blocks = []
         for book, sheet_row, cells in _consecutive_rows(batch):
-            block = writer.block(cells, sheet_row or (next_row if book == last_book else FIRST_DATA_ROW))
+            block, data = writer.block(cells, sheet_row or (next_row if book == last_book else FIRST_DATA_ROW))
             last_book, next_row = book, block.first_row + block.n_rows
-            blocks.append((*book, *block))
+            blocks.append((*book, block.first_row, None, block, None))
+            for at in range(0, len(data), _CHUNK_BYTES):
+                blocks.append((*book, block.first_row, at, None, data[at : at + _CHUNK_BYTES]))
         yield pa.record_batch(list(zip(*blocks)), schema=schema)
 
 
@@ -119,11 +126,15 @@ def _consecutive_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int | None
 
 def _write_books(batches: Batches, book: list[str], folder: TaskFolder, writer: SheetWriter) -> Batches:
     rows, written = (row for batch in batches for row in batch.to_pylist()), []
-    for _, (named, *parts) in groupby(rows, key=itemgetter(*book)):
-        if named["file_name"]:
-            blocks = [Block(*(part[field] for field in Block._fields)) for part in parts]
-            with folder.create(named["file_name"]) as stream:
-                stream.write(writer.workbook(blocks))
-            written.append({"file_name": named["file_name"], "n_rows": sum(block.n_rows for block in blocks)})
+    for _, parts in groupby(rows, key=itemgetter(*book)):
+        if name := next(parts)["file_name"]:
+            outlines, chunks = [], ()
+            for part in parts:
+                if part["chunk"]:
+                    chunks = map(itemgetter("chunk"), chain([part], parts))
+                    break
+                outlines.append(Outline(**part["outline"]))
+            with folder.create(name) as stream:
+                written.append({"file_name": name, "n_rows": writer.write(stream, outlines, chunks)})
     if written:
         yield pa.RecordBatch.from_pylist(written)

@@ -1,7 +1,8 @@
 """A workbook with one styled table. This runs inside tasks, since Spark cannot write the format.
 
 Rows are rendered and compressed in blocks. Compressed blocks that end on a byte boundary can simply
-be strung together, so the blocks of one large sheet may come from many tasks.
+be strung together, so the blocks of one large sheet may come from many tasks. A workbook is written
+front to back, and needs only the outlines of its blocks in advance.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, chain
+from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import quoteattr
 
 import numpy as np
@@ -40,6 +41,8 @@ _MEDIA_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 WORKBOOK_MEDIA_TYPE = f"{_MEDIA_TYPE}.sheet"
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _SHEET_END = b'</sheetData><tableParts count="1"><tablePart r:id="rId1"/></tableParts></worksheet>'
+_PART_PERMISSIONS = 0o600 << 16
+_ALL_BITS = 0xFFFFFFFF
 
 # What follows a cell's address, before and after its value.
 _NUMBER_CELL = (f'" s="{_CELL_STYLE}"><v>', "</v></c>")
@@ -91,15 +94,23 @@ _FIXED_PARTS = {
 }
 
 
-class Block(NamedTuple):
-    """Consecutive rows of a sheet: where they stand, the longest text per column, and their compressed XML."""
+class Extent(NamedTuple):
+    """What an archive states about some XML ahead of it: its size, its checksum and its compressed size."""
+
+    size: int
+    checksum: int
+    stored_size: int
+
+
+class Outline(NamedTuple):
+    """A block of consecutive rows without their XML: where they stand, the longest text per column, and its extent."""
 
     first_row: int
     n_rows: int
     longest: list[int]
     size: int
     checksum: int
-    data: bytes
+    stored_size: int
 
 
 class SheetWriter:
@@ -110,37 +121,34 @@ class SheetWriter:
         self._data_markup = _cell_markup(numeric)
         self._header_row = _render_rows(pa.array(headers), 1, _cell_markup([False] * len(headers))).to_pybytes()
         self._last_column = column_letters(len(headers))[-1]
-        blank = io.BytesIO()
-        with _open_archive(blank) as archive:
-            for name, xml in _FIXED_PARTS.items():
-                _add_part(archive, name, xml)
-        self._blank = blank.getvalue()
+        self._fixed_parts = {name: _whole_part(xml) for name, xml in _FIXED_PARTS.items()}
+        self._sheet_end = _compress(_SHEET_END, zlib.Z_FINISH)
 
-    def block(self, texts: pa.Array, first_row: int) -> Block:
+    def block(self, texts: pa.Array, first_row: int) -> tuple[Outline, bytes]:
         """The rows from ``first_row`` on. ``texts`` holds whole rows, cell after cell; null is an empty cell."""
         lengths = pc.utf8_length(texts).fill_null(0).to_numpy().reshape(-1, len(self._headers))
         longest = lengths.max(axis=0) * ~self._numeric
-        xml = _render_rows(texts, first_row, self._data_markup)
-        return Block(first_row, len(lengths), longest.tolist(), *_compress(xml))
+        extent, data = _compress(_render_rows(texts, first_row, self._data_markup))
+        return Outline(first_row, len(lengths), longest.tolist(), *extent), data
 
-    def workbook(self, blocks: Sequence[Block]) -> memoryview:
-        """The bytes of the workbook that has these blocks below its header."""
-        blocks = sorted(blocks)
+    def write(self, stream: BinaryIO, blocks: Sequence[Outline], data: Iterable[bytes]) -> int:
+        """Write the workbook that has these blocks below its header, and return their number of rows.
+
+        ``data`` gives the blocks' bytes in order, cut anywhere. They are passed on as they come.
+        """
         *starts, end = accumulate((block.n_rows for block in blocks), initial=FIRST_DATA_ROW)
         if starts != [block.first_row for block in blocks]:
             raise ValueError("the blocks of a sheet overlap or leave a gap")
         cell_range = f"A1:{self._last_column}{end - 1}"
         longest = np.max([list(map(len, self._headers)), *(block.longest for block in blocks)], axis=0)
-        pieces = [
-            _compress(_sheet_start(cell_range, (longest + COLUMN_PADDING).tolist()) + self._header_row),
-            *((block.size, block.checksum, block.data) for block in blocks),
-            _compress(_SHEET_END, zlib.Z_FINISH),
-        ]
-        content = io.BytesIO(self._blank)
-        with _open_archive(content) as archive:
-            _add_part(archive, "xl/tables/table1.xml", _table(self._headers, cell_range))
-            _add_compressed_part(archive, content, _SHEET_PART, pieces)
-        return content.getbuffer()
+        head, head_data = _compress(_sheet_start(cell_range, (longest + COLUMN_PADDING).tolist()) + self._header_row)
+        tail, tail_data = self._sheet_end
+        small_parts = {**self._fixed_parts, "xl/tables/table1.xml": _whole_part(_table(self._headers, cell_range))}
+        with zipfile.ZipFile(stream, "w") as archive:
+            for name, (extent, content) in small_parts.items():
+                _add_part(archive, name, [extent], [content])
+            _add_part(archive, _SHEET_PART, [head, *blocks, tail], chain([head_data], data, [tail_data]))
+        return end - FIRST_DATA_ROW
 
 
 def count_data_rows(content: bytes) -> int:
@@ -153,38 +161,34 @@ def count_data_rows(content: bytes) -> int:
     return n_rows - 1
 
 
-def _open_archive(content: io.BytesIO) -> zipfile.ZipFile:
-    return zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1)
-
-
-def _add_part(archive: zipfile.ZipFile, name: str, xml: str) -> None:
-    # An entry opened by name carries a fixed date, so the same rows always give the same bytes.
-    with archive.open(name, "w") as part:
-        part.write((_PROLOG + xml).encode())
+def _whole_part(xml: str) -> tuple[Extent, bytes]:
+    return _compress((_PROLOG + xml).encode(), zlib.Z_FINISH)
 
 
-def _compress(xml: bytes, ending: int = zlib.Z_SYNC_FLUSH) -> tuple[int, int, bytes]:
-    """The size, checksum and compressed form of some XML."""
+def _compress(xml: bytes, ending: int = zlib.Z_SYNC_FLUSH) -> tuple[Extent, bytes]:
     compressor = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
-    return len(xml), zlib.crc32(xml), compressor.compress(xml) + compressor.flush(ending)
-
-
-def _add_compressed_part(
-    archive: zipfile.ZipFile, content: io.BytesIO, name: str, pieces: Sequence[tuple[int, int, bytes]]
-) -> None:
-    """Store compressed pieces as they are, then correct the entry's header to describe what they unpack to."""
-    size, checksum = sum(piece_size for piece_size, _, _ in pieces), 0
+    data = compressor.compress(xml) + compressor.flush(ending)
+    return Extent(len(xml), zlib.crc32(xml), len(data)), data
+
+
+def _add_part(archive: zipfile.ZipFile, name: str, pieces: Sequence[Extent | Outline], data: Iterable[bytes]) -> None:
+    """Append pieces that are compressed already. Their header is complete before them, so the stream never seeks."""
+    # An entry made from a name carries a fixed date, so the same rows always give the same bytes.
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type, entry.header_offset, entry.CRC = zipfile.ZIP_DEFLATED, archive.start_dir, pieces[0].checksum
+    entry.external_attr = _PART_PERMISSIONS
+    entry.file_size = sum(piece.size for piece in pieces)
+    entry.compress_size = sum(piece.stored_size for piece in pieces)
+    for piece in pieces[1:]:
+        # CRC-32 is linear, so a checksum is carried over a piece by running it over as many zeros.
+        entry.CRC = zlib.crc32(bytes(piece.size), entry.CRC ^ _ALL_BITS) ^ _ALL_BITS ^ piece.checksum
     # Some spreadsheet programs refuse the 64-bit zip format, so it is used only where it is needed.
-    entry, is_large = zipfile.ZipInfo(name), size > zipfile.ZIP64_LIMIT
-    with archive.open(entry, "w", force_zip64=is_large) as part:
-        for piece_size, piece_checksum, data in pieces:
-            part.write(data)
-            # CRC-32 is linear, so a checksum is carried over a piece by running it over as many zeros.
-            zeros = bytes(piece_size)
-            checksum = zlib.crc32(zeros, checksum) ^ zlib.crc32(zeros) ^ piece_checksum
-    entry.compress_type, entry.file_size, entry.CRC = zipfile.ZIP_DEFLATED, size, checksum
-    content.seek(entry.header_offset)
-    content.write(entry.FileHeader(is_large))
+    header = entry.FileHeader(entry.file_size > zipfile.ZIP64_LIMIT)
+    archive.fp.write(header)
+    if sum(map(archive.fp.write, data)) != entry.compress_size:
+        raise ValueError(f"the bytes of {name} do not match their outlines")
+    archive.filelist.append(entry)
+    archive.start_dir += len(header) + entry.compress_size
 
 
 def _cell_markup(numeric: Sequence[bool]) -> list[pa.Array]:

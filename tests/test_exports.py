@@ -1,17 +1,22 @@
 import email
 import email.policy
+import tracemalloc
 import zipfile
 from dataclasses import replace
 from xml.etree import ElementTree
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fieldpost.definitions import sql_definition
+from fieldpost.operators.skew import MAX_GROUP_ROWS_SETTING
 from fieldpost.plans import exports, reports
 from fieldpost.plans.reports.details import AREA_SHEET
 from fieldpost.settings import SHEET_ROWS
 from fieldpost.sinks.outbox import write_outbox
+from fieldpost.sinks.workbooks import export_workbooks
+from fieldpost.sinks.xlsx import count_data_rows
 from tests.awkward import HOSTILE_TEXTS
 from tests.delivered_files import HEADERS, csv_grid, workbook_grid
 from tests.support import assert_matches_sql, frame, numbered, rows_of, table_rows, write_tables
@@ -173,3 +178,29 @@ def test_tasks_that_die_midway_and_run_again_change_nothing(spark, awkward_table
 
     monkeypatch.setattr(frame_class, "mapInArrow", map_and_die_once)
     assert_matches_sql(getattr(exports, name)(spark, awkward_tables, run), awkward_tables, sql_definition(name))
+
+
+def test_no_task_holds_a_large_workbook_in_memory(spark, out, set_conf, monkeypatch):
+    set_conf(MAX_GROUP_ROWS_SETTING, 10_000)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    frame_class, n_rows, limit = type(spark.range(0)), 150_000, 4 << 20
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_within_limit(df, function, schema):
+        def watched(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            kept, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak - kept > limit:
+                raise MemoryError(f"a task held {peak - kept} bytes")
+
+        return map_in_arrow(df, watched, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_within_limit)
+    rows = spark.range(n_rows).withColumn("key", F.lit(1).cast("bigint"))
+    groups = frame(spark, "key bigint, file_name string, n_rows bigint", [(1, "a.xlsx", n_rows)])
+    columns = {"Digest": F.sha2(F.col("id").cast("string"), 512)}
+    assert rows_of(export_workbooks(rows, groups, "key", columns, "id", str(out), SHEET_ROWS)) == [("a.xlsx", n_rows)]
+    content = (out / "a.xlsx").read_bytes()
+    assert len(content) > 2 * limit and count_data_rows(content) == n_rows
