@@ -181,3 +181,26 @@ def test_a_large_workbook_is_loaded_whole_only_if_tasks_cannot_open_it(spark, tm
     withheld = {"content": F.lit(b"")} if reachable else {"path": F.lit("other://store/a.xlsx")}
     cells = sheet_cells(scan_files(spark, str(tmp_path)).withColumns(withheld), FIELDS[:2])
     assert rows_of(cells.where("record_no > 0"), "record_no", "cells") == [(n + 2, ["a", str(n)]) for n in range(500)]
+
+
+def test_a_large_file_with_quoted_line_breaks_is_split_and_reads_the_same(spark, tmp_path, set_conf):
+    texts = ['a,"b"\nc', " é\\", "", None, "x\r\ny\rz", '"', "\uffff", "#"]
+    rows = frame(spark, "name string, n bigint, part bigint", [(texts[n % 8], n, n // 5990) for n in range(6000)])
+    writer = rows.coalesce(1).sortWithinPartitions("part", "n").write.partitionBy("part")
+    writer.csv(str(tmp_path / "in"), header=True, escape='"', ignoreLeadingWhiteSpace=False)
+    whole = rows_of(scan_csv(spark, str(tmp_path / "in"), multi_line=True, lineSep="\n"))
+    set_conf("spark.sql.files.maxPartitionBytes", 10_000)
+    set_conf(LARGE_FILE_SETTING, 100)
+    split = scan_csv(spark, str(tmp_path / "in"), multi_line=True, lineSep="\n")
+    expected = [(texts[n % 8] or None, str(n), n // 5990) for n in range(6000)]
+    assert [row[1:] for row in rows_of(split)] == [row[1:] for row in whole] == expected
+    assert max(rows_of(split.groupBy(F.spark_partition_id()).count(), "count")) < (3000,)
+
+
+@pytest.mark.parametrize(("start", "error"), [("a,c\n", "not the expected header"), ("a,b\n1\n", "number of fields")])
+def test_a_file_that_is_read_in_ranges_cannot_shift_values(spark, tmp_path, set_conf, start, error):
+    # The faults in these files are made up for the test.
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "a.csv").write_text(start + "1,2\n" * 500)
+    with pytest.raises(Exception, match=error):
+        scan_csv(spark, str(tmp_path), ["a", "b"], multi_line=True, lineSep="\n").collect()
