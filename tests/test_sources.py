@@ -1,19 +1,22 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldpost.schema import DATE, INTEGER, Field, MissingColumnsError
+from fieldpost.sources import csv_ranges
 from fieldpost.sources.conform import conform_columns
 from fieldpost.sources.csv_files import csv_records, scan_csv, scan_csv_extracts
 from fieldpost.sources.extracts import Extracts
 from fieldpost.sources.files import LARGE_FILE_SETTING, scan_files
 from fieldpost.sources.workbooks import scan_workbooks, sheet_cells
+from fieldpost.storage import unsorted_writes
 from tests.delivered_files import csv_text, delivered_lines, land, sheet_xml, workbook
-from tests.support import SCHEMAS, frame, rows_of
+from tests.support import SCHEMAS, frame, rows_of, stages_of
 
 FIELDS = [Field("name", "Dr. `Name`"), Field("units", "Units", INTEGER), Field("day", "Day", DATE)]
 HEADER = "Dr. `Name`,Units,Day"
@@ -204,3 +207,29 @@ def test_a_file_that_is_read_in_ranges_cannot_shift_values(spark, tmp_path, set_
     (tmp_path / "a.csv").write_text(start + "1,2\n" * 500)
     with pytest.raises(Exception, match=error):
         scan_csv(spark, str(tmp_path), ["a", "b"], multi_line=True, lineSep="\n").collect()
+
+
+def test_measuring_a_range_cuts_most_of_it_only_once(tmp_path, monkeypatch):
+    content, records, cut = b'1,"a\nb",c\n' * 1000, csv_ranges._records, []
+    (tmp_path / "a.csv").write_bytes(content)
+    monkeypatch.setattr(csv_ranges, "_records", lambda data, in_quotes: cut.append(data) or records(data, in_quotes))
+    place = pa.RecordBatch.from_pylist([{"path": f"file:{tmp_path}/a.csv", "start": 0, "size": len(content)}])
+    [measured] = csv_ranges._measure([place])
+    assert measured.select(["counts", "ends"]).to_pylist() == [{"counts": [1000, 1000], "ends": [0, 0]}]
+    assert sum(map(len, cut)) < 1.1 * len(content)
+
+
+def test_records_are_stored_by_kind_without_being_sorted(spark):
+    records = spark.range(1000).withColumn("kind", F.when(F.col("id") % 3 == 0, "note").otherwise("line"))
+    assert {stage.peakExecutionMemory() for stage in stages_of(spark, lambda: Extracts.store(records, []))} == {0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_load_that_ends_first_leaves_the_setting_to_one_that_still_writes(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = unsorted_writes(spark, 2)
+    earlier.__enter__()
+    with unsorted_writes(spark, 2):
+        earlier.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "3"
+    assert spark.conf.get(setting) == "0"
