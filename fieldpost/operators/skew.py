@@ -124,12 +124,30 @@ def lookup_join(
     return salted_join(facts, lookup, HotGroups(facts if fact_keys is None else fact_keys, on), spread_by, how)
 
 
+def sparse_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for wide, stored facts of which most have no match. Those are not shuffled.
+
+    If the lookup is too large to broadcast, the facts are scanned twice: for those that may match, and for the rest.
+    """
+    if _is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(on), "left")
+    words, passes = _key_filter(facts, lookup.select(*on))
+    likely, unmatched = (facts.join(words, passes, how) for how in ("left_semi", "left_anti"))
+    joined = salted_join(likely, lookup, HotGroups(likely, on), spread_by)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` that match a row of ``keys``, and a few others, without shuffling ``df``.
 
     The keys set bits in a Bloom filter of at most 2 ** 21 words. So what is broadcast has a fixed bound however
     many they are; beyond some tens of millions, more of the other rows get through.
     """
+    return df.join(*_key_filter(df, keys), "left_semi")
+
+
+def _key_filter(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row of ``df`` that passes it joins one of them."""
     hashed = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns))
     word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
@@ -137,7 +155,7 @@ def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return df.join(F.broadcast(words), passes, "left_semi")
+    return F.broadcast(words), passes
 
 
 def _is_small(lookup: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldpost.functions.lines import DELIVERED, IN_TRANSIT, has_status
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import lookup_join
+from fieldpost.operators.skew import sparse_join
 from fieldpost.schema import LINE_KEY, UPDATE_ORDER
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_dated_lines, read_table
@@ -44,7 +44,7 @@ def apply_updates(
     winners = materialize(_winning_updates(updates, since))
     update = F.col("update")
     new_values = winners.select(*LINE_KEY, F.struct(*_REPLACED, *_FILLED).alias("update"))
-    matched = lookup_join(master, new_values, LINE_KEY, spread_by)
+    matched = sparse_join(master, new_values, LINE_KEY, spread_by)
     existing = matched.withColumns(
         {
             **{name: F.when(update.isNull(), F.col(name)).otherwise(update[name]) for name in _REPLACED},

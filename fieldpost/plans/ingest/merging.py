@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, lookup_join, salted_join
+from fieldpost.operators.skew import HotGroups, salted_join, sparse_join
 from fieldpost.schema import DIVISION, LINE_KEY, REQUEST_COLUMNS, REQUEST_FIELDS, fields_needed_by
 from fieldpost.settings import Run
 from fieldpost.sources.csv_files import csv_records
@@ -48,7 +48,7 @@ def merge_lines(master: DataFrame, extract: DataFrame) -> DataFrame:
     """
     keyed = filter_present(extract, *LINE_KEY)
     restated = materialize(keyed.groupBy(*LINE_KEY).agg(F.max("file_id").alias("last_file")))
-    marked = lookup_join(master, restated, LINE_KEY, ["row_id"])
+    marked = sparse_join(master, restated, LINE_KEY, ["row_id"])
     kept = marked.where(F.col("last_file").isNull()).select(
         F.lit("master").alias("origin"),
         F.col("row_id").alias("origin_id"),

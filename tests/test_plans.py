@@ -1,13 +1,16 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from fieldpost.jobs import JOBS
+from fieldpost.operators import skew
 from fieldpost.plans import reports
 from fieldpost.plans.analytics.incremental import RunningSummary
-from fieldpost.sources.tables import read_lines
+from fieldpost.plans.feed.refresh import refresh_lines
+from fieldpost.sources.tables import read_lines, read_table
 from tests.support import lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
 
 
@@ -73,3 +76,23 @@ def test_a_small_load_shuffles_no_more_after_ten_times_the_history(spark, out):
     load(3, range(10_000))
     assert 0 < shuffled_rows(spark, lambda: load(4, range(9_990, 10_010))) <= 1.3 * early
     assert rows_of(summary.history(), "n_raised") == [(1_000,), (1_010,), (10_000,), (10_010,)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves_alone(spark, tmp_path, run, monkeypatch):
+    requests = [*map(str, range(5_000)), *["2"] * 20, None, None]
+    lines = numbered({"request_id": request, "item_code": "a", "dispatch_date": "1/2/2025"} for request in requests)
+    change = {"update_id": 1, "item_code": "a", "status": "Delivered", "changed_at": datetime(2025, 1, 30)}
+    updates = [{**change, "request_id": request} for request in ("1", "2", "only in the feed", None)]
+    tables = write_tables(tmp_path / "in", request_lines=lines, status_updates=updates)
+    extract = lines_frame(spark, *({"request_id": request, "item_code": "a"} for request in ("1", "3", "new")))
+    extract = extract.selectExpr("*", "1L AS file_id", "row_id AS record_no").drop("row_id")
+    master, feed, results = read_lines(spark, tables), read_table(spark, tables, "status_updates"), []
+
+    def refresh():
+        results.append(rows_of(refresh_lines(master, extract, feed, run, 7)))
+
+    refresh()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert shuffled_rows(spark, refresh) < len(lines) / 10
+    assert results[0] == results[1] and len(results[0]) == len(lines) + 3
