@@ -14,7 +14,7 @@ from fieldpost.functions.lines import DELIVERED, IN_TRANSIT, KNOWN, RETURNED, ha
 from fieldpost.schema import DATE_COLUMNS, LINE_KEY
 from fieldpost.settings import Run
 from fieldpost.sources.tables import read_lines
-from fieldpost.storage import publish_table
+from fieldpost.storage import publish_table, unsorted_writes
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 _DAYS = ("requested", "dispatched", "delivered")
@@ -27,7 +27,8 @@ def line_validation(spark: SparkSession, tables: str, run: Run = Run()) -> DataF
     One pass writes both and they are published together, so no line is ever in both or in neither.
     """
     path = f"{run.placed(spark).out}/validated_lines"
-    table = publish_table(validate_lines(read_lines(spark, tables), run), path, partition_by=["verdict"])
+    with unsorted_writes(spark, n_folders=2):
+        table = publish_table(validate_lines(read_lines(spark, tables), run), path, partition_by=["verdict"])
     failing = table.where(F.col("verdict") == QUARANTINED)
     return failing.select("row_id", F.explode("broken_rules").alias("rule_name"), "request_id")
 

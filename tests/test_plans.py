@@ -96,3 +96,10 @@ def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves_alone(spark, tmp_pa
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     assert shuffled_rows(spark, refresh) < len(lines) / 10
     assert results[0] == results[1] and len(results[0]) == len(lines) + 3
+
+
+def test_validation_writes_both_tables_in_one_scan_and_holds_no_lines_back(spark, tables, run):
+    stages = stages_of(spark, lambda: JOBS["line_validation"](spark, tables, run))
+    n_lines = read_lines(spark, tables).count()
+    assert sum(stage.inputRecords() for stage in stages) == sum(stage.outputRecords() for stage in stages) == n_lines
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
