@@ -91,7 +91,8 @@ def number_by_ranges(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     Those columns give the number of rows in each range of the order. Whole rows are then shuffled once, numbered
     within their range and shifted, and are never stored in between.
     """
-    rows = df.withColumns({"_group": F.struct(*keys), "_range": order_range(df, keys, order_by)})
+    # Unless the range is known not to be null, the join below searches the bounds a second time to test that.
+    rows = df.withColumns({"_group": F.struct(*keys), "_range": F.coalesce(order_range(df, keys, order_by), F.lit(0))})
     before = F.sum("count").over(Window.partitionBy("_group").orderBy("_range")) - F.col("count")
     shifts = rows.groupBy("_group", "_range").count().select("_group", "_range", before.alias("_shift"))
     within = rows.withColumn("_within", F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order_by)))

@@ -63,6 +63,13 @@ def render_template(
     return loops.withColumn("html", page.html).drop("_totals", *page.loops)
 
 
+def _printed(value: Column, kind: str) -> Column:
+    """A value as a page shows it. Dates and whole numbers cannot hold markup, so they are not searched for any."""
+    if kind == "date":
+        return format_date(value)
+    return value.cast("string") if kind in ("int", "bigint") else escape_html(value)
+
+
 class _Page:
     """A template as aggregates (``totals``), per-row texts (``loops``) and the ``html`` that joins both."""
 
@@ -91,8 +98,7 @@ class _Page:
                     raise TemplateError(f"the tag that begins {unclosed.group()!r} is not closed")
                 texts.append(F.lit(piece))
             elif piece.startswith("{{"):
-                value, kind = self._value(piece[2:-2], in_loop)
-                texts.append(escape_html(format_date(value) if kind == "date" else value))
+                texts.append(_printed(*self._value(piece[2:-2], in_loop)))
             else:
                 word, argument = re.fullmatch(r"\s*(\S*)\s*(.*?)\s*", piece[2:-2], re.DOTALL).groups()
                 if word in until:

@@ -1,7 +1,7 @@
 """One styled workbook per group.
 
-One stage orders and formats the rows and compresses them into blocks, with the rows of a hot group
-spread over many tasks. A second stage streams each book's blocks into its file, and never holds them all.
+The task that orders an ordinary group's rows also writes its workbook. The rows of a hot group are compressed into
+blocks by many tasks; a second stage streams each book's blocks into its file, and never holds them all.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ from fieldpost.storage import materialize
 
 _OUTLINE = "first_row bigint, n_rows bigint, longest array<int>, size bigint, checksum bigint, stored_size bigint"
 _BLOCK_SCHEMA = f"first_row bigint, offset int, outline struct<{_OUTLINE}>, chunk binary"
+_WRITTEN_SCHEMA = "file_name string, n_rows bigint"
 
 # Tasks are handed thousands of rows at a time, so the bytes of a block travel in rows of at most this size.
 _CHUNK_BYTES = 1 << 10
@@ -54,25 +56,25 @@ def export_workbooks(
     are not exported. A group of more than ``max_rows`` rows continues in further workbooks.
     ``columns`` maps each header to the value to show under it.
     """
-    book, writer = [key, "book_no"], SheetWriter(list(columns), numeric_columns(rows, columns))
+    writer = SheetWriter(list(columns), numeric_columns(rows, columns))
     hot = HotGroups(groups, [key], min(max_rows, max_group_rows(rows.sparkSession)), size="n_rows")
     cells = F.array(*(as_column(value).cast("string") for value in columns.values())).alias("cells")
-    placed = _place_rows(filter_present(rows, key), hot, order_by, max_rows).select(*book, "sheet_row", cells)
-
-    schema = StructType([*placed.select(*book).schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
-    blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
-    names = groups.select(key, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
-    names = names.withColumn("file_name", continued_name("file_name", "book_no"))
-    # A book arrives as its name, then its blocks' outlines, then their chunks, so no book is ever one value.
-    books = (
-        blocks.unionByName(names, allowMissingColumns=True)
-        .repartition(hot.tasks(max_rows), *book)
-        .sortWithinPartitions(*book, F.isnotnull("chunk"), F.asc_nulls_first("first_row"), "offset")
-        .select(*book, "file_name", "outline", "chunk")
+    ordinary, oversized = hot.split(filter_present(rows, key))
+    owners, hot_owners = hot.split(filter_present(groups, key))
+    # A book's name travels as one more row that sorts before its others.
+    whole = (
+        ordinary.unionByName(owners.select(key, F.col("file_name").alias("_name")), allowMissingColumns=True)
+        .repartition(key)
+        .sortWithinPartitions(key, F.isnull("_name"), order_by)
+        .select(key, "_name", cells)
     )
     with writable_by_tasks(rows.sparkSession, folder) as target:
-        write = partial(_write_books, book=book, folder=target, writer=writer)
-        return materialize(books.mapInArrow(write, "file_name string, n_rows bigint"))
+        written = whole.mapInArrow(partial(_write_whole_books, folder=target, writer=writer), _WRITTEN_SCHEMA)
+        if hot:
+            parts = _book_parts(oversized, hot_owners, hot, cells, order_by, max_rows, writer)
+            write = partial(_write_books, book=[key, "book_no"], folder=target, writer=writer)
+            written = written.union(parts.mapInArrow(write, _WRITTEN_SCHEMA))
+        return materialize(written)
 
 
 def read_exported_workbooks(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
@@ -87,41 +89,69 @@ def read_exported_workbooks(spark: SparkSession, folder: str, columns: Mapping[s
     return cells.where(is_data).select("file_name", F.col("record_no").cast("int").alias("sheet_row"), *values)
 
 
-def _place_rows(rows: DataFrame, hot: HotGroups, order_by: str, max_rows: int) -> DataFrame:
-    """Order the rows and add ``book_no``. A group that one task holds whole needs no ``sheet_row``; a hot one does."""
-    ordinary, oversized = hot.split(rows)
-    placed = ordinary.repartition(*hot.keys).sortWithinPartitions(*hot.keys, order_by)
-    placed = placed.withColumns({"book_no": F.lit(1), "sheet_row": F.lit(None).cast("bigint")})
-    if not hot:
-        return placed
+def _write_whole_books(batches: Batches, folder: TaskFolder, writer: SheetWriter) -> Batches:
+    written = []
+    for _, parts in groupby(_named_blocks(batches, writer), key=itemgetter(0)):
+        _, name, first = next(parts)
+        if name:
+            outlines, data = zip(first, *(block for _, _, block in parts))
+            with folder.create(name) as stream:
+                written.append({"file_name": name, "n_rows": writer.write(stream, outlines, data)})
+    if written:
+        yield pa.RecordBatch.from_pylist(written)
+
+
+def _named_blocks(batches: Batches, writer: SheetWriter) -> Iterator[tuple[object, str | None, tuple[Outline, bytes]]]:
+    """For each group's rows in each batch: their key, the book's name if it begins here, and their block."""
+    last_key, next_row = None, FIRST_DATA_ROW
+    for batch in batches:
+        key, name, cells = batch.columns
+        starts, is_row = _run_starts(pc.not_equal(key[1:], key[:-1])), name.is_null()
+        keys, names = key.take(starts).to_pylist(), name.take(starts).to_pylist()
+        sizes = np.add.reduceat(is_row.cast(pa.int64()).to_numpy(), starts).tolist()
+        runs = [(next_row if own == last_key else FIRST_DATA_ROW, size) for own, size in zip(keys, sizes)]
+        last_key, next_row = keys[-1], sum(runs[-1])
+        yield from zip(keys, names, writer.blocks(cells.filter(is_row).flatten(), runs))
+
+
+def _book_parts(
+    rows: DataFrame, owners: DataFrame, hot: HotGroups, cells: Column, order_by: str, max_rows: int, writer: SheetWriter
+) -> DataFrame:
+    """Each book of the hot groups as its name, then its blocks' outlines, then their chunks. None is ever one value."""
+    book = [*hot.keys, "book_no"]
     places = {
         "book_no": page_count("position", max_rows),
         "sheet_row": (F.col("position") - 1) % max_rows + FIRST_DATA_ROW,
     }
-    numbered = number_by_ranges(oversized, hot.keys, [order_by])
-    return placed.unionByName(numbered.withColumns(places).select(*placed.columns))
+    placed = number_by_ranges(rows, hot.keys, [order_by]).withColumns(places).select(*book, "sheet_row", cells)
+    schema = StructType([*placed.select(*book).schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+    blocks = placed.mapInArrow(partial(_make_blocks, writer=writer, schema=to_arrow_schema(schema)), schema)
+    names = owners.select(*hot.keys, "file_name", F.explode(page_numbers("n_rows", max_rows)).alias("book_no"))
+    names = names.withColumn("file_name", continued_name("file_name", "book_no"))
+    return (
+        blocks.unionByName(names, allowMissingColumns=True)
+        .repartition(hot.tasks(max_rows), *book)
+        .sortWithinPartitions(*book, F.isnotnull("chunk"), F.asc_nulls_first("first_row"), "offset")
+        .select(*book, "file_name", "outline", "chunk")
+    )
 
 
 def _make_blocks(batches: Batches, writer: SheetWriter, schema: pa.Schema) -> Batches:
-    last_book, next_row = None, FIRST_DATA_ROW
+    """Cut each batch where the book changes or the row numbers jump; give each block's outline and chunks."""
     for batch in batches:
-        blocks = []
-        for book, sheet_row, cells in _consecutive_rows(batch):
-            block, data = writer.block(cells, sheet_row or (next_row if book == last_book else FIRST_DATA_ROW))
-            last_book, next_row = book, block.first_row + block.n_rows
-            blocks.append((*book, block.first_row, None, block, None))
-            for at in range(0, len(data), _CHUNK_BYTES):
-                blocks.append((*book, block.first_row, at, None, data[at : at + _CHUNK_BYTES]))
-        yield pa.record_batch(list(zip(*blocks)), schema=schema)
-
-
-def _consecutive_rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, int | None, pa.Array]]:
-    """Cut a batch where the book changes or the row numbers jump; yield each run's book, first number and cells."""
-    key, book_no, sheet_row, cells = batch.columns
-    other_book = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(book_no[1:], book_no[:-1]))
-    cuts = pc.or_kleene(other_book, pc.not_equal(pc.subtract(sheet_row[1:], sheet_row[:-1]), 1))
-    for start, end in pairwise([0, *(pc.indices_nonzero(cuts).to_numpy() + 1).tolist(), len(batch)]):
-        yield (key[start].as_py(), book_no[start].as_py()), sheet_row[start].as_py(), cells[start:end].flatten()
+        key, book_no, sheet_row, cells = batch.columns
+        other_book = pc.or_(pc.not_equal(key[1:], key[:-1]), pc.not_equal(book_no[1:], book_no[:-1]))
+        starts = _run_starts(pc.or_(other_book, pc.not_equal(pc.subtract(sheet_row[1:], sheet_row[:-1]), 1)))
+        runs, parts = [(sheet_row[start].as_py(), end - start) for start, end in pairwise([*starts, len(batch)])], []
+        for start, (outline, data) in zip(starts, writer.blocks(cells.flatten(), runs)):
+            place = key[start].as_py(), book_no[start].as_py(), outline.first_row
+            parts.append((*place, None, outline, None))
+            parts += [(*place, at, None, data[at : at + _CHUNK_BYTES]) for at in range(0, len(data), _CHUNK_BYTES)]
+        yield pa.record_batch(list(zip(*parts)), schema=schema)
+
+
+def _run_starts(differs_from_next: pa.Array) -> list[int]:
+    return [0, *(pc.indices_nonzero(differs_from_next).to_numpy() + 1).tolist()]
 
 
 def _write_books(batches: Batches, book: list[str], folder: TaskFolder, writer: SheetWriter) -> Batches:

@@ -118,18 +118,23 @@ class SheetWriter:
 
     def __init__(self, headers: Sequence[str], numeric: Sequence[bool]):
         self._headers, self._numeric = headers, np.array(numeric)
-        self._data_markup = _cell_markup(numeric)
-        self._header_row = _render_rows(pa.array(headers), 1, _cell_markup([False] * len(headers))).to_pybytes()
+        self._header_row = bytes(_render_rows(pa.array(headers), [1], [False] * len(headers))[0])
         self._last_column = column_letters(len(headers))[-1]
         self._fixed_parts = {name: _whole_part(xml) for name, xml in _FIXED_PARTS.items()}
         self._sheet_end = _compress(_SHEET_END, zlib.Z_FINISH)
 
-    def block(self, texts: pa.Array, first_row: int) -> tuple[Outline, bytes]:
-        """The rows from ``first_row`` on. ``texts`` holds whole rows, cell after cell; null is an empty cell."""
+    def blocks(self, texts: pa.Array, runs: Sequence[tuple[int, int]]) -> Iterator[tuple[Outline, bytes]]:
+        """A block for each run of rows, given by its first row and its length. They may be of different sheets.
+
+        ``texts`` holds the whole rows of all runs, cell after cell; null is an empty cell.
+        """
         lengths = pc.utf8_length(texts).fill_null(0).to_numpy().reshape(-1, len(self._headers))
-        longest = lengths.max(axis=0) * ~self._numeric
-        extent, data = _compress(_render_rows(texts, first_row, self._data_markup))
-        return Outline(first_row, len(lengths), longest.tolist(), *extent), data
+        numbers = np.concatenate([np.arange(first_row, first_row + n_rows) for first_row, n_rows in runs])
+        xml, offsets = _render_rows(texts, numbers, self._numeric)
+        for (first_row, n_rows), start in zip(runs, accumulate((n_rows for _, n_rows in runs), initial=0)):
+            longest = lengths[start : start + n_rows].max(axis=0, initial=0) * ~self._numeric
+            extent, data = _compress(xml[offsets[start] : offsets[start + n_rows]])
+            yield Outline(first_row, n_rows, longest.tolist(), *extent), data
 
     def write(self, stream: BinaryIO, blocks: Sequence[Outline], data: Iterable[bytes]) -> int:
         """Write the workbook that has these blocks below its header, and return their number of rows.
@@ -191,27 +196,25 @@ def _add_part(archive: zipfile.ZipFile, name: str, pieces: Sequence[Extent | Out
     archive.start_dir += len(header) + entry.compress_size
 
 
-def _cell_markup(numeric: Sequence[bool]) -> list[pa.Array]:
-    """Per column, the markup before a cell's row number, between that and its value, and after its value."""
-    kinds = [_NUMBER_CELL if is_number else _TEXT_CELL for is_number in numeric]
-    starts = [f'<c r="{letter}' for letter in column_letters(len(numeric))]
-    return [pa.array(pieces) for pieces in (starts, *zip(*kinds))]
-
-
-def _render_rows(texts: pa.Array, first_row: int, markup: Sequence[pa.Array]) -> pa.Buffer:
-    """The ``<row>`` elements of ``texts``. Text goes into inline strings, which are never taken for formulas."""
-    width = len(markup[0])
-    row, column = map(pa.array, np.divmod(np.arange(len(texts), dtype="int32"), width))
-    numbers = pa.array(np.arange(first_row, first_row + len(texts) // width)).cast(pa.string())
-    start, middle, end = (pieces.take(column) for pieces in markup)
-    values = _escape_markup(texts.cast(pa.string()))
-    cells = pc.binary_join_element_wise(start, numbers.take(row), middle, values, end, "")
-    rows = pc.binary_join_element_wise('<row r="', numbers, '">', _join_every(width, cells.fill_null("")), "</row>", "")
-    return _join_every(len(rows), rows)[0].as_buffer()
-
-
-def _join_every(n: int, texts: pa.Array) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(np.arange(0, len(texts) + 1, n, dtype="int32"), texts), "")
+def _render_rows(texts: pa.Array, places: Sequence[int], numeric: Sequence[bool]) -> tuple[memoryview, np.ndarray]:
+    """The ``<row>`` elements of ``texts``, numbered by ``places``, and the offsets at which they begin and end.
+
+    Text goes into inline strings, which are never taken for formulas.
+    """
+    if not len(texts):
+        return memoryview(b""), np.zeros(1, "int32")
+    width, numbers, escaped = len(numeric), pa.array(places).cast(pa.string()), _escape_markup(texts.cast(pa.string()))
+    pieces = ['<row r="', numbers, '">']
+    for index, (letter, is_number) in enumerate(zip(column_letters(width), numeric)):
+        values = escaped.take(np.arange(index, len(texts), width))
+        middle, end = _NUMBER_CELL if is_number else _TEXT_CELL
+        cell = [f'<c r="{letter}', numbers, middle, values, end]
+        # A cell that is joined on its own vanishes whole if its value is null.
+        pieces += [pc.binary_join_element_wise(*cell, "")] if values.null_count else cell
+    rows = pc.binary_join_element_wise(*pieces, "</row>", "", null_handling="replace")
+    _, offsets, xml = rows.buffers()
+    offsets = np.frombuffer(offsets, "int32", len(rows) + 1)
+    return memoryview(xml)[: offsets[-1]], offsets
 
 
 def _sheet_start(cell_range: str, widths: Sequence[int]) -> bytes:

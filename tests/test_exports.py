@@ -15,11 +15,11 @@ from fieldpost.plans import exports, reports
 from fieldpost.plans.reports.details import AREA_SHEET
 from fieldpost.settings import SHEET_ROWS
 from fieldpost.sinks.outbox import write_outbox
-from fieldpost.sinks.workbooks import export_workbooks
+from fieldpost.sinks.workbooks import export_workbooks, read_exported_workbooks
 from fieldpost.sinks.xlsx import count_data_rows
 from tests.awkward import HOSTILE_TEXTS
 from tests.delivered_files import HEADERS, csv_grid, workbook_grid
-from tests.support import assert_matches_sql, frame, numbered, rows_of, table_rows, write_tables
+from tests.support import assert_matches_sql, frame, numbered, rows_of, shuffled_rows, table_rows, write_tables
 
 MANAGED = {"area_mgr_code": 5, "area_mgr_email": "m@example.com"}
 
@@ -204,3 +204,17 @@ def test_no_task_holds_a_large_workbook_in_memory(spark, out, set_conf, monkeypa
     assert rows_of(export_workbooks(rows, groups, "key", columns, "id", str(out), SHEET_ROWS)) == [("a.xlsx", n_rows)]
     content = (out / "a.xlsx").read_bytes()
     assert len(content) > 2 * limit and count_data_rows(content) == n_rows
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_ordinary_workbooks_are_written_after_a_single_shuffle(spark, out, set_conf, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    # Key 0 has rows but no owner, and key 10 has an owner but no rows.
+    rows = spark.range(100).selectExpr("id", "id % 10 AS key", "repeat('<', id) AS text")
+    owners = [(key, f"{key}.xlsx", 10) for key in range(1, 11)]
+    groups = frame(spark, "key bigint, file_name string, n_rows bigint", owners)
+    moved = shuffled_rows(spark, lambda: export_workbooks(rows, groups, "key", {"Text": "text"}, "id", str(out), 50))
+    assert moved == rows.count() + len(owners)
+    assert {path.name for path in out.iterdir()} == {name for _, name, _ in owners}
+    expected = [(f"{n % 10}.xlsx", n // 10 + 2, "<" * n) for n in range(100) if n % 10]
+    assert rows_of(read_exported_workbooks(spark, str(out), {"text": "Text"})) == sorted(expected)
