@@ -9,7 +9,8 @@ A short summary of the hidden layer goes to ``subword_trees``, which chooses the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -19,7 +20,8 @@ import numpy as np
 _MAX_SCORE = 25
 _LOG2_E = math.log2(math.e)
 _CACHE_LINE_BYTES = 64
-_STACKS = 8
+_STACKS = 3
+_LEAST_SCALE = 1e-6
 
 # Takes a step's summaries, and returns the gradient by them of a further loss.
 SummaryLoss = Callable[[np.ndarray], np.ndarray]
@@ -77,63 +79,33 @@ class Network:
 
     def __init__(self, architecture: Architecture, values: np.ndarray):
         self.architecture = architecture
-        self.values, self._gradient, self._mean_square, self._change = (
-            _aligned_zeros(values.shape, values.dtype) for _ in range(4)
-        )
+        flat = self.values, self._gradient, squares = [_aligned_zeros(values.shape, values.dtype) for _ in range(3)]
         self.values[:] = values
-        self._parts, self._gradient_parts = architecture.parts(self.values), architecture.parts(self._gradient)
-        self._overlap = architecture.window - architecture.stride
-        distances = np.arange(self._overlap, architecture.window)[:, None] - np.arange(architecture.window)
-        self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
-        self._layers, self._steps = _Layers(architecture, 0, values.dtype), 0
+        self._parts, self._gradient_parts, self._square_parts = map(architecture.parts, flat)
+        self._beside_embedding = [array[self._parts.embedding.size :] for array in flat]
+        places = np.arange(architecture.window)
+        distances = places[-architecture.stride :] - places[:, None]
+        self._visible, self._distances = (distances >= 0).astype(values.dtype), np.maximum(distances, 0)
+        self._layers, self._rms_prop = _Layers(architecture, 0, values.dtype), RmsProp(squares)
+        self._slots = np.zeros(architecture.embeddings, np.intp)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability."""
-        odds = self._forward(inputs).odds
-        return np.log(odds.take(_flat_places(odds, targets)).reshape(targets.shape) / _row_sums(odds))
+        s = self._forward(inputs)
+        return np.log(s.odds.all.take(s.flat_places(targets)) / s.odds.sums()[: targets.size]).reshape(targets.shape)
 
     @property
     def summaries(self) -> np.ndarray:
         """The hidden layer of the last call, projected to a few numbers for each target. The last is always one."""
-        return self._layers.summaries
+        return self._layers.summary_rows[: self._layers.windows]
 
     def gradient(
         self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, further: SummaryLoss = np.zeros_like
     ) -> np.ndarray:
-        """The gradient of a ``further`` loss minus the weighted ``log_probabilities``. The next call overwrites it.
-
-        Each layer's gradient takes the place of a layer that is no longer needed, which keeps a step in the cache.
-        """
-        p, d, s = self._parts, self._gradient_parts, self._forward(inputs)
-        d_logits = np.multiply(s.odds, (weights / _row_sums(s.odds))[..., None], out=s.odds)
-        d_logits.ravel()[_flat_places(d_logits, targets)] -= weights.ravel()
-        d.output[:] = _outer_sum(s.hidden, d_logits)
-        d_summaries = further(s.summaries)
-        d_summaries[..., -1] = 0
-        d.to_summary[:] = _outer_sum(s.hidden, d_summaries)
-        active = s.hidden > 0
-        d_hidden = _project(d_logits, p.output.T.copy(), out=s.hidden)
-        d_hidden += _project(d_summaries, p.to_summary.T.copy(), out=s.by_unit)
-        d_hidden *= active
-        d_hidden[..., -1] = 0
-        d.to_hidden[:] = _outer_sum(s.joined, d_hidden)
-
-        to_own, to_context = (half.T.copy() for half in p.to_hidden.reshape(2, self.architecture.width, -1))
-        d_context = _project(d_hidden, to_context, out=s.by_target)
-        d_scores = np.matmul(d_context, s.keys, out=s.by_pair)
-        d_scores -= np.einsum("wtd,wtd->wt", d_context, s.context)[..., None]
-        d_scores *= s.attention
-        d.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        d_seen = np.matmul(s.attention.mT, d_context, out=s.keys.reshape(s.seen.shape))
-        d_queries = np.matmul(d_scores, s.seen, out=s.by_target)
-        d.query_key[:] = _outer_sum(s.own, d_queries)
-
-        d_seen += np.matmul(d_scores.mT, s.queries, out=s.seen)
-        d_own = _project(d_queries, p.query_key.T.copy(), out=s.queries)
-        d_own += _project(d_hidden, to_own, out=s.by_target)
-        d_seen[:, self._overlap :] += d_own
-        d.embedding[:] = 0
-        add_by_row(d_seen.reshape(inputs.size, -1), inputs.ravel(), out=d.embedding)
+        """The gradient of a ``further`` loss minus the weighted ``log_probabilities``. The next call overwrites it."""
+        rows, by_row = self._backward(inputs, targets, weights, further)
+        self._gradient_parts.embedding[:] = 0
+        self._gradient_parts.embedding[rows] = by_row
         return self._gradient
 
     def learn(
@@ -144,54 +116,178 @@ class Network:
         rate: float,
         further: SummaryLoss = np.zeros_like,
     ) -> None:
-        """One step of RMSProp."""
-        gradient = self.gradient(inputs, targets, weights, further)
-        self._steps += 1
-        change = np.square(gradient, out=self._change)
-        change += 1e-3
-        change -= self._mean_square
-        change *= 1 / min(self._steps, 50)
-        self._mean_square += change
-        gradient /= np.sqrt(self._mean_square, out=change)
-        gradient *= rate
-        self.values -= gradient
+        """One step of RMSProp. Embeddings that the step does not read have no gradient, and are not touched."""
+        rows, by_row = self._backward(inputs, targets, weights, further)
+        share = self._rms_prop.next_step()
+        embedding, embedding_squares = self._parts.embedding, self._square_parts.embedding
+        read, read_squares = embedding.take(rows, axis=0), embedding_squares.take(rows, axis=0)
+        for values, gradient, squares in ((read, by_row, read_squares), self._beside_embedding):
+            squares += share * gradient * gradient
+            values -= gradient * self._rms_prop.rates(squares, rate)
+        embedding[rows], embedding_squares[rows] = read, read_squares
 
     def _forward(self, inputs: np.ndarray) -> _Layers:
-        if len(self._layers.seen) != len(inputs):
+        if self._layers.windows != len(inputs):
             self._layers = _Layers(self.architecture, len(inputs), self.values.dtype)
         p, s = self._parts, self._layers
-        p.embedding.take(inputs, axis=0, out=s.seen, mode="clip")
-        s.own[:], s.keys[:] = s.seen[:, self._overlap :], s.seen.mT
-        _project(s.own, p.query_key, out=s.queries)
-        _raise_two_to(np.matmul(np.multiply(s.queries, _LOG2_E, out=s.by_target), s.keys, out=s.attention))
-        s.attention *= np.exp(p.distance_bias)[self._distances] * self._visible
-        s.attention *= 1 / _row_sums(s.attention)[..., None]
-        np.matmul(s.attention, s.seen, out=s.context)
-        _project(s.joined, p.to_hidden, out=s.hidden).clip(0, np.inf, out=s.hidden)
+        p.embedding.take(inputs, axis=0, out=s.seen[: s.windows], mode="clip")
+        np.matmul(s.last_seen.mT, s.same_targets, out=s.own.windows)
+        np.matmul((p.query_key * _LOG2_E).T, s.own.stacks, out=s.queries.stacks)
+        np.matmul(s.seen, s.queries.windows, out=s.attention.windows)
+        attention, nearness = _raise_two_to(s.attention.all), np.exp(p.distance_bias).take(self._distances)
+        attention *= (nearness * self._visible).repeat(len(s.seen), axis=0).reshape(attention.shape)
+        attention *= 1 / s.attention.sums()
+        np.matmul(s.seen.mT, s.attention.windows, out=s.context.windows)
+        np.matmul(p.to_hidden.T, s.joined.stacks, out=s.hidden.stacks)
+        np.maximum(s.hidden.all, s.zeros, out=s.hidden.all)
         # The last hidden unit is constant, which gives the output its bias.
-        s.hidden[..., -1] = 1
-        _raise_two_to(_project(s.hidden, p.output * _LOG2_E, out=s.odds))
-        _project(s.hidden, p.to_summary, out=s.summaries)[..., -1] = 1
+        s.hidden.all[-1] = 1
+        np.matmul(s.hidden.stacks.mT, p.to_summary, out=s.summary_stacks)[..., -1] = 1
+        np.matmul((p.output * _LOG2_E).T, s.hidden.stacks, out=s.odds.stacks)
+        _raise_two_to(s.odds.all)
         return s
 
+    def _backward(
+        self, inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, further: SummaryLoss
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The embedding rows that were read, and their gradients. That of every other parameter is set in place.
+
+        Each layer's gradient takes the place of a layer that is no longer needed, which keeps a step in the cache.
+        """
+        p, d, s = self._parts, self._gradient_parts, self._forward(inputs)
+        d_logits, d_summaries, d_hidden, d_scores = s.odds, s.d_summaries, s.hidden, s.d_scores
+        s.weights[: weights.size] = weights.ravel()
+        d_logits.all *= s.weights / s.odds.sums()
+        np.subtract.at(d_logits.all.ravel(), s.flat_places(targets), s.weights[: weights.size])
+        _outer_sum(s.hidden, d_logits, out=d.output)
+        d_summaries.windows[: s.windows, :-1] = further(self.summaries)[..., :-1].mT
+        np.matmul(s.hidden.all, d_summaries.all.T, out=d.to_summary)
+        # A unit's bits times zero or one are cleared or kept, with no conversion of types.
+        active = np.sign(s.hidden_bits)
+        np.matmul(np.concatenate([p.output, p.to_summary], axis=1), s.outputs.stacks, out=d_hidden.stacks)
+        s.hidden_bits *= active
+        d_hidden.all[-1] = 0
+        _outer_sum(s.joined, d_hidden, out=d.to_hidden)
+
+        d_context = d_queries = s.queries
+        to_own, to_context = p.to_hidden[: len(p.query_key)], p.to_hidden[len(p.query_key) :]
+        np.matmul(to_context, d_hidden.stacks, out=d_context.stacks)
+        np.matmul(s.seen, d_context.windows, out=d_scores.windows)
+        s.context.all *= d_context.all
+        d_scores.all -= s.context.sums()
+        d_scores.all *= s.attention.all
+        by_pair = s.over_windows @ d_scores.windows.swapaxes(0, 1)
+        d.distance_bias[:] = np.bincount(self._distances.ravel(), by_pair.ravel())
+        np.matmul(d_context.stacks.mT, s.same_units, out=s.row_stacks)
+        np.matmul(s.seen.mT, d_scores.windows, out=d_queries.windows)
+        d_seen = np.matmul(s.attention.windows, s.rows, out=s.seen)
+
+        np.matmul(s.own.stacks.mT, p.query_key, out=s.row_stacks)
+        d_seen += np.matmul(d_scores.windows, s.rows, out=s.attention.all.reshape(d_seen.shape))
+        np.matmul(s.own.all, d_queries.all.T, out=d.query_key)
+        np.matmul(s.from_own.stacks.mT, np.concatenate([to_own, p.query_key], axis=1).T.copy(), out=s.row_stacks)
+        s.last_seen += s.rows
+        [rows] = (np.bincount(inputs.ravel()) > 0).nonzero()
+        self._slots[rows] = np.arange(len(rows))
+        by_row = np.zeros((len(rows), self.architecture.width), self.values.dtype)
+        add_by_row(d_seen[: s.windows].reshape(inputs.size, -1), self._slots.take(inputs.ravel()), out=by_row)
+        return rows, by_row
+
+
+class RmsProp:
+    """The running mean of squared gradients, of which ``squares`` holds a multiple.
+
+    Each step's share grows where the earlier ones would shrink, so a step touches only what has a gradient.
+    """
+
+    def __init__(self, squares: np.ndarray):
+        self.squares, self._scale, self._steps = squares, 1.0, 0
+
+    def next_step(self) -> float:
+        """The factor with which this step's squares are to be added."""
+        self._steps += 1
+        share = 1 / min(self._steps, 50)
+        self._scale *= 1 - share
+        if self._scale < _LEAST_SCALE:
+            self.squares *= self._scale
+            self._scale = 1.0
+        return share / self._scale
+
+    def rates(self, squares: np.ndarray, rate: float) -> np.ndarray:
+        """By how much to move for each unit of gradient, given those parameters' ``squares``."""
+        return rate / math.sqrt(self._scale) / np.sqrt(squares + 1e-3 / self._scale)
+
+
+class _Layer:
+    """Views of an array with a row for each unit and a column for each target, because NumPy is slow over short rows.
+
+    ``stacks`` part its columns and ``bands`` its rows, into matrices that BLAS multiplies without copying them first.
+    """
+
+    def __init__(self, array: np.ndarray, stride: int):
+        units, columns = array.shape
+        self.all, self._ones = array, np.ones(units, array.dtype)
+        self.windows = array.reshape(units, -1, stride).swapaxes(0, 1)
+        self.stacks = array.reshape(units, _STACKS, -1).swapaxes(0, 1)
+        self.bands = array.reshape(math.gcd(units, 4), -1, columns)
+
+    def sums(self) -> np.ndarray:
+        return self._ones @ self.all
+
 
 class _Layers:
     """The arrays of one step, which the next step of as many windows fills again.
 
-    ``joined`` holds each predicting place's ``own`` embedding beside its ``context``. The last three are spare.
+    ``joined``, ``from_own`` and ``outputs`` each hold two layers that are multiplied as one. Idle windows of no weight
+    fill up the stacks and make their number odd, so that the rows of a layer do not compete for the same cache lines.
     """
 
     def __init__(self, sizes: Architecture, windows: int, dtype: np.dtype):
-        def per_window(rows: int, columns: int) -> np.ndarray:
-            return _aligned_zeros((windows, rows, columns), dtype)
+        self.windows, with_idle = windows, _STACKS * (math.ceil(windows / _STACKS) | 1)
+        columns = with_idle * sizes.stride
+
+        def layer(units: int) -> _Layer:
+            return _Layer(_aligned_zeros((units, columns), dtype), sizes.stride)
+
+        def two_layers(first: int, second: int) -> tuple[_Layer, _Layer, _Layer]:
+            both = layer(first + second)
+            return both, _Layer(both.all[:first], sizes.stride), _Layer(both.all[first:], sizes.stride)
+
+        self.seen = _aligned_zeros((with_idle, sizes.window, sizes.width), dtype)
+        self.last_seen, self.attention = self.seen[:, -sizes.stride :], layer(sizes.window)
+        self.joined, self.own, self.context = two_layers(sizes.width, sizes.width)
+        self.from_own, self.hidden, self.queries = two_layers(sizes.hidden, sizes.width)
+        self.outputs, self.odds, self.d_summaries = two_layers(sizes.classes, sizes.summary)
+        fits = sizes.window <= sizes.classes
+        self.d_scores = _Layer(self.odds.all[: sizes.window], sizes.stride) if fits else layer(sizes.window)
+        self.hidden_bits = self.hidden.all.view(f"i{dtype.itemsize}")
+
+        # These have a row for each target. Multiplying by an identity turns a layer faster than copying does.
+        self.rows = self.context.all.reshape(self.last_seen.shape)
+        self.summary_rows = _aligned_zeros((with_idle, sizes.stride, sizes.summary), dtype)
+        self.row_stacks = self.rows.reshape(_STACKS, -1, sizes.width)
+        self.summary_stacks = self.summary_rows.reshape(_STACKS, -1, sizes.summary)
+        self.same_targets, self.same_units = np.identity(sizes.stride, dtype), np.identity(sizes.width, dtype)
+
+        self.zeros, self.weights = _aligned_zeros((2, columns), dtype)
+        self.over_windows, self._used = np.ones(with_idle, dtype), np.arange(windows * sizes.stride)
+
+    def flat_places(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class is in the flattened ``odds``."""
+        return targets.ravel() * np.intp(len(self.zeros)) + self._used
+
+
+def with_builtin_types(fields: dict) -> dict:
+    """An unpickled array has a copy of its type. What is computed from it inherits that, and ``np.add.at`` crawls."""
+    return {name: own.view(own.dtype.type) if isinstance(own, np.ndarray) else own for name, own in fields.items()}
 
-        self.seen, self.keys = per_window(sizes.window, sizes.width), per_window(sizes.width, sizes.window)
-        self.queries, self.attention = per_window(sizes.stride, sizes.width), per_window(sizes.stride, sizes.window)
-        self.joined = per_window(sizes.stride, 2 * sizes.width)
-        self.own, self.context = np.split(self.joined, 2, axis=-1)
-        self.hidden, self.odds = per_window(sizes.stride, sizes.hidden), per_window(sizes.stride, sizes.classes)
-        self.summaries, self.by_unit = per_window(sizes.stride, sizes.summary), per_window(sizes.stride, sizes.hidden)
-        self.by_target, self.by_pair = per_window(sizes.stride, sizes.width), per_window(sizes.stride, sizes.window)
+
+@contextmanager
+def unbuffered() -> Iterator[None]:
+    """A setting for many steps. NumPy copies a broadcast row into its buffer if several fit, which is slower."""
+    with np.errstate():
+        np.setbufsize(512)
+        yield
 
 
 def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
@@ -202,28 +298,13 @@ def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     return memory[start : start + size].view(dtype).reshape(shape)
 
 
-def _stacked(layer: np.ndarray) -> np.ndarray:
-    """A layer's rows as a few matrices, each small enough for BLAS to multiply without copying it first."""
-    return layer.reshape(math.gcd(len(layer), _STACKS), -1, layer.shape[-1])
-
-
-def _project(layer: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
-    np.matmul(_stacked(layer), weights, out=_stacked(out))
-    return out
-
-
-def _outer_sum(layer: np.ndarray, d_next: np.ndarray) -> np.ndarray:
-    return (_stacked(layer).mT @ _stacked(d_next)).sum(axis=0)
+def _outer_sum(layer: _Layer, d_next: _Layer, out: np.ndarray) -> None:
+    np.matmul(layer.bands, d_next.all.T, out=out.reshape(len(layer.bands), -1, out.shape[1]))
 
 
-def _raise_two_to(scores: np.ndarray) -> None:
+def _raise_two_to(scores: np.ndarray) -> np.ndarray:
     """In place. NumPy computes these faster than powers of e, so the scores arrive in bits."""
-    np.exp2(scores.clip(-_MAX_SCORE * _LOG2_E, _MAX_SCORE * _LOG2_E, out=scores), out=scores)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    *rows, columns = values.shape
-    return (values.reshape(-1, columns) @ np.ones(columns, values.dtype)).reshape(rows)
+    return np.exp2(scores.clip(-_MAX_SCORE * _LOG2_E, _MAX_SCORE * _LOG2_E, out=scores), out=scores)
 
 
 def add_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
@@ -231,7 +312,3 @@ def add_by_row(values: np.ndarray, rows: np.ndarray, out: np.ndarray) -> None:
     pairs = np.result_type(values, np.complex64)
     for column, changes in zip(out.view(pairs).T, values.view(pairs).T):
         np.add.at(column, rows, changes)
-
-
-def _flat_places(by_class: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.arange(0, by_class.size, by_class.shape[-1]) + targets.ravel()

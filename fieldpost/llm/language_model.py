@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldpost.llm.attention import Architecture, Network
+from fieldpost.llm.attention import Architecture, Network, unbuffered, with_builtin_types
 from fieldpost.llm.batches import bounded_slices, from_binary, offsets_of, owners_of, places_in_runs
 from fieldpost.llm.subword_trees import SubwordTrees, TreeLearner
 from fieldpost.llm.subwords import word_end_mark
@@ -32,6 +32,8 @@ PHASES = ((1, 0.02), (3, 0.01), (8, 0.006), (16, 0.002))
 
 _SLICE_BYTES = 4 << 20
 _WINDOWS_PER_STEP = 128
+# What does not depend on the parameters is worked out for several steps at once.
+_WINDOWS_PER_BATCH = 16 * _WINDOWS_PER_STEP
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,9 @@ class LanguageModel:
     classes: np.ndarray
     trees: SubwordTrees
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(with_builtin_types(state))
+
     @property
     def padding(self) -> int:
         return len(self.rows) - 1
@@ -59,8 +64,13 @@ class LanguageModel:
         """The log10 probability of each text's ids, followed by its end."""
         network, totals = Network(self.architecture, self.values), np.zeros(len(offsets) - 1)
         for texts, inputs, targets in self.windows(ids, offsets):
-            logs = network.log_probabilities(inputs, self.classes.take(targets))
-            logs = logs + self.trees.log_probabilities(network.summaries, targets)
+            classes, logs = self.classes.take(targets), np.empty(targets.shape)
+            summaries = np.empty((*targets.shape, self.architecture.summary), self.values.dtype)
+            with unbuffered():
+                for step in _steps(len(texts)):
+                    logs[step] = network.log_probabilities(inputs[step], classes[step])
+                    summaries[step] = network.summaries
+            logs += self.trees.log_probabilities(summaries, targets)
             np.add.at(totals, texts, (logs * (targets != self.padding)).sum(axis=1))
         return totals / math.log(10)
 
@@ -77,10 +87,10 @@ class LanguageModel:
         starts = firsts[texts] + stride * (places_in_runs(counts) + 1) - (window + 1)
         order = shuffle.permutation(len(starts)) if shuffle else np.arange(len(starts))
         every_window = sliding_window_view(padded, window + 1)
-        for begin in range(0, len(order), _WINDOWS_PER_STEP):
-            chosen = order[begin : begin + _WINDOWS_PER_STEP]
+        for begin in range(0, len(order), _WINDOWS_PER_BATCH):
+            chosen = order[begin : begin + _WINDOWS_PER_BATCH]
             spans = every_window[starts[chosen]]
-            yield texts[chosen], self.rows.take(spans[:, :-1]), spans[:, -stride:]
+            yield texts[chosen], self.rows.take(spans[:, :-1]), spans[:, -stride:].astype(np.intp)
 
 
 def stored_id_type(tokenizer: Tokenizer) -> np.dtype:
@@ -125,6 +135,10 @@ def log10_probability(ids: Column | str, model: LanguageModel) -> Column:
     return score(ids)
 
 
+def _steps(windows: int) -> list[slice]:
+    return [slice(begin, begin + _WINDOWS_PER_STEP) for begin in range(0, windows, _WINDOWS_PER_STEP)]
+
+
 def _untrained(
     counts: np.ndarray, spellings: dict[str, int], word_end: str, architecture: Architecture
 ) -> LanguageModel:
@@ -157,9 +171,12 @@ def _trained_on(encoded: DataFrame, model: LanguageModel, rate: float) -> Langua
         learner = TreeLearner(model.trees, rate)
         for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
             for _, inputs, targets in model.windows(*from_binary(batch["ids"], model.id_type), shuffle):
-                real, within_class = targets != model.padding, partial(learner.learn, ids=targets)
-                network.learn(inputs, model.classes.take(targets), real.astype(np.float32), rate, within_class)
-                tokens += np.count_nonzero(real)
+                classes, real = model.classes.take(targets), (targets != model.padding).astype(np.float32)
+                walks = model.trees.walks(targets, _WINDOWS_PER_STEP * model.architecture.stride)
+                with unbuffered():
+                    for step, walk in zip(_steps(len(targets)), walks, strict=True):
+                        network.learn(inputs[step], classes[step], real[step], rate, partial(learner.follow, walk))
+                tokens += int(real.sum())
         changes = network.values - model.values, (learner.trees.values - model.trees.values).ravel()
         return np.concatenate([*changes, [1]], dtype=np.float64) * tokens
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fieldpost.llm.attention import Architecture
-from fieldpost.llm.batches import Words, bounded_slices, from_binary, owners_of, places_in, to_binary
+from fieldpost.llm.batches import Words, bounded_slices, from_binary, owners_of, to_binary
 from fieldpost.llm.language_model import log10_probability, stored_id_type, train_language_model
 from fieldpost.llm.rows import text_or_empty
 from fieldpost.llm.subwords import SubwordEncoder, encoder_of_worker, read_tokenizer
@@ -114,8 +114,9 @@ def _encode(texts: DataFrame, common_words: pa.Table, tokenizer: str) -> DataFra
                 shared.value["encoder"] = SubwordEncoder(tokenizer, common)
             lowered = pc.ascii_lower(batch["text"])
             words = Words.of(lowered)
-            ids, offsets = shared.value["encoder"].encode(lowered, words)
-            counts = np.append(common["count"].to_numpy(), 0)[places_in(words.vocabulary, common["word"])]
+            places = shared.value["encoder"].places_of(words.vocabulary)
+            ids, offsets = shared.value["encoder"].encode(lowered, words, places)
+            counts = np.append(common["count"].to_numpy(), 0)[np.minimum(places, len(common))]
             logs = np.log1p(counts)[words.codes]
             rare = np.flatnonzero(logs == 0)
             rare_offsets = np.searchsorted(rare, words.offsets)

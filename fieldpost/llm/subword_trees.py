@@ -8,16 +8,43 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 
-from fieldpost.llm.attention import add_by_row
-from fieldpost.llm.batches import offsets_of, owners_of
+from fieldpost.llm.attention import RmsProp, add_by_row, with_builtin_types
+from fieldpost.llm.batches import offsets_of
 
 _MAX_LOG_ODDS = 50
 
 
+class Walk(NamedTuple):
+    """Every turn on the paths of some ids: the place of its id, its fork, and minus one if it is to the right.
+
+    The first turns of all paths come first, then the second ones, and so on. ``order`` has the places from the shortest
+    path to the longest, so a level holds as many of its last places as ``widths`` says.
+    """
+
+    places: np.ndarray
+    forks: np.ndarray
+    signs: np.ndarray
+    order: np.ndarray
+    widths: list[int]
+
+    def sum_by_place(self, by_turn: np.ndarray) -> np.ndarray:
+        """For each id, the sum of the rows of its turns. Whole levels are added, which beats scattered additions."""
+        sums, start = np.zeros((len(self.order), by_turn.shape[1]), by_turn.dtype), 0
+        for width in self.widths:
+            reached = sums[-width:]
+            reached += by_turn[start : start + width]
+            start += width
+        ranks = np.empty_like(self.order)
+        ranks[self.order] = np.arange(len(ranks))
+        return _rows(sums, ranks)
+
+
 @dataclass(frozen=True)
 class SubwordTrees:
     """The ``turns`` that lead to each id lie between its ``offsets``. A turn is twice its fork, plus one to the right.
@@ -29,6 +56,9 @@ class SubwordTrees:
     offsets: np.ndarray
     values: np.ndarray
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(with_builtin_types(state))
+
     @classmethod
     def of_counts(cls, counts: np.ndarray, classes: np.ndarray, width: int) -> SubwordTrees:
         """Trees that give each id its share of its class. One further id, for padding, has no turns."""
@@ -51,8 +81,47 @@ class SubwordTrees:
 
     def log_probabilities(self, summaries: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability within its class, given the summary of its place."""
-        walk = _Walk(self, summaries, ids)
-        return -np.bincount(walk.places, np.log1p(walk.odds_against), ids.size).reshape(ids.shape)
+        [order], [starts], [widths] = self._by_length(ids.reshape(1, -1))
+        seen, costs = _rows(summaries.reshape(ids.size, -1), order), np.zeros(ids.size)
+        for level, width in enumerate(widths.tolist()):
+            forks, signs = self._forks_and_signs(starts[-width:] + level)
+            products = _rows(self.values, forks)
+            products *= seen[-width:]
+            costs[-width:] += np.log1p(_odds_against(products, signs))
+        logs = np.empty(ids.size)
+        logs[order] = -costs
+        return logs.reshape(ids.shape)
+
+    def walks(self, ids: np.ndarray, per_walk: int) -> list[Walk]:
+        """The paths to these ids, ``per_walk`` at a time. It is faster to find many walks at once than each alone."""
+        ids, rest = np.split(ids.ravel(), [ids.size - ids.size % per_walk])
+        order, starts, widths = self._by_length(ids.reshape(-1, per_walk))
+        walks, levels = np.indices(widths.shape).reshape(2, -1)
+        bounds, runs = offsets_of(widths.sum(axis=1)).tolist(), widths.ravel()
+        paths = (per_walk * (walks + 1) - runs.cumsum()).repeat(runs) + np.arange(bounds[-1])
+        forks, signs = self._forks_and_signs(_rows(starts.ravel(), paths) + levels.repeat(runs))
+        by_turn = _rows(order.ravel(), paths), forks, signs
+        return [
+            Walk(*(array[start:end] for array in by_turn), own_order, [width for width in own_widths if width])
+            for start, end, own_order, own_widths in zip(bounds, bounds[1:], order, widths.tolist())
+        ] + (self.walks(rest, rest.size) if rest.size else [])
+
+    def _by_length(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each row of ids: its places by length of path, those paths' offsets, and how many reach each level."""
+        lengths, rows = self._lengths.take(ids), np.arange(len(ids))[:, None]
+        order, levels = lengths.argsort(kind="stable"), int(lengths.max(initial=0)) + 1
+        counts = np.bincount((lengths + levels * rows).ravel(), minlength=levels * len(ids)).reshape(-1, levels)
+        starts = _rows(self.offsets, _rows(ids.ravel(), order + ids.shape[1] * rows))
+        return order, starts, ids.shape[1] - counts.cumsum(axis=1)[:, :-1]
+
+    def _forks_and_signs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        turns = _rows(self.turns, places)
+        return (turns >> 1).astype(np.intp), (1 - 2 * (turns & 1)).astype(self.values.dtype)
+
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        lengths = np.diff(self.offsets)
+        return lengths.astype(np.min_scalar_type(lengths.max()))
 
 
 class TreeLearner:
@@ -60,36 +129,43 @@ class TreeLearner:
 
     def __init__(self, trees: SubwordTrees, rate: float):
         self.trees = replace(trees, values=trees.values.copy())
-        self._rate, self._steps = rate, 0
-        self._mean_square = np.zeros(len(trees.values), trees.values.dtype)
+        self._rate, self._rms_prop = rate, RmsProp(np.zeros(len(trees.values), trees.values.dtype))
+        self._spreader = np.identity(2, trees.values.dtype).repeat(trees.values.shape[1], axis=1)
 
     def learn(self, summaries: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Move the forks on these ids' paths. Returns the gradient of minus ``log_probabilities`` by the summaries."""
-        walk = _Walk(self.trees, summaries, ids)
-        d_logits = walk.signs * walk.odds_against / (1 + walk.odds_against)
-        d_summaries = np.zeros((ids.size, summaries.shape[-1]), summaries.dtype)
-        add_by_row(np.einsum("td,t->td", walk.weights, d_logits), walk.places, out=d_summaries)
-
-        self._steps += 1
-        share = 1 / min(self._steps, 50)
-        self._mean_square *= 1 - share
-        self._mean_square += 1e-3 * share
-        np.add.at(self._mean_square, walk.forks, np.square(d_logits) * (share * np.square(summaries).mean()))
-        d_logits *= -self._rate / np.sqrt(self._mean_square.take(walk.forks))
-        add_by_row(np.einsum("td,t->td", walk.seen, d_logits, out=walk.weights), walk.forks, out=self.trees.values)
+        return self.follow(*self.trees.walks(ids, ids.size), summaries)
+
+    def follow(self, walk: Walk, summaries: np.ndarray) -> np.ndarray:
+        """``learn``, from paths that have been found already."""
+        seen = _rows(summaries.reshape(len(walk.order), -1), walk.places)
+        weights = _rows(self.trees.values, walk.forks)
+        odds_against = _odds_against(seen * weights, walk.signs)
+        d_logits = walk.signs * odds_against / (1 + odds_against)
+        d_summaries = walk.sum_by_place(self._scale_rows(weights, d_logits))
+
+        share = self._rms_prop.next_step() * float(np.vdot(summaries, summaries)) / summaries.size
+        np.add.at(self._rms_prop.squares, walk.forks, share * d_logits * d_logits)
+        d_logits *= self._rms_prop.rates(_rows(self._rms_prop.squares, walk.forks), -self._rate)
+        add_by_row(self._scale_rows(seen, d_logits), walk.forks, out=self.trees.values)
         return d_summaries.reshape(summaries.shape)
 
+    def _scale_rows(self, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """In place. A matrix product spreads the factors over short rows, two at a time, faster than broadcasting."""
+        paired = rows[: len(rows) // 2 * 2]
+        paired *= (factors[: len(paired)].reshape(-1, 2) @ self._spreader).reshape(paired.shape)
+        if len(rows) % 2:
+            rows[-1] *= factors[-1]
+        return rows
+
+
+def _odds_against(products: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """From each turn's summary times the weights of its fork."""
+    logits = products @ np.ones(products.shape[1], products.dtype)
+    logits *= signs
+    return np.exp(logits.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=logits), out=logits)
 
-class _Walk:
-    """Every turn on the paths of some ids: the place of its id, its fork, and the odds against taking it."""
 
-    def __init__(self, trees: SubwordTrees, summaries: np.ndarray, ids: np.ndarray):
-        starts = trees.offsets.take(ids.ravel())
-        offsets = offsets_of(trees.offsets[1:].take(ids.ravel()) - starts)
-        self.places = owners_of(offsets)
-        turns = trees.turns.take((starts - offsets[:-1]).take(self.places) + np.arange(offsets[-1]))
-        self.forks, self.signs = (turns >> 1).astype(np.intp), (1 - 2 * (turns & 1)).astype(summaries.dtype)
-        self.seen = summaries.reshape(ids.size, -1).take(self.places, axis=0)
-        self.weights = trees.values.take(self.forks, axis=0)
-        logits = np.einsum("td,td->t", self.seen, self.weights)
-        self.odds_against = np.exp((self.signs * logits).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
+def _rows(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places that are known to be in range. Checking them would take as long again."""
+    return table.take(places, axis=0, mode="wrap")

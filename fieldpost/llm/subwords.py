@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fieldpost.llm.batches import Words, offsets_of, places_in
+from fieldpost.llm.batches import Words, from_binary, offsets_of, places_in, to_binary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 512
 _IDS = pa.list_(pa.uint32())
+_STOPS = ".,;:!?"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -43,35 +45,48 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         mark, spellings = word_end_mark(self._tokenizer), self._tokenizer.get_vocab()
-        self._by_word, self._ends_word = bool(mark), np.zeros(max(spellings.values()) + 1, bool)
+        self._by_word, stops = bool(mark), tuple(stop + mark for stop in _STOPS)
+        self._ends_word, self._ends_in_stop = np.zeros((2, max(spellings.values()) + 1), bool)
         self._ends_word[[own for spelling, own in spellings.items() if mark and spelling.endswith(mark)]] = True
+        self._ends_in_stop[[own for spelling, own in spellings.items() if mark and spelling.endswith(stops)]] = True
         self._known_words = pa.array([], pa.string()) if known is None else known["word"].combine_chunks()
         self._known_ids = pa.array([], _IDS) if known is None else known["ids"].combine_chunks()
 
-    def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets. Pass ``words`` if the texts are already split."""
+    def places_of(self, vocabulary: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is among the ``known`` ones, followed by the remembered ones, or -1."""
+        return places_in(vocabulary, self._known_words)
+
+    def encode(
+        self, texts: pa.Array, words: Words | None = None, places: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and their offsets.
+
+        Pass ``words`` if the texts are already split, and ``places`` if ``places_of`` has just been asked for those.
+        """
         if not self._by_word:
             ids = pa.array([self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts], _IDS)
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         words = words or Words.of(texts)
-        ids = self._look_up(words.vocabulary).take(words.codes)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
+        lists = self._look_up(words.vocabulary, self.places_of(words.vocabulary) if places is None else places)
+        packed = to_binary(lists.values.to_numpy(), lists.offsets.to_numpy())
+        ids, offsets = from_binary(packed.cast(pa.large_binary()).take(words.codes), np.uint32)
+        return ids, offsets[words.offsets]
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """A list of ids for each word."""
         only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        lists = [pa.array([], _IDS)]
-        for chosen, encode in ((only_letters, self._encode_joined), (~only_letters, self._encode_apart)):
-            alike = words.filter(chosen)
-            for start in range(0, len(alike), _WORDS_PER_CALL):
-                lists.append(encode(alike.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()))
-        return _in_place(lists, ~only_letters)
-
-    def _encode_joined(self, words: list[str]) -> pa.Array:
-        """Twice as fast, as no offsets are tracked. It is right if there are just as many word ends as words."""
+        plain = _encode_in_calls(words.filter(only_letters), partial(self._encode_joined, self._ends_word))
+        others = words.filter(~only_letters)
+        one_stop = pc.match_substring_regex(others, f"^[^{_STOPS}]*[{_STOPS}]$").to_numpy(zero_copy_only=False)
+        stopped = _encode_in_calls(others.filter(one_stop), partial(self._encode_joined, self._ends_in_stop))
+        rest = _encode_in_calls(others.filter(~one_stop), self._encode_apart)
+        return _in_place([plain, _in_place([stopped, rest], ~one_stop)], ~only_letters)
+
+    def _encode_joined(self, is_last: np.ndarray, words: list[str]) -> pa.Array:
+        """Twice as fast, as no offsets are tracked. It is right if there are just as many last ids as words."""
         [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        ends = np.flatnonzero(is_last[ids]) + 1
         if len(ends) != len(words):
             return self._encode_apart(words)
         return pa.ListArray.from_arrays(np.append(0, ends), ids)
@@ -81,8 +96,7 @@ class SubwordEncoder:
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.uint32))
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        places = places_in(vocabulary, self._known_words)
+    def _look_up(self, vocabulary: pa.Array, places: np.ndarray) -> pa.Array:
         is_new = places < 0
         new_words = vocabulary.filter(is_new)
         known_ids, new_ids = self._known_ids.take(places[~is_new]), self.encode_words(new_words)
@@ -107,6 +121,13 @@ def encoder_of_worker(spark: SparkSession, definition: str) -> Callable[[], Subw
     return encoder
 
 
+def _encode_in_calls(words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+    lists = [pa.array([], _IDS)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        lists.append(encode(words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()))
+    return pa.concat_arrays(lists)
+
+
 def _in_place(parts: list[pa.Array], moved_back: np.ndarray) -> pa.Array:
     """Join the results for values of which some were moved to the back, in the order that the values had before."""
     places = np.where(moved_back, np.cumsum(moved_back) + np.count_nonzero(~moved_back), np.cumsum(~moved_back)) - 1

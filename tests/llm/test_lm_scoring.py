@@ -1,10 +1,14 @@
 import math
 import random
+import time
+import timeit
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -143,3 +147,91 @@ def test_no_training_rows(spark, rows):
     scores = score_documents(documents(spark, rows), F.lit(True)).collect()
     assert_plain_baseline(scores, rows, lambda doc_id: True)
     assert all(row.score == pytest.approx(-row.n_subwords * math.log10(49_409)) for row in scores)
+
+
+def test_a_step_costs_no_more_for_embeddings_that_it_does_not_read():
+    draw = np.random.default_rng(4)
+    step = draw.integers(0, 8, (5, 6)), draw.integers(0, 3, (5, 4)), np.ones((5, 4), np.float32)
+
+    def seconds(embeddings):
+        sizes = replace(TINY, embeddings=embeddings)
+        network = Network(sizes, sizes.initial_values(np.ones(3)))
+        return min(timeit.repeat(lambda: network.learn(*step, 0.01), timer=time.thread_time, number=5, repeat=5))
+
+    assert seconds(1 << 20) < 5 * seconds(8)
+
+
+def test_learning_equals_plain_rms_prop_though_rows_go_unread():
+    network, draw = random_network(), np.random.default_rng(5)
+    mean_square = np.zeros_like(network.values)
+    for steps in range(1, 701):
+        step = draw.choice(draw.integers(0, 8, 2), (2, 6)), draw.integers(0, 3, (2, 4)), draw.random((2, 4))
+        gradient = Network(TINY, network.values).gradient(*step)
+        mean_square += (gradient**2 + 1e-3 - mean_square) / min(steps, 50)
+        expected = network.values - 0.01 * gradient / np.sqrt(mean_square)
+        network.learn(*step, 0.01)
+        np.testing.assert_allclose(network.values, expected, rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("choices", [range(8), [6, 7]], ids=["any paths", "only empty paths"])
+def test_trees_learn_and_score_as_a_plain_walk_does(choices):
+    draw = np.random.default_rng(6)
+    trees = SubwordTrees.of_counts(np.arange(1.0, 8), np.array([0, 0, 0, 0, 1, 1, 2]), TINY.summary)
+    learner = TreeLearner(replace(trees, values=draw.normal(0, 0.3, trees.values.shape)), 0.01)
+    mean_square = np.zeros(len(trees.values))
+    for steps in range(1, 61):
+        ids, summaries, values = draw.choice(choices, 5), draw.normal(0, 1, (5, 8)), learner.trees.values.copy()
+        logs, d_summaries = np.zeros(5), np.zeros_like(summaries)
+        d_values, squares = np.zeros_like(values), np.zeros_like(mean_square)
+        for place, own in enumerate(ids):
+            for turn in trees.turns[trees.offsets[own] : trees.offsets[own + 1]]:
+                fork, right = divmod(turn, 2)
+                error = 1 / (1 + math.exp(-summaries[place] @ values[fork])) - right
+                logs[place] += math.log(1 - abs(error))
+                d_summaries[place] += error * values[fork]
+                d_values[fork] += error * summaries[place]
+                squares[fork] += error**2 * np.square(summaries).mean()
+        mean_square += (squares + 1e-3 - mean_square) / min(steps, 50)
+        assert learner.trees.log_probabilities(summaries, ids) == pytest.approx(logs)
+        assert learner.learn(summaries, ids) == pytest.approx(d_summaries)
+        assert learner.trees.values == pytest.approx(values - 0.01 * d_values / np.sqrt(mean_square)[:, None])
+
+
+def test_a_step_of_several_blocks_gives_the_sum_of_its_windows_gradients():
+    draw = np.random.default_rng(7)
+    step = draw.integers(0, 8, (150, 6)), draw.integers(0, 3, (150, 4)), draw.random((150, 4))
+    singly = sum(random_network().gradient(*(part[[window]] for part in step), np.sin) for window in range(150))
+    assert random_network().gradient(*step, np.sin) == pytest.approx(singly)
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@pytest.mark.parametrize("scale", [0.3, 3, 30])
+def test_predictions_equal_a_plain_network_however_large_the_scores(scale):
+    def odds(scores):
+        return np.exp(scores.clip(-25, 25))
+
+    values, draw = random_network().values * scale, np.random.default_rng(8)
+    inputs, targets, p = draw.integers(0, 8, (150, 6)), draw.integers(0, 3, (150, 4)), TINY.parts(values)
+    expected = np.zeros(targets.shape)
+    for (window, place), target in np.ndenumerate(targets):
+        seen = p.embedding[inputs[window, place + 2 :: -1]]
+        attention = odds(seen @ (seen[0] @ p.query_key)) * np.exp(p.distance_bias[: len(seen)])
+        hidden = np.maximum(np.append(seen[0], attention @ seen / attention.sum()) @ p.to_hidden, 0)
+        by_class = odds(np.append(hidden[:-1], 1) @ p.output)
+        expected[window, place] = math.log(by_class[target] / by_class.sum())
+    assert Network(TINY, values).log_probabilities(inputs, targets) == pytest.approx(expected)
+
+
+def test_walks_found_together_equal_those_found_alone():
+    trees = SubwordTrees.of_counts(np.arange(1.0, 8), np.array([0, 0, 0, 0, 1, 1, 2]), TINY.summary)
+    ids = np.array([0, 3, 7, 4, 6, 7, 7, 6, 5, 3, 4, 4, 2, 1])
+    for walk, own in zip(trees.walks(ids, 4), np.split(ids, [4, 8, 12]), strict=True):
+        np.testing.assert_equal([walk], trees.walks(own, len(own)))
+
+
+def test_a_model_arrives_in_a_task_with_numpys_own_types():
+    trees = SubwordTrees.of_counts(np.arange(1.0, 8), np.arange(7) % 3, TINY.summary)
+    sent = LanguageModel(TINY, TINY.initial_values(np.ones(3)), np.arange(8), np.arange(8) % 3, trees)
+    model, texts = cloudpickle.loads(cloudpickle.dumps(sent)), (np.arange(6), np.array([0, 2, 6]))
+    assert model.values.dtype is model.trees.values.dtype is np.dtype(np.float32)
+    assert model.log10_probabilities(*texts).tolist() == sent.log10_probabilities(*texts).tolist()

@@ -88,6 +88,20 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     check()
 
 
+def test_words_that_end_in_a_stop_get_the_ids_that_they_have_alone():
+    tokenizer, encoder = Tokenizer.from_str(read_tokenizer()), SubwordEncoder(read_tokenizer())
+    parts = st.sampled_from([*".,;:!?')7", "\x85", "\u037e", "\u0301", "'s", "Σ", "<|endoftext|>", "ab"])
+    stems = st.lists(parts | st.text(min_size=1, max_size=2), max_size=3).map("".join)
+
+    @settings(deadline=None)
+    @given(st.lists(st.tuples(stems, st.sampled_from([*".,;:!?", "a"])).map("".join)))
+    def check(words):
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        assert encoder.encode_words(pa.array(words, pa.string())).to_pylist() == expected
+
+    check()
+
+
 def test_the_sample_corpus_fills_the_fewest_sequences_possible(spark, tables):
     placed = packed_pieces(spark, tables).collect()
     rows = [(row["doc_id"], row["text"]) for row in table_rows(tables, "documents")]
