refresh_and_report: merge and update only the lines that may change

Symptom: A refresh copied the whole master to scratch and parsed every line's dates, though extracts and feed name few lines.
Evidence: On 1.37 million lines the master and its merged copy were scanned five times, and two stages wrote all lines, at 29 and 30 s of JVM CPU.
Fix: One bounded key filter sets the named lines apart. Only they are merged and updated; the rest go straight to the new master, so it is scanned three times at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2756 -> 2214 s, shuffle 6.29 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 6.61 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 14198 -> 10561 s, shuffle 47.90 -> 44.00 GB, spill 0.00 -> 0.00 GB, read 53.91 -> 40.57 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldpost.storage import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.fieldpost.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
@@ -146,6 +148,13 @@ def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(*_key_filter(df, keys), "left_semi")
 
 
+def sift_apart(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``sift`` keeps, and the rest, which match no row of ``keys``. The filter is built once for both."""
+    words, passes = _key_filter(df, keys)
+    stored = F.broadcast(materialize(words))
+    return df.join(stored, passes, "left_semi"), df.join(stored, passes, "left_anti")
+
+
 def _key_filter(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
     """The words of the filter, and the condition on which a row of ``df`` that passes it joins one of them."""
     hashed = F.xxhash64(*(F.col(name).cast(df.schema[name].dataType) for name in keys.columns))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldpost.concurrency import side_by_side
 from fieldpost.operators.ordering import order_groups
-from fieldpost.plans.feed.upsert import apply_updates
+from fieldpost.operators.skew import sift_apart
+from fieldpost.plans.feed.upsert import apply_updates, updates_since
 from fieldpost.plans.ingest.merging import merge_lines, skipped_by_merge
 from fieldpost.plans.reports.messages import publish_quarantine
 from fieldpost.plans.reports.runs import report_publishers
@@ -66,12 +67,18 @@ def refresh_lines(master: DataFrame, extract: DataFrame, updates: DataFrame, run
 
     Kept lines keep their ``row_id``, so they need no sort. After them come the extract's lines in the order of
     delivery, and then the lines that only the feed knows, by request and item.
+
+    Only the lines that the extract or the feed may name are merged and updated. The rest pass straight through.
     """
-    merged = materialize(merge_lines(master, extract))
-    dated = with_dates(merged.withColumn("written", F.struct("request_date", *_FEED_DATES)), run.date_formats)
     since = run.as_of - timedelta(age_days - 1)
+    recent = materialize(updates_since(updates, since))
+    named = extract.select(*LINE_KEY).union(recent.select(*LINE_KEY))
+    touched, untouched = sift_apart(master.select("row_id", *REQUEST_COLUMNS), named)
+
+    merged = materialize(merge_lines(materialize(touched), extract).drop("action"))
+    dated = with_dates(merged.withColumn("written", F.struct("request_date", *_FEED_DATES)), run.date_formats)
     remembered = dated.withColumn("read", F.struct(*_FEED_DATES))
-    updated = apply_updates(remembered, updates, since, spread_by=["origin_id", "record_no"])
+    updated = apply_updates(remembered, recent, since, spread_by=["origin_id", "record_no"])
     texts = {"request_date": F.col("written.request_date")}
     for name in _FEED_DATES:
         unchanged = F.col(name).eqNullSafe(F.col("read")[name])
@@ -83,4 +90,4 @@ def refresh_lines(master: DataFrame, extract: DataFrame, updates: DataFrame, run
     numbered = order_groups(added, ["added"], ["inserted", "origin_id", "record_no", *LINE_KEY])
     row_id = F.col("position") + master.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
     kept = current.where(is_kept).select(F.col("origin_id").alias("row_id"), *REQUEST_COLUMNS)
-    return kept.unionByName(numbered.select(row_id.alias("row_id"), *REQUEST_COLUMNS))
+    return untouched.unionByName(kept).unionByName(numbered.select(row_id.alias("row_id"), *REQUEST_COLUMNS))

@@ -58,14 +58,18 @@ def apply_updates(
     return existing.select(*kept_columns).unionByName(inserted, allowMissingColumns=True)
 
 
+def updates_since(updates: DataFrame, since: date) -> DataFrame:
+    """The updates that set a status from ``since`` on. No others can change a line."""
+    return filter_present(updates, "status").where(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"))
+
+
 def _winning_updates(updates: DataFrame, since: date) -> DataFrame:
     def last_day(status: str) -> Column:
         return F.max(F.when(has_status(status), F.col("changed_at"))).cast("date")
 
     winner = F.max_by(F.struct(*_REPLACED, "docket_no", "transporter", *_ON_INSERT), F.struct(*UPDATE_ORDER))
     return (
-        filter_present(updates, "status")
-        .where(F.col("changed_at") >= F.lit(since).cast("timestamp_ntz"))
+        updates_since(updates, since)
         .groupBy(*LINE_KEY)
         .agg(
             winner.alias("winner"),

@@ -11,7 +11,7 @@ from fieldpost.plans import reports
 from fieldpost.plans.analytics.incremental import RunningSummary
 from fieldpost.plans.feed.refresh import refresh_lines
 from fieldpost.sources.tables import read_lines, read_table
-from tests.support import lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
+from tests.support import in_order, lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
 
 
 @pytest.fixture
@@ -98,6 +98,40 @@ def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves_alone(spark, tmp_pa
     assert results[0] == results[1] and len(results[0]) == len(lines) + 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_a_refresh_scans_the_master_three_times_and_stores_only_what_may_change(
+    spark, tmp_path, run, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    requests = [*map(str, range(5_000)), "2", None, "1"]
+    lines = numbered({"request_id": request, "item_code": "a", "delivery_date": "soon"} for request in requests)
+    lines += [lines[2], lines[3]]
+    change = {"update_id": 1, "item_code": "a", "status": "Delivered", "changed_at": datetime(2025, 1, 30)}
+    updates = [{**change, "request_id": request} for request in ("2", "only in the feed")]
+    updates += [{**change, "request_id": "3", "status": None}, {**change, "request_id": "4", "changed_at": None}]
+    tables = write_tables(tmp_path / "in", request_lines=lines, status_updates=updates)
+    extract = lines_frame(spark, *({"request_id": request, "item_code": "a"} for request in ("1", None, "new")))
+    extract = extract.selectExpr("*", "1L AS file_id", "row_id AS record_no").drop("row_id")
+    master, feed, found = read_lines(spark, tables), read_table(spark, tables, "status_updates"), []
+
+    def refresh():
+        found.extend(rows_of(refresh_lines(master, extract, feed, run, 7), "row_id", "request_id", "delivery_date"))
+
+    stages = stages_of(spark, refresh)
+    assert sum(stage.inputRecords() for stage in stages) // len(lines) == 3
+    assert sum(stage.outputRecords() for stage in stages) < len(lines) / 10
+    kept = [(line["row_id"], line["request_id"]) for line in lines if line["request_id"] != "1"]
+    added = [(5_004, "1", None), (5_005, "new", None), (5_006, "only in the feed", "2025-01-30")]
+    assert found == in_order([*((*line, "2025-01-30" if line[1] == "2" else "soon") for line in kept), *added])
+
+
+def test_a_refresh_without_extracts_and_updates_gives_the_master(spark, tmp_path, run):
+    tables = write_tables(tmp_path / "in", request_lines=numbered([{"request_id": "1", "item_code": "a"}, {}]))
+    master, feed = read_lines(spark, tables), read_table(spark, tables, "status_updates")
+    extract = lines_frame(spark).selectExpr("*", "1L AS file_id", "row_id AS record_no").drop("row_id")
+    assert rows_of(refresh_lines(master, extract, feed, run, 7)) == rows_of(master)
+
+
 def test_validation_writes_both_tables_in_one_scan_and_holds_no_lines_back(spark, tables, run):
     stages = stages_of(spark, lambda: JOBS["line_validation"](spark, tables, run))
     n_lines = read_lines(spark, tables).count()
