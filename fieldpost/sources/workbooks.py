division_workbook_export: read workbooks without shuffling their bytes

Symptom: Exporting 69 MB of lines shuffled 353 MB, most of it while the workbooks were read back.
Evidence: Grouping the lines took 140 MB; the unzipped pieces of large workbooks took another 140 MB, and whole small ones 73 MB, only to spread the parsing.
Fix: Only paths are dealt out, and each task opens the file itself; up to eight tasks share a large sheet. Files that tasks cannot open are shuffled as before. Nothing more is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1799 -> 1918 s, shuffle 4.54 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.45 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 10366 -> 10192 s, shuffle 33.85 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 9.34 GB, longest task 72 -> 87 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2397 -> 1939 s, shuffle 4.54 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.45 GB, longest task 17 -> 24 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -1,4 +1,4 @@
-"""Workbook input. Files are spread over tasks, and a large one is first cut into pieces for many tasks."""
+"""Workbook input. Files are spread over tasks, and a large one is cut into pieces for several tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import io
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from fieldpost.schema import DATE, Field
 from fieldpost.sinks.task_files import can_open, open_file
 from fieldpost.sources.extracts import FILE_RECORD_NO, Extracts, build_records
 from fieldpost.sources.files import Batches, large_file_bytes, scan_deliveries, split_by_size
-from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook
+from fieldpost.sources.xlsx import DAMAGE, FirstSheet, cut_workbook, is_intact
 from fieldpost.storage import materialize
 
 _BATCH_ROWS = 5_000
@@ -26,6 +27,9 @@ _FILE = {"file_id": pa.int64(), "file_name": pa.string()}
 _PIECE = pa.schema({**_FILE, "piece": pa.int32(), "content": pa.binary()})
 _SHEET_ROW = pa.schema({**_FILE, "record_no": pa.int64(), "cells": pa.list_(pa.string()), "fault": pa.string()})
 
+# A task unzips a sheet from its start to reach its share, so shares are few. Of a full sheet, each has 131,072 rows.
+_MAX_SHARES = 8
+
 
 def scan_workbooks(spark: SparkSession, folder: str, fields: Sequence[Field], required: Sequence[Field]) -> Extracts:
     """Read the first sheet of every workbook in a folder. A line's ``record_no`` is its row in the sheet."""
@@ -44,23 +48,27 @@ def sheet_cells(files: DataFrame, fields: Sequence[Field], required: Sequence[Fi
     Every file also gives one row with ``record_no`` 0: its whole header, or the ``fault`` that made it
     unreadable. That is all for a file that lacks a required header.
     Damage anywhere in a file makes all of it unreadable, whatever its size.
-    A large file is streamed from its ``path`` if tasks can open that, and its ``content`` is then never loaded.
+    If tasks can open the files' ``path``, only that is shuffled, and their ``content`` is never loaded.
     """
+    spark = files.sparkSession
     unpack = partial(_unpack, fields=tuple(fields), required={field.header for field in required})
+    cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(spark))
+    tasks, sheet_row = shuffle_tasks(spark), from_arrow_schema(_SHEET_ROW)
 
     def parsed(pieces: DataFrame) -> DataFrame:
         # Parsing a workbook takes far longer than moving it, so an even load is worth this shuffle.
-        dealt = pieces.repartition(shuffle_tasks(files.sparkSession), "file_id", "piece")
-        return dealt.mapInArrow(unpack, from_arrow_schema(_SHEET_ROW))
+        return pieces.repartition(tasks, "file_id", "piece").mapInArrow(unpack, sheet_row)
 
     small, large = split_by_size(files)
-    rows = parsed(small.select(*_FILE, F.lit(0).alias("piece"), "content"))
+    source = "path" if _open_to_tasks(files) else "content"
+    rows = parsed(small.select(*_FILE, F.lit(0).alias("piece"), source))
     if large is None:
         return rows
-    cut = partial(_cut, piece_bytes=_TYPICAL_COMPRESSION * large_file_bytes(files.sparkSession))
-    source = "path" if "path" in large.columns and can_open(large.agg(F.min("path")).first()[0]) else "content"
-    pieces = large.select(*_FILE, source).mapInArrow(cut, from_arrow_schema(_PIECE))
-    return rows.unionByName(_whole_or_nothing(materialize(parsed(pieces))))
+    if source == "path":
+        of_large = _shares(large).repartition(tasks).mapInArrow(lambda shares: unpack(cut(shares)), sheet_row)
+    else:
+        of_large = parsed(large.select(*_FILE, "content").mapInArrow(cut, from_arrow_schema(_PIECE)))
+    return rows.unionByName(_whole_or_nothing(materialize(of_large)))
 
 
 def workbook_header(content: Column) -> Column:
@@ -79,6 +87,27 @@ def workbook_header(content: Column) -> Column:
     return headers(content)
 
 
+def _open_to_tasks(files: DataFrame) -> bool:
+    listed = files.select("path").first() if "path" in files.columns else None
+    return listed is not None and can_open(listed["path"])
+
+
+def _shares(large: DataFrame) -> DataFrame:
+    """A row for each ``share`` of a file that one task is to read. A damaged file is not shared."""
+
+    def intact_at(path: str) -> bool:
+        with open_file(path) as stream:
+            return is_intact(stream)
+
+    @F.arrow_udf("boolean")
+    def intact(paths: pa.Array) -> pa.Array:
+        return pa.array(map(intact_at, paths.to_pylist()), pa.bool_())
+
+    by_size = F.least(F.ceil(F.col("length") / large_file_bytes(large.sparkSession)), F.lit(_MAX_SHARES))
+    counted = large.select(*_FILE, "path", F.when(intact("path"), by_size).otherwise(1).alias("n_shares"))
+    return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+
+
 def _whole_or_nothing(rows: DataFrame) -> DataFrame:
     """Put one note in place of all rows of each file that has a faulty piece."""
     damaged = rows.where(F.col("fault").isNotNull()).groupBy(*_FILE).agg(F.min("fault").alias("fault"))
@@ -91,18 +120,24 @@ def _one_by_one(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for index in range(len(batch)) for row in batch.slice(index, 1).to_pylist())
 
 
+def _opened(file: dict) -> BinaryIO:
+    return open_file(file["path"]) if "path" in file else io.BytesIO(file["content"])
+
+
 def _cut(batches: Batches, piece_bytes: int) -> Batches:
     for file in _one_by_one(batches):
-        with open_file(file["path"]) if "path" in file else io.BytesIO(file["content"]) as stream:
-            for piece, content in enumerate(cut_workbook(stream, piece_bytes)):
+        with _opened(file) as stream:
+            for piece, content in cut_workbook(stream, piece_bytes, file.get("share", 0), file.get("n_shares", 1)):
                 yield pa.RecordBatch.from_pylist([{**file, "piece": piece, "content": content}], _PIECE)
 
 
 def _unpack(batches: Batches, fields: Sequence[Field], required: set[str]) -> Batches:
-    for *file, piece, content in map(dict.values, _one_by_one(batches)):
+    for piece in _one_by_one(batches):
+        with _opened(piece) as stream:
+            file, content = [piece[name] for name in _FILE], stream.read()
         # Rows are held back until all are read, so that a damaged file gives no lines.
         try:
-            rows = islice(_sheet_rows(content, fields, required), 1 if piece else 0, None)
+            rows = islice(_sheet_rows(content, fields, required), 1 if piece["piece"] else 0, None)
             unpacked = [_as_batch(file, chunk) for chunk in batched(rows, _BATCH_ROWS)]
         except DAMAGE as error:
             unpacked = [_as_batch(file, [(FILE_RECORD_NO, None)], f"{type(error).__name__}: {error}")]

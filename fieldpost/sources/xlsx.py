@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import struct
@@ -11,6 +12,7 @@ import zlib
 from collections.abc import Container, Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
@@ -118,10 +120,19 @@ class FirstSheet:
         return _unescape(text) if "_x" in text else text
 
 
-def cut_workbook(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+def is_intact(file: BinaryIO) -> bool:
+    """Whether every part of a workbook unpacks to its checksum."""
+    try:
+        return not zipfile.ZipFile(file).testzip()
+    except DAMAGE:
+        return False
+
+
+def cut_workbook(file: BinaryIO, piece_bytes: int, share: int = 0, n_shares: int = 1) -> Iterator[tuple[int, bytes]]:
     """Cut a workbook, without parsing its rows, into small ones that each have the first row and a run of the others.
 
-    One that is damaged, or whose rows do not state their numbers, is passed on whole.
+    The pieces are numbered from 0. A workbook that is damaged, or whose rows do not state their numbers, is one piece.
+    Of one that ``is_intact``, several readers may each take a ``share`` of the pieces; none reads beyond its own.
     """
     try:
         archive = zipfile.ZipFile(file)
@@ -131,20 +142,28 @@ def cut_workbook(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         # Every piece repeats the shared strings, so it gets at least as many bytes of rows.
         piece_bytes = max(piece_bytes, *map(len, common.values()))
         xml = sheet.read(piece_bytes)
-        starts = [] if archive.testzip() else list(islice(_NUMBERED_ROW.finditer(xml), 2))
+        starts = list(islice(_NUMBERED_ROW.finditer(xml), 2)) if n_shares > 1 or is_intact(file) else []
     except DAMAGE:
         starts = []
     if len(starts) < 2:
-        file.seek(0)
-        yield file.read()
+        if share == 0:
+            file.seek(0)
+            yield 0, file.read()
         return
-    row_start, prefix = starts[1].group(0, "prefix")
-    opening, xml = xml[: starts[1].start()], xml[starts[1].start() :]
-    while more := sheet.read(piece_bytes):
+    per_share = math.ceil(archive.getinfo(sheet.name).file_size / (piece_bytes * n_shares))
+    sheets = enumerate(_cut_sheet(xml, starts[1], iter(partial(sheet.read, piece_bytes), b"")))
+    for piece, xml in islice(sheets, share * per_share, (share + 1) * per_share):
+        yield piece, _stored({**common, sheet.name: xml})
+
+
+def _cut_sheet(xml: bytes, second_row: re.Match[bytes], rest: Iterator[bytes]) -> Iterator[bytes]:
+    row_start, prefix = second_row.group(0, "prefix")
+    opening, xml = xml[: second_row.start()], xml[second_row.start() :]
+    for more in rest:
         cut = xml.rfind(row_start)
-        yield _stored({**common, sheet.name: opening + xml[:cut] + b"</%bsheetData></%bworksheet>" % (prefix, prefix)})
+        yield opening + xml[:cut] + b"</%bsheetData></%bworksheet>" % (prefix, prefix)
         xml = xml[cut:] + more
-    yield _stored({**common, sheet.name: opening + xml})
+    yield opening + xml
 
 
 def _stored(parts: dict[str, bytes]) -> bytes:

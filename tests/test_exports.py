@@ -17,9 +17,19 @@ from fieldpost.settings import SHEET_ROWS
 from fieldpost.sinks.outbox import write_outbox
 from fieldpost.sinks.workbooks import export_workbooks, read_exported_workbooks
 from fieldpost.sinks.xlsx import count_data_rows
+from fieldpost.sources.files import LARGE_FILE_SETTING
 from tests.awkward import HOSTILE_TEXTS
 from tests.delivered_files import HEADERS, csv_grid, workbook_grid
-from tests.support import assert_matches_sql, frame, numbered, rows_of, shuffled_rows, table_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    numbered,
+    rows_of,
+    shuffled_rows,
+    stages_of,
+    table_rows,
+    write_tables,
+)
 
 MANAGED = {"area_mgr_code": 5, "area_mgr_email": "m@example.com"}
 
@@ -206,6 +216,18 @@ def test_no_task_holds_a_large_workbook_in_memory(spark, out, set_conf, monkeypa
     assert len(content) > 2 * limit and count_data_rows(content) == n_rows
 
 
+@pytest.mark.parametrize("large_above", [10_000, 10**9])
+def test_workbooks_are_read_back_without_shuffling_their_bytes(spark, out, set_conf, large_above):
+    set_conf(LARGE_FILE_SETTING, large_above)
+    rows = spark.range(6000).selectExpr("id", "id % 2 AS key", "if(id % 7 = 0, NULL, sha2(string(id), 256)) AS text")
+    groups = frame(spark, "key bigint, file_name string, n_rows bigint", [(0, "0.xlsx", 3000), (1, "1.xlsx", 3000)])
+    export_workbooks(rows, groups, "key", {"Text": "text"}, "id", str(out), SHEET_ROWS)
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows_of(read_exported_workbooks(spark, str(out), {"text": "Text"}))))
+    assert found == rows_of(rows.selectExpr("key || '.xlsx'", "id div 2 + 2", "text"))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(path.stat().st_size for path in out.iterdir()) / 20
+
+
 @pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
 def test_ordinary_workbooks_are_written_after_a_single_shuffle(spark, out, set_conf, batch_rows):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)

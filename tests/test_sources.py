@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -186,6 +187,22 @@ def test_a_large_workbook_is_loaded_whole_only_if_tasks_cannot_open_it(spark, tm
     assert rows_of(cells.where("record_no > 0"), "record_no", "cells") == [(n + 2, ["a", str(n)]) for n in range(500)]
 
 
+def test_tasks_that_share_a_workbook_read_what_one_task_cuts_from_its_content(spark, tmp_path, set_conf):
+    # The damaged files are made up for this test.
+    set_conf(LARGE_FILE_SETTING, 1000)
+    many = sheet_xml([HEADER.split(","), *(["a", n] for n in range(500))])
+    few = sheet_xml([HEADER.split(","), [None, 1], ["a" * 9000, 2], [], ["a", None]])
+    unnumbered = re.sub(r'<row r="\d+">', "<row>", many)
+    contents = [workbook(xml) for xml in (many, few, unnumbered, HEADER_ROW, many + "<c>")]
+    contents += [workbook(many).replace(b">old<", b">new<"), workbook(many).replace(b'"A400"', b'<A400"')]
+    for number, content in enumerate(contents, 1):
+        (tmp_path / f"{number}__x.xlsx").write_bytes(content)
+    files = scan_files(spark, str(tmp_path))
+    shared, cut = (sheet_cells(source, FIELDS[:2]) for source in (files, files.drop("path")))
+    assert sorted(map(str, shared.collect())) == sorted(map(str, cut.collect()))
+    assert rows_of(shared.groupBy("file_id").count()) == list(enumerate([501, 5, 501, 1, 1, 501, 1], 1))
+
+
 def test_a_large_file_with_quoted_line_breaks_is_split_and_reads_the_same(spark, tmp_path, set_conf):
     texts = ['a,"b"\nc', " é\\", "", None, "x\r\ny\rz", '"', "\uffff", "#"]
     rows = frame(spark, "name string, n bigint, part bigint", [(texts[n % 8], n, n // 5990) for n in range(6000)])
