merge_extract_into_master: decide on keys, shuffle only the exceptions

Symptom: Once the extract's keys outgrew a broadcast, the merge scanned the master four times and shuffled whole master lines only to drop them.
Evidence: Below that bound, on 1.37 million lines, the broadcast keys had already grown from 3 to 17 MB, and whole extract lines were 28 of the 34 MB shuffled.
Fix: One aggregate over the keys of both tables decides each request and item. Bounded key filters settle most lines where they lie and only exceptions are looked up, so a large extract gets the same plan as a small one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 683 s, shuffle 0.41 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.28 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 242 -> 74 MB; at 6 GB of input CPU 2828 -> 2268 s, shuffle 4.15 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 11.73 -> 7.61 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 294 -> 143 MB; with hot keys, at 1 GB of input CPU 708 -> 577 s, shuffle 0.41 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.28 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 242 -> 74 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,9 +152,20 @@ def sift(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 def sift_apart(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that ``sift`` keeps, and the rest, which match no row of ``keys``. The filter is built once for both."""
+    words, passes = _stored_key_filter(df, keys)
+    return df.join(words, passes, "left_semi"), df.join(words, passes, "left_anti")
+
+
+def mark_sifted(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """All rows of ``df``, with the column ``name``: true if ``sift`` keeps the row and none of its keys is null."""
+    words, passes = _stored_key_filter(df, keys)
+    likely = reduce(and_, (F.isnotnull(column) for column in ["_word", *keys.columns]))
+    return df.join(words, passes, "left").withColumn(name, likely).drop(*words.columns)
+
+
+def _stored_key_filter(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
     words, passes = _key_filter(df, keys)
-    stored = F.broadcast(materialize(words))
-    return df.join(stored, passes, "left_semi"), df.join(stored, passes, "left_anti")
+    return F.broadcast(materialize(words)), passes
 
 
 def _key_filter(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldpost.operators.filters import filter_present
-from fieldpost.operators.skew import HotGroups, salted_join, sparse_join
+from fieldpost.operators.skew import HotGroups, mark_sifted, salted_join, sift_apart, sparse_join
 from fieldpost.schema import DIVISION, LINE_KEY, REQUEST_COLUMNS, REQUEST_FIELDS, fields_needed_by
 from fieldpost.settings import Run
 from fieldpost.sources.csv_files import csv_records
@@ -45,22 +45,50 @@ def merge_lines(master: DataFrame, extract: DataFrame) -> DataFrame:
     """The merged table, each line with its ``origin`` and ``action``.
 
     For each request and item, the last file that holds the pair replaces all of its master lines.
+
+    That is decided on the keys alone. Bounded key filters then settle most lines where they lie, however large the
+    extract is, and only the exceptions are looked up.
     """
-    keyed = filter_present(extract, *LINE_KEY)
-    restated = materialize(keyed.groupBy(*LINE_KEY).agg(F.max("file_id").alias("last_file")))
-    marked = sparse_join(master, restated, LINE_KEY, ["row_id"])
-    kept = marked.where(F.col("last_file").isNull()).select(
+    keyed = filter_present(extract, "file_id", *LINE_KEY)
+    marked = mark_sifted(master, keyed.select(*LINE_KEY), "marked")
+    pairs = materialize(_pairs(marked.where(F.col("marked")), keyed))
+    return _kept_lines(marked, pairs).union(_incoming_lines(keyed, filter_present(pairs, "last_file")))
+
+
+def _pairs(master: DataFrame, extract: DataFrame) -> DataFrame:
+    """Per request and item of either table: its files and number of lines in the extract, and their ``action``."""
+    keys = extract.select(*LINE_KEY, "file_id").unionByName(master.select(*LINE_KEY), allowMissingColumns=True)
+    in_master = F.bool_or(F.isnull("file_id"))
+    return keys.groupBy(*LINE_KEY).agg(
+        F.min("file_id").alias("first_file"),
+        F.max("file_id").alias("last_file"),
+        F.count("file_id").alias("n_lines"),
+        F.when(in_master, "replaced").otherwise("added").alias("action"),
+    )
+
+
+def _kept_lines(master: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines that the filter has not ``marked`` as restated, and the few that it has marked by mistake."""
+    mistaken = pairs.where(F.isnull("last_file")).select(*LINE_KEY, F.lit(True).alias("mistaken"))
+    checked = sparse_join(master, mistaken, LINE_KEY, ["row_id"])
+    return checked.where(~F.col("marked") | F.col("mistaken")).select(
         F.lit("master").alias("origin"),
         F.col("row_id").alias("origin_id"),
         F.lit(0).cast("bigint").alias("record_no"),
         F.lit("kept").alias("action"),
         *REQUEST_COLUMNS,
     )
-    replaced = filter_present(marked, "last_file").select(*LINE_KEY).distinct()
-    pairs = restated.join(replaced.withColumn("action", F.lit("replaced")), LINE_KEY, "left")
-    incoming = (
-        salted_join(keyed, pairs, HotGroups(keyed, LINE_KEY), ["file_id", "record_no"], "inner")
-        .where(F.col("file_id") == F.col("last_file"))
-        .select(F.lit("extract"), "file_id", "record_no", F.coalesce("action", F.lit("added")), *REQUEST_COLUMNS)
+
+
+def _incoming_lines(extract: DataFrame, restated: DataFrame) -> DataFrame:
+    """The lines of each pair's last file. A pair that has only one file and the commoner action needs no lookup."""
+    usual = F.lit(restated.agg(F.mode("action")).first()[0])
+    unusual = restated.where((F.col("action") != usual) | (F.col("first_file") != F.col("last_file")))
+    doubtful, plain = sift_apart(extract, unusual.select(*LINE_KEY))
+    hot = HotGroups(restated, LINE_KEY, size="n_lines")
+    return (
+        salted_join(doubtful, unusual, hot, ["file_id", "record_no"])
+        .unionByName(plain, allowMissingColumns=True)
+        .where(F.col("file_id") == F.coalesce("last_file", "file_id"))
+        .select(F.lit("extract"), "file_id", "record_no", F.coalesce("action", usual), *REQUEST_COLUMNS)
     )
-    return kept.union(incoming)

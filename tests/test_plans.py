@@ -10,6 +10,7 @@ from fieldpost.operators import skew
 from fieldpost.plans import reports
 from fieldpost.plans.analytics.incremental import RunningSummary
 from fieldpost.plans.feed.refresh import refresh_lines
+from fieldpost.plans.ingest.merging import merge_lines
 from fieldpost.sources.tables import read_lines, read_table
 from tests.support import in_order, lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
 
@@ -132,6 +133,49 @@ def test_a_refresh_without_extracts_and_updates_gives_the_master(spark, tmp_path
     assert rows_of(refresh_lines(master, extract, feed, run, 7)) == rows_of(master)
 
 
+def merge_inputs(spark, folder, in_master, in_files):
+    lines = numbered({"request_id": request, "item_code": "a", "doctor_name": "x" * 50} for request in in_master)
+    master = read_lines(spark, write_tables(folder, request_lines=lines))
+    delivered = ({"request_id": request, "item_code": "a", "quantity": file_id} for file_id, request in in_files)
+    extract = lines_frame(spark, *delivered).selectExpr("*", "quantity AS file_id", "row_id AS record_no")
+    return master, extract.drop("row_id")
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("first", [0, 20_000], ids=["replacing", "adding"])
+def test_a_merge_costs_the_same_when_the_extract_is_too_large_to_broadcast(spark, tmp_path, monkeypatch, first):
+    restated = [(1, str(first + number)) for number in range(0, 20_000, 20)]
+    master, extract = merge_inputs(spark, tmp_path, map(str, range(20_000)), restated)
+
+    def cost():
+        stages = stages_of(spark, lambda: merge_lines(master, extract).write.format("noop").mode("append").save())
+        return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+    with_room = cost()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    assert cost() == with_room and with_room[0] // 20_000 == 2
+    merged = merge_lines(master, extract)
+    assert shuffled_rows(spark, merged.collect) < len(restated) / 10
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("filter_bits", "broadcast_bytes"), [(21, 1 << 20), (1, 1 << 20), (1, 0)])
+def test_a_merge_is_exact_even_if_the_key_filter_is_full(spark, tmp_path, monkeypatch, filter_bits, broadcast_bytes):
+    monkeypatch.setattr(skew, "_FILTER_WORD_BITS", filter_bits)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    in_master = [*map(str, range(600)), *["1", "599"] * 20, None, None]
+    in_files = [(1, str(number)) for number in range(-50, 300)] + [(2, "1"), (2, "-1")] * 20
+    master, extract = merge_inputs(spark, tmp_path, in_master, [*in_files, (2, None), (None, "2"), (None, "400")])
+    last_file = {request: file_id for file_id, request in in_files}
+    expected = [("kept", row_id, 0) for row_id, request in enumerate(in_master, 1) if request not in last_file]
+    expected += [
+        ("replaced" if request in in_master else "added", file_id, record_no)
+        for record_no, (file_id, request) in enumerate(in_files, 1)
+        if file_id == last_file[request]
+    ]
+    assert rows_of(merge_lines(master, extract), "action", "origin_id", "record_no") == in_order(expected)
+
+
 def test_validation_writes_both_tables_in_one_scan_and_holds_no_lines_back(spark, tables, run):
     stages = stages_of(spark, lambda: JOBS["line_validation"](spark, tables, run))
     n_lines = read_lines(spark, tables).count()
