refresh_and_report: stop reopening hundreds of tiny record files

Symptom: Every step that reads the delivered lines ran over a hundred near-empty tasks, and a refresh has six such steps.
Evidence: Spark charges 4 MiB for opening a file, so 2,000 small extracts were parsed by 500 tasks in 58 s, and each task stored files of its own.
Fix: While the extracts are parsed, opening a file counts as 128 KiB. A task still takes at most the session's usual bytes, so the number of tasks follows the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2756 -> 2214 s, shuffle 6.29 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 6.61 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 14198 -> 10561 s, shuffle 47.90 -> 44.00 GB, spill 0.00 -> 0.00 GB, read 53.91 -> 40.57 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -28,7 +28,7 @@ from fieldpost.settings import Run
 from fieldpost.sinks.outbox import SHOWN_COLUMNS
 from fieldpost.sources.csv_files import scan_csv_extracts
 from fieldpost.sources.tables import table_path, with_dates
-from fieldpost.storage import materialize, publish_table
+from fieldpost.storage import materialize, packed_text_files, publish_table
 
 _FEED_DATES = ("dispatch_date", "delivery_date")
 
@@ -54,7 +54,9 @@ def refresh_and_report(
     require_report_columns(lines, also=REQUEST_COLUMNS)
     publishers = report_publishers(spark, tables, REPORTS)
 
-    delivered = scan_csv_extracts(spark, extracts, REQUEST_FIELDS, fields_needed_by(DIVISION))
+    # Every task stores its records in files of its own, and each later step opens them all.
+    with packed_text_files(spark):
+        delivered = scan_csv_extracts(spark, extracts, REQUEST_FIELDS, fields_needed_by(DIVISION))
     publish_quarantine(skipped_by_merge(delivered), "refresh", run)
     refreshed = refresh_lines(lines, delivered.lines(), updates, run, export_age_days)
     stored = publish_table(refreshed, table_path(f"{run.out}/refreshed", "request_lines"))

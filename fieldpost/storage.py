@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The JVM only ever interprets a method with more bytes of code than this.
 _COMPILED_METHOD_BYTES = 8000
 
+# Opening a file takes about as long as parsing this much text. Spark's own estimate, 4 MiB, suits columnar files.
+_TEXT_OPEN_COST_BYTES = 128 << 10
+
 _scratch_name = ContextVar("scratch_name", default="fieldpost")
 
 # Per session and setting: its earlier value, and the number of open blocks that rely on the new one.
@@ -156,6 +159,11 @@ def wide_projections(spark: SparkSession) -> AbstractContextManager[None]:
     return _tuned(spark, "spark.sql.codegen.hugeMethodLimit", _COMPILED_METHOD_BYTES)
 
 
+def packed_text_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a scan fills each task with small files up to its usual bytes, and not with just a handful."""
+    return _tuned(spark, "spark.sql.files.openCostInBytes", _TEXT_OPEN_COST_BYTES)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Fix the rows of ``df`` in the shared folder. For wide rows that are read whole, it beats ``materialize``."""
     context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)

@@ -11,7 +11,9 @@ from fieldpost.plans import reports
 from fieldpost.plans.analytics.incremental import RunningSummary
 from fieldpost.plans.feed.refresh import refresh_lines
 from fieldpost.plans.ingest.merging import merge_lines
+from fieldpost.schema import REQUEST_FIELDS
 from fieldpost.sources.tables import read_lines, read_table
+from tests.delivered_files import csv_text, land
 from tests.support import in_order, lines_frame, numbered, rows_of, shuffled_rows, stages_of, write_tables
 
 
@@ -133,6 +135,20 @@ def test_a_refresh_without_extracts_and_updates_gives_the_master(spark, tmp_path
     assert rows_of(refresh_lines(master, extract, feed, run, 7)) == rows_of(master)
 
 
+def test_a_refresh_parses_many_small_extracts_in_few_tasks(spark, tmp_path, run, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 16 << 20)
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    header = [field.header for field in REQUEST_FIELDS]
+    line = [{"request_id": "1", "item_code": "a"}.get(field.name, "") for field in REQUEST_FIELDS]
+    contents = ["", *[csv_text([header, line, line])] * 99]
+    extracts = land([{"file_id": n, "content": text} for n, text in enumerate(contents, 1)], tmp_path / "extracts")
+    stages = stages_of(spark, lambda: JOBS["refresh_and_report"](spark, extracts, write_tables(tmp_path / "in"), run))
+    assert max(stage.numTasks() for stage in stages) < 15
+    assert rows_of(read_lines(spark, f"{run.out}/refreshed"), "row_id", "request_id") == [(1, "1"), (2, "1")]
+    assert rows_of(spark.read.parquet(f"{run.out}/quarantine"), "file_id", "reason") == [(1, "missing_headers")]
+    assert spark.conf.get("spark.sql.files.openCostInBytes").startswith(str(4 << 20))
+
+
 def merge_inputs(spark, folder, in_master, in_files):
     lines = numbered({"request_id": request, "item_code": "a", "doctor_name": "x" * 50} for request in in_master)
     master = read_lines(spark, write_tables(folder, request_lines=lines))
